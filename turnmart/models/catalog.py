@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from turnmart.models import facts, marts
 from turnmart.schema import NODE_KEY, TURN_KEY
-from turnmart.sources.warehouse import Table
+from turnmart.sources.tables import Table
 
 
 @dataclass(frozen=True)

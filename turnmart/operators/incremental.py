@@ -6,7 +6,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnmart.operators.joins import join_matching_nulls, stack
@@ -19,12 +19,12 @@ def latest(rows: DataFrame, column: str) -> Column:
     return rows.agg(F.max(column)).scalar()
 
 
-def after_mark(rows: DataFrame, mark: Column) -> DataFrame:
-    """Rows that start strictly after the high-water ``mark``, or all rows if it is null.
+def is_after(mark: Column) -> Column:
+    """Whether a row starts strictly after the high-water ``mark``; true if there is no mark.
 
     Late rows, ties with the mark and rows without a start are left for a backfill.
     """
-    return rows.where(mark.isNull() | (F.col("timestamp_start") > mark))
+    return mark.isNull() | (F.col("timestamp_start") > mark)
 
 
 def lookback_start(latest_date: Column, days: int) -> Column:
@@ -32,19 +32,22 @@ def lookback_start(latest_date: Column, days: int) -> Column:
     return F.date_sub(F.coalesce(latest_date, F.lit(EPOCH)), days)
 
 
-def replace_rows(stored: DataFrame, batch: DataFrame, replaced: DataFrame) -> DataFrame:
-    """``stored`` without the rows that match a row of ``replaced``, plus all of ``batch``.
+def merge_new_rows(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A fact after one run: offered rows past its own mark replace the rows of their key.
 
     A key stands for a set of rows, which is swapped whole, so repeats on either side are no
     error. Nulls match, and a column that only one side has is null on the other.
     """
-    return stack([join_matching_nulls(stored, replaced, replaced.columns, "left_anti"), batch])
+    taken = offered.where(is_after(latest(stored, "timestamp_start")))
+    keys = taken.select(*key).distinct()
+    return stack([join_matching_nulls(stored, keys, key, "left_anti"), taken])
 
 
-def merge_new_rows(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A fact after one run: offered rows past its own mark replace the rows of their key."""
-    taken = after_mark(offered, latest(stored, "timestamp_start"))
-    return replace_rows(stored, taken, taken.select(*key).distinct())
+def prefer_fresh(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The groups of two summaries with one row per key each; where both have one, the fresh one."""
+    both = stack([stored.withColumn("_age", F.lit(1)), fresh.withColumn("_age", F.lit(0))])
+    youngest = F.min("_age").over(Window.partitionBy(*key))
+    return both.withColumn("_wins", F.col("_age") == youngest).where("_wins").drop("_age", "_wins")
 
 
 def merge_recent_groups(
@@ -55,4 +58,4 @@ def merge_recent_groups(
     Older and undated groups keep their values, and so does a group that lost all its rows.
     """
     recent = fresh.where(F.col(dated_by) >= lookback_start(latest(stored, dated_by), days))
-    return replace_rows(stored, recent, recent.select(*key))
+    return prefer_fresh(stored, recent, key)

@@ -16,7 +16,8 @@ from turnmart.operators.joins import join_matching_nulls, stack
 from turnmart.plans.merge import distinct_days, upsert
 from turnmart.runtime import concurrently
 from turnmart.schema import CONVERSATION_KEY
-from turnmart.sources.warehouse import Change, Day, Warehouse
+from turnmart.sources.tables import Day
+from turnmart.sources.warehouse import Change, Warehouse
 
 
 def backfill(
@@ -43,7 +44,7 @@ def restate_turns(
 
     def restate(fact: Fact) -> None:
         batch = fact.build(turns)
-        days = upsert(change, fact.table, batch, replaced)
+        days = upsert(change, fact.table, batch, replaced).days
 
         def repair(mart: Mart) -> None:
             if mart.dated_by == fact.table.day_of:
@@ -55,7 +56,7 @@ def restate_turns(
                     touched += [join_matching_nulls(stored, replaced, replaced.columns, "semi")]
                 dates = distinct_days(stack(touched).select(utc_day(mart.dated_by).alias("day")))
                 rows = change.preview(fact.table).where(_falls_on(mart.dated_by, dates))
-            change.replace_days(mart.table, mart.build(rows), dates)
+            change.add(mart.table, mart.build(rows), replacing=dates)
 
         marts = [mart for mart in marts_of(models) if mart.source == fact.table]
         concurrently(warehouse.spark, repair, marts)

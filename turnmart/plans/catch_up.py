@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnmart.models.catalog import TURNS
-from turnmart.operators.incremental import after_mark
+from turnmart.operators.incremental import is_after
 from turnmart.plans.merge import upsert
-from turnmart.sources.warehouse import Change, Table, Warehouse
+from turnmart.sources.tables import Table
+from turnmart.sources.warehouse import Warehouse
 
 RUN_LOG = Table("run_log", key=("loaded_at",))
 
@@ -18,44 +19,30 @@ def catch_up(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     log entry are stored in one change, so no stop can get a load applied twice.
     """
     warehouse.recover()
-    if not warehouse.exists(TURNS.table):
-        warehouse.write(TURNS.table, TURNS.build(staging).limit(0))
     if not warehouse.exists(RUN_LOG):
-        never, nothing = F.lit(None).cast("timestamp"), staging.limit(0)
-        warehouse.write(RUN_LOG, _log_entry(never, never, nothing, nothing, nothing).limit(0))
+        never = F.lit(None).cast("timestamp")
+        warehouse.write(RUN_LOG, _log_entry(staging.limit(0), never, 0, 0))
+    loads = staging.select("loaded_at").distinct()
+    pending = loads.join(warehouse.read(RUN_LOG), "loaded_at", "left_anti")
+    rows_before = warehouse.read(TURNS.table).count() if warehouse.exists(TURNS.table) else 0
 
-    pending = (
-        staging.select("loaded_at").distinct().join(warehouse.read(RUN_LOG), "loaded_at", "anti")
-    )
     for (micros,) in sorted(pending.select(F.unix_micros("loaded_at")).collect()):
+        offered = staging.where(F.col("loaded_at") == F.timestamp_micros(F.lit(micros)))
         with warehouse.change() as change:
-            _apply_load(change, staging, F.timestamp_micros(F.lit(micros)))
+            mark = warehouse.latest(TURNS.table)
+            taken = offered.where(is_after(mark))
+            replaced = upsert(change, TURNS.table, TURNS.build(taken)).rows_replaced
+            change.add(RUN_LOG, _log_entry(offered, mark, rows_before, replaced))
+        rows_before += taken.count() - replaced
     return warehouse.read(RUN_LOG)
 
 
-def _apply_load(change: Change, staging: DataFrame, loaded_at: Column) -> None:
-    warehouse = change.warehouse
-    mark = warehouse.latest(TURNS.table)
-    offered = staging.where(F.col("loaded_at") == loaded_at)
-    upsert(change, TURNS.table, TURNS.build(after_mark(offered, mark)))
-    before, after = warehouse.read(TURNS.table), change.preview(TURNS.table)
-    change.append(RUN_LOG, _log_entry(loaded_at, mark, offered, before, after))
-
-
-def _log_entry(
-    loaded_at: Column, mark: Column, offered: DataFrame, before: DataFrame, after: DataFrame
-) -> DataFrame:
-    """What one run did. The table's sizes ``before`` and ``after`` need only file footers."""
-
-    def size(rows: DataFrame) -> Column:
-        return rows.agg(F.count("*")).scalar()
-
-    taken = size(after_mark(offered, mark))
-    return offered.agg(F.count("*").alias("rows_offered")).select(
-        loaded_at.alias("loaded_at"),
+def _log_entry(offered: DataFrame, mark: Column, rows_before: int, replaced: int) -> DataFrame:
+    taken = F.count_if(is_after(mark))
+    return offered.groupBy("loaded_at").agg(
         mark.alias("mark"),
-        "rows_offered",
+        F.count("*").alias("rows_offered"),
         taken.alias("rows_taken"),
-        (size(before) + taken - size(after)).alias("rows_replaced"),
-        size(after).alias("rows_stored"),
+        F.lit(replaced).cast("long").alias("rows_replaced"),
+        (taken + rows_before - replaced).alias("rows_stored"),
     )

@@ -13,7 +13,8 @@ from turnmart.plans.transform import run_transform
 from turnmart.runtime import concurrently
 from turnmart.sources.jsonl import bad_lines, good_turns
 from turnmart.sources.landing import ARCHIVE, WAITING, LandingZone
-from turnmart.sources.warehouse import Change, Table, Warehouse
+from turnmart.sources.tables import Table
+from turnmart.sources.warehouse import Change, Warehouse
 
 LEDGER = Table("file_ledger", key=("file_id",))
 TRANSFORMED_LOADS = Table("transformed_loads", key=("loaded_at",))
@@ -43,7 +44,7 @@ def run_from_files(
         return
     run_transform(warehouse, staging, models)
     with warehouse.change() as change:
-        change.append(TRANSFORMED_LOADS, pending)
+        change.add(TRANSFORMED_LOADS, pending)
 
 
 def ingest(
@@ -107,6 +108,6 @@ def _load_uploads(
         }
 
         def append(table: Table) -> None:
-            change.append(table, outputs[table].drop("entry").withColumn("loaded_at", now))
+            change.add(table, outputs[table].drop("entry").withColumn("loaded_at", now))
 
         concurrently(landing.spark, append, outputs)

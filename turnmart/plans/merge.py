@@ -1,10 +1,23 @@
-"""Merging rows into a stored table by key, rewriting only the days that change."""
+"""Merging rows into a stored table by key, rewriting only the days that lose rows."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from turnmart.operators.incremental import replace_rows
+from turnmart.operators.incremental import prefer_fresh
 from turnmart.operators.joins import join_matching_nulls, stack
-from turnmart.sources.warehouse import Change, Day, Table
+from turnmart.sources.tables import Day, Table
+from turnmart.sources.warehouse import Change
+
+MAX_BROADCAST_BYTES = 256 << 20
+
+
+class Merged(NamedTuple):
+    """What an upsert does: the days that change, and the number of stored rows that go."""
+
+    days: list[Day]
+    rows_replaced: int
 
 
 def distinct_days(dates: DataFrame) -> list[Day]:
@@ -13,26 +26,46 @@ def distinct_days(dates: DataFrame) -> list[Day]:
 
 
 def upsert(
-    change: Change, table: Table, batch: DataFrame, replaced: DataFrame | None = None
-) -> list[Day]:
-    """Stage ``batch`` in place of the stored rows of its keys, and return the days that change.
+    change: Change,
+    table: Table,
+    batch: DataFrame,
+    replaced: DataFrame | None = None,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> Merged:
+    """Stage ``batch`` in place of all stored rows of its keys, whatever day those lie in.
 
     ``replaced`` says instead which stored rows go: those that match one of its rows in all its
-    columns. A restated turn may have moved to another day, so the key columns of the whole table
-    are searched, unless the keys themselves tell the day.
+    columns. A day that only gains rows gets new files, and one that loses rows is rewritten.
+
+    Of a batch's keys only the few that are really stored matter to the rewrite. If they measure
+    at most ``max_broadcast_bytes``, the rows that stay are copied from file to file; otherwise
+    they go through a shuffled join.
     """
-    warehouse = change.warehouse
-    if not warehouse.exists(table):
-        days = distinct_days(table.with_day(batch).select(table.partition_by))
-        change.replace_days(table, batch, days)
-        return days
-
-    keys = (batch.select(*table.key) if replaced is None else replaced).distinct()
-    if (table.day_of or table.partition_by) in keys.columns:
-        losing = table.with_day(keys)
+    if not change.warehouse.exists(table):
+        return Merged(change.add(table, batch).changed_days, 0)
+
+    stored = change.warehouse.scan(table)
+    keys = batch.select(*table.key) if replaced is None else replaced
+    found = join_matching_nulls(stored, keys.distinct(), keys.columns, "left_semi")
+    found = change.hold(found.groupBy(table.partition_by, *keys.columns).count())
+    size = F.octet_length(F.to_json(F.struct(*keys.columns)))
+    per_day = found.groupBy(F.col(table.partition_by).cast("string").alias("day"))
+    losses = per_day.agg(F.sum("count").alias("rows"), F.sum(size).alias("size")).collect()
+
+    days, gone = [loss.day for loss in losses], found.select(*keys.columns)
+    losing = stored.where(table.in_days(days))
+    if sum(loss.size for loss in losses) <= max_broadcast_bytes:
+        kept = join_matching_nulls(losing, F.broadcast(gone), keys.columns, "left_anti")
+        write = change.add(table, batch, days, kept)
     else:
-        losing = join_matching_nulls(warehouse.scan(table), keys, keys.columns, "left_semi")
-    touched = (rows.select(table.partition_by) for rows in (table.with_day(batch), losing))
-    days = distinct_days(stack(touched))
-    change.replace_days(table, replace_rows(warehouse.read(table, days), batch, keys), days)
-    return days
+        kept = join_matching_nulls(losing, gone.hint("merge"), keys.columns, "left_anti")
+        write = change.add(table, stack([kept, batch]), days)
+    return Merged(write.changed_days, sum(loss.rows for loss in losses))
+
+
+def upsert_groups(change: Change, table: Table, groups: DataFrame) -> None:
+    """Stage rows of a summary in place of those with the same key, which includes their day."""
+    if change.warehouse.exists(table):
+        days = distinct_days(table.with_day(groups).select(table.partition_by))
+        groups = prefer_fresh(change.warehouse.read(table, days), groups, table.key)
+    change.add(table, groups, replacing="their days")

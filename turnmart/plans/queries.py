@@ -30,7 +30,8 @@ from turnmart.schema import TURN_KEY
 from turnmart.sources.datasets import daily_load, log_files, log_lines, next_load, token_prices
 from turnmart.sources.detection import field_census
 from turnmart.sources.jsonl import bad_lines, check_lines
-from turnmart.sources.warehouse import Table, Warehouse
+from turnmart.sources.tables import Table
+from turnmart.sources.warehouse import Warehouse
 
 DEDUPLICATED_STAGING = Table("daily_load_deduplicated", key=TURN_KEY)
 

@@ -15,7 +15,8 @@ from turnmart.runtime import concurrently
 from turnmart.schema import LOGGED_TURN
 from turnmart.sources.detection import with_detected_schema
 from turnmart.sources.jsonl import bad_lines, check_lines, good_turns
-from turnmart.sources.warehouse import Table, Warehouse
+from turnmart.sources.tables import Table
+from turnmart.sources.warehouse import Warehouse
 
 STAGING = Table("daily_load", partition_by="load_day", day_of="loaded_at")
 QUARANTINE = Table("quarantine")
@@ -35,6 +36,7 @@ def checked_once(lines: DataFrame, schema: T.StructType = LOGGED_TURN) -> Iterat
     only_if_bad = F.when(F.col("reason").isNotNull(), F.col("line_text"))
     checked = checked.withColumn("line_text", only_if_bad).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        checked.count()
         yield checked
     finally:
         checked.unpersist()
@@ -62,7 +64,7 @@ def load_lines(
         outputs = {STAGING: turns, QUARANTINE: bad_lines(checked)}
         concurrently(
             warehouse.spark,
-            lambda table: change.append(table, outputs[table].withColumn("loaded_at", now)),
+            lambda table: change.add(table, outputs[table].withColumn("loaded_at", now)),
             outputs,
         )
 
@@ -82,7 +84,7 @@ def expire(
         old = warehouse.scan(STAGING).where((day <= utc_day(limit)) & expired)
         if days := distinct_days(old.select(day)):
             kept = warehouse.scan(STAGING, days).where((day == utc_day(limit)) & ~expired)
-            change.replace_days(STAGING, kept, days)
+            change.add(STAGING, kept, replacing=days)
 
 
 def rows_per_load(staging: DataFrame, name: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """The transform run: from staged turns to the stored facts, and from those to the marts."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnmart.functions.dates import utc_midnight
 from turnmart.models.catalog import ALL_MODELS, Fact, Mart, Model, facts_of, marts_of
-from turnmart.operators.incremental import after_mark, lookback_start
+from turnmart.operators.incremental import is_after, lookback_start, prefer_fresh
 from turnmart.plans.merge import upsert
 from turnmart.runtime import concurrently
-from turnmart.sources.warehouse import Warehouse
+from turnmart.sources.warehouse import Change, Warehouse
 
 
 def run_transform(
@@ -28,38 +29,36 @@ def run_transform(
     A run on the same staging changes nothing, and a stopped run is completed by repeating it.
     """
 
-    def needs_build(model: Model) -> bool:
-        return full_refresh or not warehouse.exists(model.table)
+    def update(change: Change, model: Model) -> None:
+        is_fact = isinstance(model, Fact)
+        if full_refresh or not warehouse.exists(model.table):
+            source = staging if is_fact else warehouse.read(model.source)
+            warehouse.write(model.table, model.build(source))
+        elif is_fact:
+            taken = staging.where(is_after(warehouse.latest(model.table)))
+            upsert(change, model.table, model.build(taken))
+        else:
+            _refresh_lookback(change, model)
 
-    with warehouse.change() as change:
+    for layer in filter(None, (facts_of(models), marts_of(models))):
+        with warehouse.change() as change:
+            concurrently(warehouse.spark, partial(update, change), layer)
 
-        def update_fact(fact: Fact) -> None:
-            if needs_build(fact):
-                warehouse.write(fact.table, fact.build(staging))
-            else:
-                taken = after_mark(staging, warehouse.latest(fact.table))
-                upsert(change, fact.table, fact.build(taken))
 
-        concurrently(warehouse.spark, update_fact, facts_of(models))
+def _refresh_lookback(change: Change, mart: Mart) -> None:
+    warehouse, table = change.warehouse, mart.table
+    first_day = lookback_start(warehouse.latest(table), mart.lookback_days)
+    stored = warehouse.read(table).where(F.col(table.partition_by) >= first_day)
+    fresh = mart.build(fact_rows_since(warehouse, mart, first_day))
+    change.add(table, prefer_fresh(stored, fresh, table.key), replacing="their days")
 
-    with warehouse.change() as change:
 
-        def update_mart(mart: Mart) -> None:
-            if needs_build(mart):
-                warehouse.write(mart.table, mart.build(warehouse.read(mart.source)))
-            else:
-                upsert(change, mart.table, change.hold(mart.build(lookback_rows(warehouse, mart))))
-
-        concurrently(warehouse.spark, update_mart, marts_of(models))
-
-
-def lookback_rows(warehouse: Warehouse, mart: Mart) -> DataFrame:
-    """The fact rows that fall within a stored mart's lookback.
+def fact_rows_since(warehouse: Warehouse, mart: Mart, first_day: Column) -> DataFrame:
+    """The fact rows that a mart dates on or after ``first_day``.
 
     Where the mart is dated like the fact's partitions, older ones are not opened. An evaluation
     may be any number of days away from its turn, so there the filter can only skip row groups.
     """
-    first_day = lookback_start(warehouse.latest(mart.table), mart.lookback_days)
     if mart.dated_by == mart.source.day_of:
         recent = F.col(mart.source.partition_by) >= first_day
     else:

@@ -9,7 +9,7 @@ from turnmart.functions.dates import days_back, start_day, week_start
 from turnmart.functions.turns import seconds
 from turnmart.operators.quantiles import log_bucket, nearest_rank
 from turnmart.reports.latency import DAY_AND_VERSION, LATENCY_PERCENTILES
-from turnmart.sources.warehouse import Table
+from turnmart.sources.tables import Table
 
 THREAD_SKETCHES = Table("thread_sketches_daily", key=DAY_AND_VERSION)
 LATENCY_HISTOGRAMS = Table("latency_histograms_daily", key=DAY_AND_VERSION)

@@ -12,7 +12,7 @@ from turnmart.operators.joins import stack
 from turnmart.runtime import materialize
 from turnmart.schema import LOGGED_TURN
 from turnmart.sources.jsonl import parse_lines
-from turnmart.sources.warehouse import quoted
+from turnmart.sources.tables import quoted
 
 # A logged turn is four levels deep; only deeper lines need another pass.
 LEVELS_PER_PASS = 4

@@ -1,4 +1,4 @@
-"""A folder of plain, day-partitioned Parquet tables that a stopped run cannot leave half changed.
+"""A folder of Parquet tables that a stopped run cannot leave half changed.
 
 Parquet has no MERGE, and Spark overwrites partitions one by one. A run therefore first writes
 all its new rows aside, then notes where they belong, and only then touches the tables. If it
@@ -8,88 +8,38 @@ A warehouse takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
+from typing import Literal, Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnmart.functions.dates import utc_day
 from turnmart.runtime import concurrently, scratch_folder
 from turnmart.sources.files import FileStore
-
-# A partition's date as Spark spells it in the folder name, or None for the undated rows.
-Day = str | None
-
-_UNDATED = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Table:
-    """How a table is laid out and merged.
-
-    Attributes:
-        name: Its folder in the warehouse.
-        key: The columns by which new rows replace stored ones.
-        partition_by: The date column that names its partitions, if it has any.
-        day_of: If set, ``partition_by`` is not a column of the rows but this timestamp's UTC day.
-        cluster_by: The sort order within files.
-        summary: Whether a day has few rows, however much data it sums up.
-        gains_columns: Whether a column that new rows bring is added or ignored.
-    """
-
-    name: str
-    key: Sequence[str] = ()
-    partition_by: str | None = None
-    day_of: str | None = None
-    cluster_by: Sequence[str] = ()
-    summary: bool = False
-    gains_columns: bool = True
-
-    def with_day(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the partition column."""
-        return rows.withColumn(self.partition_by, utc_day(self.day_of)) if self.day_of else rows
-
-    def without_day(self, rows: DataFrame) -> DataFrame:
-        """``rows`` without the partition column, if that is a derived one."""
-        return rows.drop(self.partition_by) if self.day_of else rows
-
-    def folder_of(self, day: Day) -> str:
-        """The name of a partition's folder."""
-        return f"{self.partition_by}={day or _UNDATED}"
+from turnmart.sources.tables import Day, Table, parse_schema, read_parts, schema_text
 
 
 @dataclass(frozen=True)
 class StagedWrite:
-    """Rows that wait in ``folder`` to replace ``days`` of a table, or to be appended if None."""
+    """Files that wait in ``folder`` to join a table, in place of its rows of the ``replaced`` days.
+
+    ``file_counts`` says how many files were written for each of ``days``.
+    """
 
     table: Table
-    schema_json: str
+    schema: str
     folder: str
-    days: Sequence[Day] | None
-
-
-def _parse_schema(text: str) -> T.StructType:
-    return T.StructType.fromJson(json.loads(text))
-
+    days: Sequence[Day]
+    file_counts: Sequence[int]
+    replaced: Sequence[Day]
 
-def _spread(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring each day's rows together, splitting a large day over as many tasks as it needs."""
-    if not table.partition_by:
-        return rows.hint("rebalance")
-    if table.summary:
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
-        return rows.repartition(tasks, table.partition_by)
-    return rows.hint("rebalance", table.partition_by)
-
-
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    if not table.partition_by:
-        return rows.write
-    ordered = rows.sortWithinPartitions(table.partition_by, *table.cluster_by)
-    return ordered.write.partitionBy(table.partition_by)
+    @property
+    def changed_days(self) -> list[Day]:
+        """The days that gain or lose rows."""
+        return list({*self.days, *self.replaced})
 
 
 class Warehouse:
@@ -105,7 +55,7 @@ class Warehouse:
         self.files = FileStore(spark, root)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession) -> Self:
         """An empty warehouse in shared scratch space."""
         return cls(spark, scratch_folder(spark))
 
@@ -122,16 +72,17 @@ class Warehouse:
         text = self.files.read_text(self._schema_file(table))
         if text is None:
             raise FileNotFoundError(f"There is no table at {self.path(table)}")
-        return _parse_schema(text)
+        return parse_schema(text)
 
     def days(self, table: Table) -> list[Day]:
         """The table's partitions. A day whose rows are all gone is still listed."""
-        values = (name.partition("=")[2] for name in self.files.names(self.path(table)))
-        return [None if value == _UNDATED else value for value in values]
+        return table.days_among(self.files.names(self.path(table)))
 
     def scan(self, table: Table, days: Sequence[Day] | None = None) -> DataFrame:
         """The table's rows, or those of some days, with the partition column to filter on."""
-        return self._scan_folder(table, self.path(table), self.schema(table), days)
+        path = self.path(table)
+        parts = [path] if days is None else [table.folder_of(path, day) for day in days]
+        return read_parts(self.spark, path, self.schema(table), [*filter(self.files.exists, parts)])
 
     def read(self, table: Table, days: Sequence[Day] | None = None) -> DataFrame:
         """The table's rows, or those of some days, with the columns that were written."""
@@ -158,13 +109,12 @@ class Warehouse:
         """Store ``rows`` as the whole table, in place of what it held."""
         self.recover()
         path = self.path(table)
-        own = f"{table.partition_by}=" if table.partition_by else "part-"
-        if not all(name.startswith(own) for name in self.files.names(path)):
+        if not all(map(table.owns, self.files.names(path))):
             raise FileExistsError(f"{path} holds something other than the table {table.name}")
         dated = table.with_day(rows)
-        writer = _writer(table, _spread(table, dated)).mode("overwrite")
+        writer = table.writer(table.spread(dated)).mode("overwrite")
         writer.option("partitionOverwriteMode", "static").parquet(path)
-        self.files.write_text(self._schema_file(table), dated.schema.toNullable().json())
+        self.files.write_text(self._schema_file(table), schema_text(dated))
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
@@ -181,7 +131,7 @@ class Warehouse:
             folder.discard()
             raise
         if change.writes or change.notes:
-            plan = {"writes": [asdict(write) for write in change.writes], "notes": change.notes}
+            plan = {"writes": [*map(asdict, change.writes.values())], "notes": change.notes}
             self.files.write_text(f"{self.root}/{change.folder}/plan.json", json.dumps(plan))
             self._publish(change.folder)
         folder.discard()
@@ -191,104 +141,102 @@ class Warehouse:
         for name in self.files.names(f"{self.root}/_changes"):
             self._publish(f"_changes/{name}")
 
-    def scan_staged(self, write: StagedWrite) -> DataFrame:
-        """The rows of a write that is not applied yet."""
-        schema = _parse_schema(write.schema_json)
-        return self._scan_folder(write.table, f"{self.root}/{write.folder}", schema, write.days)
+    def publish_days(self, write: StagedWrite, days: Sequence[Day]) -> None:
+        """Put some days of a staged write into their table. May be repeated after a stop.
 
-    def overwrite_days(self, table: Table, rows: DataFrame) -> None:
-        """Overwrite the partitions that ``rows`` fall in, and no others."""
-        writer = _writer(table, rows).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+        Spark overwrites a replaced day with the first of its staged files. The other files are
+        then moved in, so that their rows are written only once. A day that has lost a staged file
+        is past its overwrite.
+        """
+        table, source = write.table, f"{self.root}/{write.folder}"
+        planned = dict(zip(write.days, write.file_counts, strict=True))
+        first_files, moves = {}, []
+        for day in days:
+            staged, stored = table.folder_of(source, day), table.folder_of(self.path(table), day)
+            names = self.files.names(staged)
+            if day in write.replaced:
+                if len(names) == planned.get(day, 0):
+                    first_files[day] = f"{staged}/{names[0]}" if names else None
+                names = names[1:]
+            moves += [(f"{staged}/{name}", f"{stored}/{name}") for name in names]
+        if first_files:
+            self._overwrite(write, first_files)
+        unmoved = [paths for paths in moves if not self.files.exists(paths[1])]
+        concurrently(self.spark, lambda paths: self.files.move(*paths), unmoved)
+
+    def _overwrite(self, write: StagedWrite, files: dict[Day, str | None]) -> None:
+        table, path = write.table, self.path(write.table)
+        parts = [file for file in files.values() if file]
+        rows = read_parts(self.spark, f"{self.root}/{write.folder}", parse_schema(write.schema), parts)
+        table.writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        # A dynamic overwrite passes over days without rows, so these are written one by one.
+        no_rows = rows.drop(table.partition_by).limit(0)
+        emptied = [table.folder_of(path, day) for day, file in files.items() if not file]
+        concurrently(self.spark, lambda folder: no_rows.write.parquet(folder, "overwrite"), emptied)
 
     def _publish(self, folder: str) -> None:
-        """Apply a planned change. Every step may be repeated after a stop."""
         plan_file = f"{self.root}/{folder}/plan.json"
         text = self.files.read_text(plan_file)
         if text is None:
             return
         plan = json.loads(text)
-        writes = [StagedWrite(**{**w, "table": Table(**w["table"])}) for w in plan["writes"]]
-        concurrently(self.spark, self._apply, writes)
+
+        def apply(fields: dict) -> None:
+            write = StagedWrite(**{**fields, "table": Table(**fields["table"])})
+            self.publish_days(write, write.changed_days)
+            if self.files.read_text(self._schema_file(write.table)) != write.schema:
+                self.files.write_text(self._schema_file(write.table), write.schema)
+
+        concurrently(self.spark, apply, plan["writes"])
         for name, note in plan["notes"].items():
             self.files.write_text(f"{self.root}/{name}", note)
         self.files.move(plan_file, f"{self.root}/{folder}/applied.json")
 
-    def _apply(self, write: StagedWrite) -> None:
-        if write.days is None:
-            self._append(write)
-        else:
-            self._replace(write)
-        if self.files.read_text(self._schema_file(write.table)) != write.schema_json:
-            self.files.write_text(self._schema_file(write.table), write.schema_json)
-
-    def _append(self, write: StagedWrite) -> None:
-        source, target = f"{self.root}/{write.folder}", self.path(write.table)
-        parts = self.files.names(source)
-        if write.table.partition_by:
-            parts = [f"{day}/{n}" for day in parts for n in self.files.names(f"{source}/{day}")]
-
-        def move(part: str) -> None:
-            if not self.files.exists(f"{target}/{part}"):
-                self.files.move(f"{source}/{part}", f"{target}/{part}")
-
-        concurrently(self.spark, move, parts)
-
-    def _replace(self, write: StagedWrite) -> None:
-        table, rows = write.table, self.scan_staged(write)
-        filled = set(self.files.names(f"{self.root}/{write.folder}"))
-        if filled:
-            self.overwrite_days(table, rows)
-        # A dynamic overwrite passes over days without rows, so these are written one by one.
-        emptied = {table.folder_of(day) for day in write.days} - filled
-        emptied &= set(self.files.names(self.path(table)) if emptied else ())
-        no_rows = rows.drop(table.partition_by).limit(0)
-        concurrently(
-            self.spark,
-            lambda name: no_rows.write.mode("overwrite").parquet(f"{self.path(table)}/{name}"),
-            emptied,
-        )
-
     def _schema_file(self, table: Table) -> str:
         return f"{self.path(table)}/_schema.json"
 
-    def _scan_folder(
-        self, table: Table, path: str, schema: T.StructType, days: Sequence[Day] | None
-    ) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        if days is None:
-            rows = reader.parquet(path)
-        else:
-            folders = [f"{path}/{table.folder_of(day)}" for day in days]
-            folders = [folder for folder in folders if self.files.exists(folder)]
-            if not folders:
-                nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-                return self.spark.range(0).select(*nulls).limit(0)
-            rows = reader.option("basePath", path).parquet(*folders)
-        return rows.select(*(quoted(name) for name in schema.names))
-
-
-def quoted(name: str) -> str:
-    """A column name that Spark takes literally, dots and all."""
-    return "`" + name.replace("`", "``") + "`"
-
 
 class Change:
-    """Writes that wait to be applied together; see ``Warehouse.change``. One write per table."""
+    """Writes that wait to be applied together, at most one per table; see ``Warehouse.change``."""
 
     def __init__(self, warehouse: Warehouse, folder: str) -> None:
         self.warehouse = warehouse
         self.folder = folder
-        self.writes: list[StagedWrite] = []
+        self.writes: dict[str, StagedWrite] = {}
         self.notes: dict[str, str] = {}
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to the table, creating it if need be."""
-        self._stage(table, rows, None)
-
-    def replace_days(self, table: Table, rows: DataFrame, days: Sequence[Day]) -> None:
-        """Make ``rows``, which must all lie in ``days``, the whole contents of those days."""
-        self._stage(table, rows, list(days))
+    def add(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replacing: Sequence[Day] | Literal["their days"] = (),
+        kept: DataFrame | None = None,
+    ) -> StagedWrite:
+        """Add ``rows`` to a table, which is created if need be, ``replacing`` some days' rows.
+
+        ``kept`` are rows from a scan of the replaced days that are to stay. They lie together by
+        day already, and are copied without a shuffle.
+        """
+        warehouse, folder = self.warehouse, f"{self.folder}/{table.name}"
+        path = f"{warehouse.root}/{folder}"
+        rows = table.with_day(rows)
+        if warehouse.exists(table):
+            rows = table.conform(rows, warehouse.schema(table))
+        arranged = table.spread(rows)
+        if kept is not None:
+            arranged = arranged.unionByName(kept, allowMissingColumns=True)
+        table.writer(arranged).parquet(path)
+
+        days = table.days_among(warehouse.files.names(path))
+        counts = [len(warehouse.files.names(table.folder_of(path, day))) for day in days]
+        replaced = [
+            day
+            for day in (days if replacing == "their days" else replacing)
+            if warehouse.files.exists(table.folder_of(warehouse.path(table), day))
+        ]
+        write = StagedWrite(table, schema_text(rows), folder, days, counts, replaced)
+        self.writes[table.name] = write
+        return write
 
     def note(self, name: str, text: str) -> None:
         """Write a small file under the warehouse's root along with the tables."""
@@ -301,36 +249,14 @@ class Change:
         return self.warehouse.spark.read.schema(rows.schema).parquet(path)
 
     def preview(self, table: Table, days: Sequence[Day] | None = None) -> DataFrame:
-        """A table whose days this change replaces, or some of its days, as they will be."""
-        (write,) = (write for write in self.writes if write.table.name == table.name)
-        days = set([*self.warehouse.days(table), *write.days] if days is None else days)
-        wanted = replace(write, days=list(days.intersection(write.days)))
-        rows = self.warehouse.scan_staged(wanted)
-        if unchanged := list(days.difference(write.days)):
-            rows = rows.unionByName(self.warehouse.scan(table, unchanged), allowMissingColumns=True)
-        return table.without_day(rows)
-
-    def _stage(self, table: Table, rows: DataFrame, days: Sequence[Day] | None) -> None:
-        rows = table.with_day(rows)
-        if self.warehouse.exists(table):
-            rows = _conform(rows, self.warehouse.schema(table), table.gains_columns)
-        schema_json = rows.schema.toNullable().json()
-        write = StagedWrite(table, schema_json, f"{self.folder}/{table.name}", days)
-        if days != []:
-            _writer(table, _spread(table, rows)).parquet(f"{self.warehouse.root}/{write.folder}")
-        self.writes.append(write)
-
-
-def _conform(rows: DataFrame, stored: T.StructType, gains_columns: bool) -> DataFrame:
-    """``rows`` with the stored columns in their stored types, followed by any new ones."""
-    if rows.schema.toNullable() == stored:
-        return rows
-    offered = rows.columns
-    columns = [
-        (F.col(quoted(field.name)) if field.name in offered else F.lit(None))
-        .cast(field.dataType)
-        .alias(field.name)
-        for field in stored
-    ]
-    new = [quoted(name) for name in offered if name not in stored.names]
-    return rows.select(*columns, *(new if gains_columns else ()))
+        """A table that this change writes to, or some of its days, as they will be."""
+        warehouse, write = self.warehouse, self.writes[table.name]
+        stored = set(warehouse.days(table)).difference(write.replaced)
+        wanted = stored.union(write.days) if days is None else set(days)
+
+        def read(path: str, present: Iterable[Day]) -> DataFrame:
+            parts = [table.folder_of(path, day) for day in wanted.intersection(present)]
+            return read_parts(warehouse.spark, path, parse_schema(write.schema), parts)
+
+        staged = read(f"{warehouse.root}/{write.folder}", write.days)
+        return table.without_day(staged.union(read(warehouse.path(table), stored)))

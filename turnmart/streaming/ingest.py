@@ -23,8 +23,7 @@ from turnmart.streaming import sink
 # Of two deliveries of a turn, the one that is greater in these columns is the newer.
 DELIVERY_ORDER = ("landed_at", "file_id", "line_no")
 
-# For each stored turn, the line it came from. It also tells on which day the turn's rows lie,
-# so that the facts need not be searched for them.
+# For each stored turn, the line it came from.
 STANDING = by_start_day("standing_deliveries", TURN_KEY)
 
 
@@ -51,7 +50,7 @@ def ingest_lines(
         superseded = superseded.select(*key, "stored.timestamp_start")
         standing = winners.select(*key, "timestamp_start", *DELIVERY_ORDER)
         steps = [
-            lambda: change.append(QUARANTINE, bad_lines(checked)),
+            lambda: change.add(QUARANTINE, bad_lines(checked)),
             lambda: upsert(change, STANDING, standing, superseded),
             lambda: restate_turns(change, winners, superseded, models),
         ]

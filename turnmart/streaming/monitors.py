@@ -24,9 +24,10 @@ from turnmart.functions.turns import (
 from turnmart.models.catalog import COSTS
 from turnmart.models.marts import daily_token_totals, price_daily_totals
 from turnmart.operators.unnest import evaluations
-from turnmart.plans.merge import distinct_days, upsert
+from turnmart.plans.merge import distinct_days, upsert_groups
 from turnmart.schema import CONVERSATION_KEY, NODE_KEY, TOKEN_COUNTS, TURN_KEY
-from turnmart.sources.warehouse import Change, Table, Warehouse
+from turnmart.sources.tables import Table
+from turnmart.sources.warehouse import Change, Warehouse
 from turnmart.streaming import sink
 from turnmart.streaming.distinct import first_sightings, state_on_disk
 
@@ -46,7 +47,7 @@ def _keep_current(
 ) -> StreamingQuery:
     """Merge the groups of a streaming aggregate into ``table`` whenever they change."""
     return sink.start(
-        groups, warehouse, table.name, lambda change, rows: upsert(change, table, rows), every
+        groups, warehouse, table.name, lambda change, rows: upsert_groups(change, table, rows), every
     )
 
 
@@ -133,11 +134,11 @@ def _meter(change: Change, attempts: DataFrame) -> None:
         tokens("prompt"),
         tokens("completion"),
     )
-    days = distinct_days(TOKEN_USAGE.with_day(usage).select(TOKEN_USAGE.partition_by))
     if change.warehouse.exists(TOKEN_USAGE):
+        days = distinct_days(TOKEN_USAGE.with_day(usage).select(TOKEN_USAGE.partition_by))
         usage = usage.unionByName(change.warehouse.read(TOKEN_USAGE, days))
     totals = (F.sum(name).alias(name) for name in usage.columns if name not in TOKEN_USAGE.key)
-    change.replace_days(TOKEN_USAGE, usage.groupBy(*TOKEN_USAGE.key).agg(*totals), days)
+    change.add(TOKEN_USAGE, usage.groupBy(*TOKEN_USAGE.key).agg(*totals), replacing="their days")
 
 
 def safety_alerts(
@@ -151,7 +152,7 @@ def safety_alerts(
 
     def raise_alerts(change: Change, rows: DataFrame) -> None:
         if not (warehouse.exists(SAFETY_ALERTS) and rows.isEmpty()):
-            change.append(SAFETY_ALERTS, rows)
+            change.add(SAFETY_ALERTS, rows)
 
     with state_on_disk(staging.sparkSession):
         return sink.start(alerts, warehouse, SAFETY_ALERTS.name, raise_alerts, every)

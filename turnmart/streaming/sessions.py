@@ -13,7 +13,8 @@ from turnmart.functions.dates import MICROS_PER_SECOND, utc_day
 from turnmart.functions.turns import turn_passed
 from turnmart.operators.sessions import SESSION_GAP_SECONDS, merge_sessions, session_pieces
 from turnmart.plans.merge import upsert
-from turnmart.sources.warehouse import Change, Table, Warehouse
+from turnmart.sources.tables import Table
+from turnmart.sources.warehouse import Change, Warehouse
 from turnmart.streaming import sink
 
 SESSIONS = Table(
@@ -32,7 +33,7 @@ def thread_sessions(
 def _add_turns(change: Change, turns: DataFrame) -> None:
     pieces = session_pieces(turns)
     if not change.warehouse.exists(SESSIONS):
-        change.append(SESSIONS, merge_sessions(pieces))
+        change.add(SESSIONS, merge_sessions(pieces))
         return
     nearby = change.hold(_sessions_near(change.warehouse, turns))
     merged = change.hold(merge_sessions(pieces.unionByName(nearby)))
