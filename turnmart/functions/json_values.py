@@ -1,10 +1,14 @@
-"""Strict parsing and typing of JSON text through Spark's variant type.
+"""Strict parsing of JSON text against a declared schema.
 
-Spark's JSON reader coerces: it takes any value for a string, a number for a timestamp, and
-ignores whatever follows the first value on a line. Variants keep the type that was written.
+Spark's JSON reader is fast but coerces: it takes any value for a string, a number or a local time
+for a timestamp, and ignores whatever follows the first value on a line. Variants keep the types
+as written but cost several times as much. So every line goes through the reader, and only a line
+that gives cause for doubt is looked at again as a variant.
 """
 
-from collections.abc import Callable
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import and_
 
@@ -12,26 +16,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)"
 
-# A whole number too large for 64 bits is parsed as a decimal of 19 or more digits.
-_WHOLE_NUMBER = r"BIGINT|DECIMAL\((19|[23]\d),0\)"
+_STRICT_READER = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
-def parse_strictly(text: Column) -> Column:
-    """``text`` as a variant, or null unless it is exactly one complete JSON value.
+def _sealed(text: Column) -> Column:
+    """``text`` as the first element of a JSON array whose second holds the text's own hash.
 
-    The text is parsed as the first element of an array whose second is the text's own hash. The
-    hash arrives in second place only if nothing else follows the value.
+    The hash arrives in second place only if the text is exactly one complete value.
     """
-    seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def unseal(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "long") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
-
-    return _with_value(pair, unseal)
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -39,48 +39,79 @@ def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def members(value: Column) -> Column:
-    """A JSON object as a map of variants; null for any other value."""
-    return value.try_cast("map<string, variant>")
-
-
-def elements(value: Column) -> Column:
-    """A JSON array as an array of variants; null for any other value."""
-    return value.try_cast("array<variant>")
-
-
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return value.try_cast(T.StructType()).isNotNull()
-
-
-def _is_instant(value: Column) -> Column:
-    return value.cast("string").rlike(ISO_INSTANT) & value.try_cast("timestamp").isNotNull()
-
-
-def scalar_kind(value: Column) -> Column:
-    """'boolean', 'long', 'double', 'timestamp' or 'string' for a scalar; null for JSON null."""
-    return _with_value(
-        F.schema_of_variant(value),
-        lambda written: (
-            F.when(written == "STRING", F.when(_is_instant(value), "timestamp").otherwise("string"))
-            .when(written == "BOOLEAN", "boolean")
-            .when(written.rlike(_WHOLE_NUMBER), "long")
-            .when(written != "VOID", "double")
-        ),
+def parse_record(text: Column, schema: T.StructType) -> Column:
+    """A struct of the ``record`` that ``text`` holds and the ``reason``, if any, to reject it."""
+    element = T.StructType([*schema, T.StructField("_seal", T.LongType())])
+    envelope = T.StructType().add("pair", T.ArrayType(element)).add("corrupt", T.StringType())
+    read = F.from_json(
+        F.concat(F.lit('{"pair":'), _sealed(text), F.lit("}")), envelope, _STRICT_READER
     )
 
-
-def conforms(value: Column, declared: T.DataType) -> Column:
-    """Whether a variant is absent, null or of the declared type, at every depth.
-
-    Members that ``declared`` does not name are not looked at. Any number is a double, and a
-    field declared as a variant takes anything.
-    """
+    def judge(parsed: Column) -> Column:
+        record = F.get(parsed["pair"], 0)
+        beyond_doubt = (
+            parsed["corrupt"].isNull()
+            & record.isNotNull()
+            & (F.get(parsed["pair"], 1)["_seal"] == F.xxhash64(text))
+            & ~_may_be_coerced(text, schema)
+        )
+        reason = F.when(beyond_doubt, None).otherwise(rejection_reason(text, schema))
+        return F.struct(record.dropFields("_seal").alias("record"), reason.alias("reason"))
+
+    return _with_value(read, judge)
+
+
+def _may_be_coerced(text: Column, schema: T.StructType) -> Column:
+    """True for every text in which the reader could have coerced a value, and for a few others."""
+    beginnings = {"string": 'n|"', "timestamp": f'n|"{ISO_INSTANT}"'}
+    names = defaultdict(list)
+    for name, kind in _leaves(schema):
+        if not re.fullmatch(r"\w+", name, re.ASCII):
+            return F.lit(True)
+        # A pattern cannot see into an array of scalars, so only null is beyond doubt there.
+        allowed = "n" if isinstance(kind, T.ArrayType) else beginnings.get(kind.simpleString())
+        if allowed:
+            names[allowed].append(name)
+    members = "|".join(rf'(?:{"|".join(names[start])})"\s*+:\s*+(?!{start})' for start in names)
+    escapes_a_name = text.contains(r"\u00") & text.rlike(r"\\u00[3-7]")
+    return text.rlike(f'"(?:{members})') | escapes_a_name
+
+
+def _leaves(kind: T.DataType, name: str = "") -> Iterator[tuple[str, T.DataType]]:
+    inner = kind
+    while isinstance(inner, T.ArrayType):
+        inner = inner.elementType
+    if isinstance(inner, T.StructType):
+        for field in inner:
+            yield from _leaves(field.dataType, field.name)
+    else:
+        yield name, kind
+
+
+def rejection_reason(text: Column, schema: T.StructType) -> Column:
+    """'not_json', 'not_object' or 'wrong_type', whichever applies first; null for a good text."""
+
+    def judge(pair: Column) -> Column:
+        intact = F.try_variant_get(pair, "$[1]._seal", "long").eqNullSafe(F.xxhash64(text))
+        value = F.try_variant_get(pair, "$[0]", "variant")
+        return (
+            F.when(~intact, "not_json")
+            .when(value.try_cast(T.StructType()).isNull(), "not_object")
+            .when(~_is(value, schema), "wrong_type")
+        )
+
+    return _with_value(F.try_parse_json(_sealed(text)), judge)
+
+
+def _conforms(value: Column, declared: T.DataType) -> Column:
     return value.isNull() | F.is_variant_null(value) | _is(value, declared)
 
 
 def _is(value: Column, declared: T.DataType) -> Column:
+    """Whether a variant has the declared type, and all declared parts of it that aren't null.
+
+    Any number is a double, and a field that is declared as a variant takes anything.
+    """
     match declared:
         case T.StructType():
             untyped = T.StructType([T.StructField(f.name, T.VariantType()) for f in declared])
@@ -88,15 +119,17 @@ def _is(value: Column, declared: T.DataType) -> Column:
                 value.try_cast(untyped),
                 lambda record: reduce(
                     and_,
-                    (conforms(record[field.name], field.dataType) for field in declared),
+                    (_conforms(record[field.name], field.dataType) for field in declared),
                     record.isNotNull(),
                 ),
             )
         case T.ArrayType():
-            each = F.forall(elements(value), lambda item: conforms(item, declared.elementType))
+            items = value.try_cast("array<variant>")
+            each = F.forall(items, lambda item: _conforms(item, declared.elementType))
             return each.eqNullSafe(True)
         case T.TimestampType():
-            return _is_instant(value)
+            is_iso = value.cast("string").rlike(rf"\A{ISO_INSTANT}\z")
+            return is_iso & value.try_cast("timestamp").isNotNull()
         case T.DoubleType():
             return F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
         case T.StringType() | T.LongType() | T.BooleanType():

@@ -1,12 +1,21 @@
 """Normal forms of users' questions."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def normalized_question(query: Column | str = "query") -> Column:
-    """The question in lower case, its spaces, tabs and line breaks reduced to single spaces."""
-    return F.lower(F.trim(F.regexp_replace(query, r"[ \t\r\n]{2,}|[\t\r\n]", " ")))
+    """The question in lower case, its spaces, tabs and line breaks reduced to single spaces.
+
+    Null becomes empty. Most questions are evenly spaced already and are spared the pattern.
+    """
+    text = F.coalesce(query, F.lit(""))
+    uneven = reduce(or_, (text.contains(space) for space in ("  ", "\t", "\r", "\n")))
+    spaced = F.when(uneven, F.regexp_replace(text, r"[ \t\r\n]+", " ")).otherwise(text)
+    return F.lower(F.trim(spaced))
 
 
 def words(text: Column | str) -> Column:

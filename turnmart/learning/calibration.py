@@ -14,11 +14,12 @@ def calibrate_scores(staging: DataFrame) -> DataFrame:
     Turns are counted per score first. Spark then pools neighbouring scores in each range
     partition, and only the pooled steps of the curve come together for the last pass.
     """
+    relevant = turn_passed("document_relevance")
     scores = materialize(
-        staging.select(top_score().alias("top_score"), turn_passed("document_relevance").alias("hit"))
+        staging.select(top_score().alias("top_score"), relevant.alias("relevant"))
         .dropna()
         .groupBy("top_score")
-        .agg(F.count("*").alias("turns"), F.count_if("hit").alias("relevant_turns"))
+        .agg(F.count("*").alias("turns"), F.count_if("relevant").alias("relevant_turns"))
     )
     curve = IsotonicRegression(
         featuresCol="top_score",

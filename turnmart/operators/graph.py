@@ -52,10 +52,10 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def reachable_pairs(edges: DataFrame) -> DataFrame:
-    """For a two-column table of directed edges, each ``origin`` and every other ``target`` it reaches.
+    """For a two-column table of directed edges, each ``origin`` with each other node it reaches.
 
-    Cycles and diamonds are allowed. Each iteration doubles the path length covered, by going on
-    only from the pairs that the iteration before it found.
+    That node is the ``target``. Cycles and diamonds are allowed. Each iteration doubles the path
+    length covered, by going on only from the pairs that the iteration before it found.
     """
     distinct_ends = F.col("origin") != F.col("target")
     known = newest = materialize(edges.toDF("origin", "target").where(distinct_ends).distinct())

@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnmart.operators.joins import join_matching_nulls
-from turnmart.runtime import materialize
+from turnmart.runtime import MAX_SORTED_ROWS, materialize
 
 BUCKET_RATIO = 1.008
 SPLIT_PARTS = 4096
-MAX_SORTED_ROWS = 1_000_000
 
 # Greater than the bucket number of any double, so that buckets keep the sign of their values.
 _BUCKET_OFFSET = 100_000

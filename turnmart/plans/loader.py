@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from turnmart.models.catalog import ALL_MODELS, Model
 from turnmart.operators.joins import stack
-from turnmart.plans.staging import QUARANTINE, STAGING, checked_once, load_time
+from turnmart.plans.staging import QUARANTINE, STAGING, load_time
 from turnmart.plans.transform import run_transform
-from turnmart.runtime import concurrently
-from turnmart.sources.jsonl import bad_lines, good_turns
+from turnmart.runtime import cached, concurrently
+from turnmart.sources.jsonl import bad_lines, check_lines, good_turns
 from turnmart.sources.landing import ARCHIVE, WAITING, LandingZone
 from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Change, Warehouse
@@ -96,7 +96,8 @@ def _load_uploads(
     change: Change, landing: LandingZone, uploads: DataFrame, loaded_at: datetime | None
 ) -> None:
     now = load_time(loaded_at)
-    with checked_once(landing.lines(uploads.where(F.col("status") == "loaded"))) as checked:
+    checked = check_lines(landing.lines(uploads.where(F.col("status") == "loaded")))
+    with cached(checked):
         counts = checked.groupBy("entry").agg(
             F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
             F.count("reason").alias("bad_lines"),

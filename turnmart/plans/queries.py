@@ -162,7 +162,8 @@ def turn_cost_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest statement of each turn, still nested, and describe the kept rows."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.write(DEDUPLICATED_STAGING, latest_statements(daily_load(spark, data_dir)))
+    kept = latest_statements(daily_load(spark, data_dir))
+    warehouse.write(DEDUPLICATED_STAGING, kept, spread=False)
     return warehouse.read(DEDUPLICATED_STAGING).select(
         *TURN_KEY,
         "timestamp_start",

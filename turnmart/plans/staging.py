@@ -1,20 +1,17 @@
 """Filling the nested staging table from raw lines, and expiring it."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnmart.functions.dates import utc_day
 from turnmart.plans.merge import distinct_days
-from turnmart.runtime import concurrently
+from turnmart.runtime import cached, concurrently
 from turnmart.schema import LOGGED_TURN
 from turnmart.sources.detection import with_detected_schema
-from turnmart.sources.jsonl import bad_lines, check_lines, good_turns
+from turnmart.sources.jsonl import bad_lines, check_lines, good_lines, good_turns
 from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Warehouse
 
@@ -29,19 +26,6 @@ def load_time(loaded_at: datetime | None = None) -> Column:
     return F.lit((loaded_at or datetime.now(UTC)).astimezone(UTC).isoformat()).cast("timestamp")
 
 
-@contextmanager
-def checked_once(lines: DataFrame, schema: T.StructType = LOGGED_TURN) -> Iterator[DataFrame]:
-    """``check_lines``, cached within the block. What an executor loses is parsed again."""
-    checked = check_lines(lines, schema)
-    only_if_bad = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    checked = checked.withColumn("line_text", only_if_bad).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checked.count()
-        yield checked
-    finally:
-        checked.unpersist()
-
-
 def load_lines(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -55,12 +39,14 @@ def load_lines(
     ``autodetect`` asks for all fields, in types detected from all the good lines.
     """
     now = load_time(loaded_at)
-    with warehouse.change() as change, checked_once(lines, schema) as checked:
+    checked = check_lines(lines, schema, keep_good_text=autodetect)
+    if autodetect:
+        checked = checked.drop("record")
+    with warehouse.change() as change, cached(checked):
         if autodetect:
-            good = checked.where(F.col("reason").isNull())
-            turns = with_detected_schema(good, reserved=["loaded_at", STAGING.partition_by])
+            turns = with_detected_schema(good_lines(checked), ["loaded_at", STAGING.partition_by])
         else:
-            turns = good_turns(checked, schema)
+            turns = good_turns(checked)
         outputs = {STAGING: turns, QUARANTINE: bad_lines(checked)}
         concurrently(
             warehouse.spark,

@@ -49,13 +49,11 @@ def token_mismatches(staging: DataFrame) -> DataFrame:
         total = F.aggregate(counts, zero, lambda total, count: total + F.coalesce(count, zero))
         return F.coalesce(total, zero)
 
-    uses = ("prompt", "completion")
-    figures = {}
-    for use in uses:
+    figures, differs = {}, F.lit(False)
+    for use in ("prompt", "completion"):
         figures[f"reported_{use}"] = F.col(TOKEN_COUNTS[f"eval_{use}"])
         figures[f"summed_{use}"] = summed(use)
-    prompt_differs, completion_differs = (F.col(f"reported_{u}") != F.col(f"summed_{u}") for u in uses)
-    differs = prompt_differs | completion_differs
+        differs |= F.col(f"reported_{use}") != F.col(f"summed_{use}")
     return (
         staging.withColumns(figures)
         .select(*CONVERSATION_KEY, turn_number(), "timestamp_start", *figures)
@@ -94,7 +92,7 @@ def load_lateness(staging: DataFrame) -> DataFrame:
     )
     # Each turn's first load, and the latest start that the turn has in that load.
     debut = F.max(F.struct(-loaded, start, "loaded_at")).alias("debut")
-    debuts = staging.groupBy(*TURN_KEY).agg(debut).select("debut.loaded_at", "debut.timestamp_start")
+    debuts = staging.groupBy(*TURN_KEY).agg(debut).select("debut.*").select("loaded_at", start)
     offered = stack([staging.select("loaded_at", start), debuts.withColumn("debut", F.lit(True))])
     skipped = (
         offered.join(loads.dropna(subset="mark"), "loaded_at")

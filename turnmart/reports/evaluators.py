@@ -39,7 +39,12 @@ def agreement(staging: DataFrame) -> DataFrame:
         .where(F.col("evaluator_a") < F.col("evaluator_b"))
     )
     a, b = (~F.array_contains("against", F.col(name)) for name in ("evaluator_a", "evaluator_b"))
-    outcomes = {"both_pass": a & b, "only_a_pass": a & ~b, "only_b_pass": ~a & b, "both_fail": ~a & ~b}
+    outcomes = {
+        "both_pass": a & b,
+        "only_a_pass": a & ~b,
+        "only_b_pass": ~a & b,
+        "both_fail": ~a & ~b,
+    }
     table = pairs.groupBy("evaluator_a", "evaluator_b").agg(
         *(F.sum(F.col("items") * test.cast("int")).alias(name) for name, test in outcomes.items())
     )

@@ -13,7 +13,7 @@ from turnmart.operators.graph import connected_components, reachable_pairs
 from turnmart.operators.joins import stack
 from turnmart.operators.ordered import over_earlier_rows
 from turnmart.operators.unnest import documents
-from turnmart.runtime import materialize
+from turnmart.runtime import MAX_SORTED_ROWS, materialize
 
 DOCUMENT_IDS = "retrieved_docs.metadata.id"
 
@@ -66,15 +66,15 @@ def document_groups(
     )
 
 
-def content_history(staging: DataFrame) -> DataFrame:
+def content_history(staging: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS) -> DataFrame:
     """The revisions of each document, each valid from its first sighting until the next one's.
 
-    A popular document's sightings are never sorted in one task. They are folded into stretches
-    of equal content hour by hour, and only the stretches are then joined up and numbered.
+    A document with more than ``max_sorted_rows`` retrievals is never sorted in one task. Its
+    sightings are folded into stretches of equal content hour by hour, and only the stretches are
+    then joined up and numbered.
     """
-    hour = time_slot("valid_from", HOUR)
-    in_time = {"order": "valid_from", "block": hour, "keys": ["doc_id"]}
-    stretches = materialize(_hourly_stretches(staging))
+    in_time = {"order": "valid_from", "block": time_slot("valid_from", HOUR), "keys": ["doc_id"]}
+    stretches = materialize(_stretches(staging, max_sorted_rows))
     latest_content = F.struct("valid_from", "doc_content")
     compared = over_earlier_rows(stretches, "previous", F.max, latest_content, **in_time)
     changed = (~F.col("previous.doc_content").eqNullSafe(F.col("doc_content"))).cast("long")
@@ -97,14 +97,17 @@ def content_history(staging: DataFrame) -> DataFrame:
     )
 
 
-def _hourly_stretches(staging: DataFrame) -> DataFrame:
-    """Series of sightings with equal content, cut at the full hours."""
+def _stretches(staging: DataFrame, max_sorted_rows: int) -> DataFrame:
+    """Series of sightings with equal content, those of popular documents cut at the full hours."""
+    retrievals = documents(staging, doc_id="metadata.id").groupBy("doc_id").count()
+    popular = materialize(retrievals.where(F.col("count") > max_sorted_rows))
     sightings = (
         documents(staging, ["timestamp_start"], doc_id="metadata.id", doc_content="content")
         .dropna()
         .groupBy("doc_id", "timestamp_start")
         .agg(F.max("doc_content").alias("doc_content"))
-        .withColumn("hour", time_slot("timestamp_start", HOUR))
+        .join(popular, "doc_id", "left")
+        .withColumn("hour", F.when(F.col("count").isNotNull(), time_slot("timestamp_start", HOUR)))
     )
     in_order = Window.partitionBy("doc_id", "hour").orderBy("timestamp_start")
     return (

@@ -114,9 +114,8 @@ def peak_concurrency(staging: DataFrame) -> DataFrame:
         .groupBy("instant")
         .agg(F.sum("is_start").alias("starts"), F.sum(F.col("is_start") * 2 - 1).alias("change"))
     )
-    swept = over_earlier_rows(
-        instants, "open", F.sum, F.col("change"), order="instant", block=time_slot("instant", MINUTE)
-    )
+    in_time = {"order": "instant", "block": time_slot("instant", MINUTE)}
+    swept = over_earlier_rows(instants, "open", F.sum, F.col("change"), **in_time)
     starts = swept.where(F.col("starts") > 0).withColumn(
         "in_flight", F.zeroifnull("open") + F.col("change")
     )

@@ -15,7 +15,7 @@ HASH_BUCKETS = 1 << 15
 
 def _asked(staging: DataFrame) -> DataFrame:
     """The turns that ask something, with their ``question`` and whether they ``passed``."""
-    return staging.where(F.col("query").rlike(r"[^ \t\r\n]")).withColumns(
+    return staging.where(F.ltrim("query", F.lit(" \t\r\n")) != "").withColumns(
         {"question": normalized_question(), "passed": turn_passed()}
     )
 
@@ -76,7 +76,8 @@ def frequent(staging: DataFrame, min_share: Fraction = Fraction(1, 500)) -> Data
     frequent bucket, so the second pass counts just those buckets' questions, exactly, and the
     long tail of questions is never shuffled.
     """
-    asked = _asked(staging).withColumn("bucket", F.pmod(F.xxhash64("question"), F.lit(HASH_BUCKETS)))
+    bucket = F.pmod(F.xxhash64("question"), F.lit(HASH_BUCKETS))
+    asked = _asked(staging).withColumn("bucket", bucket)
     buckets = materialize(asked.groupBy("bucket").count())
     total = buckets.agg(F.sum("count")).scalar()
     is_frequent = F.col("count") * min_share.denominator >= total * min_share.numerator

@@ -9,7 +9,8 @@ WITH
         if(overall_success, coalesce(list_position(verdict, false), 5), 1) AS dropped_at,
         unnest([1, 2, 3, 4]) AS stage,
         unnest([
-            'Base Functionality', 'Behavioral Compliance', 'Content Quality', 'Advanced Capabilities'
+            'Base Functionality', 'Behavioral Compliance',
+            'Content Quality', 'Advanced Capabilities'
         ]) AS stage_name
         FROM ${evaluations}
     )

@@ -1,7 +1,8 @@
 WITH
     kept AS (SELECT *, (run_id, thread_id, turn_index + 1) AS turn FROM ${merged_turns}),
     children AS (
-        SELECT 'document' AS kind, (run_id, thread_id, turn_index) AS parent FROM ${merged_documents}
+        SELECT 'document' AS kind, (run_id, thread_id, turn_index) AS parent
+        FROM ${merged_documents}
         UNION ALL SELECT 'evaluation', (run_id, thread_id, turn_index) FROM ${merged_evaluations}
     ),
     checked AS (
@@ -21,6 +22,8 @@ UNION ALL
 SELECT 'unpriced_turn', count(*) - count(graph_prompt_price), count(*)
 FROM kept LEFT JOIN token_prices USING (graph_version)
 UNION ALL
-SELECT 'orphan_document', count(*) FILTER (orphan), count(*) FROM checked WHERE kind = 'document'
+SELECT 'orphan_document', count(*) FILTER (orphan), count(*)
+FROM checked WHERE kind = 'document'
 UNION ALL
-SELECT 'orphan_evaluation', count(*) FILTER (orphan), count(*) FROM checked WHERE kind = 'evaluation'
+SELECT 'orphan_evaluation', count(*) FILTER (orphan), count(*)
+FROM checked WHERE kind = 'evaluation'

@@ -9,7 +9,8 @@ WITH
     ),
     shares AS (
         SELECT * EXCLUDE (bands),
-            [(len([b FOR b IN bands IF b = band]) + 1) / (documents + 10) FOR band IN range(10)] AS s
+            [(len([b FOR b IN bands IF b = band]) + 1) / (documents + 10) FOR band IN range(10)]
+                AS s
         FROM weeks
     )
 SELECT w.* EXCLUDE (s),

@@ -45,13 +45,13 @@ def latency_histograms(staging: DataFrame) -> DataFrame:
 
     From a millisecond to an hour that makes fewer than 2,000 buckets, whatever the traffic.
     """
-    latency = F.col("graph_latency_ms")
+    latency, bucket = F.col("graph_latency_ms"), F.struct("bucket", "turns", "highest_ms")
     return (
         staging.dropna(subset=["timestamp_start", "graph_latency_ms"])
         .groupBy(start_day(), "graph_version", log_bucket(latency).alias("bucket"))
         .agg(F.count("*").alias("turns"), F.max(latency).alias("highest_ms"))
         .groupBy(*DAY_AND_VERSION)
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", "turns", "highest_ms"))).alias("buckets"))
+        .agg(F.sort_array(F.collect_list(bucket)).alias("buckets"))
     )
 
 
@@ -60,7 +60,8 @@ def weekly_percentiles(histograms: DataFrame) -> DataFrame:
     key = ("week_start", "graph_version")
     week = Window.partitionBy(*key)
     buckets = (
-        histograms.select(week_start("day").alias("week_start"), "graph_version", F.inline("buckets"))
+        histograms.withColumn("week_start", week_start("day"))
+        .select(*key, F.inline("buckets"))
         .groupBy(*key, "bucket")
         .agg(F.sum("turns").alias("in_bucket"), seconds(F.max("highest_ms")).alias("highest_s"))
         .withColumn("turns", F.sum("in_bucket").over(week))

@@ -3,11 +3,12 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from turnmart.sources.files import FileStore
@@ -18,6 +19,9 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+# A group with more rows than this is split before anything sorts it.
+MAX_SORTED_ROWS = 1_000_000
+
 _scratch_lock = threading.Lock()
 
 
@@ -51,6 +55,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` on the executors within the block. What one of them loses is computed again."""
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows.count()
+        yield
+    finally:
+        rows.unpersist()
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

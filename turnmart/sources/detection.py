@@ -1,21 +1,20 @@
 """Finding out from every line which fields raw JSON has, and which types they take."""
 
-from collections import defaultdict
+import json
+import re
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence, Set
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnmart.functions.json_values import elements, is_object, members, scalar_kind
-from turnmart.operators.joins import stack
-from turnmart.runtime import materialize
+from turnmart.functions.json_values import ISO_INSTANT
 from turnmart.schema import LOGGED_TURN
-from turnmart.sources.jsonl import parse_lines
 from turnmart.sources.tables import quoted
 
-# A logged turn is four levels deep; only deeper lines need another pass.
-LEVELS_PER_PASS = 4
 MAX_DETECTED_FIELDS = 10_000
 
 _SCALAR_TYPES = {"boolean": T.BooleanType(), "timestamp": T.TimestampType(), "long": T.LongType()}
@@ -27,14 +26,11 @@ def field_census(lines: DataFrame, declared: T.StructType = LOGGED_TURN) -> Data
     Every line that is a JSON object counts, mistyped ones too, so two rows for one
     ``field_path`` show a type conflict. A path reads like ``retrieved_docs[].metadata.id``.
     """
-    objects = parse_lines(lines).where(is_object(F.col("parsed")))
-    census = _count_fields(objects, lambda name: name)
-    is_declared = F.col("path").isin(list(_paths_of(declared)))
-    return census.select(
+    return _count_fields(lines, spell=str, oversized="long").select(
         F.substr("path", F.lit(2)).alias("field_path"),
         "value_type",
         "line_count",
-        is_declared.alias("declared"),
+        F.col("path").isin(list(_paths_of(declared))).alias("declared"),
     )
 
 
@@ -47,74 +43,73 @@ def _paths_of(kind: T.DataType, path: str = "") -> Iterator[str]:
         yield from _paths_of(kind.elementType, f"{path}[]")
 
 
-def _count_fields(objects: DataFrame, spell: Callable[[Column], Column]) -> DataFrame:
+def _count_fields(lines: DataFrame, spell: Callable[[str], str], oversized: str) -> DataFrame:
     """Lines per ``path`` and ``value_type``, with member names written by ``spell``.
 
-    Each line is walked within its own row, so the counting needs no shuffle of lines.
+    ``oversized`` is the type of a whole number beyond 64 bits. No Spark expression descends to an
+    unknown depth, so each task walks its lines in Python and sends on only its counts. The
+    functions are nested so that executors need not have this package installed.
     """
-    root = _node(F.lit(""), F.col("parsed"))
-    walk = objects.select(F.array(root).alias("open"), F.array().cast("array<string>").alias("seen"))
-    finished = []
-    while not finished or not walk.isEmpty():
-        for _ in range(LEVELS_PER_PASS):
-            walk = _descend(walk, spell)
-        walk = materialize(walk.withColumn("seen", F.array_distinct("seen")))
-        done = F.array_size("open.path") == 0
-        finished.append(walk.where(done).select(F.explode("seen").alias("field")))
-        walk = walk.where(~done)
-    parts = F.split("field", " ", 2)
-    counted = stack(finished).groupBy("field").agg(F.count("*").alias("line_count")).dropna()
-    return counted.select(parts[1].alias("path"), parts[0].alias("value_type"), "line_count")
-
-
-def _node(path: Column, value: Column) -> Column:
-    return F.struct(
-        path.alias("path"),
-        value.alias("value"),
-        F.map_entries(members(value)).alias("members"),
-        elements(value).alias("elements"),
+    kinds = {dict: "object", list: "array", bool: "boolean", float: "double"}
+    looks_like_instant = re.compile(ISO_INSTANT, re.ASCII).fullmatch
+
+    def kind_of_text(text: str) -> str:
+        try:
+            is_instant = looks_like_instant(text) and datetime.fromisoformat(text)
+        except ValueError:
+            is_instant = False
+        return "timestamp" if is_instant else "string"
+
+    def fields_of(line: str) -> set[tuple[str, str]]:
+        try:
+            # NaN and Infinity are no JSON, and int refuses them.
+            top = json.loads(line, parse_constant=int)
+        except (ValueError, RecursionError):
+            return set()
+        found, pending = set(), [("", top)] if isinstance(top, dict) else []
+        for path, value in pending:
+            kind = type(value)
+            if kind is str:
+                found.add((path, kind_of_text(value)))
+            elif kind is int:
+                found.add((path, "long" if -(2**63) <= value < 2**63 else oversized))
+            elif value is not None:
+                found.add((path, kinds[kind]))
+                if kind is dict:
+                    pending += [(f"{path}.{spell(name)}", item) for name, item in value.items()]
+                elif kind is list:
+                    pending += [(f"{path}[]", item) for item in value]
+        return found
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter()
+            for line in batch["line_text"].to_pylist():
+                counts.update(fields_of(line))
+            if rows := [
+                {"path": path.encode(errors="replace").decode(), "value_type": kind, "lines": n}
+                for (path, kind), n in counts.items()
+                if path
+            ]:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    return (
+        lines.select("line_text")
+        .mapInArrow(count, "path string, value_type string, lines long")
+        .groupBy("path", "value_type")
+        .agg(F.sum("lines").alias("line_count"))
     )
 
 
-def _descend(walk: DataFrame, spell: Callable[[Column], Column]) -> DataFrame:
-    """Note the children of a line's ``open`` objects and arrays, and open those in turn."""
-
-    def children(node: Column) -> Column:
-        def member(entry: Column) -> Column:
-            return _node(F.concat(node["path"], F.lit("."), spell(entry["key"])), entry["value"])
-
-        def element(value: Column) -> Column:
-            return _node(F.concat(node["path"], F.lit("[]")), value)
-
-        return F.coalesce(
-            F.transform(node["members"], member), F.transform(node["elements"], element)
-        )
-
-    def described(node: Column) -> Column:
-        kind = (
-            F.when(node["members"].isNotNull(), "object")
-            .when(node["elements"].isNotNull(), "array")
-            .otherwise(scalar_kind(node["value"]))
-        )
-        return F.concat(kind, F.lit(" "), node["path"])
-
-    def is_container(node: Column) -> Column:
-        return node["members"].isNotNull() | node["elements"].isNotNull()
-
-    level = walk.select("seen", F.flatten(F.transform("open", children)).alias("nodes"))
-    return level.select(
-        F.filter("nodes", is_container).alias("open"),
-        F.concat("seen", F.transform("nodes", described)).alias("seen"),
-    )
-
-
-def detect_schema(objects: DataFrame, max_fields: int = MAX_DETECTED_FIELDS) -> T.StructType:
-    """The narrowest nested schema that holds every ``parsed`` object.
+def detect_schema(lines: DataFrame, max_fields: int = MAX_DETECTED_FIELDS) -> T.StructType:
+    """The narrowest nested schema that holds every line that is a JSON object.
 
     Whole and fractional numbers together make a double, and any other mix a string. A field
     that is always null has no type and is left out.
     """
-    census = _count_fields(objects, F.hex).groupBy("path").agg(F.collect_set("value_type"))
+    # Written in hexadecimal, a name cannot be mistaken for a path.
+    census = _count_fields(lines, lambda name: name.encode(errors="replace").hex(), "double")
+    census = census.groupBy("path").agg(F.collect_set("value_type"))
     found = census.limit(max_fields + 1).collect()
     if len(found) > max_fields:
         raise ValueError(f"The lines hold over {max_fields} fields; load them with a schema")
@@ -145,17 +140,15 @@ def _type_at(
     return _SCALAR_TYPES.get(min(seen), T.StringType()) if len(seen) == 1 else T.StringType()
 
 
-def with_detected_schema(objects: DataFrame, reserved: Sequence[str] = ()) -> DataFrame:
-    """Every field of the ``parsed`` objects as a typed column.
+def with_detected_schema(lines: DataFrame, reserved: Sequence[str] = ()) -> DataFrame:
+    """Every field of good ``lines`` as a typed column.
 
     Spark takes names that differ only in case for one. Such a name, or a ``reserved`` one, gets
     underscores appended; every field's metadata keeps the name in the logs as ``logged_as``.
     """
-    detected = detect_schema(objects)
-    storable = _storable(detected, reserved)
-    typed = F.col("parsed").try_cast(detected).cast(storable)
-    rows = objects.select(F.inline(F.array(typed)))
-    return rows.select(*(F.col(quoted(f.name)).alias(f.name, metadata=f.metadata) for f in storable))
+    detected = detect_schema(lines)
+    typed = F.try_parse_json("line_text").try_cast(detected).cast(_storable(detected, reserved))
+    return lines.select(F.inline(F.array(typed)))
 
 
 def _storable(kind: T.DataType, reserved: Sequence[str] = ()) -> T.DataType:
@@ -163,15 +156,17 @@ def _storable(kind: T.DataType, reserved: Sequence[str] = ()) -> T.DataType:
         return T.ArrayType(_storable(kind.elementType))
     if not isinstance(kind, T.StructType):
         return kind
-    taken = {"", *reserved}
-    record = T.StructType()
+    taken, names = {"", *reserved}, {}
     # Lower-case names choose first, so that a declared field keeps its name.
-    for field in sorted(kind, key=lambda field: not field.name.islower()):
-        name = field.name
+    for logged in sorted(kind.names, key=lambda name: not name.islower()):
+        name = logged
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        record.add(name, _storable(field.dataType), metadata={"logged_as": field.name})
+        names[logged] = name
+    record = T.StructType()
+    for field in kind:
+        record.add(names[field.name], _storable(field.dataType), metadata={"logged_as": field.name})
     return record
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnmart.functions.json_values import conforms, is_object, parse_strictly
+from turnmart.functions.json_values import parse_record
 from turnmart.schema import LOGGED_TURN
 
 
@@ -26,37 +26,35 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.select(source.alias("source_file"), F.col("value").alias("line_text"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """The lines that aren't blank, with their JSON value as the variant ``parsed``, or null.
+def check_lines(
+    lines: DataFrame, schema: T.StructType = LOGGED_TURN, keep_good_text: bool = False
+) -> DataFrame:
+    """The lines that aren't blank, each with its ``record`` or the ``reason`` to reject it.
 
-    A member that is written twice counts with its last value. Spark offers that only as a
-    setting, which this turns on for the session.
+    A line is good if it is one JSON object whose declared fields, at any depth, are absent, null
+    or of their type. A member that is written twice counts with its last value; Spark offers
+    that only as a setting, which this turns on for the session.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    written = lines.where(F.trim("line_text") != "")
+    text = F.col("line_text")
     # Filters are not pushed through a generator, so none of them parses the line again.
-    return written.withColumn("parsed", F.explode(F.array(parse_strictly(F.col("line_text")))))
+    parsed = F.inline(F.array(parse_record(text, schema)))
+    checked = lines.where(F.trim(text) != "").select("*", parsed)
+    if keep_good_text:
+        return checked
+    return checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), text))
 
 
-def check_lines(lines: DataFrame, schema: T.StructType = LOGGED_TURN) -> DataFrame:
-    """``parse_lines`` plus the ``reason`` for rejecting a line, which is null for a good one."""
-    parsed = F.col("parsed")
-    reason = (
-        F.when(parsed.isNull(), "not_json")
-        .when(~is_object(parsed), "not_object")
-        .when(~conforms(parsed, schema), "wrong_type")
-    )
-    return parse_lines(lines).withColumn("reason", reason)
+def good_lines(checked: DataFrame) -> DataFrame:
+    """The checked lines that were not rejected."""
+    return checked.where(F.col("reason").isNull())
 
 
-def good_turns(
-    checked: DataFrame, schema: T.StructType = LOGGED_TURN, keep: Sequence[str] = ()
-) -> DataFrame:
+def good_turns(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The declared fields of every good line, followed by its ``keep`` columns."""
-    good = checked.where(F.col("reason").isNull())
-    return good.select(F.inline(F.array(F.col("parsed").cast(schema))), *keep)
+    return good_lines(checked).select("record.*", *keep)
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
     """Every rejected line, unchanged, with its origin and ``reason``."""
-    return checked.where(F.col("reason").isNotNull()).drop("parsed")
+    return checked.where(F.col("reason").isNotNull()).drop("record")

@@ -105,14 +105,17 @@ class Warehouse:
                 return as_time(F.lit(number))
         return as_time(F.lit(None).cast("int"))
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Store ``rows`` as the whole table, in place of what it held."""
+    def write(self, table: Table, rows: DataFrame, spread: bool = True) -> None:
+        """Store ``rows`` as the whole table, in place of what it held.
+
+        Rows that come out of a shuffle evenly need not be ``spread`` over the tasks again.
+        """
         self.recover()
         path = self.path(table)
         if not all(map(table.owns, self.files.names(path))):
             raise FileExistsError(f"{path} holds something other than the table {table.name}")
         dated = table.with_day(rows)
-        writer = table.writer(table.spread(dated)).mode("overwrite")
+        writer = table.writer(table.spread(dated) if spread else dated).mode("overwrite")
         writer.option("partitionOverwriteMode", "static").parquet(path)
         self.files.write_text(self._schema_file(table), schema_text(dated))
 
@@ -166,9 +169,9 @@ class Warehouse:
 
     def _overwrite(self, write: StagedWrite, files: dict[Day, str | None]) -> None:
         table, path = write.table, self.path(write.table)
-        parts = [file for file in files.values() if file]
-        rows = read_parts(self.spark, f"{self.root}/{write.folder}", parse_schema(write.schema), parts)
-        table.writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        source, parts = f"{self.root}/{write.folder}", [file for file in files.values() if file]
+        rows = read_parts(self.spark, source, parse_schema(write.schema), parts)
+        table.writer(rows).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
         # A dynamic overwrite passes over days without rows, so these are written one by one.
         no_rows = rows.drop(table.partition_by).limit(0)
         emptied = [table.folder_of(path, day) for day, file in files.items() if not file]

@@ -16,6 +16,7 @@ from turnmart.plans.merge import upsert
 from turnmart.plans.staging import QUARANTINE
 from turnmart.runtime import concurrently
 from turnmart.schema import CONVERSATION_KEY, TURN_KEY
+from turnmart.sources.datasets import LOG_FILE
 from turnmart.sources.jsonl import bad_lines, check_lines, good_turns
 from turnmart.sources.warehouse import Change, Warehouse
 from turnmart.streaming import sink
@@ -30,20 +31,23 @@ STANDING = by_start_day("standing_deliveries", TURN_KEY)
 def ingest_lines(
     lines: DataFrame,
     warehouse: Warehouse,
-    files: DataFrame,
+    listing_path: str,
     every: str | None = None,
     models: Sequence[Model] = ALL_MODELS,
 ) -> StreamingQuery:
     """Keep the facts at the newest delivery of each turn, and the marts equal to a fresh build.
 
-    ``lines`` is a stream of ``file_id``, ``line_no`` and ``line_text``. ``files`` is the listing
-    that says when each file landed; lines of other files are ignored. Lines may arrive in any
-    order: one that is older than its turn's standing delivery changes nothing.
+    ``lines`` is a stream of ``file_id``, ``line_no`` and ``line_text``. The table at
+    ``listing_path`` says when each file landed and is read anew for every batch; lines of files
+    that it lacks are ignored. Lines may arrive in any order: one that is older than its turn's
+    standing delivery changes nothing.
     """
-    listed = lines.join(files.select("file_id", "file_name", "landed_at"), "file_id")
 
-    def apply(change: Change, checked: DataFrame) -> None:
-        newest = greatest_per_key(good_turns(checked, keep=DELIVERY_ORDER), TURN_KEY, DELIVERY_ORDER)
+    def apply(change: Change, batch: DataFrame) -> None:
+        files = warehouse.spark.read.schema(LOG_FILE).parquet(listing_path)
+        checked = batch.join(files.drop("folder"), "file_id")
+        turns = good_turns(checked, keep=DELIVERY_ORDER)
+        newest = greatest_per_key(turns, TURN_KEY, DELIVERY_ORDER)
         winners = change.hold(_newer_than_stored(warehouse, newest))
         key = [*CONVERSATION_KEY, turn_number()]
         superseded = winners.where(F.col("stored").isNotNull())
@@ -56,7 +60,7 @@ def ingest_lines(
         ]
         concurrently(warehouse.spark, call, steps)
 
-    return sink.start(check_lines(listed), warehouse, "ingest_lines", apply, every)
+    return sink.start(check_lines(lines), warehouse, "ingest_lines", apply, every)
 
 
 def _newer_than_stored(warehouse: Warehouse, turns: DataFrame) -> DataFrame:

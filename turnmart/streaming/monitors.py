@@ -46,9 +46,11 @@ def _keep_current(
     groups: DataFrame, warehouse: Warehouse, table: Table, every: str | None
 ) -> StreamingQuery:
     """Merge the groups of a streaming aggregate into ``table`` whenever they change."""
-    return sink.start(
-        groups, warehouse, table.name, lambda change, rows: upsert_groups(change, table, rows), every
-    )
+
+    def merge(change: Change, rows: DataFrame) -> None:
+        upsert_groups(change, table, rows)
+
+    return sink.start(groups, warehouse, table.name, merge, every)
 
 
 def daily_costs(
