@@ -17,6 +17,7 @@ NODES = ["router", "generate_answer_with_rag", "generate_simple_response", "Rout
 NAMES = ["a", "B", "", "～", "\U0001f600"]
 QUESTIONS = ["Why?", " why?\n", "WHY?", "a\t\r\n b", "A  B", "a b", "É", "é", " \t", ""]
 TIMES = ["00:00", "10:00", "10:30", "11:00:00.000001", "11:15", "12:00", "23:59:59.999999"]
+MILLISECONDS = [-3.5, 0.0, 4999.9, 5000.0, 30000.0, 30000.1]
 BROKEN_LINES = ["", "  ", "\t", "null", "[{}]", "{} {}", '{"query": 1}', '{"run_id": "cut', "{}"]
 
 
@@ -75,7 +76,7 @@ class _Maker(random.Random):
             "timestamp_end": self.maybe(start and start + lasted),
             "query": self.pick(QUESTIONS),
             "response": self.pick(NAMES),
-            **{name: self.pick([-3.5, 0.0, 4999.9, 5000.0, 30000.0, 30000.1]) for name in LATENCIES},
+            **{name: self.pick(MILLISECONDS) for name in LATENCIES},
             **{name: self.pick([-1, 0, 5, 10, 3_000_000]) for name in TOKEN_COUNTS.values()},
             "retrieved_docs": self.several(lambda: self.document(shelf), 5),
             "evaluations": self.several(lambda: self.evaluation(days), 4),

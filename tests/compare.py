@@ -7,6 +7,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from turnmart.models.catalog import Model, facts_of, marts_of
+from turnmart.runtime import concurrently
+from turnmart.sources.warehouse import Warehouse
+
 TABLES = ("daily_load", "next_load", "log_files", "log_lines", "token_prices")
 
 
@@ -49,9 +53,16 @@ def assert_rows(actual, expected, tolerance: float = 1e-12) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, connection: duckdb.DuckDBPyConnection) -> None:
+def assert_tables_match(warehouse: Warehouse, staging: DataFrame, models: Sequence[Model]) -> None:
+    """Assert that the stored tables equal a fresh build from ``staging``."""
+    facts = {fact.table: fact.build(staging) for fact in facts_of(models)}
+    fresh = {**facts, **{mart.table: mart.build(facts[mart.source]) for mart in marts_of(models)}}
+    concurrently(warehouse.spark, lambda t: assert_rows(warehouse.read(t), fresh[t]), fresh)
+
+
+def assert_matches_sql(actual: pa.Table, sql: str, connection: duckdb.DuckDBPyConnection) -> None:
     """Assert that a result has the columns, types and rows of a statement."""
-    actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()
+    expected = connection.sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(actual, expected)
 

@@ -6,32 +6,13 @@ import pytest
 
 from tests.awkward import write_awkward_folder
 from tests.rows import write_folder
-from turnmart.session import build_session
+from tests.session import local_session
 from turnmart.sources.warehouse import Warehouse
 
-# Half an hour off the UTC hours, so that anything which leans on the session's zone fails.
-TIME_ZONE = "America/St_Johns"
-
 
 @pytest.fixture(scope="session")
-def shared_session(tmp_path_factory):
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
-
-
-@pytest.fixture
-def spark(shared_session):
-    shared_session.conf.set("spark.sql.session.timeZone", TIME_ZONE)
-    return shared_session
+def spark():
+    return local_session()
 
 
 @pytest.fixture
@@ -40,15 +21,14 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def folders(tmp_path_factory):
+    return {
+        "sample": f"{os.environ['TEST_DATA_DIR']}/sf0.01",
+        "awkward": write_awkward_folder(tmp_path_factory.mktemp("awkward"), seed=1),
+        "empty": write_folder(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_folder(tmp_path_factory.mktemp("awkward"), seed=1)
-
-
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_folder(tmp_path_factory.mktemp("empty"))
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request, folders):
+    return folders[request.param]

@@ -15,6 +15,7 @@ from turnmart.functions.dates import utc_day
 Day = str | None
 
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_WIDENINGS = {("int", "bigint"), ("int", "double"), ("bigint", "double"), ("float", "double")}
 
 
 @dataclass(frozen=True)
@@ -84,18 +85,39 @@ class Table:
         return ordered.write.partitionBy(self.partition_by)
 
     def conform(self, rows: DataFrame, stored: T.StructType) -> DataFrame:
-        """``rows`` with the stored columns in their stored types, then any that the table gains."""
+        """``rows`` with the stored fields in their stored types, then any that the table gains.
+
+        Fields are matched by name at every depth, and those that ``rows`` lack are null.
+        """
         if rows.schema.toNullable() == stored:
             return rows
-        offered = rows.columns
-        columns = [
-            (F.col(quoted(field.name)) if field.name in offered else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name, metadata=field.metadata)
-            for field in stored
-        ]
-        new = [quoted(name) for name in offered if name not in stored.names]
-        return rows.select(*columns, *(new if self.gains_columns else ()))
+        widened = _widened(stored, rows.schema.toNullable(), self.name)
+        target = widened if self.gains_columns else stored
+        every_field = no_rows(rows.sparkSession, target)
+        return every_field.unionByName(rows, allowMissingColumns=True).to(target)
+
+
+def _widened(stored: T.DataType, offered: T.DataType, path: str) -> T.DataType:
+    """The stored type with the offered fields added. Old files rule out any other change."""
+    if isinstance(stored, T.StructType) and isinstance(offered, T.StructType):
+        fields = {field.name: field for field in stored}
+        for field in offered:
+            known = fields.setdefault(field.name, field)
+            kind = _widened(known.dataType, field.dataType, f"{path}.{field.name}")
+            fields[field.name] = T.StructField(field.name, kind, metadata=known.metadata)
+        return T.StructType(list(fields.values()))
+    if isinstance(stored, T.ArrayType) and isinstance(offered, T.ArrayType):
+        return T.ArrayType(_widened(stored.elementType, offered.elementType, f"{path}[]"))
+    kept, given = stored.simpleString(), offered.simpleString()
+    if kept != given and (given, kept) not in _WIDENINGS:
+        raise TypeError(f"{path} is stored as {kept} and cannot take {given} values")
+    return stored
+
+
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table."""
+    nulls = (F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema)
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def quoted(name: str) -> str:
@@ -118,8 +140,7 @@ def read_parts(
 ) -> DataFrame:
     """The rows in some files or folders, possibly none, of the table at ``path``."""
     if not parts:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return spark.range(0).select(*nulls).limit(0)
+        return no_rows(spark, schema)
     rows = spark.read.schema(schema).option("basePath", path).parquet(*parts)
     # Spark moves the partition column to the end.
     return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
