@@ -15,12 +15,12 @@ def stopping(warehouse: Warehouse, after_moves: int) -> Warehouse:
     Each step of publishing a change begins or ends with a move, its plan being the first.
     """
     handle = Warehouse(warehouse.spark, warehouse.root)
-    move, moves = handle.files.move, itertools.count()
+    move, moves = handle.files.move_if_free, itertools.count()
 
-    def move_or_stop(source: str, target: str) -> None:
+    def move_or_stop(source: str, target: str) -> bool:
         if next(moves) >= after_moves:
             raise Stopped
-        move(source, target)
+        return move(source, target)
 
-    handle.files.move = move_or_stop
+    handle.files.move_if_free = move_or_stop
     return handle

@@ -28,7 +28,9 @@ def test_a_day_of_operations(warehouse, tmp_path, capsys):
     assert run("audit", *target) == 0
     run("load", tmp_path / "late.jsonl", *target)
     run("backfill", *target, "--select", "conversation_turns", "costs_per_query")
-    capsys.readouterr()
+    run("compact", *target)
+    run("report", "token_usage_daily", *target)
+    assert "unpriced" in capsys.readouterr().out
     assert run("audit", *target) == 1
     findings = dict(line.split() for line in capsys.readouterr().out.splitlines())
     assert [check for check, count in findings.items() if count != "0"] == ["unpriced_turn"]

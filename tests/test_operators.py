@@ -86,21 +86,21 @@ def test_runs_and_gaps_cross_block_borders(spark, dice):
     )
 
 
-def test_running_totals_cross_block_borders(spark, dice):
+@pytest.mark.parametrize("levels", [1, 2])
+def test_running_totals_cross_block_borders(spark, dice, levels):
     rows = [(key, n, n % 11 - 5) for key in ("a", None) for n in dice.sample(range(99), 40)]
     expected = []
     for key, position, amount in rows:
         earlier = [other for group, n, other in rows if group == key and n < position]
         expected.append((key, position, amount, sum(earlier) if earlier else None))
-    amounts, block = table(spark, rows, "key", "n", "amount"), F.floor(F.col("n") / 4)
-    totals = over_earlier_rows(
-        amounts, "before", F.sum, F.col("amount"), order="n", block=block, keys=["key"]
-    )
+    amounts, block = table(spark, rows, "key", "n", "amount"), F.floor(F.col("n") / 4) * 1000
+    layout = {"order": "n", "block": block, "keys": ["key"], "levels": levels}
+    totals = over_earlier_rows(amounts, "before", F.sum, F.col("amount"), **layout)
     assert_rows(totals, expected)
 
 
 def test_content_history_is_the_same_when_documents_count_as_popular(spark, folders):
-    history = content_history(daily_load(spark, folders["awkward"]), max_sorted_rows=5)
+    history = content_history(daily_load(spark, folders["awkward"]), popular_above=5)
     statement = statement_for(document_content_history)
     assert_matches_sql(history.toArrow(), statement, database(folders["awkward"]))
 

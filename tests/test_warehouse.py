@@ -6,12 +6,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.rows import at, data_files, january, staged, turn
 from tests.stopping import Stopped, stopping
 from turnmart.models.catalog import by_start_day
-from turnmart.plans.merge import MAX_BROADCAST_BYTES, upsert
+from turnmart.operators.joins import MAX_BROADCAST_BYTES
+from turnmart.plans.compact import compact
+from turnmart.plans.merge import upsert
+from turnmart.sources.tables import Table
 
 THREADS = by_start_day("threads", ("thread_id",))
 STORED = [("stays", at(1)), ("moves", at(2)), ("beside it", at(2)), (None, at(3)), ("lost", None)]
@@ -25,7 +29,7 @@ def threads(spark, rows, *more_columns):
 
 
 def merge(warehouse, batch, table=THREADS, **options):
-    with warehouse.change() as change:
+    with warehouse.change([THREADS]) as change:
         return upsert(change, table, batch, **options)
 
 
@@ -60,8 +64,8 @@ def test_a_stop_at_any_step_leaves_all_or_nothing(spark, warehouse, moves):
     with pytest.raises(Stopped):
         merge(stopping(warehouse, moves), threads(spark, BATCH))
     with suppress(Stopped):
-        stopping(warehouse, 1).recover()
-    warehouse.recover()
+        stopping(warehouse, 1).recover([THREADS])
+    warehouse.recover([THREADS])
     assert_rows(warehouse.read(THREADS), MERGED if moves else STORED)
 
 
@@ -70,17 +74,42 @@ def test_a_stopped_change_is_not_replayed_over_a_rebuilt_table(spark, warehouse)
     with pytest.raises(Stopped):
         merge(stopping(warehouse, 1), threads(spark, BATCH))
     warehouse.write(THREADS, threads(spark, [("only", at(9))]))
-    warehouse.recover()
+    warehouse.recover([THREADS])
     assert_rows(warehouse.read(THREADS), [("only", at(9))])
 
 
 def test_an_error_within_a_change_changes_nothing(spark, warehouse):
     warehouse.write(THREADS, threads(spark, STORED))
-    with pytest.raises(Stopped), warehouse.change() as change:
+    with pytest.raises(Stopped), warehouse.change([THREADS]) as change:
         upsert(change, THREADS, threads(spark, BATCH))
         assert_rows(change.preview(THREADS), MERGED)
         raise Stopped
-    warehouse.recover()
+    warehouse.recover([THREADS])
+    assert_rows(warehouse.read(THREADS), STORED)
+
+
+def test_a_failed_rebuild_keeps_the_old_table(spark, warehouse):
+    warehouse.write(THREADS, threads(spark, STORED))
+    broken = warehouse.read(THREADS).withColumn("doomed", F.raise_error("bad").cast("int"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        warehouse.write(THREADS, broken)
+    assert_rows(warehouse.read(THREADS), STORED)
+
+
+@pytest.mark.parametrize("table", [THREADS, Table("unpartitioned")])
+def test_a_rebuild_replaces_all_rows_and_columns(spark, warehouse, table):
+    warehouse.write(table, threads(spark, STORED, "client_region"))
+    for rows in (BATCH, []):
+        warehouse.write(table, threads(spark, rows))
+        assert_rows(warehouse.read(table), rows)
+
+
+def test_a_writer_leaves_changes_to_other_tables_alone(spark, warehouse):
+    with pytest.raises(Stopped):
+        stopping(warehouse, 1).write(THREADS, threads(spark, STORED))
+    warehouse.write(Table("other"), threads(spark, BATCH))
+    assert not warehouse.exists(THREADS)
+    warehouse.recover([THREADS])
     assert_rows(warehouse.read(THREADS), STORED)
 
 
@@ -108,13 +137,25 @@ def test_a_table_with_fixed_columns_ignores_a_new_one(spark, warehouse):
 
 
 def test_tables_are_plain_parquet_clustered_within_files(spark, warehouse):
-    clustered = replace(THREADS, cluster_by=("thread_id",), summary=True)
+    clustered = replace(THREADS, cluster_by=("thread_id",), arrangement="daily")
     warehouse.write(clustered, threads(spark, [(name, at(1, "00:00")) for name in "cabed"]))
     stored = pq.read_table(warehouse.path(clustered)).to_pydict()
     assert stored["thread_id"] == list("abcde")
     assert set(stored["start_day"]) == {str(january(1))}
 
 
+@pytest.mark.parametrize("table", [THREADS, Table("unpartitioned")])
+def test_compaction_folds_small_files_and_keeps_the_rows(spark, warehouse, table):
+    rows = [(name, at(1)) for name in "abc"]
+    for row in rows:
+        with warehouse.change([table]) as change:
+            change.add(table, threads(spark, [row]))
+    assert not compact(warehouse, table, min_files=4)
+    assert compact(warehouse, table, min_files=3)
+    assert len(data_files(warehouse.path(table))) == 1
+    assert_rows(warehouse.read(table), rows)
+
+
 def test_a_folder_with_other_contents_is_never_overwritten(spark, warehouse):
     foreign = Path(warehouse.path(THREADS), "notes.txt")
     foreign.parent.mkdir(parents=True)

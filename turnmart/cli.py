@@ -9,16 +9,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from turnmart.learning import queries as learning_queries
-from turnmart.models.catalog import ALL_MODELS, COSTS, TURNS, Model, facts_of, priced_models
+from turnmart.models.catalog import (
+    ALL_MODELS,
+    COSTS,
+    TURNS,
+    Model,
+    facts_of,
+    priced_models,
+    tables_of,
+)
 from turnmart.operators.deduplicate import latest_statements
 from turnmart.plans import queries as table_queries
 from turnmart.plans.backfill import backfill
-from turnmart.plans.catch_up import catch_up
-from turnmart.plans.loader import run_from_files
-from turnmart.plans.staging import RETENTION, STAGING, expire, load_lines
+from turnmart.plans.catch_up import RUN_LOG, catch_up
+from turnmart.plans.compact import compact
+from turnmart.plans.loader import LEDGER, TRANSFORMED_LOADS, run_from_files
+from turnmart.plans.staging import QUARANTINE, RETENTION, STAGING, expire, load_lines
 from turnmart.plans.transform import run_transform
 from turnmart.reports import audits
 from turnmart.reports import queries as report_queries
+from turnmart.reports.stored import FACT_REPORTS, report_on_facts
+from turnmart.runtime import materialize
 from turnmart.schema import STAGED_TURN
 from turnmart.session import build_session
 from turnmart.sources.datasets import LOG_LINE
@@ -26,8 +37,8 @@ from turnmart.sources.jsonl import read_lines
 from turnmart.sources.landing import LandingZone
 from turnmart.sources.warehouse import Warehouse
 from turnmart.streaming import monitors
-from turnmart.streaming.ingest import ingest_lines
-from turnmart.streaming.sessions import thread_sessions
+from turnmart.streaming.ingest import STANDING, ingest_lines
+from turnmart.streaming.sessions import SESSIONS, thread_sessions
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -52,6 +63,7 @@ _OPTIONS = {
     "--staging": {"help": "nested Parquet table to read instead of the warehouse's staging"},
     "--prices": {"help": "Parquet table of token prices to use instead of the built-in ones"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--output": {"help": "new Parquet folder for the result, which is otherwise shown"},
     "--select": {
         "nargs": "+",
         "choices": [model.table.name for model in ALL_MODELS],
@@ -98,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("backfill", _backfill, "--staging", "--turn-column", *_MODEL_OPTIONS)
     command("catch-up", _catch_up, "--warehouse", "--staging")
+    command("compact", _compact, "--warehouse")
     command("audit", _audit, "--warehouse", "--prices")
 
     expiry = command("expire", _expire, "--warehouse")
@@ -112,10 +125,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files", required=True, help="Parquet listing of the uploaded files")
 
     command("list", _list)
-    query = command("query", _query)
+    query = command("query", _query, "--output")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the input tables")
-    query.add_argument("--output", help="new Parquet folder for the result; else it is shown")
+
+    report = command("report", _report, "--warehouse", "--prices", "--output")
+    report.add_argument("name", choices=FACT_REPORTS, metavar="NAME", help="one of %(choices)s")
     return parser
 
 
@@ -127,7 +142,7 @@ def _staging(options: argparse.Namespace) -> DataFrame:
     if options.staging:
         return build_session().read.parquet(options.staging)
     warehouse = _warehouse(options)
-    warehouse.recover()
+    warehouse.recover([STAGING])
     return warehouse.read(STAGING)
 
 
@@ -155,7 +170,9 @@ def _load(options: argparse.Namespace) -> None:
 
 def _transform(options: argparse.Namespace) -> None:
     """Build or update the facts and marts from staging."""
-    staging = latest_statements(_staging(options)) if options.deduplicate else _staging(options)
+    staging = _staging(options)
+    if options.deduplicate:
+        staging = materialize(latest_statements(staging))
     run_transform(_warehouse(options), staging, _models(options), options.full_refresh)
 
 
@@ -174,6 +191,15 @@ def _expire(options: argparse.Namespace) -> None:
     expire(_warehouse(options), timedelta(days=options.days))
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Fold the small files that frequent loads leave in the facts, staging and logs."""
+    warehouse = _warehouse(options)
+    logs = (QUARANTINE, LEDGER, TRANSFORMED_LOADS, RUN_LOG, monitors.SAFETY_ALERTS)
+    tables = (*tables_of(facts_of(ALL_MODELS)), STAGING, STANDING, SESSIONS, *logs)
+    for table in filter(warehouse.exists, tables):
+        print(f"{table.name}: {len(compact(warehouse, table))} partitions rewritten")
+
+
 def _audit(options: argparse.Namespace) -> int:
     """Check the stored facts and the cost mart; exit with 1 if anything is found."""
     warehouse = _warehouse(options)
@@ -211,7 +237,15 @@ def _list(_options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a query on a data folder."""
-    result = QUERIES[options.name](build_session(), options.data)
+    _emit(QUERIES[options.name](build_session(), options.data), options)
+
+
+def _report(options: argparse.Namespace) -> None:
+    """Run a report on the stored facts."""
+    _emit(report_on_facts(_warehouse(options), options.name, _prices(options)), options)
+
+
+def _emit(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:

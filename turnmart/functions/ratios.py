@@ -13,6 +13,11 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(_column(part) * 100.0, whole)
 
 
+def pass_percent(flag: str) -> Column:
+    """Aggregate: the percentage of true among a flag's non-null values."""
+    return percent(F.count_if(flag), F.count(flag))
+
+
 def exact_product(left: Column | str, right: Column | str) -> Column:
     """The product of two counts without overflow or rounding, for comparing fractions."""
     return _column(left).cast("decimal(17,0)") * _column(right).cast("decimal(17,0)")

@@ -10,9 +10,12 @@ from turnmart.schema import TOKEN_COUNTS
 
 WEEK = 7
 
+# The weight of the same weekday of last week, which hedges against a changed weekly pattern.
+CARRY_OVER = 1 / 3
+
 
 def forecast_week(
-    staging: DataFrame, first_day: date, history_weeks: int = 8, decay: float = 0.3
+    turns: DataFrame, first_day: date, history_weeks: int = 8, decay: float = 0.3
 ) -> DataFrame:
     """The seven days from ``first_day``: forecast tokens, actual ones, and those a week earlier.
 
@@ -25,11 +28,11 @@ def forecast_week(
     span = (-WEEK * history_weeks, WEEK)
     since, until = (utc_midnight(F.date_add(origin, days)) for days in span)
     start = F.col("timestamp_start")
-    used = staging.where((start >= since) & (start < until)).select(
+    used = turns.where((start >= since) & (start < until)).select(
         F.datediff(start_day(), origin).alias("offset"),
         sum(F.zeroifnull(count) for count in TOKEN_COUNTS.values()).alias("tokens"),
     )
-    calendar = staging.sparkSession.range(*span, numPartitions=1)
+    calendar = turns.sparkSession.range(*span, numPartitions=1)
     days = (
         used.union(calendar.select(F.col("id").cast("int"), F.lit(0)))
         .groupBy("offset")
@@ -47,6 +50,7 @@ def forecast_week(
     def tokens_at(weeks: int) -> Column:
         return F.max(F.when(weeks_ago == weeks, tokens))
 
+    smoothed = (1 - CARRY_OVER) * F.zeroifnull(F.sum("part"))
     return (
         days.withColumn("weight", F.when(weeks_ago.between(1, oldest), F.pow(decay, weeks_ago)))
         .withColumn("part", level * F.try_divide(past, F.sum(past).over(all_days)))
@@ -54,6 +58,6 @@ def forecast_week(
         .agg(
             tokens_at(0).alias("actual_tokens"),
             tokens_at(1).alias("week_before_tokens"),
-            F.zeroifnull(F.sum("part")).alias("forecast_tokens"),
+            (smoothed + CARRY_OVER * F.greatest(tokens_at(1), F.lit(0))).alias("forecast_tokens"),
         )
     )

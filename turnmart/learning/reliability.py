@@ -19,14 +19,14 @@ MAX_LOCAL_BALLOTS = 5_000
 
 
 def reliability(
-    staging: DataFrame, iterations: int = ITERATIONS, max_local_ballots: int = MAX_LOCAL_BALLOTS
+    evals: DataFrame, iterations: int = ITERATIONS, max_local_ballots: int = MAX_LOCAL_BALLOTS
 ) -> DataFrame:
     """Each evaluator's sensitivity and specificity, and the estimated share of good items.
 
     A handful of evaluators can cast only a few different ballots, which are not worth a Spark
     job per iteration. Beyond ``max_local_ballots`` every iteration is one.
     """
-    counted = materialize(ballots(staging))
+    counted = materialize(ballots(evals))
     few = counted.limit(max_local_ballots + 1).collect()
     if len(few) <= max_local_ballots:
         estimates = _iterate_locally(few, iterations - 1)

@@ -48,7 +48,7 @@ def by_start_day(name: str, key: tuple[str, ...]) -> Table:
 
 def _mart_table(name: str, date: str, cluster_by: tuple[str, ...], *further_keys: str) -> Table:
     key = (date, *cluster_by, *further_keys)
-    return Table(name, key, date, cluster_by=cluster_by, summary=True, gains_columns=False)
+    return Table(name, key, date, cluster_by=cluster_by, arrangement="daily", gains_columns=False)
 
 
 TURNS = Fact(by_start_day("conversation_turns", TURN_KEY), facts.conversation_turns)
@@ -90,6 +90,11 @@ def priced_models(prices: DataFrame | None, models: Iterable[Model] = ALL_MODELS
     return [model.configured(prices=prices) if model is COSTS else model for model in models]
 
 
+def tables_of(models: Iterable[Model]) -> list[Table]:
+    """The tables of ``models``."""
+    return [model.table for model in models]
+
+
 def facts_of(models: Iterable[Model]) -> list[Fact]:
     """The facts among ``models``."""
     return [model for model in models if isinstance(model, Fact)]

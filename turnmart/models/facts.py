@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnmart.functions.turns import turn_number
-from turnmart.models.pricing import cost, with_prices
+from turnmart.models.pricing import cost, priced_turns
 from turnmart.schema import (
     CONVERSATION_KEY,
+    DOCUMENT_COLUMNS,
     LATENCIES,
-    METADATA,
     STORED_FLAGS,
     TOKEN_COUNTS,
     TURN_KEY,
@@ -46,8 +46,7 @@ def retrieved_docs(staging: DataFrame, extra_columns: Sequence[Column | str] = (
         turn_number(),
         "graph_version",
         "timestamp_start",
-        *(F.col(f"document.{name}").alias(f"doc_{name}") for name in ("content", "score")),
-        *(F.col(f"document.metadata.{n}").alias(f"doc_metadata_{n}") for n in METADATA.names),
+        *(F.col(f"document.{path}").alias(name) for path, name in DOCUMENT_COLUMNS.items()),
         *extra_columns,
     )
 
@@ -79,7 +78,7 @@ def node_evals(staging: DataFrame, extra_columns: Sequence[Column | str] = ()) -
 
 def turn_costs(turns: DataFrame, prices: DataFrame | None = None) -> DataFrame:
     """The cost of each row of the turn fact."""
-    return with_prices(turns, prices).select(
+    return priced_turns(turns, prices).select(
         *TURN_KEY, "graph_version", "timestamp_start", cost().alias("cost_per_query_total")
     )
 

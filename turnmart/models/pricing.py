@@ -1,8 +1,8 @@
 """What tokens cost.
 
 Prices are configuration: a small table with four prices per million tokens for each version.
-Cost is linear in tokens, so reports add up tokens first and price the totals. Only aggregated
-rows meet the price list, and a total does not depend on the order in which rows were added.
+Cost is linear in tokens, so summaries add up tokens first and price the totals, which then do
+not depend on the order in which rows were added.
 """
 
 from collections.abc import Iterable, Mapping
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnmart.operators.joins import broadcast_if_small
 from turnmart.schema import TOKEN_COUNTS
 
 TOKENS_PER_PRICE = 1_000_000
@@ -45,11 +46,17 @@ def price_list(spark: SparkSession, prices: Mapping[str, Prices] = DEFAULT_PRICE
 
 
 def with_prices(rows: DataFrame, prices: DataFrame | None, how: str = "left") -> DataFrame:
-    """``rows`` with the prices of their exact version. There is no fallback price."""
+    """Aggregated ``rows`` with the prices of their exact version. There is no fallback price."""
     prices = price_list(rows.sparkSession) if prices is None else prices
     return rows.join(prices, "graph_version", how)
 
 
+def priced_turns(turns: DataFrame, prices: DataFrame | None) -> DataFrame:
+    """``with_prices`` for single turns, which a shuffle by version would pile into a few tasks."""
+    prices = price_list(turns.sparkSession) if prices is None else prices
+    return with_prices(turns, broadcast_if_small(prices))
+
+
 def cost(kinds: Iterable[str] = TOKEN_COUNTS) -> Column:
     """The cost of a priced row's token counts; null if a count or the price is missing."""
     amounts = (F.col(TOKEN_COUNTS[kind]) * F.col(f"{kind}_price") for kind in kinds)

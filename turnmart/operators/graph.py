@@ -54,14 +54,24 @@ def _only_stars(links: DataFrame) -> bool:
 def reachable_pairs(edges: DataFrame) -> DataFrame:
     """For a two-column table of directed edges, each ``origin`` with each other node it reaches.
 
-    That node is the ``target``. Cycles and diamonds are allowed. Each iteration doubles the path
-    length covered, by going on only from the pairs that the iteration before it found.
+    That node is the ``target``. Cycles and diamonds are allowed. Each iteration doubles the
+    distance covered, by going on from the pairs that lie exactly the last distance apart; along
+    a chain that finds every pair just once.
     """
-    distinct_ends = F.col("origin") != F.col("target")
-    known = newest = materialize(edges.toDF("origin", "target").where(distinct_ends).distinct())
-    while not newest.isEmpty():
-        longer = newest.toDF("origin", "via").join(known.toDF("via", "target"), "via")
-        longer = longer.select("origin", "target").where(distinct_ends).distinct()
-        newest = materialize(longer.join(known, ["origin", "target"], "left_anti"))
-        known = known.unionByName(newest)
-    return known
+    pair, distinct_ends = ["origin", "target"], F.col("origin") != F.col("target")
+    links = edges.toDF(*pair).where(distinct_ends).distinct()
+    known = furthest = materialize(links.withColumn("steps", F.lit(1)))
+    covered = 1
+    while not furthest.isEmpty():
+        onward = known.withColumnRenamed("origin", "via")
+        longer = (
+            furthest.select("origin", F.col("target").alias("via"))
+            .join(onward, "via")
+            .where(distinct_ends)
+            .groupBy(*pair)
+            .agg((F.min("steps") + covered).alias("steps"))
+        )
+        found = materialize(longer.join(known, pair, "left_anti"))
+        covered *= 2
+        known, furthest = known.unionByName(found), found.where(F.col("steps") == covered)
+    return known.drop("steps")

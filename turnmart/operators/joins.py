@@ -3,9 +3,25 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 128 << 20
+
+
+def row_bytes(columns: Sequence[str]) -> Column:
+    """A generous measure of the room that a row's ``columns`` take."""
+    return F.octet_length(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``rows``, measured now and marked for a broadcast join if they are small enough.
+
+    Larger ones are joined by a shuffle, whose hot partitions adaptive execution splits.
+    """
+    (size,) = rows.agg(F.zeroifnull(F.sum(row_bytes(rows.columns)))).first()
+    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
+
 
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

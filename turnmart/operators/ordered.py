@@ -27,20 +27,27 @@ def over_earlier_rows(
     order: str,
     block: Column,
     keys: Sequence[str] = (),
+    levels: int = 1,
 ) -> DataFrame:
     """Add column ``name``: ``merge`` of ``value`` over all earlier rows of the group.
 
     ``order`` must be unique within a group, and ``block`` must never fall as ``order`` rises. A
-    group's first row gets null. ``rows`` is read twice.
+    group's first row gets null. ``rows`` is read twice. Where a group has very many blocks,
+    further ``levels`` cut the series of blocks into blocks again.
     """
     blocked = rows.withColumns({"_block": block, "_value": value})
     earlier = (Window.unboundedPreceding, -1)
-    across = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(merge("_value").alias("_value"))
-        .withColumn("_value", merge("_value").over(across))
+    totals = blocked.groupBy(*keys, F.col("_block").alias("_number")).agg(
+        merge("_value").alias("_total")
     )
+    if levels > 1:
+        coarser = {"block": F.shiftright("_number", BLOCK_BITS), "keys": keys, "levels": levels - 1}
+        sums = over_earlier_rows(totals, "_sum", merge, F.col("_total"), order="_number", **coarser)
+    else:
+        across = Window.partitionBy(*keys).orderBy("_number").rowsBetween(*earlier)
+        sums = totals.withColumn("_sum", merge("_total").over(across))
+    carried = sums.drop("_total").withColumnsRenamed({"_number": "_block", "_sum": "_value"})
+
     # What a block inherits enters it as an extra first row, which saves a join.
     within = Window.partitionBy(*keys, "_block").orderBy(F.desc("_carried"), order)
     return (

@@ -12,11 +12,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnmart.operators.joins import join_matching_nulls
-from turnmart.runtime import MAX_SORTED_ROWS, materialize
+from turnmart.operators.joins import broadcast_if_small, join_matching_nulls
+from turnmart.runtime import materialize
 
 BUCKET_RATIO = 1.008
 SPLIT_PARTS = 4096
+MAX_SORTED_ROWS = 500_000
 
 # Greater than the bucket number of any double, so that buckets keep the sign of their values.
 _BUCKET_OFFSET = 100_000
@@ -92,7 +93,7 @@ def _range_holding_rank(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _narrow(values: DataFrame, ranges: DataFrame, keys: Sequence[str], part: Column) -> DataFrame:
-    inside = join_matching_nulls(values, ranges, [*keys, "bucket"]).where(
+    inside = join_matching_nulls(values, broadcast_if_small(ranges), [*keys, "bucket"]).where(
         F.col("value").between(F.col("low"), F.col("high"))
     )
     cells = [*keys, "bucket", "total", "percent", "rank", part.alias("part")]

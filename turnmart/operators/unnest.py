@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnmart.schema import CAPABILITY_FLAGS, DOCUMENT_COLUMNS
+
 
 def unnest(
     rows: DataFrame, array: str, fields: Mapping[str, str], keep: Sequence[Column | str] = ()
@@ -21,11 +23,24 @@ def unnest(
     return rows.select(*keep, F.inline(F.arrays_zip(*arrays)))
 
 
-def evaluations(staging: DataFrame, *fields: str, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """The given fields of every evaluation, beside the ``keep`` columns of its turn."""
-    return unnest(staging, "evaluations", {field: field for field in fields}, keep)
+def evaluations(rows: DataFrame, *fields: str, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """The given fields of every evaluation, beside the ``keep`` columns of its turn.
+
+    ``rows`` is staging or the evaluation fact. A flag that the fact lacks is never assessed.
+    """
+    if "evaluations" in rows.columns:
+        return unnest(rows, "evaluations", {field: field for field in fields}, keep)
+    absent = [flag for flag in CAPABILITY_FLAGS if flag not in rows.columns]
+    complete = rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("boolean")))
+    return complete.select(*keep, *fields)
 
 
-def documents(staging: DataFrame, keep: Sequence[Column | str] = (), **fields: str) -> DataFrame:
-    """Fields of every retrieved document, as in ``doc_id="metadata.id"``, beside ``keep``."""
-    return unnest(staging, "retrieved_docs", fields, keep)
+def documents(rows: DataFrame, keep: Sequence[Column | str] = (), **fields: str) -> DataFrame:
+    """Fields of every retrieved document, as in ``doc_id="metadata.id"``, beside ``keep``.
+
+    ``rows`` is staging or the document fact.
+    """
+    if "retrieved_docs" in rows.columns:
+        return unnest(rows, "retrieved_docs", fields, keep)
+    flat = (F.col(DOCUMENT_COLUMNS[path]).alias(name) for name, path in fields.items())
+    return rows.select(*keep, *flat)

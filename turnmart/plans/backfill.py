@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from turnmart.functions.dates import utc_day, utc_midnight
 from turnmart.functions.turns import turn_number
-from turnmart.models.catalog import ALL_MODELS, Fact, Mart, Model, facts_of, marts_of
+from turnmart.models.catalog import ALL_MODELS, Fact, Mart, Model, facts_of, marts_of, tables_of
 from turnmart.operators.deduplicate import last_loaded
 from turnmart.operators.joins import join_matching_nulls, stack
 from turnmart.plans.merge import distinct_days, upsert
@@ -27,7 +27,7 @@ def backfill(
 
     Marts that matched their facts before do so afterwards. Repeating it changes nothing.
     """
-    with warehouse.change() as change:
+    with warehouse.change(tables_of(models)) as change:
         turns = change.hold(last_loaded(staging))
         restate_turns(change, turns, turns.select(*CONVERSATION_KEY, turn_number()), models)
 

@@ -18,7 +18,8 @@ def catch_up(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     Order matters, since each load moves the mark that the next one meets. A load's rows and its
     log entry are stored in one change, so no stop can get a load applied twice.
     """
-    warehouse.recover()
+    tables = [TURNS.table, RUN_LOG]
+    warehouse.recover(tables)
     if not warehouse.exists(RUN_LOG):
         never = F.lit(None).cast("timestamp")
         warehouse.write(RUN_LOG, _log_entry(staging.limit(0), never, 0, 0))
@@ -28,7 +29,7 @@ def catch_up(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
 
     for (micros,) in sorted(pending.select(F.unix_micros("loaded_at")).collect()):
         offered = staging.where(F.col("loaded_at") == F.timestamp_micros(F.lit(micros)))
-        with warehouse.change() as change:
+        with warehouse.change(tables) as change:
             mark = warehouse.latest(TURNS.table)
             taken = offered.where(is_after(mark))
             replaced = upsert(change, TURNS.table, TURNS.build(taken)).rows_replaced

@@ -43,7 +43,7 @@ def run_from_files(
     else:
         return
     run_transform(warehouse, staging, models)
-    with warehouse.change() as change:
+    with warehouse.change([TRANSFORMED_LOADS]) as change:
         change.add(TRANSFORMED_LOADS, pending)
 
 
@@ -61,7 +61,7 @@ def ingest(
     the columns of ``LandingZone.listing``.
     """
     listing = landing.listing() if listing is None else listing
-    with warehouse.change() as change:
+    with warehouse.change([STAGING, QUARANTINE, LEDGER]) as change:
         ledger = warehouse.read(LEDGER) if warehouse.exists(LEDGER) else None
         uploads = change.hold(unseen_uploads(listing, ledger))
         if ledger is None or not uploads.isEmpty():

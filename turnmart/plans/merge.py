@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnmart.operators.incremental import prefer_fresh
-from turnmart.operators.joins import join_matching_nulls, stack
+from turnmart.operators.joins import MAX_BROADCAST_BYTES, join_matching_nulls, row_bytes, stack
 from turnmart.sources.tables import Day, Table
 from turnmart.sources.warehouse import Change
 
-MAX_BROADCAST_BYTES = 256 << 20
-
 
 class Merged(NamedTuple):
     """What an upsert does: the days that change, and the number of stored rows that go."""
@@ -25,6 +23,11 @@ def distinct_days(dates: DataFrame) -> list[Day]:
     return [day for (day,) in dates.distinct().select(dates[0].cast("string")).collect()]
 
 
+def days_of(table: Table, rows: DataFrame) -> list[Day]:
+    """The partitions of a table that ``rows`` fall in."""
+    return distinct_days(table.with_day(rows).select(table.partition_by))
+
+
 def upsert(
     change: Change,
     table: Table,
@@ -35,7 +38,8 @@ def upsert(
     """Stage ``batch`` in place of all stored rows of its keys, whatever day those lie in.
 
     ``replaced`` says instead which stored rows go: those that match one of its rows in all its
-    columns. A day that only gains rows gets new files, and one that loses rows is rewritten.
+    columns. Unless those tell the day, the key columns of the whole table are searched. A day
+    that only gains rows gets new files, and one that loses rows is rewritten.
 
     Of a batch's keys only the few that are really stored matter to the rewrite. If they measure
     at most ``max_broadcast_bytes``, the rows that stay are copied from file to file; otherwise
@@ -44,11 +48,12 @@ def upsert(
     if not change.warehouse.exists(table):
         return Merged(change.add(table, batch).changed_days, 0)
 
-    stored = change.warehouse.scan(table)
     keys = batch.select(*table.key) if replaced is None else replaced
+    searched = days_of(table, keys) if table.day_of in keys.columns else None
+    stored = change.warehouse.scan(table, searched)
     found = join_matching_nulls(stored, keys.distinct(), keys.columns, "left_semi")
     found = change.hold(found.groupBy(table.partition_by, *keys.columns).count())
-    size = F.octet_length(F.to_json(F.struct(*keys.columns)))
+    size = row_bytes(keys.columns)
     per_day = found.groupBy(F.col(table.partition_by).cast("string").alias("day"))
     losses = per_day.agg(F.sum("count").alias("rows"), F.sum(size).alias("size")).collect()
 
@@ -66,6 +71,6 @@ def upsert(
 def upsert_groups(change: Change, table: Table, groups: DataFrame) -> None:
     """Stage rows of a summary in place of those with the same key, which includes their day."""
     if change.warehouse.exists(table):
-        days = distinct_days(table.with_day(groups).select(table.partition_by))
-        groups = prefer_fresh(change.warehouse.read(table, days), groups, table.key)
+        stored = change.warehouse.read(table, days_of(table, groups))
+        groups = prefer_fresh(stored, groups, table.key)
     change.add(table, groups, replacing="their days")

@@ -33,7 +33,7 @@ from turnmart.sources.jsonl import bad_lines, check_lines
 from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Warehouse
 
-DEDUPLICATED_STAGING = Table("daily_load_deduplicated", key=TURN_KEY)
+DEDUPLICATED_STAGING = Table("daily_load_deduplicated", key=TURN_KEY, arrangement="as is")
 
 
 def _built(spark: SparkSession, data_dir: str, models: Sequence[Model]) -> Warehouse:
@@ -162,8 +162,7 @@ def turn_cost_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest statement of each turn, still nested, and describe the kept rows."""
     warehouse = Warehouse.temporary(spark)
-    kept = latest_statements(daily_load(spark, data_dir))
-    warehouse.write(DEDUPLICATED_STAGING, kept, spread=False)
+    warehouse.write(DEDUPLICATED_STAGING, latest_statements(daily_load(spark, data_dir)))
     return warehouse.read(DEDUPLICATED_STAGING).select(
         *TURN_KEY,
         "timestamp_start",

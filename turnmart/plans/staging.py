@@ -42,7 +42,7 @@ def load_lines(
     checked = check_lines(lines, schema, keep_good_text=autodetect)
     if autodetect:
         checked = checked.drop("record")
-    with warehouse.change() as change, cached(checked):
+    with warehouse.change([STAGING, QUARANTINE]) as change, cached(checked):
         if autodetect:
             turns = with_detected_schema(good_lines(checked), ["loaded_at", STAGING.partition_by])
         else:
@@ -63,7 +63,7 @@ def expire(
     Without ``now``, age is counted from the latest load, so a stalled loader costs no data. Rows
     are copied only on the one day that the limit cuts through.
     """
-    with warehouse.change() as change:
+    with warehouse.change([STAGING]) as change:
         present = load_time(now) if now else warehouse.latest(STAGING)
         limit = F.timestamp_micros(F.unix_micros(present) - retention // timedelta(microseconds=1))
         day, expired = F.col(STAGING.partition_by), F.col("loaded_at") <= limit

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnmart.functions.dates import utc_midnight
-from turnmart.models.catalog import ALL_MODELS, Fact, Mart, Model, facts_of, marts_of
+from turnmart.models.catalog import ALL_MODELS, Fact, Mart, Model, facts_of, marts_of, tables_of
 from turnmart.operators.incremental import is_after, lookback_start, prefer_fresh
 from turnmart.plans.merge import upsert
 from turnmart.runtime import concurrently
@@ -33,15 +33,16 @@ def run_transform(
         is_fact = isinstance(model, Fact)
         if full_refresh or not warehouse.exists(model.table):
             source = staging if is_fact else warehouse.read(model.source)
-            warehouse.write(model.table, model.build(source))
+            change.rebuild(model.table, model.build(source))
         elif is_fact:
             taken = staging.where(is_after(warehouse.latest(model.table)))
             upsert(change, model.table, model.build(taken))
         else:
             _refresh_lookback(change, model)
 
+    tables = [*tables_of(models), *(mart.source for mart in marts_of(models))]
     for layer in filter(None, (facts_of(models), marts_of(models))):
-        with warehouse.change() as change:
+        with warehouse.change(tables) as change:
             concurrently(warehouse.spark, partial(update, change), layer)
 
 

@@ -1 +1,5 @@
-"""Dashboard and audit reports. Each is a function from DataFrames to a DataFrame."""
+"""Dashboard and audit reports. Each is a function from DataFrames to a DataFrame.
+
+An argument called ``staging`` must be the nested table. One called ``turns``, ``docs`` or
+``evals`` may be that too, or else the stored fact, which outlives staging's retention.
+"""

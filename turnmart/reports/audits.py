@@ -6,18 +6,26 @@ from pyspark.sql import functions as F
 from turnmart.functions.dates import DAY, MICROS_PER_SECOND, start_day, time_slot, utc_day
 from turnmart.functions.ratios import percent
 from turnmart.functions.turns import evaluation_count, turn_number
-from turnmart.models.pricing import with_prices
-from turnmart.operators.joins import stack
+from turnmart.models.pricing import priced_turns
+from turnmart.operators.joins import broadcast_if_small, stack
 from turnmart.operators.ordered import gaps, over_earlier_rows
 from turnmart.operators.unnest import evaluations
 from turnmart.runtime import materialize
-from turnmart.schema import CONVERSATION_KEY, TOKEN_COUNTS, TURN_KEY
+from turnmart.schema import CONVERSATION_KEY, LATENCIES, TOKEN_COUNTS, TURN_KEY
 
 
-def evaluation_coverage(staging: DataFrame) -> DataFrame:
-    """Per day and version, the share of turns that were evaluated in any of their deliveries."""
-    deliveries = staging.groupBy(start_day(), "graph_version", *TURN_KEY).agg(
-        F.count("*").alias("turns"), F.bool_or(evaluation_count() > 0).alias("evaluated")
+def evaluation_coverage(turns: DataFrame, evals: DataFrame | None = None) -> DataFrame:
+    """Per day and version, the share of turns that were evaluated in any of their deliveries.
+
+    Takes staging alone, or the turn fact and the evaluation fact.
+    """
+    rows = turns.withColumns({"day": start_day(), "turn": F.lit(True)})
+    if evals is None:
+        rows = rows.withColumn("evaluated", evaluation_count() > 0)
+    else:
+        rows = stack([rows, evals.select(*TURN_KEY, F.lit(True).alias("evaluated"))])
+    deliveries = rows.groupBy("day", "graph_version", *TURN_KEY).agg(
+        F.count("turn").alias("turns"), (F.count_if("evaluated") > 0).alias("evaluated")
     )
     # A key has at most one row per day and version by now, however often it was delivered.
     ever = F.bool_or("evaluated").over(Window.partitionBy(*TURN_KEY))
@@ -25,13 +33,14 @@ def evaluation_coverage(staging: DataFrame) -> DataFrame:
         deliveries.withColumn("evaluated_turns", F.col("turns") * ever.cast("int"))
         .groupBy("day", "graph_version")
         .agg(*(F.sum(name).alias(name) for name in ("turns", "evaluated_turns")))
+        .where(F.col("turns") > 0)
         .withColumn("coverage_pct", percent("evaluated_turns", "turns"))
     )
 
 
-def evaluation_lag(staging: DataFrame) -> DataFrame:
+def evaluation_lag(evals: DataFrame) -> DataFrame:
     """By how many days each evaluator's judgments trail their turns, for choosing a lookback."""
-    judged = evaluations(staging, "evaluator_name", "timestamp", keep=[start_day()])
+    judged = evaluations(evals, "evaluator_name", "timestamp", keep=[start_day()])
     lag = F.datediff(utc_day("timestamp"), "day").alias("lag_days")
     lags = judged.groupBy("evaluator_name", lag).agg(F.count("*").alias("evaluations"))
     known = F.sum(F.when(F.col("lag_days").isNotNull(), F.col("evaluations")))
@@ -95,7 +104,7 @@ def load_lateness(staging: DataFrame) -> DataFrame:
     debuts = staging.groupBy(*TURN_KEY).agg(debut).select("debut.*").select("loaded_at", start)
     offered = stack([staging.select("loaded_at", start), debuts.withColumn("debut", F.lit(True))])
     skipped = (
-        offered.join(loads.dropna(subset="mark"), "loaded_at")
+        offered.join(broadcast_if_small(loads.dropna(subset="mark")), "loaded_at")
         .where(start.isNull() | (start <= F.col("mark")))
         .groupBy("loaded_at")
         .agg(
@@ -112,6 +121,51 @@ def load_lateness(staging: DataFrame) -> DataFrame:
     )
 
 
+def field_completeness(turns: DataFrame) -> DataFrame:
+    """Per day, version and logged field, the turns that lack it or give a negative amount.
+
+    A release that stops logging a field shows up here, while the marts merely go quiet.
+    """
+    negative = {name: F.col(name) < 0 for name in (*LATENCIES, *TOKEN_COUNTS.values())}
+    tallies = (
+        F.struct(
+            F.lit(name).alias("field"),
+            F.count("*").alias("turns"),
+            F.count_if(F.isnull(name)).alias("missing_turns"),
+            F.count_if(negative.get(name, F.lit(False))).alias("negative_turns"),
+        )
+        for name in (*TURN_KEY, "timestamp_end", "query", "response", *negative)
+    )
+    return (
+        turns.groupBy(start_day(), "graph_version")
+        .agg(F.array(*tallies).alias("fields"))
+        .select("day", "graph_version", F.inline("fields"))
+        .withColumn("missing_pct", percent("missing_turns", "turns"))
+    )
+
+
+def redelivery_conflicts(turns: DataFrame) -> DataFrame:
+    """For each field, how many of the turns that came more than once disagree on it.
+
+    Exact copies can be dropped blindly; conflicts mean that it matters which delivery is kept.
+    Fields are compared by 64-bit hashes, so that no text is shuffled.
+    """
+    times = ("timestamp_start", "timestamp_end")
+    fields = ("graph_version", *times, "query", "response", *LATENCIES, *TOKEN_COUNTS.values())
+    hashed = turns.select(*TURN_KEY, *(F.xxhash64(name).alias(name) for name in fields))
+    keys = hashed.groupBy(*TURN_KEY).agg(
+        F.count("*").alias("deliveries"),
+        *((F.min(name) != F.max(name)).alias(name) for name in fields),
+    )
+    return (
+        keys.where(F.col("deliveries") > 1)
+        .unpivot([], list(fields), "field", "differs")
+        .groupBy("field")
+        .agg(F.count("*").alias("redelivered_turns"), F.count_if("differs").alias("conflicts"))
+        .withColumn("conflict_pct", percent("conflicts", "redelivered_turns"))
+    )
+
+
 def fact_checks(
     turns: DataFrame, docs: DataFrame, evals: DataFrame, prices: DataFrame | None = None
 ) -> DataFrame:
@@ -119,7 +173,7 @@ def fact_checks(
 
     The facts' keys are counted in one aggregate, which finds duplicates and orphans at once.
     """
-    turn_rows = with_prices(turns, prices).select(
+    turn_rows = priced_turns(turns, prices).select(
         *TURN_KEY,
         F.lit(True).alias("turns"),
         (F.col("timestamp_end") < F.col("timestamp_start")).alias("reversed"),

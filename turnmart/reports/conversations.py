@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnmart.functions.dates import start_day
+from turnmart.functions.dates import start_day, week_start
 from turnmart.functions.ratios import false_count, percent
 from turnmart.functions.turns import (
     RAG_NODE,
@@ -19,7 +19,7 @@ from turnmart.functions.turns import (
     turn_passed,
     visited,
 )
-from turnmart.models.pricing import cost, with_prices
+from turnmart.models.pricing import cost, priced_turns
 from turnmart.operators.ordered import consecutive_runs
 from turnmart.schema import CONVERSATION_KEY, TURN_KEY
 
@@ -38,7 +38,7 @@ def turn_scorecard(staging: DataFrame, prices: DataFrame) -> DataFrame:
     )
     failed = F.zeroifnull(false_count("evaluations.overall_success"))
     return (
-        with_prices(staging, prices)
+        priced_turns(staging, prices)
         .groupBy(*CONVERSATION_KEY, turn_number())
         .agg(
             F.count("*").alias("deliveries"),
@@ -58,7 +58,7 @@ def thread_summary(staging: DataFrame, prices: DataFrame) -> DataFrame:
     start, version = F.col("timestamp_start"), F.col("graph_version")
     dated_version = F.when(start.isNotNull() & version.isNotNull(), F.struct(start, version))
     return (
-        with_prices(staging.dropna(subset="thread_id"), prices)
+        priced_turns(staging.dropna(subset="thread_id"), prices)
         .groupBy("thread_id")
         .agg(
             F.count("*").alias("turns"),
@@ -73,6 +73,23 @@ def thread_summary(staging: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def thread_retention(turns: DataFrame) -> DataFrame:
+    """Of the threads that began in each week, the share that is active in each later week."""
+    weeks = (
+        turns.dropna(subset=["thread_id", "timestamp_start"])
+        .groupBy("thread_id")
+        .agg(F.collect_set(week_start(start_day())).alias("weeks"))
+        .select(F.array_min("weeks").alias("first_week"), F.explode("weeks").alias("week"))
+    )
+    weeks_later = (F.datediff("week", "first_week") / 7).cast("int").alias("weeks_later")
+    cohort = F.max("active_threads").over(Window.partitionBy("first_week"))
+    return (
+        weeks.groupBy("first_week", weeks_later)
+        .agg(F.count("*").alias("active_threads"))
+        .withColumn("retained_pct", percent("active_threads", cohort))
+    )
+
+
 def quality_by_depth(staging: DataFrame, deepest: int = 20) -> DataFrame:
     """Pass rate, prompt size and latency by version and turn number, ``deepest`` and on pooled."""
     depth = (F.least("turn_index", F.lit(deepest - 1)) + 1).alias("turn_depth")

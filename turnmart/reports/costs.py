@@ -5,28 +5,28 @@ from pyspark.sql import functions as F
 
 from turnmart.functions.dates import start_day, week_start
 from turnmart.functions.turns import turn_passed
-from turnmart.models.pricing import cost, is_metered, metered_totals, with_prices
+from turnmart.models.pricing import cost, is_metered, metered_totals, priced_turns, with_prices
 from turnmart.operators.unnest import evaluations
-from turnmart.schema import TOKEN_COUNTS
+from turnmart.schema import ATTEMPT, TOKEN_COUNTS
 
 ANSWERING = ("graph_prompt", "graph_completion")
 JUDGING = ("eval_prompt", "eval_completion")
 
 
-def token_usage(staging: DataFrame) -> DataFrame:
+def token_usage(turns: DataFrame) -> DataFrame:
     """Total and mean of each kind of token, per day and version."""
     measures = (
         aggregate(count).alias(f"{kind}_{name}")
         for kind, count in TOKEN_COUNTS.items()
         for name, aggregate in (("sum", F.sum), ("mean", F.avg))
     )
-    return staging.groupBy(start_day(), "graph_version").agg(F.count("*").alias("turns"), *measures)
+    return turns.groupBy(start_day(), "graph_version").agg(F.count("*").alias("turns"), *measures)
 
 
-def spending_statement(staging: DataFrame, prices: DataFrame) -> DataFrame:
+def spending_statement(turns: DataFrame, prices: DataFrame | None) -> DataFrame:
     """Answering and judging cost by month and version, with both subtotals and a grand total."""
     month = F.trunc(start_day(), "month").alias("month_start")
-    totals = staging.where(is_metered()).groupBy(month, "graph_version").agg(*metered_totals())
+    totals = turns.where(is_metered()).groupBy(month, "graph_version").agg(*metered_totals())
     grains = F.lit(["month_version", "month", "version", "total"])
     statement = (
         with_prices(totals, prices, "inner")
@@ -42,13 +42,13 @@ def spending_statement(staging: DataFrame, prices: DataFrame) -> DataFrame:
     return statement.select("grain", *(name for name in statement.columns if name != "grain"))
 
 
-def repricing(staging: DataFrame, prices: DataFrame) -> DataFrame:
+def repricing(turns: DataFrame, prices: DataFrame | None) -> DataFrame:
     """What each version's traffic would cost under each price list, and the ratio to its own.
 
     That tells a cheaper model from a smaller appetite for tokens. The traffic is summed to one
     row per version before it meets the configured price lists.
     """
-    totals = staging.where(is_metered()).groupBy("graph_version").agg(*metered_totals())
+    totals = turns.where(is_metered()).groupBy("graph_version").agg(*metered_totals())
     renamed = prices.withColumnRenamed("graph_version", "price_version")
     price_lists = renamed.agg(F.collect_list(F.struct(*renamed.columns))).scalar()
     repriced = (
@@ -71,6 +71,25 @@ def repricing(staging: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def double_counted(turns: DataFrame, prices: DataFrame | None) -> DataFrame:
+    """Per day and version, the part of the cost mart's total that stems from redelivered rows.
+
+    Rows with the same key, start and token counts are one attempt, which was paid for once.
+    """
+    attempts = priced_turns(turns.where(is_metered()).groupBy(*ATTEMPT).count(), prices)
+    rows, copies = F.col("count"), F.col("count") - 1
+    return (
+        attempts.where(cost().isNotNull())
+        .groupBy(start_day(), "graph_version")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.sum(copies).alias("redelivered_rows"),
+            F.sum(cost() * rows).alias("reported_cost"),
+            F.sum(cost() * copies).alias("double_counted_cost"),
+        )
+    )
+
+
 def cost_per_pass(staging: DataFrame, prices: DataFrame) -> DataFrame:
     """Weekly spend on judged turns by version: per passed turn, and lost on failed ones."""
     week = week_start(start_day()).alias("week_start")
@@ -93,11 +112,11 @@ def cost_per_pass(staging: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def evaluator_spend(staging: DataFrame, prices: DataFrame) -> DataFrame:
+def evaluator_spend(evals: DataFrame, prices: DataFrame | None) -> DataFrame:
     """Judging tokens and cost per version, node and evaluator, and the cost per failure found."""
     key = ("graph_version", "node_name", "evaluator_name")
     counts = dict(zip(JUDGING, ("prompt_tokens", "completion_tokens"), strict=True))
-    judged = evaluations(staging, *key[1:], "overall_success", *counts.values(), keep=key[:1])
+    judged = evaluations(evals, *key[1:], "overall_success", *counts.values(), keep=key[:1])
     metered = F.col("prompt_tokens").isNotNull() & F.col("completion_tokens").isNotNull()
     totals = judged.groupBy(*key).agg(
         F.count("*").alias("evaluations"),

@@ -8,14 +8,14 @@ from turnmart.operators.unnest import evaluations
 from turnmart.schema import NODE_KEY, TURN_KEY
 
 
-def ballots(staging: DataFrame) -> DataFrame:
+def ballots(evals: DataFrame) -> DataFrame:
     """The distinct ways in which two or more evaluators voted on a node of a turn.
 
     A ballot has its sorted ``voters``, those of them who voted ``against``, and the number of
     ``items`` with that outcome. An evaluator who ever failed an item votes against it. The size
     of this table depends on the number of evaluators, not on the traffic.
     """
-    votes = evaluations(staging, "node_name", "evaluator_name", "overall_success", keep=TURN_KEY)
+    votes = evaluations(evals, "node_name", "evaluator_name", "overall_success", keep=TURN_KEY)
     objector = F.when(~F.col("overall_success"), F.col("evaluator_name"))
     return (
         votes.dropna()
@@ -30,10 +30,10 @@ def ballots(staging: DataFrame) -> DataFrame:
     )
 
 
-def agreement(staging: DataFrame) -> DataFrame:
+def agreement(evals: DataFrame) -> DataFrame:
     """For each two evaluators, the outcomes on their shared items, and Cohen's kappa."""
     pairs = (
-        ballots(staging)
+        ballots(evals)
         .withColumn("evaluator_a", F.explode("voters"))
         .withColumn("evaluator_b", F.explode("voters"))
         .where(F.col("evaluator_a") < F.col("evaluator_b"))

@@ -13,10 +13,15 @@ from turnmart.operators.graph import connected_components, reachable_pairs
 from turnmart.operators.joins import stack
 from turnmart.operators.ordered import over_earlier_rows
 from turnmart.operators.unnest import documents
-from turnmart.runtime import MAX_SORTED_ROWS, materialize
+from turnmart.runtime import materialize
 
 DOCUMENT_IDS = "retrieved_docs.metadata.id"
 
+# A document is popular above this many retrievals and one in MAX_POPULAR of them all, which
+# bounds the number of popular documents.
+POPULAR_RETRIEVALS = 1_000
+MAX_POPULAR = 100_000
+
 
 def document_scorecard(staging: DataFrame) -> DataFrame:
     """Each document's use, mean score, and the faithfulness of the answers it fed."""
@@ -66,15 +71,14 @@ def document_groups(
     )
 
 
-def content_history(staging: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS) -> DataFrame:
+def content_history(docs: DataFrame, popular_above: int = POPULAR_RETRIEVALS) -> DataFrame:
     """The revisions of each document, each valid from its first sighting until the next one's.
 
-    A document with more than ``max_sorted_rows`` retrievals is never sorted in one task. Its
-    sightings are folded into stretches of equal content hour by hour, and only the stretches are
-    then joined up and numbered.
+    A popular document is never sorted in one task. Its sightings are folded into stretches of
+    equal content hour by hour, and only the stretches are then joined up and numbered.
     """
     in_time = {"order": "valid_from", "block": time_slot("valid_from", HOUR), "keys": ["doc_id"]}
-    stretches = materialize(_stretches(staging, max_sorted_rows))
+    stretches = materialize(_stretches(docs, popular_above))
     latest_content = F.struct("valid_from", "doc_content")
     compared = over_earlier_rows(stretches, "previous", F.max, latest_content, **in_time)
     changed = (~F.col("previous.doc_content").eqNullSafe(F.col("doc_content"))).cast("long")
@@ -97,16 +101,17 @@ def content_history(staging: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS)
     )
 
 
-def _stretches(staging: DataFrame, max_sorted_rows: int) -> DataFrame:
+def _stretches(docs: DataFrame, popular_above: int) -> DataFrame:
     """Series of sightings with equal content, those of popular documents cut at the full hours."""
-    retrievals = documents(staging, doc_id="metadata.id").groupBy("doc_id").count()
-    popular = materialize(retrievals.where(F.col("count") > max_sorted_rows))
+    retrievals = materialize(documents(docs, doc_id="metadata.id").groupBy("doc_id").count())
+    least_share = retrievals.agg(F.sum("count") / MAX_POPULAR).scalar()
+    popular = retrievals.where(F.col("count") > F.greatest(least_share, F.lit(popular_above)))
     sightings = (
-        documents(staging, ["timestamp_start"], doc_id="metadata.id", doc_content="content")
+        documents(docs, ["timestamp_start"], doc_id="metadata.id", doc_content="content")
         .dropna()
         .groupBy("doc_id", "timestamp_start")
         .agg(F.max("doc_content").alias("doc_content"))
-        .join(popular, "doc_id", "left")
+        .join(F.broadcast(popular), "doc_id", "left")
         .withColumn("hour", F.when(F.col("count").isNotNull(), time_slot("timestamp_start", HOUR)))
     )
     in_order = Window.partitionBy("doc_id", "hour").orderBy("timestamp_start")
@@ -119,13 +124,13 @@ def _stretches(staging: DataFrame, max_sorted_rows: int) -> DataFrame:
     )
 
 
-def section_rollup(staging: DataFrame) -> DataFrame:
+def section_rollup(docs: DataFrame) -> DataFrame:
     """Each section's own retrievals, and those of all sections below it at any depth.
 
     A section may have several parents and links may form cycles; a descendant counts once.
     """
     retrieved = documents(
-        staging,
+        docs,
         doc_source="metadata.source",
         section_title="metadata.section_title",
         parent="metadata.parent_section",

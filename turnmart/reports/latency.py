@@ -15,13 +15,13 @@ LATENCY_PERCENTILES = {"p50_s": 50, "p90_s": 90, "p99_s": 99}
 DAY_AND_VERSION = ("day", "graph_version")
 
 
-def trailing_percentiles(staging: DataFrame, days: int = 7) -> DataFrame:
+def trailing_percentiles(turns: DataFrame, days: int = 7) -> DataFrame:
     """Exact answer-latency percentiles per version over the ``days`` up to each day with turns.
 
     Daily percentiles cannot be combined into these. Equal latencies are counted first, so that
     only the counts are repeated for the windows they fall in.
     """
-    timed = staging.dropna(subset=["timestamp_start", "graph_latency_ms"])
+    timed = turns.dropna(subset=["timestamp_start", "graph_latency_ms"])
     counts = materialize(timed.groupBy(start_day(), "graph_version", "graph_latency_ms").count())
     windows = counts.withColumn("ahead", F.explode(F.lit(list(range(days))))).withColumn(
         "day", F.date_add("day", "ahead")
@@ -75,10 +75,10 @@ def slowest_turns(staging: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def slow_incidents(staging: DataFrame, min_turns: int = 5, slow_percent: int = 20) -> DataFrame:
+def slow_incidents(turns: DataFrame, min_turns: int = 5, slow_percent: int = 20) -> DataFrame:
     """Stretches of consecutive hours, each with enough turns and over ``slow_percent`` slow."""
     hours = (
-        staging.dropna(subset="timestamp_start")
+        turns.dropna(subset="timestamp_start")
         .groupBy(time_slot("timestamp_start", HOUR).alias("hour"))
         .agg(
             F.count("*").alias("turns"),
@@ -86,8 +86,8 @@ def slow_incidents(staging: DataFrame, min_turns: int = 5, slow_percent: int = 2
             F.max("total_latency_ms").alias("worst_latency_ms"),
         )
     )
-    turns, slow_turns = F.col("turns"), F.col("slow_turns")
-    bad_hours = hours.where((turns >= min_turns) & (slow_turns * 100 > turns * slow_percent))
+    total, slow = F.col("turns"), F.col("slow_turns")
+    bad_hours = hours.where((total >= min_turns) & (slow * 100 > total * slow_percent))
     measures = {"turns": F.sum, "slow_turns": F.sum, "worst_latency_ms": F.max}
     return consecutive_runs(bad_hours, [], "hour", measures).select(
         F.timestamp_seconds(F.col("first") * HOUR).alias("incident_start"),
@@ -97,14 +97,14 @@ def slow_incidents(staging: DataFrame, min_turns: int = 5, slow_percent: int = 2
     )
 
 
-def peak_concurrency(staging: DataFrame) -> DataFrame:
+def peak_concurrency(turns: DataFrame) -> DataFrame:
     """For each hour, the most attempts in flight at the moment that one of them started.
 
     A sweep over starts and ends, done minute by minute in parallel: a minute needs from the past
     only the number of attempts still open, which one row per minute carries forward.
     """
     attempts = (
-        staging.where(F.col("timestamp_end") > F.col("timestamp_start"))
+        turns.where(F.col("timestamp_end") > F.col("timestamp_start"))
         .select(*TURN_KEY, "timestamp_start", "timestamp_end")
         .distinct()
     )
@@ -114,7 +114,7 @@ def peak_concurrency(staging: DataFrame) -> DataFrame:
         .groupBy("instant")
         .agg(F.sum("is_start").alias("starts"), F.sum(F.col("is_start") * 2 - 1).alias("change"))
     )
-    in_time = {"order": "instant", "block": time_slot("instant", MINUTE)}
+    in_time = {"order": "instant", "block": time_slot("instant", MINUTE), "levels": 2}
     swept = over_earlier_rows(instants, "open", F.sum, F.col("change"), **in_time)
     starts = swept.where(F.col("starts") > 0).withColumn(
         "in_flight", F.zeroifnull("open") + F.col("change")
@@ -127,14 +127,14 @@ def peak_concurrency(staging: DataFrame) -> DataFrame:
 
 
 def anomaly_days(
-    staging: DataFrame, history_days: int = 14, min_history: int = 7, spreads: float = 5.0
+    turns: DataFrame, history_days: int = 14, min_history: int = 7, spreads: float = 5.0
 ) -> DataFrame:
     """Each version's daily median latency, flagged where it jumps above its own recent normal.
 
     Normal is the median of the earlier days' medians, give or take ``spreads`` times their median
     absolute deviation, so that one bad day does not hide the next.
     """
-    timed = staging.dropna(subset="timestamp_start").withColumn("day", start_day())
+    timed = turns.dropna(subset="timestamp_start").withColumn("day", start_day())
     medians = exact_percentiles(timed, DAY_AND_VERSION, "graph_latency_ms", {"median_ms": 50})
     earlier = F.collect_list("median_ms").over(days_back(["graph_version"], "day", history_days, 1))
     history, baseline = F.col("history"), F.col("baseline_ms")

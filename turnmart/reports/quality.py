@@ -34,7 +34,7 @@ SEGMENT_COLUMNS = ("graph_version", "node_name", "evaluator_name", "classificati
 
 
 def capability_funnel(
-    staging: DataFrame, stages: Mapping[str, Sequence[str]] = FUNNEL_STAGES
+    evals: DataFrame, stages: Mapping[str, Sequence[str]] = FUNNEL_STAGES
 ) -> DataFrame:
     """Per version and stage, the evaluations that enter it, are assessed in it and survive it.
 
@@ -58,7 +58,7 @@ def capability_funnel(
         entered = survived
     used = (flag for flags in stages.values() for flag in flags)
     return (
-        evaluations(staging, *used, keep=["graph_version"])
+        evaluations(evals, *used, keep=["graph_version"])
         .groupBy("graph_version")
         .agg(F.array(*tallies).alias("stages"))
         .select("graph_version", F.inline("stages"))
@@ -66,7 +66,7 @@ def capability_funnel(
     )
 
 
-def pass_rates(staging: DataFrame) -> DataFrame:
+def pass_rates(evals: DataFrame) -> DataFrame:
     """Per version, node and flag: how often the flag is assessed, and how often it then passes."""
     flags = ("overall_success", *CAPABILITY_FLAGS)
     tallies = (
@@ -78,7 +78,7 @@ def pass_rates(staging: DataFrame) -> DataFrame:
         for flag in flags
     )
     return (
-        evaluations(staging, "node_name", *flags, keep=["graph_version"])
+        evaluations(evals, "node_name", *flags, keep=["graph_version"])
         .groupBy("graph_version", "node_name")
         .agg(F.count("*").alias("evaluations"), F.array(*tallies).alias("flags"))
         .select("*", F.inline("flags"))
@@ -89,22 +89,22 @@ def pass_rates(staging: DataFrame) -> DataFrame:
     )
 
 
-def classification_mix(staging: DataFrame) -> DataFrame:
+def classification_mix(evals: DataFrame) -> DataFrame:
     """The count and share of each classification within a version and node."""
     of_node = F.sum("evaluations").over(Window.partitionBy("graph_version", "node_name"))
     return (
-        evaluations(staging, "node_name", "classification", keep=["graph_version"])
+        evaluations(evals, "node_name", "classification", keep=["graph_version"])
         .groupBy("graph_version", "node_name", "classification")
         .agg(F.count("*").alias("evaluations"))
         .withColumn("share_pct", percent("evaluations", of_node))
     )
 
 
-def success_trend(staging: DataFrame) -> DataFrame:
+def success_trend(evals: DataFrame) -> DataFrame:
     """Per version and path, the pooled success rate of seven days and of the seven before."""
     series = ("graph_version", "execution_path")
     daily = (
-        evaluations(staging, "timestamp", "node_name", "overall_success", keep=["graph_version"])
+        evaluations(evals, "timestamp", "node_name", "overall_success", keep=["graph_version"])
         .dropna(subset=["timestamp", "overall_success"])
         .withColumns({"evaluation_date": utc_day("timestamp"), "execution_path": execution_path()})
         .groupBy("evaluation_date", *series)
@@ -122,7 +122,7 @@ def success_trend(staging: DataFrame) -> DataFrame:
     ).drop("passed")
 
 
-def flag_failure_pairs(staging: DataFrame) -> DataFrame:
+def flag_failure_pairs(evals: DataFrame) -> DataFrame:
     """For each two flags, how much more often they fail together than chance would have it.
 
     Evaluations are first counted by which flags they assess and fail, so the pairs of flags are
@@ -134,7 +134,7 @@ def flag_failure_pairs(staging: DataFrame) -> DataFrame:
         return reduce(add, (F.when(test, bits[flag]).otherwise(0) for flag, test in tests.items()))
 
     patterns = (
-        evaluations(staging, *bits)
+        evaluations(evals, *bits)
         .groupBy(
             mask({flag: F.col(flag).isNotNull() for flag in bits}).alias("known"),
             mask({flag: ~F.col(flag) for flag in bits}).alias("failed"),
@@ -163,10 +163,10 @@ def flag_failure_pairs(staging: DataFrame) -> DataFrame:
 
 
 def failure_segments(
-    staging: DataFrame, min_failed: int = 10, min_lift: Fraction = Fraction(3, 2)
+    evals: DataFrame, min_failed: int = 10, min_lift: Fraction = Fraction(3, 2)
 ) -> DataFrame:
     """Combinations of version, node, evaluator and class that fail far more often than usual."""
-    judged = evaluations(staging, *SEGMENT_COLUMNS[1:], "overall_success", keep=["graph_version"])
+    judged = evaluations(evals, *SEGMENT_COLUMNS[1:], "overall_success", keep=["graph_version"])
     cells = materialize(
         judged.dropna(subset="overall_success")
         .groupBy(*SEGMENT_COLUMNS)

@@ -67,6 +67,11 @@ def cost_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.repricing(daily_load(spark, data_dir), token_prices(spark, data_dir))
 
 
+def double_counted_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's reported cost stems from redelivered rows."""
+    return costs.double_counted(daily_load(spark, data_dir), token_prices(spark, data_dir))
+
+
 def cost_per_passed_turn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly spend per passed turn, and spend lost on failed turns."""
     return costs.cost_per_pass(daily_load(spark, data_dir), token_prices(spark, data_dir))
@@ -127,6 +132,11 @@ def thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.thread_summary(daily_load(spark, data_dir), token_prices(spark, data_dir))
 
 
+def thread_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each week's new threads that returns in later weeks."""
+    return conversations.thread_retention(daily_load(spark, data_dir))
+
+
 def quality_by_turn_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How success, prompt size and latency change as conversations grow."""
     return conversations.quality_by_depth(daily_load(spark, data_dir))
@@ -159,7 +169,8 @@ def approx_frequent_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version against the baseline on volume, latency, cost and success."""
-    return versions.comparison(daily_load(spark, data_dir), token_prices(spark, data_dir))
+    staging = daily_load(spark, data_dir)
+    return versions.comparison(staging, staging, token_prices(spark, data_dir))
 
 
 def version_significance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +180,8 @@ def version_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_health_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed, cost and quality in one row per day and version."""
-    return versions.daily_health(daily_load(spark, data_dir), token_prices(spark, data_dir))
+    staging = daily_load(spark, data_dir)
+    return versions.daily_health(staging, staging, token_prices(spark, data_dir))
 
 
 def retrieval_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +189,11 @@ def retrieval_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.daily_quality(daily_load(spark, data_dir))
 
 
+def retrieval_index_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Use and scores of each index, namespace and language."""
+    return retrieval.index_comparison(daily_load(spark, data_dir))
+
+
 def retrieval_score_vs_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer quality by the best retrieval score."""
     return retrieval.score_against_quality(daily_load(spark, data_dir))
@@ -242,6 +259,16 @@ def load_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.load_lateness(daily_load(spark, data_dir))
 
 
+def field_completeness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each logged field is missing or negative, per day and version."""
+    return audits.field_completeness(daily_load(spark, data_dir))
+
+
+def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields on which several deliveries of one turn disagree."""
+    return audits.redelivery_conflicts(daily_load(spark, data_dir))
+
+
 def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks of the three facts as the next run will leave them."""
     facts = (_after_next_run(spark, data_dir, fact) for fact in (TURNS, DOCUMENTS, EVALUATIONS))

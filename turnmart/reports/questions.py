@@ -82,7 +82,7 @@ def frequent(staging: DataFrame, min_share: Fraction = Fraction(1, 500)) -> Data
     total = buckets.agg(F.sum("count")).scalar()
     is_frequent = F.col("count") * min_share.denominator >= total * min_share.numerator
     return (
-        asked.join(buckets.where(is_frequent), "bucket", "left_semi")
+        asked.join(F.broadcast(buckets.where(is_frequent)), "bucket", "left_semi")
         .groupBy("question")
         .count()
         .where(is_frequent)

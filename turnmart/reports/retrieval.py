@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnmart.functions.dates import days_back, start_day, week_start
-from turnmart.functions.ratios import percent, pooled_pass_percent
+from turnmart.functions.ratios import pass_percent, percent, pooled_pass_percent
 from turnmart.functions.turns import SCORE_BANDS, document_count, score_band, top_score
 from turnmart.operators.unnest import documents
 from turnmart.schema import TURN_KEY
 
 
-def daily_quality(staging: DataFrame) -> DataFrame:
+def daily_quality(docs: DataFrame) -> DataFrame:
     """Volume, scores and mean reranking gain per day, version and document source."""
     retrieved = documents(
-        staging,
+        docs,
         keep=[start_day(), "graph_version", *TURN_KEY],
         score="score",
         doc_source="metadata.source",
@@ -30,6 +30,26 @@ def daily_quality(staging: DataFrame) -> DataFrame:
     )
 
 
+def index_comparison(docs: DataFrame) -> DataFrame:
+    """Per index, namespace and language: use, breadth, scores, and how often reranking agrees.
+
+    An index whose documents the reranker seldom promotes returns matches that only look good.
+    """
+    key = ("index_source", "namespace", "language")
+    scores = ("original_score", "rerank_score", "score_by_source")
+    retrieved = documents(docs, **{name: f"metadata.{name}" for name in (*key, "id", *scores)})
+    return (
+        retrieved.withColumn("promoted", F.col("rerank_score") > F.col("original_score"))
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("retrievals"),
+            F.count_distinct("id").alias("documents"),
+            *(F.avg(name).alias(f"mean_{name}") for name in scores),
+            pass_percent("promoted").alias("promoted_pct"),
+        )
+    )
+
+
 def score_against_quality(staging: DataFrame) -> DataFrame:
     """Faithfulness, relevance and completeness of answers by version and best retrieval score."""
     flags = {
@@ -82,13 +102,13 @@ def _total(values: Column, kind: str) -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
 
 
-def score_drift(staging: DataFrame) -> DataFrame:
+def score_drift(docs: DataFrame) -> DataFrame:
     """Per index and week, the population stability index of scores against the week before.
 
     Every band counts one document more than it has, which keeps an empty band finite.
     """
     retrieved = documents(
-        staging,
+        docs,
         keep=[week_start(start_day()).alias("week_start")],
         score="score",
         index_source="metadata.index_source",

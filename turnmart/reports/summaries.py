@@ -18,12 +18,12 @@ LATENCY_HISTOGRAMS = Table("latency_histograms_daily", key=DAY_AND_VERSION)
 SKETCH_BITS = 14
 
 
-def thread_sketches(staging: DataFrame) -> DataFrame:
+def thread_sketches(turns: DataFrame) -> DataFrame:
     """Per day and version, the number of turns and a HyperLogLog sketch of their threads."""
     # Sketches pass over empty strings, so ids go in as hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("thread_id"), SKETCH_BITS)
     return (
-        staging.dropna(subset=["thread_id", "timestamp_start"])
+        turns.dropna(subset=["thread_id", "timestamp_start"])
         .groupBy(start_day(), "graph_version")
         .agg(F.count("*").alias("turns"), sketch.alias("threads"))
     )
@@ -40,14 +40,14 @@ def active_threads(sketches: DataFrame, periods: Sequence[int] = (1, 7, 28)) ->
     return sketches.withColumns(merged).drop("threads")
 
 
-def latency_histograms(staging: DataFrame) -> DataFrame:
+def latency_histograms(turns: DataFrame) -> DataFrame:
     """Per day and version, the answer latencies counted in buckets that are 0.8% wide.
 
     From a millisecond to an hour that makes fewer than 2,000 buckets, whatever the traffic.
     """
     latency, bucket = F.col("graph_latency_ms"), F.struct("bucket", "turns", "highest_ms")
     return (
-        staging.dropna(subset=["timestamp_start", "graph_latency_ms"])
+        turns.dropna(subset=["timestamp_start", "graph_latency_ms"])
         .groupBy(start_day(), "graph_version", log_bucket(latency).alias("bucket"))
         .agg(F.count("*").alias("turns"), F.max(latency).alias("highest_ms"))
         .groupBy(*DAY_AND_VERSION)

@@ -1,17 +1,17 @@
 """Versions of the chatbot side by side."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnmart.functions.dates import start_day, utc_day
-from turnmart.functions.ratios import percent, pooled_pass_percent
+from turnmart.functions.ratios import pass_percent, percent
 from turnmart.functions.turns import BASELINE_VERSION, is_slow, is_tracked, seconds, turn_passed
 from turnmart.models.pricing import cost, metered_totals, with_prices
 from turnmart.operators.joins import join_matching_nulls, stack
 from turnmart.operators.quantiles import exact_percentiles
 from turnmart.operators.unnest import evaluations
 from turnmart.runtime import materialize
-from turnmart.schema import TURN_KEY
+from turnmart.schema import TOKEN_COUNTS, TURN_KEY
 
 # The two-sided 5% limit of the standard normal distribution.
 CRITICAL_Z = 1.96
@@ -25,16 +25,21 @@ def _beside_baseline(versions: DataFrame, baseline: str) -> DataFrame:
 
 
 def comparison(
-    staging: DataFrame, prices: DataFrame, baseline: str = BASELINE_VERSION
+    turns: DataFrame, evals: DataFrame, prices: DataFrame | None, baseline: str = BASELINE_VERSION
 ) -> DataFrame:
     """Each version's volume, exact median latency, mean cost and success, against the baseline."""
     key = ["graph_version"]
-    totals = staging.groupBy(*key).agg(
-        F.count("*").alias("turns"),
-        pooled_pass_percent("evaluations.overall_success").alias("success_pct"),
-        *metered_totals(),
+    verdicts = evaluations(evals, "overall_success", keep=key)
+    totals = (
+        stack([turns.select(*key, *TOKEN_COUNTS.values(), F.lit(True).alias("turn")), verdicts])
+        .groupBy(*key)
+        .agg(
+            F.count("turn").alias("turns"),
+            pass_percent("overall_success").alias("success_pct"),
+            *metered_totals(),
+        )
     )
-    medians = exact_percentiles(staging, key, "graph_latency_ms", {"median_ms": 50})
+    medians = exact_percentiles(turns, key, "graph_latency_ms", {"median_ms": 50})
     figures = join_matching_nulls(with_prices(totals, prices), medians, key, "left").select(
         *key,
         "turns",
@@ -74,24 +79,20 @@ def significance(staging: DataFrame, baseline: str = BASELINE_VERSION) -> DataFr
     )
 
 
-def daily_health(staging: DataFrame, prices: DataFrame) -> DataFrame:
+def daily_health(turns: DataFrame, evals: DataFrame, prices: DataFrame | None) -> DataFrame:
     """Speed, cost and quality in one row per day and version, each dated as in its own mart.
 
     The quality mart's rounded percentages cannot be pooled over paths and evaluators, so the
     figures are taken from the rows.
     """
-
-    def pass_percent(flag: str) -> Column:
-        return percent(F.count_if(flag), F.count(flag))
-
-    totals = staging.groupBy(start_day(), "graph_version").agg(
+    totals = turns.groupBy(start_day(), "graph_version").agg(
         F.count("*").alias("turns"),
         percent(F.count_if(is_slow()), F.count("*")).alias("slow_pct"),
         *metered_totals(),
     )
     fields = ("timestamp", "overall_success", "is_safe")
     quality = (
-        evaluations(staging.where(is_tracked()), *fields, keep=["graph_version"])
+        evaluations(evals.where(is_tracked()), *fields, keep=["graph_version"])
         .groupBy(utc_day("timestamp").alias("day"), "graph_version")
         .agg(
             F.count("*").alias("evaluations"),

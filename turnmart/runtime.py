@@ -19,9 +19,6 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
-# A group with more rows than this is split before anything sorts it.
-MAX_SORTED_ROWS = 1_000_000
-
 _scratch_lock = threading.Lock()
 
 

@@ -23,6 +23,9 @@ TOKEN_COUNTS = {
     "eval_completion": "eval_total_completion_tokens",
 }
 
+# Rows that agree in these fields are deliveries of one attempt at a turn, which was billed once.
+ATTEMPT = (*TURN_KEY, "graph_version", "timestamp_start", *TOKEN_COUNTS.values())
+
 # Capabilities that an evaluator may assess and that the evaluation fact stores.
 STORED_FLAGS = (
     "faithfulness",
@@ -66,6 +69,12 @@ METADATA = _record(
 
 DOCUMENT = _record({"content": T.StringType(), "score": T.DoubleType(), "metadata": METADATA})
 
+# The document fact's column for each field of a document.
+DOCUMENT_COLUMNS = {
+    path: "doc_" + path.replace(".", "_")
+    for path in ("content", "score", *(f"metadata.{name}" for name in METADATA.names))
+}
+
 EVALUATION = _record(
     {
         "node_name": T.StringType(),

@@ -3,17 +3,21 @@
 They go through Hadoop's file system API, so they work wherever Spark itself can read and write.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+CONCURRENT_MOVES = 16
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
 
     name: str
     modified_ms: int
+    size: int
 
 
 class OwnFolder:
@@ -52,7 +56,8 @@ class FileStore:
 
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in a folder, if it exists, without the names that Spark hides."""
-        return sorted(Entry(name, item.getModificationTime()) for name, item in self._list(folder))
+        listed = self._list(folder)
+        return sorted(Entry(name, e.getModificationTime(), e.getLen()) for name, e in listed)
 
     def names(self, folder: str) -> list[str]:
         """The names of a folder's ``entries``."""
@@ -71,12 +76,25 @@ class FileStore:
 
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to a place that must be free."""
+        if self.move_all({source: target}):
+            raise FileExistsError(target)
+
+    def move_all(self, targets: Mapping[str, str]) -> list[str]:
+        """Move each source to its target, and return those that stay because theirs is taken."""
+        for folder in {target.rpartition("/")[0] for target in targets.values()}:
+            self._system.mkdirs(self._path(folder))
+        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+            moved = list(pool.map(self.move_if_free, targets, targets.values()))
+        return [source for source, done in zip(targets, moved, strict=True) if not done]
+
+    def move_if_free(self, source: str, target: str) -> bool:
+        """Move a file or folder within existing folders, unless that would overwrite another."""
         destination = self._path(target)
         if self._system.exists(destination):
-            raise FileExistsError(target)
-        self._system.mkdirs(destination.getParent())
+            return False
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
+        return True
 
     def read_text(self, path: str) -> str | None:
         """The contents of a small text file, or None if there is none."""

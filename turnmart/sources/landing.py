@@ -4,7 +4,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnmart.runtime import concurrently
 from turnmart.sources.files import FileStore
 from turnmart.sources.jsonl import read_lines
 
@@ -62,16 +61,11 @@ class LandingZone:
         Nothing there is overwritten: a name that is taken gets the ``file_id`` put before it.
         """
         waiting = set(self.files.names(self.waiting))
-        if not waiting:
-            return
-
-        def move(upload: tuple[int, str]) -> None:
-            file_id, entry = upload
-            name = f"{file_id}-{entry}" if self._is_archived(entry) else entry
-            self.files.move(f"{self.waiting}/{entry}", f"{self.archived}/{name}")
-
-        handled = uploads.select("file_id", "entry").collect()
-        concurrently(self.spark, move, [row for row in handled if row.entry in waiting])
+        listed = uploads.select("entry", "file_id").collect() if waiting else []
+        handled = {f"{self.waiting}/{row.entry}": row for row in listed if row.entry in waiting}
+        taken = self.files.move_all({p: f"{self.archived}/{handled[p].entry}" for p in handled})
+        for path in taken:
+            self.files.move(path, f"{self.archived}/{handled[path].file_id}-{handled[path].entry}")
 
     def _is_archived(self, entry: str) -> bool:
         return self.files.exists(f"{self.archived}/{entry}")

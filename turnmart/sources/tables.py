@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ class Table:
         partition_by: The date column that names its partitions, if it has any.
         day_of: If set, ``partition_by`` is not a column of the rows but this timestamp's UTC day.
         cluster_by: The sort order within files.
-        summary: Whether a day has few rows, however much data it sums up.
+        arrangement: How rows are dealt to the writing tasks. "balanced" makes files of even size,
+            splitting a large day over as many tasks as it needs. "daily" makes one file per day,
+            for summaries. "as is" suits rows that have just come out of an even shuffle.
         gains_columns: Whether a column that new rows bring is added or ignored.
     """
 
@@ -37,7 +40,7 @@ class Table:
     partition_by: str | None = None
     day_of: str | None = None
     cluster_by: Sequence[str] = ()
-    summary: bool = False
+    arrangement: Literal["balanced", "daily", "as is"] = "balanced"
     gains_columns: bool = True
 
     def with_day(self, rows: DataFrame) -> DataFrame:
@@ -69,13 +72,13 @@ class Table:
         return name.startswith(f"{self.partition_by}=" if self.partition_by else "part-")
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Bring each day's rows together, splitting a large day over as many tasks as it needs."""
-        if not self.partition_by:
-            return rows.hint("rebalance")
-        if self.summary:
+        """``rows`` dealt to tasks by the table's ``arrangement``."""
+        if self.arrangement == "as is":
+            return rows
+        if self.arrangement == "daily":
             tasks = rows.sparkSession.sparkContext.defaultParallelism
             return rows.repartition(tasks, self.partition_by)
-        return rows.hint("rebalance", self.partition_by)
+        return rows.hint("rebalance", *filter(None, [self.partition_by]))
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that partitions and clusters ``rows`` without moving them between tasks."""

@@ -3,7 +3,7 @@
 Parquet has no MERGE, and Spark overwrites partitions one by one. A run therefore first writes
 all its new rows aside, then notes where they belong, and only then touches the tables. If it
 stops while doing so, the next run finds the note and finishes the job before it reads anything.
-A warehouse takes one writer at a time.
+A table takes one writer at a time; jobs on different tables may run side by side.
 """
 
 import json
@@ -21,20 +21,23 @@ from turnmart.runtime import concurrently, scratch_folder
 from turnmart.sources.files import FileStore
 from turnmart.sources.tables import Day, Table, parse_schema, read_parts, schema_text
 
+# The days whose stored rows a write replaces: named ones, or those that its own rows fall in.
+Replaced = Sequence[Day] | Literal["their days"]
+
 
 @dataclass(frozen=True)
 class StagedWrite:
     """Files that wait in ``folder`` to join a table, in place of its rows of the ``replaced`` days.
 
-    ``file_counts`` says how many files were written for each of ``days``.
+    ``file_counts`` says how many files were written for each replaced day.
     """
 
     table: Table
     schema: str
     folder: str
     days: Sequence[Day]
-    file_counts: Sequence[int]
     replaced: Sequence[Day]
+    file_counts: Sequence[int]
 
     @property
     def changed_days(self) -> list[Day]:
@@ -105,28 +108,19 @@ class Warehouse:
                 return as_time(F.lit(number))
         return as_time(F.lit(None).cast("int"))
 
-    def write(self, table: Table, rows: DataFrame, spread: bool = True) -> None:
-        """Store ``rows`` as the whole table, in place of what it held.
-
-        Rows that come out of a shuffle evenly need not be ``spread`` over the tasks again.
-        """
-        self.recover()
-        path = self.path(table)
-        if not all(map(table.owns, self.files.names(path))):
-            raise FileExistsError(f"{path} holds something other than the table {table.name}")
-        dated = table.with_day(rows)
-        writer = table.writer(table.spread(dated) if spread else dated).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(path)
-        self.files.write_text(self._schema_file(table), schema_text(dated))
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Store ``rows`` as the whole table. What it held stays until they are all written."""
+        with self.change([table]) as change:
+            change.rebuild(table, rows)
 
     @contextmanager
-    def change(self) -> Iterator["Change"]:
-        """Collect writes to any number of tables and apply them together on leaving the block.
+    def change(self, tables: Sequence[Table]) -> Iterator["Change"]:
+        """Collect writes to ``tables`` and apply them together on leaving the block.
 
         Within the block the tables stay as they are, and an error there changes nothing.
         """
-        self.recover()
-        change = Change(self, f"_changes/{uuid.uuid4().hex}")
+        self.recover(tables)
+        change = Change(self, tables)
         folder = self.files.create_folder(f"{self.root}/{change.folder}")
         try:
             yield change
@@ -139,10 +133,11 @@ class Warehouse:
             self._publish(change.folder)
         folder.discard()
 
-    def recover(self) -> None:
-        """Finish the change that an earlier run stopped in the middle of, if there is one."""
+    def recover(self, tables: Sequence[Table]) -> None:
+        """Finish any change to one of ``tables`` that an earlier run stopped in the middle of."""
         for name in self.files.names(f"{self.root}/_changes"):
-            self._publish(f"_changes/{name}")
+            if any(table.name in name.split("+") for table in tables):
+                self._publish(f"_changes/{name}")
 
     def publish_days(self, write: StagedWrite, days: Sequence[Day]) -> None:
         """Put some days of a staged write into their table. May be repeated after a stop.
@@ -152,20 +147,19 @@ class Warehouse:
         is past its overwrite.
         """
         table, source = write.table, f"{self.root}/{write.folder}"
-        planned = dict(zip(write.days, write.file_counts, strict=True))
-        first_files, moves = {}, []
+        planned = dict(zip(write.replaced, write.file_counts, strict=True))
+        first_files, moves = {}, {}
         for day in days:
             staged, stored = table.folder_of(source, day), table.folder_of(self.path(table), day)
             names = self.files.names(staged)
-            if day in write.replaced:
-                if len(names) == planned.get(day, 0):
+            if day in planned:
+                if len(names) == planned[day]:
                     first_files[day] = f"{staged}/{names[0]}" if names else None
                 names = names[1:]
-            moves += [(f"{staged}/{name}", f"{stored}/{name}") for name in names]
+            moves |= {f"{staged}/{name}": f"{stored}/{name}" for name in names}
         if first_files:
             self._overwrite(write, first_files)
-        unmoved = [paths for paths in moves if not self.files.exists(paths[1])]
-        concurrently(self.spark, lambda paths: self.files.move(*paths), unmoved)
+        self.files.move_all(moves)
 
     def _overwrite(self, write: StagedWrite, files: dict[Day, str | None]) -> None:
         table, path = write.table, self.path(write.table)
@@ -173,9 +167,9 @@ class Warehouse:
         rows = read_parts(self.spark, source, parse_schema(write.schema), parts)
         table.writer(rows).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
         # A dynamic overwrite passes over days without rows, so these are written one by one.
-        no_rows = rows.drop(table.partition_by).limit(0)
+        nothing = (rows.drop(table.partition_by) if table.partition_by else rows).limit(0)
         emptied = [table.folder_of(path, day) for day, file in files.items() if not file]
-        concurrently(self.spark, lambda folder: no_rows.write.parquet(folder, "overwrite"), emptied)
+        concurrently(self.spark, lambda folder: nothing.write.parquet(folder, "overwrite"), emptied)
 
     def _publish(self, folder: str) -> None:
         plan_file = f"{self.root}/{folder}/plan.json"
@@ -186,7 +180,10 @@ class Warehouse:
 
         def apply(fields: dict) -> None:
             write = StagedWrite(**{**fields, "table": Table(**fields["table"])})
-            self.publish_days(write, write.changed_days)
+            if self.files.exists(self.path(write.table)):
+                self.publish_days(write, write.changed_days)
+            else:
+                self.files.move(f"{self.root}/{write.folder}", self.path(write.table))
             if self.files.read_text(self._schema_file(write.table)) != write.schema:
                 self.files.write_text(self._schema_file(write.table), write.schema)
 
@@ -202,44 +199,32 @@ class Warehouse:
 class Change:
     """Writes that wait to be applied together, at most one per table; see ``Warehouse.change``."""
 
-    def __init__(self, warehouse: Warehouse, folder: str) -> None:
+    def __init__(self, warehouse: Warehouse, tables: Sequence[Table]) -> None:
         self.warehouse = warehouse
-        self.folder = folder
+        self.tables = {table.name for table in tables}
+        self.folder = "+".join([f"_changes/{uuid.uuid4().hex}", *sorted(self.tables)])
         self.writes: dict[str, StagedWrite] = {}
         self.notes: dict[str, str] = {}
 
     def add(
-        self,
-        table: Table,
-        rows: DataFrame,
-        replacing: Sequence[Day] | Literal["their days"] = (),
-        kept: DataFrame | None = None,
+        self, table: Table, rows: DataFrame, replacing: Replaced = (), kept: DataFrame | None = None
     ) -> StagedWrite:
         """Add ``rows`` to a table, which is created if need be, ``replacing`` some days' rows.
 
         ``kept`` are rows from a scan of the replaced days that are to stay. They lie together by
         day already, and are copied without a shuffle.
         """
-        warehouse, folder = self.warehouse, f"{self.folder}/{table.name}"
-        path = f"{warehouse.root}/{folder}"
         rows = table.with_day(rows)
-        if warehouse.exists(table):
-            rows = table.conform(rows, warehouse.schema(table))
-        arranged = table.spread(rows)
+        if self.warehouse.exists(table):
+            rows = table.conform(rows, self.warehouse.schema(table))
+        rows = table.spread(rows)
         if kept is not None:
-            arranged = arranged.unionByName(kept, allowMissingColumns=True)
-        table.writer(arranged).parquet(path)
-
-        days = table.days_among(warehouse.files.names(path))
-        counts = [len(warehouse.files.names(table.folder_of(path, day))) for day in days]
-        replaced = [
-            day
-            for day in (days if replacing == "their days" else replacing)
-            if warehouse.files.exists(table.folder_of(warehouse.path(table), day))
-        ]
-        write = StagedWrite(table, schema_text(rows), folder, days, counts, replaced)
-        self.writes[table.name] = write
-        return write
+            rows = rows.unionByName(kept, allowMissingColumns=True)
+        return self._stage(table, rows, replacing)
+
+    def rebuild(self, table: Table, rows: DataFrame) -> StagedWrite:
+        """Make ``rows``, with whatever columns they have, the table's whole contents."""
+        return self._stage(table, table.spread(table.with_day(rows)), self.warehouse.days(table))
 
     def note(self, name: str, text: str) -> None:
         """Write a small file under the warehouse's root along with the tables."""
@@ -263,3 +248,22 @@ class Change:
 
         staged = read(f"{warehouse.root}/{write.folder}", write.days)
         return table.without_day(staged.union(read(warehouse.path(table), stored)))
+
+    def _stage(self, table: Table, rows: DataFrame, replacing: Replaced) -> StagedWrite:
+        if table.name not in self.tables or table.name in self.writes:
+            raise ValueError(f"{table.name} is not part of this change, or is already written")
+        files, stored = self.warehouse.files, self.warehouse.path(table)
+        present = files.names(stored)
+        if not all(map(table.owns, present)):
+            raise FileExistsError(f"{stored} holds something other than the table {table.name}")
+
+        folder = f"{self.folder}/{table.name}"
+        staged = f"{self.warehouse.root}/{folder}"
+        table.writer(rows).parquet(staged)
+        days = table.days_among(files.names(staged))
+        wanted = days if replacing == "their days" else replacing
+        replaced = [day for day in table.days_among(present) if day in wanted]
+        counts = [len(files.names(table.folder_of(staged, day))) for day in replaced]
+        write = StagedWrite(table, schema_text(rows), folder, days, replaced, counts)
+        self.writes[table.name] = write
+        return write

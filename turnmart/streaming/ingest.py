@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnmart.functions.turns import turn_number
-from turnmart.models.catalog import ALL_MODELS, Model, by_start_day
+from turnmart.models.catalog import ALL_MODELS, Model, by_start_day, tables_of
 from turnmart.operators.deduplicate import greatest_per_key
 from turnmart.operators.joins import join_matching_nulls
 from turnmart.plans.backfill import restate_turns
@@ -24,7 +24,8 @@ from turnmart.streaming import sink
 # Of two deliveries of a turn, the one that is greater in these columns is the newer.
 DELIVERY_ORDER = ("landed_at", "file_id", "line_no")
 
-# For each stored turn, the line it came from.
+# For each stored turn, the line it came from. It also tells on which day the turn's rows lie,
+# so that the facts' other days need not be searched.
 STANDING = by_start_day("standing_deliveries", TURN_KEY)
 
 
@@ -60,7 +61,8 @@ def ingest_lines(
         ]
         concurrently(warehouse.spark, call, steps)
 
-    return sink.start(check_lines(lines), warehouse, "ingest_lines", apply, every)
+    tables = [STANDING, QUARANTINE, *tables_of(models)]
+    return sink.start(check_lines(lines), warehouse, tables, apply, every)
 
 
 def _newer_than_stored(warehouse: Warehouse, turns: DataFrame) -> DataFrame:

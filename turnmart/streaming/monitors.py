@@ -24,8 +24,8 @@ from turnmart.functions.turns import (
 from turnmart.models.catalog import COSTS
 from turnmart.models.marts import daily_token_totals, price_daily_totals
 from turnmart.operators.unnest import evaluations
-from turnmart.plans.merge import distinct_days, upsert_groups
-from turnmart.schema import CONVERSATION_KEY, NODE_KEY, TOKEN_COUNTS, TURN_KEY
+from turnmart.plans.merge import days_of, upsert_groups
+from turnmart.schema import ATTEMPT, CONVERSATION_KEY, NODE_KEY, TOKEN_COUNTS
 from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Change, Warehouse
 from turnmart.streaming import sink
@@ -33,7 +33,8 @@ from turnmart.streaming.distinct import first_sightings, state_on_disk
 
 
 def _by_period(name: str, period: str, *groups: str) -> Table:
-    return Table(name, (period, *groups), "day", day_of=period, cluster_by=groups, summary=True)
+    key = (period, *groups)
+    return Table(name, key, "day", day_of=period, cluster_by=groups, arrangement="daily")
 
 
 TOKEN_USAGE = _by_period("token_usage_hourly", "hour_start", "graph_version")
@@ -50,7 +51,7 @@ def _keep_current(
     def merge(change: Change, rows: DataFrame) -> None:
         upsert_groups(change, table, rows)
 
-    return sink.start(groups, warehouse, table.name, merge, every)
+    return sink.start(groups, warehouse, [table], merge, every)
 
 
 def daily_costs(
@@ -115,11 +116,9 @@ def token_usage(
 
     A retry with another start or other token counts was paid for again, and counts again.
     """
-    attempts = staging.dropna(subset="timestamp_start").select(
-        *TURN_KEY, "graph_version", "timestamp_start", *TOKEN_COUNTS.values()
-    )
+    attempts = staging.dropna(subset="timestamp_start").select(*ATTEMPT)
     with state_on_disk(staging.sparkSession):
-        return sink.start(first_sightings(attempts), warehouse, TOKEN_USAGE.name, _meter, every)
+        return sink.start(first_sightings(attempts), warehouse, [TOKEN_USAGE], _meter, every)
 
 
 def _meter(change: Change, attempts: DataFrame) -> None:
@@ -137,8 +136,7 @@ def _meter(change: Change, attempts: DataFrame) -> None:
         tokens("completion"),
     )
     if change.warehouse.exists(TOKEN_USAGE):
-        days = distinct_days(TOKEN_USAGE.with_day(usage).select(TOKEN_USAGE.partition_by))
-        usage = usage.unionByName(change.warehouse.read(TOKEN_USAGE, days))
+        usage = usage.unionByName(change.warehouse.read(TOKEN_USAGE, days_of(TOKEN_USAGE, usage)))
     totals = (F.sum(name).alias(name) for name in usage.columns if name not in TOKEN_USAGE.key)
     change.add(TOKEN_USAGE, usage.groupBy(*TOKEN_USAGE.key).agg(*totals), replacing="their days")
 
@@ -157,4 +155,4 @@ def safety_alerts(
             change.add(SAFETY_ALERTS, rows)
 
     with state_on_disk(staging.sparkSession):
-        return sink.start(alerts, warehouse, SAFETY_ALERTS.name, raise_alerts, every)
+        return sink.start(alerts, warehouse, [SAFETY_ALERTS], raise_alerts, every)

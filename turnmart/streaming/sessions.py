@@ -27,7 +27,7 @@ def thread_sessions(
 ) -> StreamingQuery:
     """Keep one row per session, open ones included. Over 30 idle minutes end a session."""
     turns = staging.select("thread_id", "timestamp_start", (~turn_passed()).alias("failed"))
-    return sink.start(turns, warehouse, SESSIONS.name, _add_turns, every)
+    return sink.start(turns, warehouse, [SESSIONS], _add_turns, every)
 
 
 def _add_turns(change: Change, turns: DataFrame) -> None:

@@ -1,33 +1,34 @@
 """Applying each micro-batch to a warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Change, Warehouse
 
 
 def start(
     stream: DataFrame,
     warehouse: Warehouse,
-    name: str,
+    tables: Sequence[Table],
     apply: Callable[[Change, DataFrame], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start calling ``apply`` with the new and changed rows of each micro-batch.
+    """Start letting ``apply`` write each micro-batch's new and changed rows to ``tables``.
 
     The query takes what has arrived and ends, or with an interval such as ``every="1 minute"``
-    keeps running. Started again under the same ``name``, it resumes from its checkpoint.
+    keeps running. Started again, it resumes from a checkpoint named after its first table.
 
     Spark repeats the last batch if it stopped before recording it. A batch's number is therefore
     stored in the same change as its rows, and a batch that is already there is passed over.
     """
-    checkpoint = f"_checkpoints/{name}"
+    checkpoint = f"_checkpoints/{tables[0].name}"
     last_applied = f"{checkpoint}/last_applied_batch"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.change() as change:
+        with warehouse.change(tables) as change:
             # Even a repeated batch must be read to its end, or Spark cannot commit its state.
             rows = change.hold(batch)
             if warehouse.files.read_text(f"{warehouse.root}/{last_applied}") != str(batch_id):
