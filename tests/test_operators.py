@@ -15,6 +15,7 @@ from tests.rows import read_rows
 from turnmart.operators.cooccurrence import frequent_pairs
 from turnmart.operators.deduplicate import latest_statements
 from turnmart.operators.graph import connected_components, reachable_pairs
+from turnmart.operators.hierarchy import roll_up
 from turnmart.operators.ordered import consecutive_runs, gaps, over_earlier_rows
 from turnmart.operators.quantiles import exact_percentiles
 from turnmart.plans.queries import deduplicate_turns
@@ -137,6 +138,21 @@ def test_reachability_in_chains_stars_and_cycles(spark, edges):
     assert_rows(reachable_pairs(table(spark, edges, "a", "b")), expected)
 
 
+@pytest.mark.parametrize("shallow_depth", [1, 1000])
+def test_roll_up_counts_each_descendant_once(spark, dice, edges, shallow_depth):
+    one_parent_each = [(node, dice.randrange(400, 500)) for node in range(400, 500)]
+    long_cycle = [(600 + step, 600 + (step + 7) % 45) for step in range(45)]
+    links = [*edges, *one_parent_each, *long_cycle, (599, 620), (310, 50), (310, 420)]
+    nodes = {node for link in links for node in link}
+    reached = reached_from(links)
+    expected = []
+    for node in nodes:
+        below = [other for other in reached if other != node and node in reached[other]]
+        expected.append((node, node, len(below), node + sum(below)))
+    weights = table(spark, [(node, node) for node in nodes], "node", "weight")
+    assert_rows(roll_up(table(spark, links, "node", "parent"), weights, shallow_depth), expected)
+
+
 @pytest.mark.parametrize("min_overlap", [Fraction(0), Fraction(1, 10)])
 def test_pruning_loses_no_frequent_pair(spark, dice, min_overlap):
     baskets = [[int(dice.paretovariate(0.6)) for _ in range(dice.randrange(6))] for _ in range(300)]

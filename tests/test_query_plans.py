@@ -4,15 +4,16 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.rows import at, january, staged, turn, verdict
+from tests.rows import at, staged, turn, verdict
 from turnmart.models.catalog import ALL_MODELS, COSTS, EVALUATIONS, SUCCESS, TURNS, facts_of
+from turnmart.operators.joins import join_matching_nulls
 from turnmart.plans.transform import fact_rows_since, run_transform
 from turnmart.reports import queries
 from turnmart.runtime import materialize, scratch_folder
 from turnmart.sources.datasets import daily_load, log_lines
 from turnmart.sources.jsonl import check_lines, good_turns
+from turnmart.sources.tables import day_number
 
 # Reports that are one lazy plan, with the number of shuffles that each needs.
 SHUFFLES = {
@@ -65,6 +66,11 @@ def test_reports_stay_in_the_jvm_and_read_no_unused_text(spark, folders, plan_of
     assert not re.search(r"\b(content|response|loaded_at):", details(plan, "ReadSchema"))
 
 
+def test_counting_documents_through_a_join_reads_no_text(spark, folders, plan_of):
+    plan = plan_of(queries.data_quality_checks(spark, folders["sample"]))
+    assert "content:" not in details(plan, "ReadSchema")
+
+
 def test_facts_need_no_shuffle(spark, folders, plan_of):
     for fact in facts_of(ALL_MODELS):
         assert not steps(plan_of(fact.build(daily_load(spark, folders["sample"]))), "Exchange")
@@ -81,15 +87,26 @@ def test_a_line_is_parsed_once(spark, folders, plan_of):
 
 
 def test_a_lookback_reaches_the_scan(spark, warehouse, plan_of):
-    judged = turn("a", at(1), evaluations=[verdict("router", at(1))])
-    run_transform(warehouse, staged(spark, judged), [TURNS, EVALUATIONS])
-    by_start, by_judging = (
-        plan_of(fact_rows_since(warehouse, mart, F.lit(january(5)))) for mart in (COSTS, SUCCESS)
-    )
-    assert ">= 2025-01-05" in details(by_start, "PartitionFilters")
+    judged = (turn("a", at(day), evaluations=[verdict("router", at(day))]) for day in (4, 5))
+    run_transform(warehouse, staged(spark, *judged), [TURNS, EVALUATIONS])
+    first_day = day_number("2025-01-05")
+    (file,) = fact_rows_since(warehouse, COSTS, first_day).inputFiles()
+    assert "start_day=2025-01-05" in file
+    by_judging = plan_of(fact_rows_since(warehouse, SUCCESS, first_day))
     assert "GreaterThanOrEqual(timestamp," in details(by_judging, "PushedFilters")
 
 
+def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(50_000, numPartitions=8).selectExpr("id", "if(id % 9 = 0, id, 0) AS key")
+    joined = join_matching_nulls(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 50_000
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -49,6 +49,31 @@ def test_costs_take_in_late_days_and_a_replayed_batch_once(warehouse):
     )
 
 
+def test_a_new_stream_refuses_a_table_that_it_did_not_build(spark, warehouse):
+    warehouse.write(COSTS.table, COSTS.build(staged(spark, turn("a", at(1)))))
+    with pytest.raises(ValueError, match="costs_per_query"):
+        Inbox(warehouse, monitors.daily_costs).deliver(turn("b", at(1)))
+
+
+def test_monitors_keep_running_side_by_side_on_one_warehouse(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    staging = spark.readStream.schema(STAGED_TURN).parquet(str(inbox))
+    jobs = (monitors.daily_costs, monitors.token_usage)
+    running = [job(staging, warehouse, every="200 milliseconds") for job in jobs]
+    try:
+        for number in range(2):
+            write_table(tmp_path / "upload", "daily_load", [turn("a", at(1))])
+            (tmp_path / "upload").rename(inbox / f"{number}.parquet")
+            for query in running:
+                query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert_rows(warehouse.read(COSTS.table).select("query_count"), [(2,)])
+    assert_rows(warehouse.read(monitors.TOKEN_USAGE).select("attempts"), [(1,)])
+
+
 def test_tokens_count_a_retry_but_not_a_redelivery(warehouse):
     attempt = turn(None, at(1, "10:59"), eval_total_prompt_tokens=None)
     retry = {**attempt, "graph_total_prompt_tokens": -1}

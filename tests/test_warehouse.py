@@ -34,7 +34,7 @@ def merge(warehouse, batch, table=THREADS, **options):
 
 
 def latest(warehouse):
-    return warehouse.spark.range(1).select(warehouse.latest(THREADS))
+    return warehouse.spark.range(1).select(warehouse.high_water_mark(THREADS))
 
 
 @pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, 0])
@@ -156,8 +156,9 @@ def test_compaction_folds_small_files_and_keeps_the_rows(spark, warehouse, table
     assert_rows(warehouse.read(table), rows)
 
 
-def test_a_folder_with_other_contents_is_never_overwritten(spark, warehouse):
-    foreign = Path(warehouse.path(THREADS), "notes.txt")
+@pytest.mark.parametrize("name", ["notes.txt", "start_day=2025-01-01/part-0.parquet"])
+def test_a_folder_with_other_contents_is_never_overwritten(spark, warehouse, name):
+    foreign = Path(warehouse.path(THREADS), name)
     foreign.parent.mkdir(parents=True)
     foreign.write_text("keep")
     with pytest.raises(FileExistsError):

@@ -52,6 +52,6 @@ def fit_router(history: DataFrame) -> PipelineModel:
 
 def predict_routes(model: PipelineModel, turns: DataFrame) -> DataFrame:
     """The model's class for every turn, beside the router's own."""
-    return model.transform(turns.withColumn("words", _words())).select(
-        *CONVERSATION_KEY, turn_number(), "timestamp_start", router_class(), "predicted_class"
-    )
+    shown = [*CONVERSATION_KEY, turn_number(), "timestamp_start", router_class()]
+    asked = turns.select(*shown, _words())
+    return model.transform(asked).select(*asked.drop("words").columns, "predicted_class")

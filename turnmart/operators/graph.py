@@ -4,9 +4,12 @@ Both need a number of iterations that grows with the logarithm of the longest ch
 iteration is written to shared scratch space, and no node's neighbours are ever put in one row.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnmart.operators.joins import join_matching_nulls
 from turnmart.runtime import materialize
 
 
@@ -33,14 +36,14 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of every link on to that end's own least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("high", "low")
-    moved = links.join(onward, "low", "left")
+    moved = join_matching_nulls(links, onward, ["low"], "left")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     other = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    around = links.join(_least_neighbours(links), "high")
+    around = join_matching_nulls(links, _least_neighbours(links), ["high"])
     return around.select(other.alias("high"), F.col("least").alias("low")).distinct()
 
 
@@ -51,18 +54,21 @@ def _only_stars(links: DataFrame) -> bool:
     return nodes.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
 
 
-def reachable_pairs(edges: DataFrame) -> DataFrame:
+def reachable_pairs(edges: DataFrame, max_steps: float = math.inf) -> DataFrame | None:
     """For a two-column table of directed edges, each ``origin`` with each other node it reaches.
 
     That node is the ``target``. Cycles and diamonds are allowed. Each iteration doubles the
     distance covered, by going on from the pairs that lie exactly the last distance apart; along
-    a chain that finds every pair just once.
+    a chain that finds every pair just once. Returns None, for the caller to take another way, on
+    meeting a pair that lies at least ``max_steps`` apart.
     """
     pair, distinct_ends = ["origin", "target"], F.col("origin") != F.col("target")
     links = edges.toDF(*pair).where(distinct_ends).distinct()
     known = furthest = materialize(links.withColumn("steps", F.lit(1)))
     covered = 1
     while not furthest.isEmpty():
+        if covered >= max_steps:
+            return None
         onward = known.withColumnRenamed("origin", "via")
         longer = (
             furthest.select("origin", F.col("target").alias("via"))

@@ -27,11 +27,6 @@ def is_after(mark: Column) -> Column:
     return mark.isNull() | (F.col("timestamp_start") > mark)
 
 
-def lookback_start(latest_date: Column, days: int) -> Column:
-    """The first date to recompute: ``days`` before a mart's latest date, or before the epoch."""
-    return F.date_sub(F.coalesce(latest_date, F.lit(EPOCH)), days)
-
-
 def merge_new_rows(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
     """A fact after one run: offered rows past its own mark replace the rows of their key.
 
@@ -57,5 +52,5 @@ def merge_recent_groups(
 
     Older and undated groups keep their values, and so does a group that lost all its rows.
     """
-    recent = fresh.where(F.col(dated_by) >= lookback_start(latest(stored, dated_by), days))
-    return prefer_fresh(stored, recent, key)
+    first_day = F.date_sub(F.coalesce(latest(stored, dated_by), F.lit(EPOCH)), days)
+    return prefer_fresh(stored, fresh.where(F.col(dated_by) >= first_day), key)

@@ -14,19 +14,34 @@ def row_bytes(columns: Sequence[str]) -> Column:
     return F.octet_length(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``rows``, measured now and marked for a broadcast join if they are small enough.
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``rows``, measured by a job, may be broadcast."""
+    (size,) = rows.agg(F.zeroifnull(F.sum(row_bytes(rows.columns)))).first()
+    return size <= max_bytes
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for a broadcast join if they are small enough.
 
     Larger ones are joined by a shuffle, whose hot partitions adaptive execution splits.
     """
-    (size,) = rows.agg(F.zeroifnull(F.sum(row_bytes(rows.columns)))).first()
-    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
+    return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
+
+
+def matching(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The ``rows`` that match a row of ``keys``; they are not shuffled unless the keys are many."""
+    wanted = F.broadcast(keys) if is_small(keys, max_bytes) else keys.distinct().hint("merge")
+    return join_matching_nulls(rows, wanted, keys.columns, "left_semi")
 
 
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join in which null matches null and each key column appears once."""
+    """An inner or left equi-join in which null matches null and each key column appears once.
+
+    Both sides of such a join are shuffled anew, which adaptive execution needs in order to split
+    a hot key. It cannot split a plain join of rows to their own totals, which are in place already.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

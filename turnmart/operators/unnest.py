@@ -20,7 +20,9 @@ def unnest(
     Null and empty arrays give no rows; a null element gives a row of null fields.
     """
     arrays = [F.col(f"{array}.{path}").alias(name) for name, path in fields.items()]
-    return rows.select(*keep, F.inline(F.arrays_zip(*arrays)))
+    # A projection of its own, because Spark can push that, but not a generator, below a join.
+    narrow = rows.select(*keep, *arrays)
+    return narrow.select(*narrow.columns[: len(keep)], F.inline(F.arrays_zip(*fields)))
 
 
 def evaluations(rows: DataFrame, *fields: str, keep: Sequence[Column | str] = ()) -> DataFrame:

@@ -30,7 +30,7 @@ def catch_up(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     for (micros,) in sorted(pending.select(F.unix_micros("loaded_at")).collect()):
         offered = staging.where(F.col("loaded_at") == F.timestamp_micros(F.lit(micros)))
         with warehouse.change(tables) as change:
-            mark = warehouse.latest(TURNS.table)
+            mark = warehouse.high_water_mark(TURNS.table)
             taken = offered.where(is_after(mark))
             replaced = upsert(change, TURNS.table, TURNS.build(taken)).rows_replaced
             change.add(RUN_LOG, _log_entry(offered, mark, rows_before, replaced))

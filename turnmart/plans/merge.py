@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnmart.operators.incremental import prefer_fresh
-from turnmart.operators.joins import MAX_BROADCAST_BYTES, join_matching_nulls, row_bytes, stack
+from turnmart.operators.joins import (
+    MAX_BROADCAST_BYTES,
+    join_matching_nulls,
+    matching,
+    row_bytes,
+    stack,
+)
 from turnmart.sources.tables import Day, Table
 from turnmart.sources.warehouse import Change
 
@@ -51,7 +57,7 @@ def upsert(
     keys = batch.select(*table.key) if replaced is None else replaced
     searched = days_of(table, keys) if table.day_of in keys.columns else None
     stored = change.warehouse.scan(table, searched)
-    found = join_matching_nulls(stored, keys.distinct(), keys.columns, "left_semi")
+    found = matching(stored, keys, max_broadcast_bytes)
     found = change.hold(found.groupBy(table.partition_by, *keys.columns).count())
     size = row_bytes(keys.columns)
     per_day = found.groupBy(F.col(table.partition_by).cast("string").alias("day"))

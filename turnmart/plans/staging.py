@@ -64,7 +64,7 @@ def expire(
     are copied only on the one day that the limit cuts through.
     """
     with warehouse.change([STAGING]) as change:
-        present = load_time(now) if now else warehouse.latest(STAGING)
+        present = load_time(now) if now else warehouse.high_water_mark(STAGING)
         limit = F.timestamp_micros(F.unix_micros(present) - retention // timedelta(microseconds=1))
         day, expired = F.col(STAGING.partition_by), F.col("loaded_at") <= limit
         old = warehouse.scan(STAGING).where((day <= utc_day(limit)) & expired)

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnmart.functions.dates import utc_midnight
+from turnmart.functions.dates import DAY
 from turnmart.models.catalog import ALL_MODELS, Fact, Mart, Model, facts_of, marts_of, tables_of
-from turnmart.operators.incremental import is_after, lookback_start, prefer_fresh
+from turnmart.operators.incremental import is_after, prefer_fresh
 from turnmart.plans.merge import upsert
 from turnmart.runtime import concurrently
 from turnmart.sources.warehouse import Change, Warehouse
@@ -35,7 +35,7 @@ def run_transform(
             source = staging if is_fact else warehouse.read(model.source)
             change.rebuild(model.table, model.build(source))
         elif is_fact:
-            taken = staging.where(is_after(warehouse.latest(model.table)))
+            taken = staging.where(is_after(warehouse.high_water_mark(model.table)))
             upsert(change, model.table, model.build(taken))
         else:
             _refresh_lookback(change, model)
@@ -47,21 +47,21 @@ def run_transform(
 
 
 def _refresh_lookback(change: Change, mart: Mart) -> None:
+    """Recompute a mart from some days before its latest date, or before the epoch, on."""
     warehouse, table = change.warehouse, mart.table
-    first_day = lookback_start(warehouse.latest(table), mart.lookback_days)
-    stored = warehouse.read(table).where(F.col(table.partition_by) >= first_day)
+    first_day = (warehouse.latest_day(table) or 0) - mart.lookback_days
+    stored = warehouse.read(table, warehouse.days_since(table, first_day))
     fresh = mart.build(fact_rows_since(warehouse, mart, first_day))
     change.add(table, prefer_fresh(stored, fresh, table.key), replacing="their days")
 
 
-def fact_rows_since(warehouse: Warehouse, mart: Mart, first_day: Column) -> DataFrame:
-    """The fact rows that a mart dates on or after ``first_day``.
+def fact_rows_since(warehouse: Warehouse, mart: Mart, first_day: int) -> DataFrame:
+    """The fact rows that a mart dates on or after a day, counted from the epoch.
 
-    Where the mart is dated like the fact's partitions, older ones are not opened. An evaluation
-    may be any number of days away from its turn, so there the filter can only skip row groups.
+    Where the mart is dated like the fact's partitions, older ones are not even listed. An
+    evaluation may be any number of days away from its turn, so there only row groups are skipped.
     """
     if mart.dated_by == mart.source.day_of:
-        recent = F.col(mart.source.partition_by) >= first_day
-    else:
-        recent = F.col(mart.dated_by) >= utc_midnight(first_day)
-    return mart.source.without_day(warehouse.scan(mart.source).where(recent))
+        return warehouse.read(mart.source, warehouse.days_since(mart.source, first_day))
+    midnight = F.timestamp_seconds(F.lit(first_day * DAY))
+    return warehouse.read(mart.source).where(F.col(mart.dated_by) >= midnight)

@@ -9,8 +9,9 @@ from turnmart.functions.dates import HOUR, time_slot
 from turnmart.functions.ratios import percent
 from turnmart.functions.turns import turn_passed
 from turnmart.operators.cooccurrence import frequent_pairs
-from turnmart.operators.graph import connected_components, reachable_pairs
-from turnmart.operators.joins import stack
+from turnmart.operators.graph import connected_components
+from turnmart.operators.hierarchy import roll_up
+from turnmart.operators.joins import join_matching_nulls, stack
 from turnmart.operators.ordered import over_earlier_rows
 from turnmart.operators.unnest import documents
 from turnmart.runtime import materialize
@@ -25,21 +26,22 @@ MAX_POPULAR = 100_000
 
 def document_scorecard(staging: DataFrame) -> DataFrame:
     """Each document's use, mean score, and the faithfulness of the answers it fed."""
+    ids, scores = F.col(DOCUMENT_IDS).alias("id"), F.col("retrieved_docs.score").alias("score")
     turns = staging.select(
         "timestamp_start",
         turn_passed("faithfulness").alias("faithful"),
-        F.col(DOCUMENT_IDS).alias("ids"),
-        F.col("retrieved_docs.score").alias("scores"),
+        F.sort_array(F.arrays_zip(ids, scores)).alias("held"),
     )
-    retrieved = turns.select("*", F.posexplode("ids").alias("index", "doc_id"))
-    # A turn counts once for a document, at the first place where it holds it.
-    counts_turn = F.array_position("ids", F.col("doc_id")) == F.col("index") + 1
+    retrieved = turns.select("*", F.posexplode_outer("held").alias("index", "document"))
+    # A turn counts once for a document, at the first of its places among the sorted ones.
+    counts_turn = ~F.get("held", F.col("index") - 1)["id"].eqNullSafe(F.col("doc_id"))
     return (
-        retrieved.dropna(subset="doc_id")
+        retrieved.withColumn("doc_id", F.col("document.id"))
+        .dropna(subset="doc_id")
         .groupBy("doc_id")
         .agg(
             F.count("*").alias("retrievals"),
-            F.avg(F.get("scores", "index")).alias("mean_score"),
+            F.avg("document.score").alias("mean_score"),
             F.count_if(counts_turn).alias("turns"),
             F.max("timestamp_start").alias("last_retrieved"),
             F.count_if(counts_turn & F.col("faithful").isNotNull()).alias("judged_turns"),
@@ -62,7 +64,7 @@ def document_groups(
     links = frequent_pairs(staging.select(DOCUMENT_IDS), min_turns, min_overlap)
     members = connected_components(links.select("item_a", "item_b"))
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
-    grouped = members.join(sizes, "component").withColumnRenamed("node", "doc_id")
+    grouped = join_matching_nulls(members, sizes, ["component"]).withColumnRenamed("node", "doc_id")
     known = documents(staging, doc_id="metadata.id").dropna().distinct()
     return known.join(grouped, "doc_id", "left").select(
         "doc_id",
@@ -136,23 +138,14 @@ def section_rollup(docs: DataFrame) -> DataFrame:
         parent="metadata.parent_section",
     ).dropna(subset=["doc_source", "section_title"])
     counts = materialize(retrieved.groupBy(*retrieved.columns).count())
-    section = F.struct("doc_source", "section_title").alias("section")
-    parent = F.struct("doc_source", F.col("parent").alias("section_title")).alias("section")
-    links = counts.dropna(subset="parent")
-
-    own = counts.groupBy(section).agg(F.sum("count").alias("own"))
-    below = (
-        reachable_pairs(links.select(section, parent))
-        .join(own.withColumnRenamed("section", "origin"), "origin")
-        .select(F.col("target").alias("section"), F.col("own").alias("below"))
-    )
-    own_retrievals = F.zeroifnull(F.sum("own"))
-    return (
-        stack([own, below])
-        .groupBy("section.doc_source", "section.section_title")
-        .agg(
-            own_retrievals.alias("own_retrievals"),
-            F.count("below").alias("descendants"),
-            (own_retrievals + F.zeroifnull(F.sum("below"))).alias("total_retrievals"),
-        )
+    section = F.struct("doc_source", "section_title")
+    parent = F.struct("doc_source", F.col("parent").alias("section_title"))
+    links = counts.dropna(subset="parent").select(section.alias("node"), parent.alias("parent"))
+    named = counts.select(section.alias("node"), "count").union(links.select("parent", F.lit(0)))
+    weights = named.groupBy("node").agg(F.sum("count").alias("weight"))
+    return roll_up(links, weights).select(
+        "node.*",
+        F.col("weight").alias("own_retrievals"),
+        "descendants",
+        F.col("total").alias("total_retrievals"),
     )

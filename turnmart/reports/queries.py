@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnmart.models.catalog import COSTS, DOCUMENTS, EVALUATIONS, TURNS, Fact
+from turnmart.models.catalog import COSTS
 from turnmart.models.marts import daily_token_totals
 from turnmart.operators.incremental import merge_new_rows, merge_recent_groups
+from turnmart.operators.unnest import documents, evaluations
 from turnmart.reports import (
     audits,
     conversations,
@@ -18,6 +19,7 @@ from turnmart.reports import (
     summaries,
     versions,
 )
+from turnmart.schema import NODE_KEY, TURN_KEY
 from turnmart.sources.datasets import daily_load, next_load, token_prices
 from turnmart.sources.warehouse import Warehouse
 
@@ -270,26 +272,26 @@ def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks of the three facts as the next run will leave them."""
-    facts = (_after_next_run(spark, data_dir, fact) for fact in (TURNS, DOCUMENTS, EVALUATIONS))
-    return audits.fact_checks(*facts, token_prices(spark, data_dir))
+    """Checks of the three facts as the next run will leave them: a dry run that stores nothing."""
+    loads = daily_load(spark, data_dir), next_load(spark, data_dir)
+    keep = [*TURN_KEY, "timestamp_start"]
+    return audits.fact_checks(
+        merge_new_rows(*loads, TURN_KEY),
+        merge_new_rows(*(documents(load, keep, score="score") for load in loads), TURN_KEY),
+        merge_new_rows(*(evaluations(load, "node_name", keep=keep) for load in loads), NODE_KEY),
+        token_prices(spark, data_dir),
+    )
 
 
 def stale_mart_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost mart's groups that the next run will leave out of step with the turn fact."""
-    turns = _after_next_run(spark, data_dir, TURNS)
-    stored, fresh = daily_token_totals(daily_load(spark, data_dir)), daily_token_totals(turns)
-    table = COSTS.table
+    staging, table = daily_load(spark, data_dir), COSTS.table
+    turns = merge_new_rows(staging, next_load(spark, data_dir), TURN_KEY)
+    stored, fresh = daily_token_totals(staging), daily_token_totals(turns)
     mart = merge_recent_groups(stored, fresh, table.key, table.partition_by, COSTS.lookback_days)
     return audits.stale_groups(turns, mart)
 
 
-def _after_next_run(spark: SparkSession, data_dir: str, fact: Fact) -> DataFrame:
-    """A dry run of a fact's merge: nothing is stored, and only the columns in use are read."""
-    stored, offered = daily_load(spark, data_dir), next_load(spark, data_dir)
-    return merge_new_rows(fact.build(stored), fact.build(offered), fact.table.key)
-
-
 def approx_unique_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's threads, and estimate 1, 7 and 28 days from the sketches."""
     warehouse, table = Warehouse.temporary(spark), summaries.THREAD_SKETCHES

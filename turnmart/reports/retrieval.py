@@ -20,13 +20,15 @@ def daily_quality(docs: DataFrame) -> DataFrame:
         before="metadata.original_score",
         after="metadata.rerank_score",
     )
+    # Without its last digits, a mean on a tie is rounded alike in any order of summing.
+    gain = F.round(F.avg(F.col("after") - F.col("before")), 14)
     return retrieved.groupBy("day", "graph_version", "doc_source").agg(
         F.count("*").alias("documents"),
         F.count_distinct(F.struct(*TURN_KEY)).alias("turns"),
         F.min("score").alias("min_score"),
         F.avg("score").alias("mean_score"),
         F.max("score").alias("max_score"),
-        F.round(F.avg(F.col("after") - F.col("before")), 9).alias("mean_rerank_gain"),
+        F.round(gain, 9).alias("mean_rerank_gain"),
     )
 
 
@@ -69,7 +71,7 @@ def rerank_impact(staging: DataFrame) -> DataFrame:
     """Per version, how often reranking changes the best document and flips two documents.
 
     Once a turn's documents are sorted by both scores, a flip is an inversion among the new
-    scores. Inversions are counted within the turn's row; no pair becomes a row.
+    scores. Inversions are counted within the turn's row; no pair is ever formed.
     """
     scores = F.arrays_zip(
         F.col("retrieved_docs.metadata.original_score").alias("before"),
@@ -92,10 +94,25 @@ def rerank_impact(staging: DataFrame) -> DataFrame:
 
 
 def _inversions(values: Column) -> Column:
-    def greater_before(value: Column, index: Column) -> Column:
-        return F.array_size(F.filter(F.slice(values, 1, index), lambda earlier: earlier > value))
+    """The number of pairs in which the earlier value is the greater, counted as in a merge sort.
 
-    return _total(F.transform(values, greater_before), "long")
+    When two sorted halves of a block are merged, each value of the second half moves forward by
+    as many places as it has greater values in the first.
+    """
+
+    def at_level(level: Column) -> Column:
+        def placed(value: Column, index: Column) -> Column:
+            block = F.call_function("shiftright", index, level + 1)
+            return F.struct(block.alias("block"), value.alias("value"), half(index).alias("half"))
+
+        def half(index: Column) -> Column:
+            return F.getbit(index, level)
+
+        merged = F.sort_array(F.transform(values, placed))["half"]
+        return _total(F.transform(merged, lambda now, index: index * (half(index) - now)), "long")
+
+    levels = F.sequence(F.lit(0), F.length(F.bin(F.array_size(values) - 1)) - 1)
+    return _total(F.transform(levels, at_level), "long")
 
 
 def _total(values: Column, kind: str) -> Column:

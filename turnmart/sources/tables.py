@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,6 +124,11 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def day_number(day: str) -> int:
+    """The days from the epoch to a date, even one that a broken clock put beyond the year 9999."""
+    return int(np.datetime64(day, "D").astype(int))
+
+
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, dots and all."""
     return "`" + name.replace("`", "``") + "`"

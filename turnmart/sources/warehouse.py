@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from turnmart.runtime import concurrently, scratch_folder
 from turnmart.sources.files import FileStore
-from turnmart.sources.tables import Day, Table, parse_schema, read_parts, schema_text
+from turnmart.sources.tables import Day, Table, day_number, parse_schema, read_parts, schema_text
 
 # The days whose stored rows a write replaces: named ones, or those that its own rows fall in.
 Replaced = Sequence[Day] | Literal["their days"]
@@ -91,22 +91,26 @@ class Warehouse:
         """The table's rows, or those of some days, with the columns that were written."""
         return table.without_day(self.scan(table, days))
 
-    def latest(self, table: Table) -> Column:
-        """The latest value of the timestamp or date that the table is partitioned by, or null.
+    def days_since(self, table: Table, first_day: int) -> list[Day]:
+        """The table's partitions from a day, counted from the epoch, on."""
+        return [day for day in self.days(table) if day and day_number(day) >= first_day]
+
+    def latest_day(self, table: Table) -> int | None:
+        """The newest day that has rows, counted from the epoch."""
+        filled = (day for day in self._newest_first(table) if not self.scan(table, [day]).isEmpty())
+        return next(map(day_number, filled), None)
+
+    def high_water_mark(self, table: Table) -> Column:
+        """The latest value of the timestamp that the table is partitioned by, or null.
 
         Only the newest day with rows is read. The answer is a literal, so a filter on it is
         pushed down to scans.
         """
-        if table.day_of:
-            as_number, as_time = F.unix_micros(table.day_of), F.timestamp_micros
-        else:
-            as_number, as_time = F.unix_date(table.partition_by), F.date_from_unix_date
-        dated = filter(None, self.days(table))
-        for day in sorted(dated, key=lambda text: [-int(part) for part in text.rsplit("-", 2)]):
-            number = self.scan(table, [day]).agg(F.max(as_number)).first()[0]
-            if number is not None:
-                return as_time(F.lit(number))
-        return as_time(F.lit(None).cast("int"))
+        for day in self._newest_first(table):
+            (micros,) = self.scan(table, [day]).agg(F.max(F.unix_micros(table.day_of))).first()
+            if micros is not None:
+                return F.timestamp_micros(F.lit(micros))
+        return F.lit(None).cast("timestamp")
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table. What it held stays until they are all written."""
@@ -192,6 +196,9 @@ class Warehouse:
             self.files.write_text(f"{self.root}/{name}", note)
         self.files.move(plan_file, f"{self.root}/{folder}/applied.json")
 
+    def _newest_first(self, table: Table) -> list[str]:
+        return sorted(filter(None, self.days(table)), key=day_number, reverse=True)
+
     def _schema_file(self, table: Table) -> str:
         return f"{self.path(table)}/_schema.json"
 
@@ -254,7 +261,7 @@ class Change:
             raise ValueError(f"{table.name} is not part of this change, or is already written")
         files, stored = self.warehouse.files, self.warehouse.path(table)
         present = files.names(stored)
-        if not all(map(table.owns, present)):
+        if present and not (self.warehouse.exists(table) and all(map(table.owns, present))):
             raise FileExistsError(f"{stored} holds something other than the table {table.name}")
 
         folder = f"{self.folder}/{table.name}"

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from turnmart.functions.turns import turn_number
 from turnmart.models.catalog import ALL_MODELS, Model, by_start_day, tables_of
 from turnmart.operators.deduplicate import greatest_per_key
-from turnmart.operators.joins import join_matching_nulls
+from turnmart.operators.joins import join_matching_nulls, matching
 from turnmart.plans.backfill import restate_turns
 from turnmart.plans.merge import upsert
 from turnmart.plans.staging import QUARANTINE
@@ -47,9 +47,7 @@ def ingest_lines(
     def apply(change: Change, batch: DataFrame) -> None:
         files = warehouse.spark.read.schema(LOG_FILE).parquet(listing_path)
         checked = batch.join(files.drop("folder"), "file_id")
-        turns = good_turns(checked, keep=DELIVERY_ORDER)
-        newest = greatest_per_key(turns, TURN_KEY, DELIVERY_ORDER)
-        winners = change.hold(_newer_than_stored(warehouse, newest))
+        winners = change.hold(_winners(warehouse, good_turns(checked, keep=DELIVERY_ORDER)))
         key = [*CONVERSATION_KEY, turn_number()]
         superseded = winners.where(F.col("stored").isNotNull())
         superseded = superseded.select(*key, "stored.timestamp_start")
@@ -65,14 +63,16 @@ def ingest_lines(
     return sink.start(check_lines(lines), warehouse, tables, apply, every)
 
 
-def _newer_than_stored(warehouse: Warehouse, turns: DataFrame) -> DataFrame:
-    """The turns that are unknown or newer than their ``stored`` delivery, which is added."""
+def _winners(warehouse: Warehouse, turns: DataFrame) -> DataFrame:
+    """Each turn's newest delivery in a batch, beside the ``stored`` one, unless that is newer."""
+    newest = greatest_per_key(turns, TURN_KEY, DELIVERY_ORDER)
     stored = F.struct(F.struct(*DELIVERY_ORDER).alias("order"), "timestamp_start")
     if not warehouse.exists(STANDING):
-        return turns.withColumn("stored", F.when(F.lit(False), stored))
+        return newest.withColumn("stored", F.when(F.lit(False), stored))
     standing = warehouse.read(STANDING).select(
         *CONVERSATION_KEY, (F.col("turn_index") - 1).alias("turn_index"), stored.alias("stored")
     )
-    return join_matching_nulls(turns, standing, TURN_KEY, "left").where(
+    rivals = matching(standing, turns.select(*TURN_KEY))
+    return join_matching_nulls(newest, rivals, TURN_KEY, "left").where(
         F.col("stored").isNull() | (F.struct(*DELIVERY_ORDER) > F.col("stored.order"))
     )

@@ -26,6 +26,10 @@ def start(
     """
     checkpoint = f"_checkpoints/{tables[0].name}"
     last_applied = f"{checkpoint}/last_applied_batch"
+    warehouse.recover(tables)
+    is_new = not warehouse.files.exists(f"{warehouse.root}/{last_applied}")
+    if is_new and (taken := [table.name for table in tables if warehouse.exists(table)]):
+        raise ValueError(f"A new stream cannot know which rows {', '.join(taken)} already counted")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with warehouse.change(tables) as change:
