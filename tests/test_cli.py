@@ -21,10 +21,12 @@ def run(*arguments):
 def test_a_day_of_operations(warehouse, tmp_path, capsys):
     target = ("--warehouse", warehouse.root)
     (tmp_path / "raw").mkdir()
-    (tmp_path / "raw" / "a.jsonl").write_text(as_line(turn("a", at(9))))
+    (tmp_path / "raw" / "a.jsonl").write_text(as_line(turn("a", at(9), region="north")))
     (tmp_path / "late.jsonl").write_text(as_line(turn("late", at(1), graph_version="unpriced")))
 
-    assert run("run", "--landing", tmp_path, *target) == 0
+    region = ("--declare", "region string", "--turn-column", "region")
+    assert run("run", "--landing", tmp_path, *target, *region) == 0
+    assert_rows(warehouse.read(TURNS.table).select("region"), [("north",)])
     assert run("audit", *target) == 0
     run("load", tmp_path / "late.jsonl", *target)
     run("backfill", *target, "--select", "conversation_turns", "costs_per_query")

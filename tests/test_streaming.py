@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the arrival order, batch borders, stops and replays."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -8,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_rows, assert_tables_match
 from tests.rows import as_line, at, document, january, staged, turn, verdict, write_table
 from tests.stopping import stopping
-from turnmart.models.catalog import ALL_MODELS, COSTS
+from turnmart.models.catalog import ALL_MODELS, COSTS, TURNS
 from turnmart.plans.staging import QUARANTINE
 from turnmart.schema import STAGED_TURN
 from turnmart.sources.datasets import LOG_LINE
+from turnmart.sources.warehouse import Warehouse
 from turnmart.streaming import monitors
-from turnmart.streaming.ingest import ingest_lines
+from turnmart.streaming.ingest import ingest_files, ingest_lines
 from turnmart.streaming.sessions import SESSIONS, thread_sessions
 
 
@@ -183,3 +185,20 @@ def test_the_newest_delivery_stands_in_all_six_tables(spark, warehouse, tmp_path
     )
     assert_tables_match(warehouse, staged(spark, *standing), ALL_MODELS)
     assert_rows(warehouse.read(QUARANTINE).select("file_name", "line_no"), [("2", 3)])
+
+
+def test_files_rank_by_time_and_lines_by_place_even_when_a_file_is_split(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    warehouse, inbox = Warehouse(session, str(tmp_path / "warehouse")), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(name, modified, *turns):
+        (inbox / name).write_text("\n".join(map(as_line, turns)))
+        os.utime(inbox / name, (modified, modified))
+        ingest_files(str(inbox), warehouse, models=[TURNS]).awaitTermination()
+
+    deliver("new.jsonl", 10**9, *(turn("a", at(1), response=f"line {n}") for n in range(50)))
+    deliver("years older.jsonl", 10**8, turn("a", at(2), response="old"), turn("b", at(2)))
+    standing = warehouse.read(TURNS.table).select("thread_id", "response")
+    assert_rows(standing, [("a", "line 49"), ("b", None)])

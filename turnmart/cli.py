@@ -7,6 +7,7 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from turnmart.learning import queries as learning_queries
 from turnmart.models.catalog import (
@@ -30,14 +31,13 @@ from turnmart.reports import audits
 from turnmart.reports import queries as report_queries
 from turnmart.reports.stored import FACT_REPORTS, report_on_facts
 from turnmart.runtime import materialize
-from turnmart.schema import STAGED_TURN
+from turnmart.schema import LOGGED_TURN, STAGED_TURN
 from turnmart.session import build_session
-from turnmart.sources.datasets import LOG_LINE
 from turnmart.sources.jsonl import read_lines
 from turnmart.sources.landing import LandingZone
 from turnmart.sources.warehouse import Warehouse
 from turnmart.streaming import monitors
-from turnmart.streaming.ingest import STANDING, ingest_lines
+from turnmart.streaming.ingest import STANDING, ingest_files
 from turnmart.streaming.sessions import SESSIONS, thread_sessions
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -97,8 +97,9 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(option, **_OPTIONS[option])
         return added
 
-    run = command("run", _run, *_MODEL_OPTIONS)
+    run = command("run", _run, "--turn-column", *_MODEL_OPTIONS)
     run.add_argument("--landing", required=True, help="folder that holds raw/ and archive/")
+    run.add_argument("--declare", help="further fields of a line, such as 'client_region string'")
 
     load = command("load", _load, "--warehouse")
     load.add_argument("paths", nargs="+", help="JSONL files or folders")
@@ -121,8 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("--source", required=True, help="folder in which staging files arrive")
 
     stream = command("stream", _stream, "--every", *_MODEL_OPTIONS)
-    stream.add_argument("--lines", required=True, help="folder in which tables of lines arrive")
-    stream.add_argument("--files", required=True, help="Parquet listing of the uploaded files")
+    stream.add_argument("--source", required=True, help="folder in which JSONL files arrive")
 
     command("list", _list)
     query = command("query", _query, "--output")
@@ -159,7 +159,9 @@ def _models(options: argparse.Namespace) -> list[Model]:
 def _run(options: argparse.Namespace) -> None:
     """Load and archive the waiting files, then update the facts and marts."""
     landing = LandingZone(build_session(), options.landing)
-    run_from_files(_warehouse(options), landing, _models(options))
+    further = StructType.fromDDL(options.declare) if options.declare else []
+    schema = StructType([*LOGGED_TURN, *further])
+    run_from_files(_warehouse(options), landing, _models(options), schema)
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -222,10 +224,8 @@ def _monitor(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    """Stream raw lines into the facts and marts."""
-    spark = build_session()
-    lines = spark.readStream.schema(LOG_LINE).parquet(options.lines)
-    query = ingest_lines(lines, _warehouse(options), options.files, options.every, _models(options))
+    """Stream JSONL files into the facts and marts."""
+    query = ingest_files(options.source, _warehouse(options), options.every, _models(options))
     query.awaitTermination()
 
 

@@ -1,16 +1,17 @@
 """The recurring loader, and the whole run from waiting files to the marts."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from turnmart.models.catalog import ALL_MODELS, Model
 from turnmart.operators.joins import stack
 from turnmart.plans.staging import QUARANTINE, STAGING, load_time
 from turnmart.plans.transform import run_transform
 from turnmart.runtime import cached, concurrently
+from turnmart.schema import LOGGED_TURN
 from turnmart.sources.jsonl import bad_lines, check_lines, good_turns
 from turnmart.sources.landing import ARCHIVE, WAITING, LandingZone
 from turnmart.sources.tables import Table
@@ -21,14 +22,17 @@ TRANSFORMED_LOADS = Table("transformed_loads", key=("loaded_at",))
 
 
 def run_from_files(
-    warehouse: Warehouse, landing: LandingZone, models: Sequence[Model] = ALL_MODELS
+    warehouse: Warehouse,
+    landing: LandingZone,
+    models: Sequence[Model] = ALL_MODELS,
+    schema: T.StructType = LOGGED_TURN,
 ) -> None:
     """Stage and archive the waiting files, then transform the loads that are not transformed yet.
 
     The first run builds the tables and later ones update them. Without waiting files a run
     changes nothing, except that it completes a run that stopped.
     """
-    ingest(warehouse, landing)
+    ingest(warehouse, landing, schema=schema)
     pending = warehouse.read(LEDGER).select("loaded_at").distinct()
     if warehouse.exists(TRANSFORMED_LOADS):
         pending = pending.join(warehouse.read(TRANSFORMED_LOADS), "loaded_at", "left_anti")
@@ -51,7 +55,7 @@ def ingest(
     warehouse: Warehouse,
     landing: LandingZone,
     listing: DataFrame | None = None,
-    loaded_at: datetime | None = None,
+    schema: T.StructType = LOGGED_TURN,
 ) -> None:
     """Append the good lines of unseen uploads to staging, then archive the uploads.
 
@@ -65,7 +69,7 @@ def ingest(
         ledger = warehouse.read(LEDGER) if warehouse.exists(LEDGER) else None
         uploads = change.hold(unseen_uploads(listing, ledger))
         if ledger is None or not uploads.isEmpty():
-            _load_uploads(change, landing, uploads, loaded_at)
+            _load_uploads(change, landing, uploads, schema)
     waiting = listing.where(F.col("folder") == WAITING)
     landing.archive(waiting.join(warehouse.read(LEDGER), "file_id", "left_semi"))
 
@@ -93,10 +97,10 @@ def unseen_uploads(listing: DataFrame, ledger: DataFrame | None) -> DataFrame:
 
 
 def _load_uploads(
-    change: Change, landing: LandingZone, uploads: DataFrame, loaded_at: datetime | None
+    change: Change, landing: LandingZone, uploads: DataFrame, schema: T.StructType
 ) -> None:
-    now = load_time(loaded_at)
-    checked = check_lines(landing.lines(uploads.where(F.col("status") == "loaded")))
+    now = load_time()
+    checked = check_lines(landing.lines(uploads.where(F.col("status") == "loaded")), schema)
     with cached(checked):
         counts = checked.groupBy("entry").agg(
             F.count_if(F.col("reason").isNull()).alias("rows_loaded"),

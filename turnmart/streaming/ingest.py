@@ -1,6 +1,7 @@
 """Continuous ingest of raw lines into the facts and marts, where the newest delivery stands."""
 
 from collections.abc import Sequence
+from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from turnmart.functions.turns import turn_number
 from turnmart.models.catalog import ALL_MODELS, Model, by_start_day, tables_of
 from turnmart.operators.deduplicate import greatest_per_key
-from turnmart.operators.joins import join_matching_nulls, matching
+from turnmart.operators.joins import broadcast_if_small, join_matching_nulls, matching
 from turnmart.plans.backfill import restate_turns
 from turnmart.plans.merge import upsert
 from turnmart.plans.staging import QUARANTINE
@@ -18,17 +19,55 @@ from turnmart.runtime import concurrently
 from turnmart.schema import CONVERSATION_KEY, TURN_KEY
 from turnmart.sources.datasets import LOG_FILE
 from turnmart.sources.jsonl import bad_lines, check_lines, good_turns
+from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Change, Warehouse
 from turnmart.streaming import sink
 
 # Of two deliveries of a turn, the one that is greater in these columns is the newer.
-DELIVERY_ORDER = ("landed_at", "file_id", "line_no")
+DELIVERY_ORDER = ("landed_at", "file_id", "place")
 
 # For each stored turn, the line it came from. It also tells on which day the turn's rows lie,
 # so that the facts' other days need not be searched.
 STANDING = by_start_day("standing_deliveries", TURN_KEY)
 
 
+def ingest_files(
+    folder: str,
+    warehouse: Warehouse,
+    every: str | None = None,
+    models: Sequence[Model] = ALL_MODELS,
+    **source_options: str,
+) -> StreamingQuery:
+    """Keep the facts at the newest delivery of each turn, and the marts equal to a fresh build.
+
+    The JSONL files that appear in ``folder`` rank by their time of modification, and lines by
+    their place in the file. ``source_options`` go to Spark's file source, for instance
+    ``maxBytesPerTrigger``, or ``cleanSource`` and ``sourceArchiveDir`` to archive what was read.
+    """
+    # By default Spark passes over a file that is a week older than the newest it has seen.
+    options = {"maxFileAge": "36500d", **source_options}
+    lines = (
+        warehouse.spark.readStream.options(**options)
+        .text(folder)
+        .select(
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            "_metadata.file_name",
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            "_metadata.file_block_start",
+            F.col("value").alias("line_text"),
+        )
+    )
+
+    def place_lines(batch: DataFrame) -> DataFrame:
+        # Text has no line numbers, but one task reads a block of a file from first line to last.
+        place = F.struct("file_block_start", F.monotonically_increasing_id().alias("row"))
+        return batch.withColumn("place", place).drop("file_block_start")
+
+    apply = partial(_apply_lines, models=models)
+    tables = _tables(models)
+    return sink.start(check_lines(lines), warehouse, tables, apply, every, prepare=place_lines)
+
+
 def ingest_lines(
     lines: DataFrame,
     warehouse: Warehouse,
@@ -36,31 +75,36 @@ def ingest_lines(
     every: str | None = None,
     models: Sequence[Model] = ALL_MODELS,
 ) -> StreamingQuery:
-    """Keep the facts at the newest delivery of each turn, and the marts equal to a fresh build.
+    """Like ``ingest_files``, for a stream of ``file_id``, ``line_no`` and ``line_text``.
 
-    ``lines`` is a stream of ``file_id``, ``line_no`` and ``line_text``. The table at
-    ``listing_path`` says when each file landed and is read anew for every batch; lines of files
-    that it lacks are ignored. Lines may arrive in any order: one that is older than its turn's
-    standing delivery changes nothing.
+    The table at ``listing_path`` says when each file landed and is read anew for every batch;
+    lines of files that it lacks are ignored. Lines may arrive in any order: one that is older
+    than its turn's standing delivery changes nothing.
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        files = warehouse.spark.read.schema(LOG_FILE).parquet(listing_path)
-        checked = batch.join(files.drop("folder"), "file_id")
-        winners = change.hold(_winners(warehouse, good_turns(checked, keep=DELIVERY_ORDER)))
-        key = [*CONVERSATION_KEY, turn_number()]
-        superseded = winners.where(F.col("stored").isNotNull())
-        superseded = superseded.select(*key, "stored.timestamp_start")
-        standing = winners.select(*key, "timestamp_start", *DELIVERY_ORDER)
-        steps = [
-            lambda: change.add(QUARANTINE, bad_lines(checked)),
-            lambda: upsert(change, STANDING, standing, superseded),
-            lambda: restate_turns(change, winners, superseded, models),
-        ]
-        concurrently(warehouse.spark, call, steps)
-
-    tables = [STANDING, QUARANTINE, *tables_of(models)]
-    return sink.start(check_lines(lines), warehouse, tables, apply, every)
+        files = warehouse.spark.read.schema(LOG_FILE).parquet(listing_path).drop("folder")
+        listed = batch.join(broadcast_if_small(files), "file_id")
+        _apply_lines(change, listed.withColumn("place", F.col("line_no")), models)
+
+    return sink.start(check_lines(lines), warehouse, _tables(models), apply, every)
+
+
+def _tables(models: Sequence[Model]) -> list[Table]:
+    return [STANDING, QUARANTINE, *tables_of(models)]
+
+
+def _apply_lines(change: Change, checked: DataFrame, models: Sequence[Model]) -> None:
+    winners = change.hold(_winners(change.warehouse, good_turns(checked, keep=DELIVERY_ORDER)))
+    key = [*CONVERSATION_KEY, turn_number()]
+    superseded = winners.where(F.col("stored").isNotNull()).select(*key, "stored.timestamp_start")
+    standing = winners.select(*key, "timestamp_start", *DELIVERY_ORDER)
+    steps = [
+        lambda: change.add(QUARANTINE, bad_lines(checked).drop("place")),
+        lambda: upsert(change, STANDING, standing, superseded),
+        lambda: restate_turns(change, winners, superseded, models),
+    ]
+    concurrently(change.warehouse.spark, call, steps)
 
 
 def _winners(warehouse: Warehouse, turns: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from turnmart.schema import ATTEMPT, CONVERSATION_KEY, NODE_KEY, TOKEN_COUNTS
 from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Change, Warehouse
 from turnmart.streaming import sink
-from turnmart.streaming.distinct import first_sightings, state_on_disk
+from turnmart.streaming.distinct import first_sightings
 
 
 def _by_period(name: str, period: str, *groups: str) -> Table:
@@ -116,9 +116,8 @@ def token_usage(
 
     A retry with another start or other token counts was paid for again, and counts again.
     """
-    attempts = staging.dropna(subset="timestamp_start").select(*ATTEMPT)
-    with state_on_disk(staging.sparkSession):
-        return sink.start(first_sightings(attempts), warehouse, [TOKEN_USAGE], _meter, every)
+    attempts = first_sightings(staging.dropna(subset="timestamp_start").select(*ATTEMPT))
+    return sink.start(attempts, warehouse, [TOKEN_USAGE], _meter, every, state_on_disk=True)
 
 
 def _meter(change: Change, attempts: DataFrame) -> None:
@@ -154,5 +153,4 @@ def safety_alerts(
         if not (warehouse.exists(SAFETY_ALERTS) and rows.isEmpty()):
             change.add(SAFETY_ALERTS, rows)
 
-    with state_on_disk(staging.sparkSession):
-        return sink.start(alerts, warehouse, [SAFETY_ALERTS], raise_alerts, every)
+    return sink.start(alerts, warehouse, [SAFETY_ALERTS], raise_alerts, every, state_on_disk=True)

@@ -1,13 +1,21 @@
 """Applying each micro-batch to a warehouse exactly once."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Change, Warehouse
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_settings_lock = threading.Lock()
+
 
 def start(
     stream: DataFrame,
@@ -15,11 +23,15 @@ def start(
     tables: Sequence[Table],
     apply: Callable[[Change, DataFrame], object],
     every: str | None = None,
+    *,
+    state_on_disk: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Start letting ``apply`` write each micro-batch's new and changed rows to ``tables``.
 
     The query takes what has arrived and ends, or with an interval such as ``every="1 minute"``
     keeps running. Started again, it resumes from a checkpoint named after its first table.
+    ``prepare`` is for steps that a stream forbids and that need the rows as they were read.
 
     Spark repeats the last batch if it stopped before recording it. A batch's number is therefore
     stored in the same change as its rows, and a batch that is already there is passed over.
@@ -34,15 +46,31 @@ def start(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with warehouse.change(tables) as change:
             # Even a repeated batch must be read to its end, or Spark cannot commit its state.
-            rows = change.hold(batch)
+            rows = change.hold(prepare(batch))
             if warehouse.files.read_text(f"{warehouse.root}/{last_applied}") != str(batch_id):
                 apply(change, rows)
                 change.note(last_applied, str(batch_id))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(apply_once)
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{warehouse.root}/{checkpoint}")
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
+    with _settings_lock, _state_settings(stream.sparkSession, state_on_disk):
+        return writer.start(checkpointLocation=f"{warehouse.root}/{checkpoint}")
+
+
+@contextmanager
+def _state_settings(spark: SparkSession, on_disk: bool) -> Iterator[None]:
+    """Settings that a query copies as it starts.
+
+    Every partition of the state writes files in every batch, so unless the session chose a
+    shuffle width there is one partition per core, not Spark's 200.
+    """
+    wanted = {_STATE_PROVIDER: _ROCKSDB} if on_disk else {}
+    wanted[_SHUFFLE_WIDTH] = spark.sparkContext.defaultParallelism
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
