@@ -17,7 +17,7 @@ def spark():
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse [1]"))
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,9 @@ from tests.compare import assert_rows
 from tests.rows import as_line, at, turn, write_table
 from turnmart import cli
 from turnmart.models.catalog import COSTS, TURNS
+from turnmart.plans.loader import ingest
 from turnmart.plans.staging import STAGING
+from turnmart.sources.landing import LandingZone
 
 
 @pytest.fixture(autouse=True)
@@ -40,6 +42,14 @@ def test_a_day_of_operations(warehouse, tmp_path, capsys):
     assert_rows(warehouse.read(STAGING).select("thread_id"), [("late",)])
 
 
+def test_expiry_waits_for_an_unfinished_run(spark, warehouse, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "a.jsonl").write_text("{}")
+    ingest(warehouse, LandingZone(spark, str(tmp_path)))
+    with pytest.raises(SystemExit, match="not been transformed"):
+        run("expire", "--warehouse", warehouse.root)
+
+
 def test_transform_with_own_prices_an_extra_column_and_no_repeats(warehouse, tmp_path, folders):
     staging, prices = tmp_path / "staging", f"{folders['awkward']}/token_prices.parquet"
     repeated = turn("a", at(1), graph_version="free", client_region="north")

@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from tests import plain_json
 from tests.compare import assert_rows
-from tests.rows import as_line, at, read_rows, turn
+from tests.rows import as_line, at, read_rows, staged, turn
+from turnmart.models.catalog import ALL_MODELS, facts_of
 from turnmart.plans import queries
 from turnmart.plans.staging import QUARANTINE, STAGING, load_lines
 from turnmart.schema import DOCUMENT, EVALUATION, LOGGED_TURN, METADATA
@@ -211,6 +212,15 @@ def test_autodetect_keeps_undeclared_fields_in_their_narrowest_types(spark, ware
     )
 
 
+def test_the_facts_can_be_built_from_whatever_was_detected(spark, warehouse):
+    sparse = '{"total_latency_ms": 5, "retrieved_docs": [], "evaluations": [{"tone": "dry"}]}'
+    load_lines(warehouse, lines_of(spark, sparse), autodetect=True)
+    for fact, rows in zip(facts_of(ALL_MODELS), (1, 0, 1), strict=True):
+        built = fact.build(warehouse.read(STAGING))
+        assert built.dtypes == fact.build(staged(spark)).dtypes
+        assert built.count() == rows
+
+
 def test_autodetect_without_good_lines_stores_an_empty_table(spark, warehouse):
     load_lines(warehouse, lines_of(spark, "not json"), autodetect=True)
     assert_rows(column_profile(warehouse.read(STAGING)), [])

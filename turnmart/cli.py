@@ -24,7 +24,7 @@ from turnmart.plans import queries as table_queries
 from turnmart.plans.backfill import backfill
 from turnmart.plans.catch_up import RUN_LOG, catch_up
 from turnmart.plans.compact import compact
-from turnmart.plans.loader import LEDGER, TRANSFORMED_LOADS, run_from_files
+from turnmart.plans.loader import LEDGER, TRANSFORMED_LOADS, pending_loads, run_from_files
 from turnmart.plans.staging import QUARANTINE, RETENTION, STAGING, expire, load_lines
 from turnmart.plans.transform import run_transform
 from turnmart.reports import audits
@@ -190,7 +190,10 @@ def _catch_up(options: argparse.Namespace) -> None:
 
 def _expire(options: argparse.Namespace) -> None:
     """Take old loads out of staging."""
-    expire(_warehouse(options), timedelta(days=options.days))
+    warehouse = _warehouse(options)
+    if warehouse.exists(LEDGER) and not pending_loads(warehouse).isEmpty():
+        raise SystemExit("Some loads have not been transformed; complete a run first")
+    expire(warehouse, timedelta(days=options.days))
 
 
 def _compact(options: argparse.Namespace) -> None:

@@ -30,7 +30,7 @@ def conversation_turns(staging: DataFrame, extra_columns: Sequence[Column | str]
         "timestamp_end",
         "query",
         "response",
-        *LATENCIES,
+        *(F.col(name).cast("double") for name in LATENCIES),
         *TOKEN_COUNTS.values(),
         *extra_columns,
     )

@@ -33,9 +33,7 @@ def run_from_files(
     changes nothing, except that it completes a run that stopped.
     """
     ingest(warehouse, landing, schema=schema)
-    pending = warehouse.read(LEDGER).select("loaded_at").distinct()
-    if warehouse.exists(TRANSFORMED_LOADS):
-        pending = pending.join(warehouse.read(TRANSFORMED_LOADS), "loaded_at", "left_anti")
+    pending = pending_loads(warehouse)
     day = F.col(STAGING.partition_by).cast("string")
     loads = dict(STAGING.with_day(pending).select(F.unix_micros("loaded_at"), day).collect())
 
@@ -51,6 +49,14 @@ def run_from_files(
         change.add(TRANSFORMED_LOADS, pending)
 
 
+def pending_loads(warehouse: Warehouse) -> DataFrame:
+    """The ``loaded_at`` of each load in the ledger that has not reached the marts yet."""
+    loads = warehouse.read(LEDGER).select("loaded_at").distinct()
+    if not warehouse.exists(TRANSFORMED_LOADS):
+        return loads
+    return loads.join(warehouse.read(TRANSFORMED_LOADS), "loaded_at", "left_anti")
+
+
 def ingest(
     warehouse: Warehouse,
     landing: LandingZone,

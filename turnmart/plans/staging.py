@@ -44,7 +44,8 @@ def load_lines(
         checked = checked.drop("record")
     with warehouse.change([STAGING, QUARANTINE]) as change, cached(checked):
         if autodetect:
-            turns = with_detected_schema(good_lines(checked), ["loaded_at", STAGING.partition_by])
+            own_columns = ["loaded_at", STAGING.partition_by]
+            turns = with_detected_schema(good_lines(checked), schema, own_columns)
         else:
             turns = good_turns(checked)
         outputs = {STAGING: turns, QUARANTINE: bad_lines(checked)}

@@ -11,7 +11,7 @@ from typing import TypeVar
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from turnmart.sources.files import FileStore
+from turnmart.sources.files import FileStore, literal
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -47,9 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, so a join broadcasts it only if it is small and shuffles it otherwise.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return written(spark, rows, f"{scratch_folder(spark)}/rows")
+
+
+def written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new folder, and return them as ``spark`` reads them back."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal(path))
 
 
 @contextmanager

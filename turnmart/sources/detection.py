@@ -3,7 +3,7 @@
 import json
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence, Set
+from collections.abc import Callable, Iterator, Sequence, Set
 from datetime import datetime
 
 import pyarrow as pa
@@ -19,6 +19,9 @@ MAX_DETECTED_FIELDS = 10_000
 
 _SCALAR_TYPES = {"boolean": T.BooleanType(), "timestamp": T.TimestampType(), "long": T.LongType()}
 
+# Stands in for the fields of an object that has none, which Parquet could not store.
+_NO_FIELDS = {"_empty": T.StringType()}
+
 
 def field_census(lines: DataFrame, declared: T.StructType = LOGGED_TURN) -> DataFrame:
     """How many lines hold each field with each type of value, and whether it is declared.
@@ -101,11 +104,13 @@ def _count_fields(lines: DataFrame, spell: Callable[[str], str], oversized: str)
     )
 
 
-def detect_schema(lines: DataFrame, max_fields: int = MAX_DETECTED_FIELDS) -> T.StructType:
+def detect_schema(
+    lines: DataFrame, declared: T.StructType = LOGGED_TURN, max_fields: int = MAX_DETECTED_FIELDS
+) -> T.StructType:
     """The narrowest nested schema that holds every line that is a JSON object.
 
     Whole and fractional numbers together make a double, and any other mix a string. A field
-    that is always null has no type and is left out.
+    that never has a value is left out, unless it is ``declared``: the models count on those.
     """
     # Written in hexadecimal, a name cannot be mistaken for a path.
     census = _count_fields(lines, lambda name: name.encode(errors="replace").hex(), "double")
@@ -113,40 +118,45 @@ def detect_schema(lines: DataFrame, max_fields: int = MAX_DETECTED_FIELDS) -> T.
     found = census.limit(max_fields + 1).collect()
     if len(found) > max_fields:
         raise ValueError(f"The lines hold over {max_fields} fields; load them with a schema")
-    kinds = {path: set(value_types) for path, value_types in found}
-    names = defaultdict(list)
+    kinds = {"": {"object"}} | {path: set(value_types) for path, value_types in found}
+    members = defaultdict(list)
     for path in sorted(kinds):
-        if not path.endswith("[]"):
+        if path and not path.endswith("[]"):
             parent, _, name = path.rpartition(".")
-            names[parent].append(name)
-    return _type_at("", {**kinds, "": {"object"}}, names)
-
-
-def _type_at(
-    path: str, kinds: Mapping[str, Set[str]], names: Mapping[str, Sequence[str]]
-) -> T.DataType:
-    seen = kinds.get(path, {"string"})
-    if seen == {"object"}:
-        fields = [
-            T.StructField(bytes.fromhex(name).decode(), _type_at(f"{path}.{name}", kinds, names))
-            for name in names[path]
-        ]
-        # Parquet cannot store a struct without fields.
-        return T.StructType(fields or [T.StructField("_empty", T.StringType())])
-    if seen == {"array"}:
-        return T.ArrayType(_type_at(f"{path}[]", kinds, names))
+            members[parent].append(bytes.fromhex(name).decode())
+
+    def type_at(path: str, expected: T.DataType) -> T.DataType:
+        seen = kinds.get(path)
+        if seen == {"object"}:
+            fields = {field.name: field.dataType for field in getattr(expected, "fields", ())}
+            fields |= {name: T.StringType() for name in members[path] if name not in fields}
+            record = T.StructType()
+            for name, kind in (fields or _NO_FIELDS).items():
+                record.add(name, type_at(f"{path}.{name.encode().hex()}", kind))
+            return record
+        if seen == {"array"}:
+            element = getattr(expected, "elementType", T.StringType())
+            return T.ArrayType(type_at(f"{path}[]", element))
+        return _common_type(seen) if seen else expected
+
+    return type_at("", declared)
+
+
+def _common_type(seen: Set[str]) -> T.DataType:
     if "double" in seen and seen <= {"long", "double"}:
         return T.DoubleType()
     return _SCALAR_TYPES.get(min(seen), T.StringType()) if len(seen) == 1 else T.StringType()
 
 
-def with_detected_schema(lines: DataFrame, reserved: Sequence[str] = ()) -> DataFrame:
+def with_detected_schema(
+    lines: DataFrame, declared: T.StructType = LOGGED_TURN, reserved: Sequence[str] = ()
+) -> DataFrame:
     """Every field of good ``lines`` as a typed column.
 
     Spark takes names that differ only in case for one. Such a name, or a ``reserved`` one, gets
     underscores appended; every field's metadata keeps the name in the logs as ``logged_as``.
     """
-    detected = detect_schema(lines)
+    detected = detect_schema(lines, declared)
     typed = F.try_parse_json("line_text").try_cast(detected).cast(_storable(detected, reserved))
     return lines.select(F.inline(F.array(typed)))
 

@@ -3,6 +3,7 @@
 They go through Hadoop's file system API, so they work wherever Spark itself can read and write.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
@@ -12,6 +13,11 @@ from pyspark.sql import SparkSession
 CONCURRENT_MOVES = 16
 
 
+def literal(path: str) -> str:
+    """A path that Spark's readers take as it is, and not as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Entry(NamedTuple):
     """A file or folder in a listing."""
 

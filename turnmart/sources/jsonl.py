@@ -3,7 +3,6 @@
 A table of lines has the column ``line_text`` and any others that say where a line came from.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from pyspark.sql import types as T
 
 from turnmart.functions.json_values import parse_record
 from turnmart.schema import LOGGED_TURN
+from turnmart.sources.files import literal
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -19,8 +19,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     Paths are taken literally. Large files are split over tasks, and compressed ones unpacked.
     """
-    literal = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    lines = spark.read.text(literal, recursiveFileLookup=True)
+    lines = spark.read.text([literal(path) for path in paths], recursiveFileLookup=True)
     # The path is a URI, in which a plus sign is itself and not an encoded space.
     source = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return lines.select(source.alias("source_file"), F.col("value").alias("line_text"))

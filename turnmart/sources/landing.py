@@ -50,10 +50,10 @@ class LandingZone:
 
     def lines(self, uploads: DataFrame) -> DataFrame:
         """The lines of the given waiting uploads, each with its ``entry``."""
-        folder = self.waiting
-        paths = [f"{folder}/{row.entry}" for row in uploads.select("entry").collect()]
+        paths = [f"{self.waiting}/{row.entry}" for row in uploads.select("entry").collect()]
         names = F.split(F.regexp_replace("source_file", r"^[^:/]+:(//[^/]*)?/", ""), "/")
-        return read_lines(self.spark, paths).withColumn("entry", names[self.files.depth(folder)])
+        entry = names[self.files.depth(self.waiting)]
+        return read_lines(self.spark, paths).withColumn("entry", entry)
 
     def archive(self, uploads: DataFrame) -> None:
         """Move those of the given uploads that still wait to the archive.

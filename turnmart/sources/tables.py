@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnmart.functions.dates import utc_day
+from turnmart.sources.files import literal
 
 # A partition's date as Spark spells it in the folder name. None stands for the undated rows, and
 # for all rows of a table without partitions.
@@ -150,6 +151,6 @@ def read_parts(
     """The rows in some files or folders, possibly none, of the table at ``path``."""
     if not parts:
         return no_rows(spark, schema)
-    rows = spark.read.schema(schema).option("basePath", path).parquet(*parts)
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*map(literal, parts))
     # Spark moves the partition column to the end.
     return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))

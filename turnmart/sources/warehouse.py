@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnmart.runtime import concurrently, scratch_folder
+from turnmart.runtime import concurrently, scratch_folder, written
 from turnmart.sources.files import FileStore
 from turnmart.sources.tables import Day, Table, day_number, parse_schema, read_parts, schema_text
 
@@ -240,8 +240,7 @@ class Change:
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and keep them, in shared storage, until the change ends."""
         path = f"{self.warehouse.root}/{self.folder}/held-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self.warehouse.spark.read.schema(rows.schema).parquet(path)
+        return written(self.warehouse.spark, rows, path)
 
     def preview(self, table: Table, days: Sequence[Day] | None = None) -> DataFrame:
         """A table that this change writes to, or some of its days, as they will be."""
