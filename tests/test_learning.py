@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from tests.compare import assert_rows, rows_of
 from tests.rows import at, document, january, read_rows, staged, turn, verdict
 from turnmart.learning import queries
-from turnmart.learning.failure import predict_failures
+from turnmart.learning.failure import fit_failures, predict_failures
 from turnmart.learning.forecast import forecast_week
 from turnmart.learning.latency import latency_regression
 from turnmart.learning.reliability import reliability
@@ -136,7 +136,7 @@ def test_failure_model_does_not_look_at_judging(spark, folders):
     judging = {"total_latency_ms": 1e6, "evaluation_latency_ms": 1e6, "eval_total_prompt_tokens": 1}
     judged = {**plain, **judging, "timestamp_end": at(9), "evaluations": [verdict("", None, False)]}
     turns = staged(spark, plain, judged, {"thread_id": "nothing known"})
-    rated = predict_failures(daily_load(spark, folders["awkward"]), turns).collect()
+    rated = predict_failures(fit_failures(daily_load(spark, folders["awkward"])), turns).collect()
     assert rated[0].failure_probability == rated[1].failure_probability
     assert 0 <= rated[2].failure_probability <= 1
 
@@ -144,7 +144,7 @@ def test_failure_model_does_not_look_at_judging(spark, folders):
 @pytest.mark.parametrize(("verdicts", "expected"), [([], 0.5), ([True] * 3, 0.2), ([False], 2 / 3)])
 def test_failure_model_falls_back_on_the_base_rate(spark, verdicts, expected):
     history = (turn("a", at(1), evaluations=[verdict("router", None, v)]) for v in verdicts)
-    rated = predict_failures(staged(spark, *history), staged(spark, turn("b", at(2))))
+    rated = predict_failures(fit_failures(staged(spark, *history)), staged(spark, turn("b", at(2))))
     assert_rows(rated.select("failure_probability"), [(expected,)])
 
 

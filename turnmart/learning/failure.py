@@ -1,17 +1,16 @@
 """Predicting which turns will fail their evaluation, from what is known before judging."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnmart.functions.turns import document_count, top_score, turn_number, turn_passed
-from turnmart.runtime import materialize
+from turnmart.runtime import cached
 from turnmart.schema import CONVERSATION_KEY
 
-HASHED_FEATURES = 1 << 10
+VERSION_SLOTS = 128
 
 # The penalty weighs as much as this many turns, so it matters only while there are few.
 PRIOR_TURNS = 5.0
@@ -25,7 +24,6 @@ def _features() -> dict[str, Column]:
 
     score = F.when(top_score().between(0, 1), top_score())
     features = {
-        "version": F.col("graph_version"),
         "has_score": score.isNotNull().cast("double"),
         "score": F.coalesce(score - 0.5, F.lit(0.0)),
         "documents": magnitude(document_count()),
@@ -37,24 +35,35 @@ def _features() -> dict[str, Column]:
     return features
 
 
-def predict_failures(history: DataFrame, turns: DataFrame) -> DataFrame:
-    """Rate every row of ``turns`` with a logistic regression fitted to the judged ``history``.
+def fit_failures(history: DataFrame) -> PipelineModel:
+    """A logistic regression on the judged turns of ``history``, ready to be saved and loaded.
 
-    The actual verdict stands beside the prediction as ``failed``. Unless the history has both
-    passed and failed turns there is nothing to tell apart, and all get its smoothed failure rate.
+    It is fitted by reweighted least squares, which with so few features needs only a handful of
+    passes. Unless there are both passed and failed turns there is nothing to tell apart, and the
+    model gives every turn the smoothed failure rate.
     """
     features = _features()
-    columns = [column.alias(name) for name, column in features.items()]
-    label = (~turn_passed()).cast("double").alias("label")
-    examples = materialize(history.select(label, *columns).dropna(subset="label"))
-    judged, failed = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-
-    shown = [*CONVERSATION_KEY, turn_number(), "timestamp_start", (~turn_passed()).alias("failed")]
-    if failed in (0, judged):
-        return turns.select(*shown, F.lit((failed + 1) / (judged + 2)).alias("failure_probability"))
-    stages = [
-        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES),
-        LogisticRegression(regParam=PRIOR_TURNS / judged),
+    encoders = [
+        FeatureHasher(inputCols=["graph_version"], outputCol="version", numFeatures=VERSION_SLOTS),
+        VectorAssembler(inputCols=[*features, "version"], outputCol="features"),
     ]
-    rated = Pipeline(stages=stages).fit(examples).transform(turns.withColumns(features))
-    return rated.select(*shown, vector_to_array(rated.probability)[1].alias("failure_probability"))
+    labelled = history.withColumns({**features, "label": (~turn_passed()).cast("double")})
+    examples = PipelineModel(encoders).transform(labelled.dropna(subset="label"))
+    examples = examples.select("label", "features")
+    with cached(examples):
+        judged, failed = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        if failed in (0, judged):
+            rate = f"({failed} + 1) / ({judged} + 2) AS failure_probability"
+            return PipelineModel([SQLTransformer(statement=f"SELECT *, {rate} FROM __THIS__")])
+        regression = GeneralizedLinearRegression(
+            family="binomial", regParam=PRIOR_TURNS / judged, predictionCol="failure_probability"
+        )
+        return PipelineModel([*encoders, regression.fit(examples)])
+
+
+def predict_failures(model: PipelineModel, turns: DataFrame) -> DataFrame:
+    """Every turn's probability of failing, beside its actual verdict if it has one."""
+    rated = model.transform(turns.withColumns({**_features(), "failed": ~turn_passed()}))
+    return rated.select(
+        *CONVERSATION_KEY, turn_number(), "timestamp_start", "failed", "failure_probability"
+    )

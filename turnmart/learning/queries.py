@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from turnmart.functions.dates import utc_midnight
 from turnmart.learning import topics
 from turnmart.learning.calibration import calibrate_scores
-from turnmart.learning.failure import predict_failures
+from turnmart.learning.failure import fit_failures, predict_failures
 from turnmart.learning.forecast import forecast_week
 from turnmart.learning.latency import latency_regression
 from turnmart.learning.reliability import reliability
@@ -49,7 +49,8 @@ def turn_failure_model(
     spark: SparkSession, data_dir: str, first_day: date = HOLDOUT_START
 ) -> DataFrame:
     """For each turn from ``first_day`` on, the probability that it fails its evaluation."""
-    return predict_failures(*_split_at(daily_load(spark, data_dir), first_day))
+    history, turns = _split_at(daily_load(spark, data_dir), first_day)
+    return predict_failures(fit_failures(history), turns)
 
 
 def route_model(spark: SparkSession, data_dir: str, first_day: date = HOLDOUT_START) -> DataFrame:
