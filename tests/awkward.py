@@ -46,6 +46,9 @@ class _Maker(random.Random):
             "parent_section": self.pick([str(section // 2), str(section ^ 1), "top"], 0.7),
             "original_score": self.pick(scores),
             "rerank_score": self.pick(scores),
+            "score_by_source": self.pick(scores),
+            "language": self.pick(["en", "EN"]),
+            "namespace": self.pick(["public", ""]),
             "index_source": self.pick(["dense", "sparse"]),
         }
         content = self.pick(["same"] * 8 + NAMES)

@@ -1,17 +1,20 @@
 """Streams give the same tables whatever the arrival order, batch borders, stops and replays."""
 
 import os
+import random
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests import plain_json
 from tests.compare import assert_rows, assert_tables_match
-from tests.rows import as_line, at, document, january, staged, turn, verdict, write_table
+from tests.rows import as_line, at, document, january, read_rows, staged, turn, verdict, write_table
 from tests.stopping import stopping
 from turnmart.models.catalog import ALL_MODELS, COSTS, TURNS
 from turnmart.plans.staging import QUARANTINE
-from turnmart.schema import STAGED_TURN
+from turnmart.schema import STAGED_TURN, TURN_KEY
 from turnmart.sources.datasets import LOG_LINE
 from turnmart.sources.warehouse import Warehouse
 from turnmart.streaming import monitors
@@ -162,9 +165,7 @@ def test_the_newest_delivery_stands_in_all_six_tables(spark, warehouse, tmp_path
         judged = [verdict("router", at(15)), None]
         return turn(thread, start, retrieved_docs=[document("a")], evaluations=judged)
 
-    def job(lines, target):
-        return ingest_lines(lines, target, str(listing))
-
+    job = partial(ingest_lines, listing_path=str(listing))
     standing = [whole("stays", at(3)), turn("loses its children", at(4)), whole(None, at(5))]
     inbox = Inbox(warehouse, job, "log_lines", LOG_LINE)
     list_files(8)
@@ -187,6 +188,21 @@ def test_the_newest_delivery_stands_in_all_six_tables(spark, warehouse, tmp_path
     assert_rows(warehouse.read(QUARANTINE).select("file_name", "line_no"), [("2", 3)])
 
 
+def test_awkward_lines_in_any_order_give_the_tables_of_the_winners(spark, warehouse, folders):
+    lines, files = (read_rows(folders["awkward"], table) for table in ("log_lines", "log_files"))
+    random.Random(3).shuffle(lines)
+    job = partial(ingest_lines, listing_path=f"{folders['awkward']}/log_files.parquet")
+    inbox = Inbox(warehouse, job, "log_lines", LOG_LINE)
+    for batch in range(3):
+        inbox.deliver(*lines[batch::3])
+
+    landed = {file["file_id"]: file["landed_at"] for file in files}
+    listed = [logged for logged in plain_json.good_turns(lines) if logged["file_id"] in landed]
+    listed.sort(key=lambda line: (landed[line["file_id"]], line["file_id"], line["line_no"]))
+    winners = {tuple(logged[name] for name in TURN_KEY): logged for logged in listed}
+    assert_tables_match(warehouse, staged(spark, *winners.values()), ALL_MODELS)
+
+
 def test_files_rank_by_time_and_lines_by_place_even_when_a_file_is_split(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2k")

@@ -31,12 +31,13 @@ from turnmart.reports import audits
 from turnmart.reports import queries as report_queries
 from turnmart.reports.stored import FACT_REPORTS, report_on_facts
 from turnmart.runtime import materialize
-from turnmart.schema import LOGGED_TURN, STAGED_TURN
+from turnmart.schema import LOGGED_TURN
 from turnmart.session import build_session
 from turnmart.sources.jsonl import read_lines
 from turnmart.sources.landing import LandingZone
 from turnmart.sources.warehouse import Warehouse
 from turnmart.streaming import monitors
+from turnmart.streaming.arrivals import staged_turns
 from turnmart.streaming.ingest import STANDING, ingest_files
 from turnmart.streaming.sessions import SESSIONS, thread_sessions
 
@@ -219,7 +220,7 @@ def _audit(options: argparse.Namespace) -> int:
 
 def _monitor(options: argparse.Namespace) -> None:
     """Stream staged turns into a live table."""
-    staging = build_session().readStream.schema(STAGED_TURN).parquet(options.source)
+    staging = staged_turns(build_session(), options.source)
     start = MONITORS[options.name]
     if start is monitors.daily_costs:
         start = partial(start, prices=_prices(options))

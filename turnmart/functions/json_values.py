@@ -47,7 +47,7 @@ def parse_record(text: Column, schema: T.StructType) -> Column:
         F.concat(F.lit('{"pair":'), _sealed(text), F.lit("}")), envelope, _STRICT_READER
     )
 
-    def judge(parsed: Column) -> Column:
+    def check(parsed: Column) -> Column:
         record = F.get(parsed["pair"], 0)
         beyond_doubt = (
             parsed["corrupt"].isNull()
@@ -58,7 +58,7 @@ def parse_record(text: Column, schema: T.StructType) -> Column:
         reason = F.when(beyond_doubt, None).otherwise(rejection_reason(text, schema))
         return F.struct(record.dropFields("_seal").alias("record"), reason.alias("reason"))
 
-    return _with_value(read, judge)
+    return _with_value(read, check)
 
 
 def _may_be_coerced(text: Column, schema: T.StructType) -> Column:
@@ -91,7 +91,7 @@ def _leaves(kind: T.DataType, name: str = "") -> Iterator[tuple[str, T.DataType]
 def rejection_reason(text: Column, schema: T.StructType) -> Column:
     """'not_json', 'not_object' or 'wrong_type', whichever applies first; null for a good text."""
 
-    def judge(pair: Column) -> Column:
+    def check(pair: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]._seal", "long").eqNullSafe(F.xxhash64(text))
         value = F.try_variant_get(pair, "$[0]", "variant")
         return (
@@ -100,7 +100,7 @@ def rejection_reason(text: Column, schema: T.StructType) -> Column:
             .when(~_is(value, schema), "wrong_type")
         )
 
-    return _with_value(F.try_parse_json(_sealed(text)), judge)
+    return _with_value(F.try_parse_json(_sealed(text)), check)
 
 
 def _conforms(value: Column, declared: T.DataType) -> Column:

@@ -99,7 +99,8 @@ def fit_topics(questions: DataFrame, topics: int, iterations: int, seed: int) ->
         .limit(VOCABULARY_SIZE)
     )
     vocabulary = commonest.toArrow()["word"].combine_chunks()
-    start = np.random.default_rng(seed).gamma(20.0, size=(len(vocabulary) + 1, topics))
+    # Topics that start out nearly alike are pulled apart by the questions, not by the noise.
+    start = np.random.default_rng(seed).gamma(1000.0, size=(len(vocabulary) + 1, topics))
     model = TopicModel(vocabulary, start)
     for _ in range(iterations if len(vocabulary) else 0):
         model = TopicModel(vocabulary, _expected_counts(questions, model))

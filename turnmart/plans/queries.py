@@ -48,6 +48,12 @@ def _updated(spark: SparkSession, data_dir: str, models: Sequence[Model]) -> War
     return warehouse
 
 
+def _backfilled(spark: SparkSession, data_dir: str, models: Sequence[Model]) -> Warehouse:
+    warehouse = _built(spark, data_dir, models)
+    backfill(warehouse, next_load(spark, data_dir), models)
+    return warehouse
+
+
 def _turns_and_costs(spark: SparkSession, data_dir: str) -> list[Model]:
     return priced_models(token_prices(spark, data_dir), [TURNS, COSTS])
 
@@ -147,10 +153,13 @@ def append_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_late_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the next delivery with its late turns and corrections; return the repaired costs."""
-    models = _turns_and_costs(spark, data_dir)
-    warehouse = _built(spark, data_dir, models)
-    backfill(warehouse, next_load(spark, data_dir), models)
-    return warehouse.read(COSTS.table)
+    return _backfilled(spark, data_dir, _turns_and_costs(spark, data_dir)).read(COSTS.table)
+
+
+def backfill_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill all six tables from the next delivery and count what each holds per day."""
+    models = priced_models(token_prices(spark, data_dir))
+    return rows_per_table_and_day(_backfilled(spark, data_dir, models))
 
 
 def turn_cost_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from turnmart.functions.text import normalized_question
 from turnmart.functions.turns import BASELINE_VERSION, turn_passed
 from turnmart.runtime import materialize
 
-HASH_BUCKETS = 1 << 15
+# So many hash buckets per possible frequent question that an ordinary bucket stays well short.
+BUCKETS_PER_PLACE = 8
 
 
 def _asked(staging: DataFrame) -> DataFrame:
@@ -74,9 +75,9 @@ def frequent(staging: DataFrame, min_share: Fraction = Fraction(1, 500)) -> Data
 
     A first pass counts turns in a fixed number of hash buckets. A frequent question must lie in a
     frequent bucket, so the second pass counts just those buckets' questions, exactly, and the
-    long tail of questions is never shuffled.
+    long tail of questions is never shuffled. At most 1 / ``min_share`` buckets are broadcast.
     """
-    bucket = F.pmod(F.xxhash64("question"), F.lit(HASH_BUCKETS))
+    bucket = F.pmod(F.xxhash64("question"), F.lit(int(BUCKETS_PER_PLACE / min_share)))
     asked = _asked(staging).withColumn("bucket", bucket)
     buckets = materialize(asked.groupBy("bucket").count())
     total = buckets.agg(F.sum("count")).scalar()

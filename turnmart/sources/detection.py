@@ -69,8 +69,10 @@ def _count_fields(lines: DataFrame, spell: Callable[[str], str], oversized: str)
             top = json.loads(line, parse_constant=int)
         except (ValueError, RecursionError):
             return set()
-        found, pending = set(), [("", top)] if isinstance(top, dict) else []
-        for path, value in pending:
+        found = set()
+        pending = [("", top)] if isinstance(top, dict) else []
+        while pending:
+            path, value = pending.pop()
             kind = type(value)
             if kind is str:
                 found.add((path, kind_of_text(value)))

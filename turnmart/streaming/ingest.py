@@ -22,6 +22,7 @@ from turnmart.sources.jsonl import bad_lines, check_lines, good_turns
 from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Change, Warehouse
 from turnmart.streaming import sink
+from turnmart.streaming.arrivals import raw_lines, with_place
 
 # Of two deliveries of a turn, the one that is greater in these columns is the newer.
 DELIVERY_ORDER = ("landed_at", "file_id", "place")
@@ -44,28 +45,9 @@ def ingest_files(
     their place in the file. ``source_options`` go to Spark's file source, for instance
     ``maxBytesPerTrigger``, or ``cleanSource`` and ``sourceArchiveDir`` to archive what was read.
     """
-    # By default Spark passes over a file that is a week older than the newest it has seen.
-    options = {"maxFileAge": "36500d", **source_options}
-    lines = (
-        warehouse.spark.readStream.options(**options)
-        .text(folder)
-        .select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            "_metadata.file_name",
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            "_metadata.file_block_start",
-            F.col("value").alias("line_text"),
-        )
-    )
-
-    def place_lines(batch: DataFrame) -> DataFrame:
-        # Text has no line numbers, but one task reads a block of a file from first line to last.
-        place = F.struct("file_block_start", F.monotonically_increasing_id().alias("row"))
-        return batch.withColumn("place", place).drop("file_block_start")
-
+    checked = check_lines(raw_lines(warehouse.spark, folder, **source_options))
     apply = partial(_apply_lines, models=models)
-    tables = _tables(models)
-    return sink.start(check_lines(lines), warehouse, tables, apply, every, prepare=place_lines)
+    return sink.start(checked, warehouse, _tables(models), apply, every, prepare=with_place)
 
 
 def ingest_lines(
