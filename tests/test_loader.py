@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_rows, assert_tables_match
 from tests.rows import as_line, at, data_files, document, staged, turn, verdict
 from tests.stopping import Stopped, stopping
-from turnmart.models.catalog import ALL_MODELS, TURNS
+from turnmart.models.catalog import ALL_MODELS, DOCUMENTS, TURNS
 from turnmart.plans.loader import LEDGER, ingest, run_from_files, unseen_uploads
 from turnmart.plans.staging import QUARANTINE, STAGING
 from turnmart.sources.datasets import LOG_FILE
@@ -49,7 +49,7 @@ def test_each_name_is_loaded_once_and_every_upload_is_archived(warehouse, landin
             ("parts", "loaded", 1, 0),
         ],
     )
-    assert_rows(warehouse.read(STAGING).select("thread_id"), ["a", "a", "b"])
+    assert_rows(warehouse.read(STAGING).select("thread_id"), [("a",), ("a",), ("b",)])
     bad = warehouse.read(QUARANTINE).select("file_name", "line_text")
     assert_rows(bad, [("a b+c.jsonl", "{cut off")])
     assert os.listdir(landing.waiting) == [".in progress"]
@@ -91,9 +91,11 @@ def test_one_entry_point_builds_updates_and_idles(spark, warehouse, landing):
     assert data_files(warehouse.root) == before
 
 
-def test_a_load_that_was_staged_but_not_transformed_is_picked_up(warehouse, landing):
-    run_from_files(warehouse, landing, [TURNS])
-    upload(landing, "a.jsonl", turn("a", at(1)))
+def test_a_load_reaches_each_table_that_has_not_had_it_yet(warehouse, landing):
+    run_from_files(warehouse, landing, [TURNS, DOCUMENTS])
+    upload(landing, "a.jsonl", turn("a", at(1), retrieved_docs=[document("a")]))
     ingest(warehouse, landing)
-    run_from_files(warehouse, landing, [TURNS])
-    assert_rows(warehouse.read(TURNS.table).select("thread_id"), ["a"])
+    for fact in (TURNS, DOCUMENTS):
+        assert warehouse.read(fact.table).isEmpty()
+        run_from_files(warehouse, landing, [fact])
+        assert_rows(warehouse.read(fact.table).select("thread_id"), [("a",)])

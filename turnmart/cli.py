@@ -192,7 +192,8 @@ def _catch_up(options: argparse.Namespace) -> None:
 def _expire(options: argparse.Namespace) -> None:
     """Take old loads out of staging."""
     warehouse = _warehouse(options)
-    if warehouse.exists(LEDGER) and not pending_loads(warehouse).isEmpty():
+    in_use = [model for model in ALL_MODELS if warehouse.exists(model.table)] or ALL_MODELS
+    if warehouse.exists(LEDGER) and not pending_loads(warehouse, in_use).isEmpty():
         raise SystemExit("Some loads have not been transformed; complete a run first")
     expire(warehouse, timedelta(days=options.days))
 

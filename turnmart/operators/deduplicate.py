@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnmart.operators.joins import join_matching_nulls
+from turnmart.operators.joins import broadcast_if_small, join_matching_nulls
 from turnmart.schema import TURN_KEY
 
 
@@ -29,6 +29,16 @@ def latest_statements(staging: DataFrame) -> DataFrame:
 
 
 def last_loaded(staging: DataFrame) -> DataFrame:
-    """For each turn, all the rows that came with the latest load that holds it."""
-    newest = staging.groupBy(*TURN_KEY).agg(F.max("loaded_at").alias("loaded_at"))
-    return join_matching_nulls(staging, newest, newest.columns, "left_semi")
+    """For each turn, all the rows that came with the latest load that holds it.
+
+    Few turns come with several loads, so the nested rows usually need no shuffle.
+    """
+    loads = staging.groupBy(*TURN_KEY).agg(
+        F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load")
+    )
+    reloaded = loads.where(F.col("first_load") < F.col("last_load")).drop("first_load")
+    return (
+        join_matching_nulls(staging, broadcast_if_small(reloaded), TURN_KEY, "left")
+        .where(F.col("last_load").isNull() | (F.col("loaded_at") == F.col("last_load")))
+        .drop("last_load")
+    )

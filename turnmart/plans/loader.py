@@ -18,7 +18,7 @@ from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Change, Warehouse
 
 LEDGER = Table("file_ledger", key=("file_id",))
-TRANSFORMED_LOADS = Table("transformed_loads", key=("loaded_at",))
+TRANSFORMED_LOADS = Table("transformed_loads", key=("loaded_at", "table_name"))
 
 
 def run_from_files(
@@ -33,7 +33,7 @@ def run_from_files(
     changes nothing, except that it completes a run that stopped.
     """
     ingest(warehouse, landing, schema=schema)
-    pending = pending_loads(warehouse)
+    pending = pending_loads(warehouse, models)
     day = F.col(STAGING.partition_by).cast("string")
     loads = dict(STAGING.with_day(pending).select(F.unix_micros("loaded_at"), day).collect())
 
@@ -49,12 +49,13 @@ def run_from_files(
         change.add(TRANSFORMED_LOADS, pending)
 
 
-def pending_loads(warehouse: Warehouse) -> DataFrame:
-    """The ``loaded_at`` of each load in the ledger that has not reached the marts yet."""
-    loads = warehouse.read(LEDGER).select("loaded_at").distinct()
+def pending_loads(warehouse: Warehouse, models: Sequence[Model]) -> DataFrame:
+    """Each ``loaded_at`` in the ledger with each ``table_name`` that it has not been offered to."""
+    names = F.explode(F.lit([model.table.name for model in models]))
+    due = warehouse.read(LEDGER).select("loaded_at").distinct().withColumn("table_name", names)
     if not warehouse.exists(TRANSFORMED_LOADS):
-        return loads
-    return loads.join(warehouse.read(TRANSFORMED_LOADS), "loaded_at", "left_anti")
+        return due
+    return due.join(warehouse.read(TRANSFORMED_LOADS), list(TRANSFORMED_LOADS.key), "left_anti")
 
 
 def ingest(

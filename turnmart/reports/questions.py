@@ -38,7 +38,7 @@ def top_failing(staging: DataFrame, places: int = 100) -> DataFrame:
         .select("question", F.row_number().over(Window.orderBy(*worst_first)).alias("place"))
     )
     return (
-        asked.join(ranked, "question")
+        asked.join(F.broadcast(ranked), "question")
         .groupBy("question", "place")
         .agg(
             F.count("*").alias("turns"),
