@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnmart.runtime import shuffle_width
+
 MAX_BROADCAST_BYTES = 128 << 20
 
 
@@ -47,6 +49,20 @@ def join_matching_nulls(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that is unique in ``keys``, spreading every key over all tasks.
+
+    Rows are salted by their own values, and a table row is copied only to the salts that ask for
+    it: a rare key costs one copy, a hot key one per partition. ``rows`` is read twice.
+    """
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_width(rows.sparkSession)))
+    salted = rows.withColumn("_salt", salt)
+    asked = join_matching_nulls(salted.select(*keys, "_salt").distinct(), table, keys)
+    return join_matching_nulls(salted, asked, [*keys, "_salt"], how).drop("_salt")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that one lacks is null there."""
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)

@@ -1,9 +1,10 @@
-"""Shared scratch space for intermediate results, and side-by-side submission of jobs."""
+"""Shared scratch space, session settings for writes, and side-by-side submission of jobs."""
 
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -19,7 +20,48 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+# In force whenever the library writes, whoever built the session.
+WRITE_SETTINGS = {
+    # Unlike INT96, these timestamps have statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Splits hot partitions of joins and writes, even where that takes a further shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 _scratch_lock = threading.Lock()
+_settings_lock = threading.Lock()
+_setting_users: Counter[tuple[str, str]] = Counter()
+_former_settings: dict[tuple[str, str], str | None] = {}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Hold session settings within the block. The last thread to leave restores the former ones."""
+    session = spark._jsparkSession.sessionUUID()
+    with _settings_lock:
+        for name, value in values.items():
+            _former_settings.setdefault((session, name), spark.conf.get(name, None))
+            _setting_users[session, name] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for name in values:
+                _setting_users[session, name] -= 1
+                if not _setting_users[session, name]:
+                    del _setting_users[session, name]
+                    if (former := _former_settings.pop((session, name))) is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, former)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -52,7 +94,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new folder, and return them as ``spark`` reads them back."""
-    rows.write.parquet(path)
+    with settings(rows.sparkSession, WRITE_SETTINGS):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal(path))
 
 

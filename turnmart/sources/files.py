@@ -113,11 +113,15 @@ class FileStore:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small text file. A new file appears only once it is complete."""
+        """Write a small text file, as ``write_bytes`` does."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file. A new file appears only once it is complete."""
         draft = path if self.exists(path) else f"{path}.draft"
         stream = self._system.create(self._path(draft), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if draft != path:
