@@ -69,6 +69,11 @@ def per_text(work: Callable[[pa.Array], pa.Array], text: Column, result_type: st
     return F.arrow_udf(task, result_type)(text)
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of ``batches``, copied out one at a time."""
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -69,5 +69,6 @@ def labelled_sample(rows: DataFrame, marks: DataFrame, label: str, max_rows: int
     # Thinning first keeps the one task that picks the lowest lots near the size of the sample.
     likely = known.where(lot < _LOTS * (2 * max_rows + 100) / max(known.count(), 1))
     chosen = likely.orderBy(lot, "doc_id").limit(max_rows)
-    texts = rows.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    texts = rows.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    marked = texts.join(F.broadcast(chosen), "doc_id")
+    return marked.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

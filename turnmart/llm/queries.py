@@ -4,16 +4,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnmart.llm import corpus
+from turnmart.llm.chat_trees import prefix_trees, transcripts
 from turnmart.llm.decontamination import flag_leaks
+from turnmart.llm.language_model import score_documents
+from turnmart.llm.license_notices import BASE_PHRASES, TEMPLATES
+from turnmart.llm.licenses import scan_licenses
 from turnmart.llm.near_dedup import near_duplicate_groups
 from turnmart.llm.packing import place_pieces
+from turnmart.llm.quality import QualityModel, fit_quality
 from turnmart.llm.sharding import write_shards
 from turnmart.llm.tokens import token_pieces
+from turnmart.llm.toxicity import ToxicityModel, fit_toxicity
 from turnmart.runtime import scratch_folder
 
 SEQUENCE_TOKENS = 4096
 DOCUMENT_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
+THRESHOLD = 0.3
+# The fold that each model is not allowed to learn from, and the number of folds.
+QUALITY_FOLD, TOXICITY_FOLD, LANGUAGE_FOLD = (0, 5), (2, 4), (2, 7)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +55,76 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     groups = near_duplicate_groups(corpus.documents(spark, data_dir))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier, fitted outside its held-out fold."""
+    labels = corpus.labels(spark, data_dir).where(~corpus.in_fold(*QUALITY_FOLD))
+    return fit_quality(corpus.documents(spark, data_dir), labels)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model, fitted outside its held-out fold."""
+    labels = corpus.labels(spark, data_dir).where(~corpus.in_fold(*TOXICITY_FOLD))
+    return fit_toxicity(corpus.documents(spark, data_dir), labels)
+
+
+def _verdicts(documents: DataFrame, score: Column, fold: tuple[int, int]) -> DataFrame:
+    held_out = corpus.in_fold(*fold).alias("held_out")
+    scored = documents.select("doc_id", held_out, score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, and the verdict."""
+    score = quality_model(spark, data_dir).score()
+    return _verdicts(corpus.documents(spark, data_dir), score, QUALITY_FOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and the verdict."""
+    score = toxicity_model(spark, data_dir).score()
+    return _verdicts(corpus.documents(spark, data_dir), score, TOXICITY_FOLD)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under an interpolated n-gram model of the corpus."""
+    return score_documents(corpus.documents(spark, data_dir), corpus.in_fold(*LANGUAGE_FOLD))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations as prefix trees, read them back, and give digests of what came out."""
+    ranks = corpus.tokenizer_file(CHAT_TOKENIZER)
+    lines = F.flatten(F.transform("turns", lambda turn: F.array(turn["role"], turn["text"])))
+    return transcripts(prefix_trees(turns, ranks), ranks).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.concat_ws("\n", lines, F.lit("")), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where the base phrases stand, all licenses found, and the best span's score."""
+
+    def joined(labels: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    base_numbers = [TEMPLATES.index(phrase) for phrase in BASE_PHRASES]
+    base = F.filter("spans", lambda span: span["template"].isin(base_numbers))
+    return (
+        scan_licenses(corpus.documents(spark, data_dir))
+        .withColumn("base", base)
+        .select(
+            "doc_id",
+            "n_words",
+            F.size("base").cast("long").alias("n_base"),
+            F.array_min("base.first_word").alias("first_word"),
+            F.array_max("base.first_word").alias("last_word"),
+            joined("base.label").alias("base_labels"),
+            joined("spans.label").alias("labels"),
+            F.zeroifnull(F.array_max("spans.score")).alias("score"),
+        )
+    )
