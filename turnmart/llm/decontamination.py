@@ -106,8 +106,8 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
 
 
 def _words() -> Column:
-    # Going through upper case also folds letters such as the sharp s.
-    return matches_of(F.lower(F.upper(whole_text())), WORD).alias("words")
+    # Upper case, unlike lower case, also folds letters such as the sharp s and the final sigma.
+    return matches_of(F.upper(whole_text()), WORD).alias("words")
 
 
 def _shingle(start: Column, rule: LeakRule) -> Column:
