@@ -124,7 +124,7 @@ def fingerprint_links(
     )
 
 
-def _band_masks(radius: int, groups: int) -> list[int]:
+def band_masks(radius: int, groups: int) -> list[int]:
     """Masks wide enough to tell ``groups`` apart, under one of which any linked pair is equal."""
     agreeing = next(k for k in count(radius == 0) if 2 ** (64 // (radius + k) * k) >= groups)
     n_bands = radius + agreeing
@@ -138,7 +138,7 @@ def _tiles(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
     groups = max(1, math.ceil(distinct.count() / (tile_size * _TILES_PER_GROUP)))
     memberships = (
         F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), F.lit(groups)) + table * groups
-        for table, mask in enumerate(_band_masks(radius, groups))
+        for table, mask in enumerate(band_masks(radius, groups))
     )
     cell = ["group", "ones"]
     members = distinct.select(

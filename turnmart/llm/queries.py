@@ -1,4 +1,7 @@
-"""Each operator applied to the tables of a data folder, with its production parameters."""
+"""Each operator applied to the tables of a data folder, with its production parameters.
+
+The statements say in DuckDB's SQL, with no regard for scale, what SQL can say of a result.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,66 @@ THRESHOLD = 0.3
 # The fold that each model is not allowed to learn from, and the number of folds.
 QUALITY_FOLD, TOXICITY_FOLD, LANGUAGE_FOLD = (0, 5), (2, 4), (2, 7)
 
+ADD_ONE_UNIGRAM_SQL = r"""
+WITH RECURSIVE checksums(doc_id, step, crc) AS (
+    SELECT doc_id, 0, 4294967295 FROM documents
+    UNION ALL
+    SELECT doc_id, step + 1, xor(crc >> 1, 3988292384
+        * (xor(crc, ascii(substr(doc_id::VARCHAR, step // 8 + 1, 1)) >> (step % 8)) & 1))
+    FROM checksums WHERE step < 8 * length(doc_id::VARCHAR)
+), tokens AS (
+    SELECT doc_id, xor(crc, 4294967295) % 7 = 2 AS held_out, unnest(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') || [' end']) AS token
+    FROM documents JOIN checksums USING (doc_id) WHERE step = 8 * length(doc_id::VARCHAR)
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+    sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token),
+    (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+GROUP BY doc_id, held_out, n
+"""
+
+TURN_DIGESTS_SQL = """
+WITH said AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS turns,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS loss
+    FROM said GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(turns) AS turns_sha256, length(loss) AS loss_chars,
+    sha256(loss) AS loss_sha256
+FROM joined
+"""
+
+BASE_PHRASE_PLACES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), places AS (
+    SELECT doc_id, len(words) AS n_words, list_filter(list_transform(words, lambda word, n: {
+        'start': n - 1,
+        'label': CASE
+            WHEN word = 'under' AND words[n + 1:n + 3] = ['the', 'mit', 'license'] THEN 'mit'
+            WHEN word = 'apache' AND words[n + 1:n + 3] = ['license', 'version', '2']
+                THEN 'apache-2'
+            WHEN word = 'cc' AND words[n + 1:n + 2] = ['by', 'nc'] THEN 'cc-by-nc'
+        END}), lambda place: place.label IS NOT NULL) AS found
+    FROM texts
+)
+SELECT doc_id, n_words, len(found) AS n_base, found[1].start AS first_word,
+    found[-1].start AS last_word,
+    coalesce(array_to_string(list_sort(list_distinct([p.label FOR p IN found])), ','), '')
+        AS base_labels
+FROM places
+"""
+
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards of at most 64 MiB of text, and list what each one holds."""
