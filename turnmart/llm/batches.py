@@ -97,6 +97,12 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each run of ``values``."""
+    bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+
+
 class Words(NamedTuple):
     """The words of several texts. Text ``i`` has the codes from ``offsets[i]`` to the next offset.
 

@@ -9,7 +9,7 @@ deleted from the counts and predicted from the rest. Its tokens are tallied by b
 estimates, rounded to half a bit, so that a bucket's tally has a fixed greatest size.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -27,6 +27,7 @@ from turnmart.llm.ngram_counts import (
     gram_totals,
     pack,
     preceding,
+    read_totals,
     token_chunks,
     unpack,
 )
@@ -86,13 +87,16 @@ def _sizes(chunks: DataFrame) -> tuple[int, Sizes]:
 
 
 def _estimates(
-    counts: Sequence[np.ndarray], offsets: np.ndarray, sizes: Sizes
+    counts: Iterable[np.ndarray],
+    offsets: np.ndarray,
+    sizes: Sizes,
+    rounding: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each token's bucket, and its maximum-likelihood estimate of each order."""
     bucket, estimates = np.zeros(offsets[-1], np.int64), []
     context = np.broadcast_to(sizes.tokens, bucket.shape)
     for order, count in enumerate(counts, 1):
-        estimates.append(count / np.maximum(context, 1))
+        estimates.append(rounding(count / np.maximum(context, 1)))
         bucket = np.where(context > 0, order * _POWERS + np.frexp(context)[1] * (order > 1), bucket)
         context = preceding(count, offsets, sizes.documents)
     return bucket, estimates
@@ -108,17 +112,12 @@ def _count_tokens(chunks: DataFrame, totals: Sequence[DataFrame], sizes: Sizes)
 
     def count(rows: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = Chunk.of(rows.to_pylist()[0])
-        document, packed, deleted = owners_of(chunk.offsets), [], []
-        for order in orders:
-            lists = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")["totals"]
-            grams, places = np.unique(chunk.grams(order), return_inverse=True)
-            everywhere = pc.list_flatten(lists).to_numpy()[places]
-            own = np.unique(document * len(grams) + places, return_inverse=True, return_counts=True)
-            packed.append(pack(everywhere))
-            deleted.append(everywhere - own[2][own[1]] * chunk.training)
-        rest = Sizes(sizes.documents - 1, sizes.tokens - np.diff(chunk.offsets)[document])
-        bucket, estimates = _estimates(deleted, chunk.offsets, rest)
-        cell = np.ravel_multi_index([bucket, *map(_level, estimates)], _cell_shape(len(orders)))
+        listed = (read_totals(answers.filter(pc.equal(answers["order"], n))) for n in orders)
+        packed, elsewhere = zip(*map(partial(_counts, chunk), orders, listed), strict=True)
+        lengths = np.diff(chunk.offsets)
+        rest = Sizes(sizes.documents - 1, np.repeat(sizes.tokens - lengths, lengths))
+        bucket, levels = _estimates(map(unpack, elsewhere), chunk.offsets, rest, _level)
+        cell = np.ravel_multi_index([bucket, *levels], _cell_shape(len(orders)))
         cells, tallies = np.unique(cell[chunk.training], return_counts=True)
         kept = {name: rows[name] for name in ("doc_ids", "training", "lengths")}
         return pa.table({**kept, "counts": [packed], "cells": [cells], "tallies": [tallies]})
@@ -133,6 +132,14 @@ def _count_tokens(chunks: DataFrame, totals: Sequence[DataFrame], sizes: Sizes)
     )
 
 
+def _counts(chunk: Chunk, order: int, totals: np.ndarray) -> tuple[bytes, bytes]:
+    """Each token's training count of that order, packed: in all, and outside its own document."""
+    places = np.unique(chunk.grams(order), return_inverse=True)[1]
+    in_document = owners_of(chunk.offsets) * len(totals) + places
+    own_places, own = np.unique(in_document, return_inverse=True, return_counts=True)[1:]
+    return pack(totals[places]), pack(totals[places] - own[own_places] * chunk.training)
+
+
 def _level(probability: np.ndarray) -> np.ndarray:
     """The probability's surprisal in levels. The last level stands for zero."""
     least = 2 ** -((_LEVELS - 1) / _LEVELS_PER_BIT)

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnmart.llm.batches import Words, as_lists, each_row, map_slices, offsets_of
+from turnmart.llm.batches import Words, as_binaries, as_lists, each_row, map_slices, offsets_of
 from turnmart.runtime import materialize, shuffle_width
 
 TOKENS_PER_SHARD = 1 << 20
@@ -25,6 +25,7 @@ DOCUMENTS = "doc_ids array<long>, training array<boolean>, lengths array<long>"
 
 # No word holds white space, so these two cannot be mistaken for one.
 _START, _END = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b" start", b" end"))
+_LARGE = 255
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,9 +98,10 @@ def token_chunks(texts: DataFrame) -> DataFrame:
 
 
 def gram_totals(chunks: DataFrame, order: int, n_tokens: int) -> DataFrame:
-    """Per ``chunk`` and ``shard``, the training ``totals`` of its n-grams in hash order.
+    """Per ``chunk`` and ``shard``, the training totals of its n-grams; see ``read_totals``.
 
-    ``n_distinct`` adds up to the number of different n-grams in training.
+    Most n-grams are rare, so a total is one byte in ``small`` unless that would be 255 or more; then
+    it is listed in ``large``. ``n_distinct`` adds up to the number of different training n-grams.
     """
     shard_bits = max(n_tokens // TOKENS_PER_SHARD, shuffle_width(chunks.sparkSession)).bit_length()
 
@@ -122,15 +124,26 @@ def gram_totals(chunks: DataFrame, order: int, n_tokens: int) -> DataFrame:
         places = np.unique(grams, return_inverse=True)[1]
         totals = np.bincount(places, counts).astype(np.int64)
         offsets = offsets_of(pc.list_value_length(asked["grams"]).to_numpy())
+        small = np.minimum(totals, _LARGE).astype(np.uint8)[places]
+        large = np.flatnonzero(small == _LARGE)
         columns = {
             "chunk": asked["chunk"],
             "shard": asked["shard"],
-            "totals": as_lists(totals[places], offsets),
+            "small": as_binaries(small, offsets),
+            "large": as_lists(totals[places[large]], np.searchsorted(large, offsets)),
             "n_distinct": np.count_nonzero(totals) * (np.arange(len(asked)) == 0),
         }
         return pa.table(columns)
 
     asked = chunks.mapInArrow(ask, "chunk long, shard long, grams array<long>, counts array<int>")
     return asked.groupBy("shard").applyInArrow(
-        answer, "chunk long, shard long, totals array<long>, n_distinct long"
+        answer, "chunk long, shard long, small binary, large array<long>, n_distinct long"
     )
+
+
+def read_totals(answers: pa.Table) -> np.ndarray:
+    """From one chunk's rows of ``gram_totals``, the totals of its distinct n-grams in hash order."""
+    answers = answers.sort_by("shard")
+    totals = np.frombuffer(b"".join(answers["small"].to_numpy()), np.uint8).astype(np.int64)
+    totals[totals == _LARGE] = pc.list_flatten(answers["large"]).to_numpy()
+    return totals

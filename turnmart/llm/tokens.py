@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from turnmart.llm.batches import Words, as_lists, map_slices, offsets_of, owners_of
+from turnmart.llm.batches import Words, as_binaries, as_lists, map_slices, offsets_of, owners_of
 from turnmart.llm.corpus import whole_text
 
 ID_TYPE = np.dtype("<u4")
@@ -86,13 +86,12 @@ def token_pieces(
         document = owners_of(firsts)
         piece = np.arange(len(document)) - firsts[document]
         length = np.minimum(sizes[document] + 1 - piece * max_tokens, max_tokens)
-        bounds = pa.array(offsets_of(length) * ID_TYPE.itemsize, pa.int32()).buffers()[1]
         columns = {
             "doc_id": batch["doc_id"].take(document),
             "piece": piece.astype(np.int32),
             "start": piece * max_tokens,
             "length": length,
-            "ids": pa.Array.from_buffers(pa.binary(), len(piece), [None, bounds, pa.py_buffer(ids)]),
+            "ids": as_binaries(ids, offsets_of(length)),
         }
         return pa.record_batch(columns)
 
