@@ -129,21 +129,24 @@ def _suspect_terms(sample: DataFrame) -> DataFrame:
         tokens = _tokens(batch["text"])
         span, terms = len(tokens.vocabulary), _terms(tokens.vocabulary)
         owner, word = np.divmod(np.unique(owners_of(tokens.offsets) * span + tokens.codes), span)
-        uses = batch.select(["doc_id", "label"]).take(owner)
-        return pa.record_batch([*uses.columns, *(t.take(word) for t in terms)], columns)
+        users = batch.select(["doc_id", "label"]).take(owner)
+        return pa.record_batch([*users.columns, *(t.take(word) for t in terms)], columns)
 
     kinds = ["word", *(f"stem_{letters}" for letters in STEM_LETTERS)]
     columns = ["doc_id", "label", *kinds]
     schema = ", ".join(["doc_id long", "label int", *(f"{kind} string" for kind in kinds)])
+    term = ["breadth", "term"]
+
+    def uses(rows: DataFrame) -> DataFrame:
+        listed = map_slices(rows, list_uses, schema)
+        return listed.select("*", F.posexplode(F.array(*kinds)).alias(*term)).dropna(subset="term")
+
     toxic, use = F.col("label") == 1, F.struct("doc_id", F.xxhash64("doc_id", "word").alias("use"))
-    return (
-        map_slices(sample, list_uses, schema)
-        .select("*", F.posexplode(F.array(*kinds)).alias("breadth", "term"))
-        .where(F.col("term").isNotNull())
-        .groupBy("breadth", "term")
-        .agg(F.collect_list(F.when(toxic, use)).alias("toxic"), F.count_if(~toxic).alias("clean"))
-        .where(F.size("toxic") > _MIN_GAIN + 2 * F.col("clean"))
-    )
+    counts = (F.count_if(test).alias(name) for name, test in (("uses", toxic), ("clean", ~toxic)))
+    counted = uses(sample).groupBy(*term).agg(*counts)
+    suspects = materialize(counted.where(F.col("uses") > _MIN_GAIN + 2 * F.col("clean")))
+    found = uses(sample.where(toxic)).join(suspects, term)
+    return found.groupBy(*term, "clean").agg(F.collect_list(use).alias("toxic"))
 
 
 def _explaining_terms(suspects: pa.Table) -> dict[str, float]:
