@@ -14,8 +14,7 @@ from turnmart.learning import queries
 from turnmart.learning.failure import fit_failures, predict_failures
 from turnmart.learning.forecast import forecast_week
 from turnmart.learning.latency import latency_regression
-from turnmart.learning.reliability import reliability
-from turnmart.learning.routing import fit_router, predict_routes
+from turnmart.learning.routing import fit_router, load_router, predict_routes
 from turnmart.learning.topics import question_topics
 from turnmart.schema import TOKEN_COUNTS, TURN_KEY
 from turnmart.sources.datasets import daily_load
@@ -59,11 +58,6 @@ def test_reliability_equals_the_item_by_item_computation(spark, data_dir):
     assert_rows(queries.evaluator_reliability(spark, data_dir), expected)
 
 
-def test_reliability_is_the_same_when_every_iteration_runs_on_spark(spark, folders):
-    fitted = reliability(daily_load(spark, folders["awkward"]), iterations=4, max_local_ballots=0)
-    assert_rows(fitted, direct_reliability(read_rows(folders["awkward"], "daily_load"), 4))
-
-
 def test_latency_coefficients_are_least_squares(spark, data_dir):
     points = defaultdict(list)
     for row in read_rows(data_dir, "daily_load"):
@@ -157,6 +151,14 @@ def test_route_model_beats_the_commonest_class_on_held_out_turns(spark, folders)
     assert (right - commonest) / len(known) >= 0.15
 
 
+def test_another_session_scores_with_the_model_that_the_query_stored(spark, folders, tmp_path):
+    for data in ("empty", "sample"):
+        routed = queries.route_model(spark, folders[data], folder=str(tmp_path))
+    session = spark.newSession()
+    turns = daily_load(session, folders["sample"]).where("timestamp_start >= '2025-03-24 0:0:0Z'")
+    assert_rows(predict_routes(load_router(session, str(tmp_path)), turns), routed)
+
+
 def asked(query, *classes, passed=True):
     judged = [verdict("router", None, passed, classification=name) for name in classes]
     return turn("a", at(1), query=query, evaluations=judged)
@@ -177,6 +179,14 @@ def test_a_saved_route_model_scores_again_whatever_the_case(spark, tmp_path, his
     assert [row.predicted_class for row in routed.collect()] == expected
 
 
+def test_the_router_learns_from_the_rarest_of_very_many_words(spark):
+    common = " ".join(f"w{n}" for n in range(2**18 + 1))
+    history = [asked(common, "a"), asked(common, "b"), asked("seldom", "a"), asked("rare", "b")]
+    model = fit_router(staged(spark, *history))
+    routed = predict_routes(model, staged(spark, *history[2:]))
+    assert [row.predicted_class for row in routed.collect()] == ["a", "b"]
+
+
 def test_forecast_is_not_much_worse_than_repeating_last_week(spark, data_dir):
     used = Counter()
     for row in read_rows(data_dir, "daily_load"):
@@ -201,6 +211,22 @@ def test_forecast_repeats_a_steady_week_and_never_sees_the_future(spark):
     assert_rows(week.select("day", "forecast_tokens"), expected)
 
 
+def test_forecast_learns_from_a_ninth_week_but_not_from_a_broken_clock(spark):
+    def forecast(*days_ago):
+        turns = (turn("a", at(15) - timedelta(days)) for days in (*range(1, 57), *days_ago))
+        return rows_of(forecast_week(staged(spark, *turns), january(15)))
+
+    steady = forecast()
+    assert abs(forecast(*[63] * 9)[0][-1] / steady[0][-1] - 1) > 0.1
+    assert_rows(forecast(*[(january(15) - date(1970, 1, 1)).days] * 900), steady)
+
+
+def test_every_question_with_a_word_gets_a_topic_among_40000_recurring_words(spark):
+    turns = [asked(f"w{n} w{(n + 1) % 40_000}") for n in range(40_000)]
+    topics = question_topics(staged(spark, *turns, asked("unheard"), asked("?")), iterations=2)
+    assert_rows(topics.where("topic IS NULL").select("turns"), [(1,)])
+
+
 def test_topics_recover_planted_subjects(spark):
     subjects = {True: "invoice refund price card".split(), False: "crash error login bug".split()}
     turns = [
@@ -209,7 +235,7 @@ def test_topics_recover_planted_subjects(spark):
         for first in words
         for second in words
     ]
-    topics = question_topics(staged(spark, *turns, asked(None), asked("unheard")), 2, shown_words=4)
+    topics = question_topics(staged(spark, *turns, asked(None), asked("?!")), 2, shown_words=4)
     found = {row.pass_pct: row for row in topics.collect()}
     for passed, words in subjects.items():
         assert sorted(found[100 * passed].typical_words.split(", ")) == sorted(words)

@@ -138,8 +138,7 @@ def test_reachability_in_chains_stars_and_cycles(spark, edges):
     assert_rows(reachable_pairs(table(spark, edges, "a", "b")), expected)
 
 
-@pytest.mark.parametrize("shallow_depth", [1, 1000])
-def test_roll_up_counts_each_descendant_once(spark, dice, edges, shallow_depth):
+def test_roll_up_counts_each_descendant_once(spark, dice, edges):
     one_parent_each = [(node, dice.randrange(400, 500)) for node in range(400, 500)]
     long_cycle = [(600 + step, 600 + (step + 7) % 45) for step in range(45)]
     links = [*edges, *one_parent_each, *long_cycle, (599, 620), (310, 50), (310, 420)]
@@ -150,7 +149,13 @@ def test_roll_up_counts_each_descendant_once(spark, dice, edges, shallow_depth):
         below = [other for other in reached if other != node and node in reached[other]]
         expected.append((node, node, len(below), node + sum(below)))
     weights = table(spark, [(node, node) for node in nodes], "node", "weight")
-    assert_rows(roll_up(table(spark, links, "node", "parent"), weights, shallow_depth), expected)
+    assert_rows(roll_up(table(spark, links, "node", "parent"), weights), expected)
+
+
+def test_roll_up_where_every_node_has_several_parents(spark):
+    links = table(spark, [(a, b) for a in range(3) for b in range(3)], "node", "parent")
+    weights = table(spark, [(node, 1) for node in range(3)], "node", "weight")
+    assert_rows(roll_up(links, weights), [(node, 1, 2, 3) for node in range(3)])
 
 
 @pytest.mark.parametrize("min_overlap", [Fraction(0), Fraction(1, 10)])

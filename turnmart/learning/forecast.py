@@ -15,24 +15,23 @@ CARRY_OVER = 1 / 3
 
 
 def forecast_week(
-    turns: DataFrame, first_day: date, history_weeks: int = 8, decay: float = 0.3
+    turns: DataFrame, first_day: date, decay: float = 0.3, pattern_decay: float = 0.95
 ) -> DataFrame:
     """The seven days from ``first_day``: forecast tokens, actual ones, and those a week earlier.
 
-    The weekly level is an exponentially smoothed mean in which each week weighs ``decay`` times
-    the next, starting with the first week that has traffic. It is spread over the weekdays by
-    their shares of the whole history, which are much steadier than any one week's. Turns from
-    ``first_day`` on have no part in the forecast.
+    The weekly level is a mean over all weeks with traffic, in which each weighs ``decay`` times
+    the next. It is spread over the weekdays by their shares of the whole history, which are much
+    steadier than any one week's. These fade only by ``pattern_decay``, which is still enough for
+    turns that a broken clock dated decades ago. After a whole silent week the chatbot is taken to
+    be switched off. Turns from ``first_day`` on have no part in the forecast.
     """
     origin = F.lit(first_day)
-    span = (-WEEK * history_weeks, WEEK)
-    since, until = (utc_midnight(F.date_add(origin, days)) for days in span)
-    start = F.col("timestamp_start")
-    used = turns.where((start >= since) & (start < until)).select(
+    until = utc_midnight(F.date_add(origin, WEEK))
+    used = turns.where(F.col("timestamp_start") < until).select(
         F.datediff(start_day(), origin).alias("offset"),
         sum(F.zeroifnull(count) for count in TOKEN_COUNTS.values()).alias("tokens"),
     )
-    calendar = turns.sparkSession.range(*span, numPartitions=1)
+    calendar = turns.sparkSession.range(-WEEK, WEEK, numPartitions=1)
     days = (
         used.union(calendar.select(F.col("id").cast("int"), F.lit(0)))
         .groupBy("offset")
@@ -40,20 +39,23 @@ def forecast_week(
         .withColumn("weeks_ago", -F.floor(F.col("offset") / WEEK))
     )
 
-    # From here on there is one row for each day of the span.
+    # From here on there is at most one row for each day of the calendar.
     weeks_ago, tokens, all_days = F.col("weeks_ago"), F.col("tokens"), Window.partitionBy()
     past = F.when(weeks_ago > 0, F.greatest(tokens, F.lit(0)))
-    oldest = F.max(F.when(past > 0, weeks_ago)).over(all_days)
-    weight = F.col("weight")
-    level = WEEK * F.try_divide(F.sum(weight * past).over(all_days), F.sum(weight).over(all_days))
+    busy_days = F.count_if(past > 0).over(Window.partitionBy("weeks_ago"))
+    weight = F.when(past > 0, F.pow(decay, weeks_ago))
+    faded = past * F.pow(pattern_decay, weeks_ago)
+    week_weights = F.sum(F.try_divide(weight, "busy_days")).over(all_days)
+    is_running = F.bool_or((weeks_ago == 1) & (past > 0)).over(all_days)
+    level = F.when(is_running, F.try_divide(F.sum(weight * past).over(all_days), week_weights))
 
     def tokens_at(weeks: int) -> Column:
         return F.max(F.when(weeks_ago == weeks, tokens))
 
     smoothed = (1 - CARRY_OVER) * F.zeroifnull(F.sum("part"))
     return (
-        days.withColumn("weight", F.when(weeks_ago.between(1, oldest), F.pow(decay, weeks_ago)))
-        .withColumn("part", level * F.try_divide(past, F.sum(past).over(all_days)))
+        days.withColumn("busy_days", busy_days)
+        .withColumn("part", level * F.try_divide(faded, F.sum(faded).over(all_days)))
         .groupBy(F.date_add(origin, F.pmod("offset", F.lit(WEEK))).alias("day"))
         .agg(
             tokens_at(0).alias("actual_tokens"),

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +13,8 @@ from turnmart.learning.failure import fit_failures, predict_failures
 from turnmart.learning.forecast import forecast_week
 from turnmart.learning.latency import latency_regression
 from turnmart.learning.reliability import reliability
-from turnmart.learning.routing import fit_router, predict_routes
-from turnmart.runtime import scratch_folder
+from turnmart.learning.routing import fit_router, predict_routes, save_router
+from turnmart.runtime import shared_folder
 from turnmart.sources.datasets import daily_load
 
 # Predictive models learn from the turns before this day and are applied from it on.
@@ -53,12 +54,16 @@ def turn_failure_model(
     return predict_failures(fit_failures(history), turns)
 
 
-def route_model(spark: SparkSession, data_dir: str, first_day: date = HOLDOUT_START) -> DataFrame:
-    """Fit and save a model of the router, and classify each turn from ``first_day`` on."""
+def route_model(
+    spark: SparkSession, data_dir: str, first_day: date = HOLDOUT_START, folder: str | None = None
+) -> DataFrame:
+    """Fit and store a model of the router, and classify each turn from ``first_day`` on with it.
+
+    The model stays in ``folder``, by default ``route_model`` under ``spark.checkpoint.dir``.
+    """
     history, turns = _split_at(daily_load(spark, data_dir), first_day)
-    model = fit_router(history)
-    model.save(f"{scratch_folder(spark)}/route_model")
-    return predict_routes(model, turns)
+    path = save_router(spark, fit_router(history), folder or f"{shared_folder(spark)}/route_model")
+    return predict_routes(PipelineModel.load(path), turns)
 
 
 def token_forecast(

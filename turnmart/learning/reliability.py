@@ -15,25 +15,16 @@ from turnmart.reports.evaluators import ballots
 from turnmart.runtime import materialize
 
 ITERATIONS = 20
-MAX_LOCAL_BALLOTS = 5_000
 
 
-def reliability(
-    evals: DataFrame, iterations: int = ITERATIONS, max_local_ballots: int = MAX_LOCAL_BALLOTS
-) -> DataFrame:
+def reliability(evals: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Each evaluator's sensitivity and specificity, and the estimated share of good items.
 
-    A handful of evaluators can cast only a few different ballots, which are not worth a Spark
-    job per iteration. Beyond ``max_local_ballots`` every iteration is one.
+    Only the model, one row per evaluator, is collected between iterations.
     """
-    counted = materialize(ballots(evals))
-    few = counted.limit(max_local_ballots + 1).collect()
-    if len(few) <= max_local_ballots:
-        estimates = _iterate_locally(few, iterations - 1)
-    else:
-        estimates = []
-        for _ in range(iterations - 1):
-            estimates = _reestimate(counted, estimates).collect()
+    counted, estimates = materialize(ballots(evals)), []
+    for _ in range(iterations - 1):
+        estimates = _reestimate(counted, estimates).collect()
     return _reestimate(counted, estimates)
 
 
@@ -59,7 +50,7 @@ def _chance_of_good(estimates: Sequence[Row]) -> Column:
 
 
 def _reestimate(counted: DataFrame, estimates: Sequence[Row]) -> DataFrame:
-    """One iteration on Spark. Rates are smoothed by one pass and one failure."""
+    """One iteration. Rates are smoothed by one pass and one failure."""
     weighted = counted.withColumn("good", F.col("items") * _chance_of_good(estimates))
     failed = F.array_contains("against", F.col("evaluator_name"))
 
@@ -76,28 +67,3 @@ def _reestimate(counted: DataFrame, estimates: Sequence[Row]) -> DataFrame:
         )
         .withColumn("good_share", weighted.agg(F.sum("good") / F.sum("items")).scalar())
     )
-
-
-def _iterate_locally(counted: Sequence[Row], iterations: int) -> list[Row]:
-    """The same iterations on matrices of ballots by evaluators."""
-    names = sorted({name for ballot in counted for name in ballot.voters})
-    if not names or not iterations:
-        return []
-    items = np.array([ballot["items"] for ballot in counted], dtype=float)
-    voted = np.array([np.isin(names, ballot.voters) for ballot in counted], dtype=float)
-    failed = np.array([np.isin(names, ballot.against) for ballot in counted], dtype=float)
-    passed = voted - failed
-
-    chance = passed.sum(axis=1) / voted.sum(axis=1)
-    for _ in range(iterations):
-        good, bad = items * chance, items * (1 - chance)
-        prior = good.sum() / items.sum()
-        sensitivity = (1 + good @ passed) / (2 + good @ voted)
-        specificity = (1 + bad @ failed) / (2 + bad @ voted)
-        evidence = passed @ np.log(sensitivity / (1 - specificity))
-        evidence += failed @ np.log((1 - sensitivity) / specificity)
-        chance = prior / (prior + (1 - prior) * np.exp(-evidence))
-    return [
-        Row(evaluator_name=name, sensitivity=hits, specificity=catches, good_share=float(prior))
-        for name, hits, catches in zip(names, sensitivity, specificity, strict=True)
-    ]

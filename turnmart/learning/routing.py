@@ -1,18 +1,21 @@
 """A cheap stand-in for the router, learned from the text of the questions alone."""
 
+from datetime import UTC, datetime
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnmart.functions.text import caseless_words
 from turnmart.functions.turns import ROUTER_NODE, turn_number
 from turnmart.runtime import materialize
 from turnmart.schema import CONVERSATION_KEY
+from turnmart.sources.files import FileStore
 
-VOCABULARY_SIZE = 1 << 18
-SMOOTHING = 0.5
+FEATURES = 1 << 18
+SMOOTHING = 0.05
 
 
 def router_class() -> Column:
@@ -34,8 +37,8 @@ def _words() -> Column:
 def fit_router(history: DataFrame) -> PipelineModel:
     """A multinomial naive Bayes model of the router's classes, ready to be saved and loaded.
 
-    Its size is bounded by the vocabulary, so scoring needs no shuffle. Without any classified
-    turn to learn from it predicts null.
+    Every word is hashed to a feature, so none is dropped, the model has a fixed size, and scoring
+    needs no shuffle. Without any classified turn to learn from it predicts null.
     """
     examples = materialize(history.select(router_class(), _words()).dropna(subset="router_class"))
     if examples.isEmpty():
@@ -43,13 +46,29 @@ def fit_router(history: DataFrame) -> PipelineModel:
         return PipelineModel([SQLTransformer(statement=unknown)])
     classes = StringIndexer(inputCol="router_class", outputCol="label").fit(examples)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES),
         NaiveBayes(smoothing=SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes.labels),
     ]
     return Pipeline(stages=stages).fit(classes.transform(examples))
 
 
+def save_router(spark: SparkSession, model: PipelineModel, folder: str) -> str:
+    """Store a model as the newest version in ``folder``, beside older ones, and return its path."""
+    version = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%fZ")
+    model.save(f"{folder}/{version}.draft")
+    FileStore(spark, folder).move(f"{folder}/{version}.draft", f"{folder}/{version}")
+    return f"{folder}/{version}"
+
+
+def load_router(spark: SparkSession, folder: str) -> PipelineModel:
+    """The newest complete model that ``save_router`` has stored in ``folder``."""
+    versions = [name for name in FileStore(spark, folder).names(folder) if name.endswith("Z")]
+    if not versions:
+        raise FileNotFoundError(f"There is no model in {folder}")
+    return PipelineModel.load(f"{folder}/{max(versions)}")
+
+
 def predict_routes(model: PipelineModel, turns: DataFrame) -> DataFrame:
     """The model's class for every turn, beside the router's own."""
     shown = [*CONVERSATION_KEY, turn_number(), "timestamp_start", router_class()]

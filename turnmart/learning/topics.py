@@ -2,8 +2,8 @@
 
 A question is too short to be about several things, so the model is a mixture of unigrams (Nigam
 et al., 2000) and not LDA: each question has one topic. In every iteration of expectation-
-maximisation the tasks weigh their own questions, and only a table of words by topics, whose size
-is fixed by the vocabulary, is summed up and handed back.
+maximisation the tasks weigh their own questions, and only a table of features by topics is summed
+up and handed back. Every word is hashed to a feature, which bounds that table and drops no word.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,37 +12,30 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnmart.functions.ratios import percent
 from turnmart.functions.text import words
 from turnmart.functions.turns import turn_passed
+from turnmart.operators.joins import join_matching_nulls
 from turnmart.runtime import materialize
 
-VOCABULARY_SIZE = 1 << 15
+FEATURES = 1 << 17
 SMOOTHING = 0.3
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Expected counts per topic: a row for each word of ``vocabulary``, then one of questions."""
+    """Expected counts per topic: a row per feature in ``vocabulary``, then one of questions."""
 
     vocabulary: pa.Array
     counts: np.ndarray
 
-    def typical_words(self, limit: int) -> list[str]:
-        """For each topic, the words that set it apart most from all questions together."""
-        counts = self.counts[:-1] + SMOOTHING
-        in_topic = counts / counts.sum(axis=0)
-        overall = counts.sum(axis=1, keepdims=True) / counts.sum()
-        ranked = np.argsort(-in_topic * np.log(in_topic / overall), axis=0, kind="stable")
-        return [", ".join(self.vocabulary.take(best).to_pylist()) for best in ranked[:limit].T]
-
     def scorer(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """A function for the executors, which need not have this package installed.
 
-        For lists of words it gives each list's topic probabilities, and for each known word in
+        For lists of features it gives each list's topic probabilities, and for each feature in
         them the number of its list and its row in ``counts``.
         """
         vocabulary, counts = self.vocabulary, self.counts + SMOOTHING
@@ -68,7 +61,7 @@ def question_topics(
     """Each topic's typical words, volume and pass rate.
 
     A set of words counts once in the fit however often it is asked, so that one popular question
-    cannot become a topic. Turns without a word of the vocabulary have the topic null.
+    cannot become a topic. Turns without any word have the topic null.
     """
     questions = materialize(
         staging.groupBy(F.sort_array(F.array_distinct(words("query"))).alias("words")).agg(
@@ -77,28 +70,43 @@ def question_topics(
             F.count_if(turn_passed()).alias("passed_turns"),
         )
     )
-    model = fit_topics(questions.select("words"), topics, iterations, seed)
-    typical = F.get(F.lit(model.typical_words(shown_words)), "topic").alias("typical_words")
+    hashed = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(FEATURES)))
+    featured = questions.withColumn("features", hashed)
+    model = fit_topics(materialize(featured.select("features")), topics, iterations, seed)
+    assigned = materialize(assign_topics(featured, model))
     totals = (F.sum(name).alias(name) for name in questions.columns[1:])
+    volumes = assigned.groupBy("topic").agg(F.count("*").alias("questions"), *totals)
     return (
-        assign_topics(questions, model)
-        .groupBy("topic", typical)
-        .agg(F.count("*").alias("questions"), *totals)
+        join_matching_nulls(volumes, typical_words(assigned, shown_words), ["topic"], "left")
+        .select("topic", "typical_words", *volumes.columns[1:])
         .withColumn("pass_pct", percent("passed_turns", "judged_turns"))
     )
 
 
-def fit_topics(questions: DataFrame, topics: int, iterations: int, seed: int) -> TopicModel:
-    """Fit the mixture to all rows of a table with the one column ``words``."""
-    commonest = (
-        questions.select(F.explode("words").alias("word"))
-        .groupBy("word")
+def typical_words(assigned: DataFrame, limit: int) -> DataFrame:
+    """For each ``topic``, the ``words`` that set it apart most from all questions together."""
+    uses = assigned.select("topic", F.explode("words").alias("word"))
+    sizes = uses.groupBy("topic").agg(F.count("*").alias("size"))
+    in_topic = F.col("count") / F.col("size")
+    overall = F.sum("count").over(Window.partitionBy("word")) / sizes.agg(F.sum("size")).scalar()
+    most_telling = Window.partitionBy("topic").orderBy(F.desc("lift"), "word")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return (
+        uses.groupBy("topic", "word")
         .count()
-        .where(F.col("count") > 1)
-        .orderBy(F.desc("count"), "word")
-        .limit(VOCABULARY_SIZE)
+        .join(F.broadcast(sizes), "topic")
+        .withColumn("lift", in_topic * F.ln(in_topic / overall))
+        .withColumn("place", F.row_number().over(most_telling))
+        .where(F.col("place") <= limit)
+        .groupBy("topic")
+        .agg(F.array_join(in_order, ", ").alias("typical_words"))
     )
-    vocabulary = commonest.toArrow()["word"].combine_chunks()
+
+
+def fit_topics(questions: DataFrame, topics: int, iterations: int, seed: int) -> TopicModel:
+    """Fit the mixture to all rows of a table with the one column ``features``."""
+    in_use = questions.select(F.explode("features").alias("feature")).distinct()
+    vocabulary = in_use.toArrow()["feature"].combine_chunks().sort()
     # Topics that start out nearly alike are pulled apart by the questions, not by the noise.
     start = np.random.default_rng(seed).gamma(1000.0, size=(len(vocabulary) + 1, topics))
     model = TopicModel(vocabulary, start)
@@ -113,7 +121,7 @@ def _expected_counts(questions: DataFrame, model: TopicModel) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
         for batch in batches:
-            chances, owners, rows = score(batch["words"])
+            chances, owners, rows = score(batch["features"])
             for topic, chance in enumerate(chances.T):
                 counts[:, topic] += np.bincount(rows, chance[owners], len(counts))
             counts[-1] += chances.sum(axis=0)
@@ -128,15 +136,15 @@ def _expected_counts(questions: DataFrame, model: TopicModel) -> np.ndarray:
 
 
 def assign_topics(questions: DataFrame, model: TopicModel) -> DataFrame:
-    """``questions`` with the likeliest ``topic`` in place of their ``words``."""
+    """``questions`` with the likeliest ``topic`` in place of their ``features``."""
     score = model.scorer()
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chances, owners, _ = score(batch["words"])
+            chances, owners, _ = score(batch["features"])
             unknown = np.bincount(owners, minlength=len(batch)) == 0
             topic = pa.array(chances.argmax(axis=1), pa.int32(), mask=unknown)
-            yield batch.drop_columns("words").append_column("topic", topic)
+            yield batch.drop_columns("features").append_column("topic", topic)
 
-    schema = questions.drop("words").withColumn("topic", F.lit(None).cast("int")).schema
+    schema = questions.drop("features").withColumn("topic", F.lit(None).cast("int")).schema
     return questions.mapInArrow(assign, schema)

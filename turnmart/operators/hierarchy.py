@@ -1,21 +1,19 @@
 """Rolling weights up a hierarchy of any depth, which may have cycles and several parents.
 
-A shallow hierarchy is summed over its pairs of node and ancestor. A long chain or cycle has
-quadratically many of those, so a deep hierarchy is cut into trees, along which sums can be
-passed upward without naming any pair. Only the tops of the trees still need reachability.
+A long chain or cycle has quadratically many pairs of node and ancestor. So the hierarchy is cut
+into trees, along which sums can be passed upward without naming any pair. Only the tops of the
+trees still need reachability.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnmart.operators.graph import reachable_pairs
-from turnmart.operators.joins import join_matching_nulls, stack
+from turnmart.operators.joins import salted_lookup, stack
 from turnmart.runtime import materialize
 
-SHALLOW_DEPTH = 32
 
-
-def roll_up(links: DataFrame, weights: DataFrame, shallow_depth: int = SHALLOW_DEPTH) -> DataFrame:
+def roll_up(links: DataFrame, weights: DataFrame) -> DataFrame:
     """For each ``node``, its ``weight``, its number of ``descendants`` and their ``total`` weight.
 
     ``links`` has the columns ``node`` and ``parent``, and ``weights`` has a ``node`` and its
@@ -24,14 +22,8 @@ def roll_up(links: DataFrame, weights: DataFrame, shallow_depth: int = SHALLOW_D
     """
     links = links.where(F.col("node") != F.col("parent")).distinct()
     counted = weights.select("node", F.lit(1).alias("nodes"), F.col("weight").alias("total"))
-    pairs = reachable_pairs(links, max_steps=shallow_depth)
-    if pairs is None:
-        parts = _parts_by_tree(links, counted)
-    else:
-        inherited = pairs.toDF("node", "ancestor").join(counted, "node").drop("node")
-        parts = stack([counted, inherited.withColumnRenamed("ancestor", "node")])
     return (
-        stack([weights, parts])
+        stack([weights, _parts_by_tree(links, counted)])
         .groupBy("node")
         .agg(
             F.max("weight").alias("weight"),
@@ -60,7 +52,7 @@ def _parts_by_tree(links: DataFrame, counted: DataFrame) -> DataFrame:
     parts = _pass_upward(stack([members, entries]), branches)
 
     reached = parts.where(F.col("whole")).select("node", "top")
-    whole_trees = join_matching_nulls(reached, members.groupBy("top").agg(*_sums()), ["top"])
+    whole_trees = salted_lookup(reached, members.groupBy("top").agg(*_sums()), ["top"])
     return stack([parts.where(F.col("whole").isNull()), whole_trees])
 
 
@@ -92,14 +84,14 @@ def _tree_tops(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _pass_upward(parts: DataFrame, branches: DataFrame) -> DataFrame:
     """Add each node's parts to all its ancestors in a forest, in jumps that double in length."""
-    jumps = materialize(branches)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node", "top").agg(*_sums(), F.bool_or("whole").alias("whole"))
+
+    parts, jumps = merged(parts), materialize(branches)
     while not jumps.isEmpty():
         passed = parts.join(jumps, "node").drop("node").withColumnRenamed("parent", "node")
-        parts = materialize(
-            stack([parts, passed])
-            .groupBy("node", "top")
-            .agg(*_sums(), F.bool_or("whole").alias("whole"))
-        )
+        parts = materialize(merged(stack([parts, passed])))
         doubled = jumps.toDF("node", "via").join(jumps.toDF("via", "parent"), "via")
         jumps = materialize(doubled.drop("via"))
     return parts

@@ -64,12 +64,18 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     with _scratch_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
         if folder:
-            return folder
-        if spark.sparkContext.master.partition("[")[0] != "local":
+            return folder.rstrip("/")
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="turnmart-"))
         return spark.sparkContext.getCheckpointDir()
@@ -77,7 +83,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    path = f"{_shared_folder(spark).rstrip('/')}/turnmart-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/turnmart-{uuid.uuid4().hex}"
     FileStore(spark, path).create_folder(path).discard_on_exit()
     return path
 
