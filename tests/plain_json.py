@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from turnmart.schema import LOGGED_TURN
 
-_ZONED = re.compile(r"[\d-]{10}T[\d:]{8}(\.\d+)?[Z+-][\d:]*")
+_ZONED = re.compile(r"[\d-]{10}T[\d:]{5}(:\d\d([.,]\d+)?)?[Z+-][\d:]*")
 _PYTHON_TYPES = {"string": [str], "bigint": [int], "double": [int, float], "boolean": [bool]}
 
 

@@ -92,5 +92,6 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 
 
 def data_files(folder: str) -> set[str]:
-    """The Parquet files below a folder. A rewritten file has a new name."""
-    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+    """The Parquet files below a folder, each with the time at which it was last written."""
+    paths = Path(folder).rglob("*.parquet")
+    return {f"{path.relative_to(folder)} {path.stat().st_mtime_ns}" for path in paths}

@@ -1,6 +1,8 @@
 """A warehouse whose process ends at a chosen moment."""
 
 import itertools
+from collections.abc import Callable
+from functools import partial
 
 from turnmart.sources.warehouse import Warehouse
 
@@ -15,12 +17,13 @@ def stopping(warehouse: Warehouse, after_moves: int) -> Warehouse:
     Each step of publishing a change begins or ends with a move, its plan being the first.
     """
     handle = Warehouse(warehouse.spark, warehouse.root)
-    move, moves = handle.files.move_if_free, itertools.count()
+    moves = itertools.count()
 
-    def move_or_stop(source: str, target: str) -> bool:
+    def move_or_stop(move: Callable, *paths: str) -> bool | None:
         if next(moves) >= after_moves:
             raise Stopped
-        return move(source, target)
+        return move(*paths)
 
-    handle.files.move_if_free = move_or_stop
+    handle.files.move_if_free = partial(move_or_stop, handle.files.move_if_free)
+    handle.files.update = partial(move_or_stop, handle.files.update)
     return handle

@@ -3,11 +3,13 @@
 import pytest
 
 from tests.compare import assert_rows
-from tests.rows import as_line, at, turn, write_table
+from tests.rows import as_line, at, document, turn, verdict, write_table
 from turnmart import cli
-from turnmart.models.catalog import COSTS, TURNS
+from turnmart.models.catalog import COSTS, DOCUMENTS, EVALUATIONS, TURNS
 from turnmart.plans.loader import ingest
 from turnmart.plans.staging import STAGING
+from turnmart.reports.quality import capability_funnel
+from turnmart.reports.stored import report_table
 from turnmart.sources.landing import LandingZone
 
 
@@ -42,6 +44,46 @@ def test_a_day_of_operations(warehouse, tmp_path, capsys):
     assert_rows(warehouse.read(STAGING).select("thread_id"), [("late",)])
 
 
+def test_detected_runs_feed_the_funnel_the_trends_and_the_dashboard(spark, warehouse, tmp_path):
+    target = ("--warehouse", warehouse.root)
+    further = ("--document-column", "metadata.page", "--evaluation-column", "tone")
+    (tmp_path / "raw").mkdir()
+    for day, latency in ((1, 12), (2, 0.5)):
+        judged = verdict("router", at(day), follows_rules=day == 1, tone="dry")
+        paged = document("a", metadata={"page": day})
+        children = {"retrieved_docs": [paged], "evaluations": [judged]}
+        line = as_line(turn(f"t{day}", at(day), graph_latency_ms=latency, unnamed=1, **children))
+        (tmp_path / "raw" / f"{day}.jsonl").write_text(line)
+        run("run", "--landing", tmp_path, "--autodetect", *target, *further[: 4 * (day - 1)])
+
+    def output(*command):
+        run(*command, *target, "--output", tmp_path / command[0])
+        return spark.read.parquet(str(tmp_path / command[0]))
+
+    funnel = output("report", "capability_funnel")
+    assert_rows(funnel, capability_funnel(warehouse.read(STAGING)))
+    assert_rows(funnel.where("stage = 2").select("assessed", "survived"), [(2, 1)])
+    assert_rows(warehouse.read(DOCUMENTS.table).select("doc_metadata_page"), [(None,), (2,)])
+    assert_rows(warehouse.read(EVALUATIONS.table).select("tone"), [(None,), ("dry",)])
+    assert "unnamed" not in warehouse.read(TURNS.table).columns
+
+    (tmp_path / "requests.txt").write_text("t2\n")
+    run("erase", tmp_path / "requests.txt", *target)
+    run("dashboard", *target, "--reports", "thread_summary")
+    assert_rows(output("trends").select("threads_28d", "p99_7d_s"), [(1, 0.012)])
+    assert_rows(warehouse.read(report_table("thread_summary")).select("thread_id"), [("t1",)])
+
+
+def test_a_stored_router_classifies_later_turns(warehouse, tmp_path, capsys):
+    judged = verdict("router", None, classification="billing")
+    write_table(tmp_path / "load.parquet", "daily_load", [turn("a", at(1), evaluations=[judged])])
+    write_table(tmp_path / "later.parquet", "daily_load", [turn("b", at(2))])
+    for command, staging in (("fit-router", "load.parquet"), ("route", "later.parquet")):
+        options = ("--staging", tmp_path / staging, "--model", tmp_path / "model")
+        run(command, "--warehouse", warehouse.root, *options)
+    assert "billing" in capsys.readouterr().out
+
+
 def test_expiry_waits_for_an_unfinished_run(spark, warehouse, tmp_path):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw" / "a.jsonl").write_text("{}")

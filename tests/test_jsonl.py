@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests import plain_json
@@ -18,8 +19,9 @@ from turnmart.plans import queries
 from turnmart.plans.staging import QUARANTINE, STAGING, load_lines
 from turnmart.schema import DOCUMENT, EVALUATION, LOGGED_TURN, METADATA
 from turnmart.sources.datasets import log_lines
-from turnmart.sources.detection import column_profile, detect_schema, field_census
+from turnmart.sources.detection import detect_schema, field_census
 from turnmart.sources.jsonl import check_lines, read_lines
+from turnmart.sources.profiles import column_profile, field_profile
 
 VERDICTS = {
     "good": [
@@ -28,6 +30,8 @@ VERDICTS = {
         '{"total_latency_ms": 3, "graph_latency_ms": -1.5e3, "turn_index": -9223372036854775808}',
         '{"timestamp_start": "2025-01-12T23:30:00.123456789-05:00"}',
         '{"timestamp_start": "2025-01-12T23:30:00\\u002b0530"}',
+        '{"timestamp_start": "2025-03-01T10:00Z", "timestamp_end": "2025-03-01T10:00:00,5Z"}',
+        '{"evaluations": [{"timestamp": "2025-03-01T10:00-03:30", "is_safe": true}, null]}',
         '{"retrieved_docs": [null, {"metadata": null}], "evaluations": []}',
         '{"other": {"id": 7, "timestamp": 0}, "Query": 1, "query": "kept"}',
         '{"query": "first", "query": "last"}',
@@ -237,13 +241,57 @@ def test_a_later_load_adds_fields_at_any_depth(spark, warehouse):
     )
 
 
-def test_a_later_load_may_not_lose_precision(spark, warehouse):
-    load_lines(warehouse, lines_of(spark, '{"size": 1}'), autodetect=True)
-    with pytest.raises(TypeError, match="size"):
-        load_lines(warehouse, lines_of(spark, '{"size": 1.5}'), autodetect=True)
-    assert_rows(warehouse.read(STAGING).select("size"), [(1,)])
+def test_a_later_load_widens_the_types_that_it_outgrows(spark, warehouse):
+    noon = "2025-01-01T12:00Z"
+    first = {"size": 1, "when": noon, "box": {"a": [1]}, "deep": [{"x": 1}], "Tag": "a"}
+    second = {"size": 1.5, "when": 3, "box": "none", "deep": [{"x": 0.5, "y": True}], "tag": 1}
+    third = {"size": 2, "when": noon, "box": [1], "Tag": False}
+    for line in (first, second, third):
+        load_lines(warehouse, lines_of(spark, json.dumps(line)), autodetect=True)
+    assert_rows(
+        warehouse.read(STAGING).select(*first, "tag_"),
+        [
+            (1.0, "2025-01-01T12:00:00.000000Z", '{"a":[1]}', [{"x": 1.0, "y": None}], "a", None),
+            (1.5, "3", "none", [{"x": 0.5, "y": True}], None, 1),
+            (2.0, noon, "[1]", None, "false", None),
+        ],
+    )
+
+
+def test_a_field_without_values_yet_takes_the_type_of_its_first(spark, warehouse):
+    first = '{"tags": [], "total_latency_ms": 1, "sizes": [1]}'
+    second = '{"tags": [{"a": 1}], "graph_latency_ms": 2, "sizes": [null]}'
+    for line in (first, second):
+        load_lines(warehouse, lines_of(spark, line), autodetect=True)
+    whole = ("total_latency_ms", "graph_latency_ms", "sizes[]", "tags[].a")
+    assert_rows(
+        field_profile(warehouse.read(STAGING), {"rows": F.lit(True)}),
+        [("tags", "array", 2), ("sizes", "array", 2), ("tags[]", "struct", 1)]
+        + [(path, "bigint", 1) for path in whole],
+    )
+
+
+def test_a_declared_load_follows_a_detected_one(spark, warehouse):
+    load_lines(warehouse, lines_of(spark, '{"total_latency_ms": 12, "a": 1}'), autodetect=True)
+    load_lines(warehouse, lines_of(spark, '{"total_latency_ms": 0.5, "a": 2}'))
+    assert_rows(warehouse.read(STAGING).select("total_latency_ms", "a"), [(12.0, 1), (0.5, None)])
+
+
+def test_very_wide_objects_load_with_all_their_values(spark, warehouse):
+    wide = {f"key {n}": n for n in range(10_001)}
+    judged = [{"is_safe": True, **wide}]
+    lines = ({"query": "top", **wide}, {"query": "inner", "evaluations": judged})
+    load_lines(warehouse, lines_of(spark, *map(json.dumps, lines)), autodetect=True)
+
+    inner, top = warehouse.read(STAGING).orderBy("query").collect()
+    texts = {name: str(value) for name, value in wide.items()}
+    assert top.other_members == inner.evaluations[0].other_members == texts
+    assert inner.evaluations[0].is_safe
+    declared = [("query", "string", 2), ("evaluations", "array", 1)]
+    others = [(name, "bigint", 1) for name in wide]
+    assert_rows(column_profile(warehouse.read(STAGING)), declared + others)
 
 
-def test_detection_refuses_an_unbounded_number_of_fields(spark):
-    with pytest.raises(ValueError, match="over 3 fields"):
-        detect_schema(lines_of(spark, json.dumps(dict.fromkeys("abcd", 1))), max_fields=3)
+def test_the_rarest_fields_of_a_full_schema_share_a_map(spark):
+    lines = lines_of(spark, '{"a": 1, "b": 1, "c": 1}', '{"c": 1, "d": 1}', '{"d": 1}')
+    assert detect_schema(lines, T.StructType(), max_fields=3).names == ["c", "d", "other_members"]

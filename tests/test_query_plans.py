@@ -3,17 +3,23 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import at, staged, turn, verdict
+from turnmart import runtime
 from turnmart.models.catalog import ALL_MODELS, COSTS, EVALUATIONS, SUCCESS, TURNS, facts_of
-from turnmart.operators.joins import join_matching_nulls
+from turnmart.operators.deduplicate import latest_statements
+from turnmart.operators.joins import join_matching_nulls, matching, salted_lookup, sift
+from turnmart.plans.backfill import falls_on
 from turnmart.plans.transform import fact_rows_since, run_transform
 from turnmart.reports import queries
 from turnmart.runtime import materialize, scratch_folder
 from turnmart.sources.datasets import daily_load, log_lines
 from turnmart.sources.jsonl import check_lines, good_turns
 from turnmart.sources.tables import day_number
+from turnmart.sources.warehouse import Warehouse
 
 # Reports that are one lazy plan, with the number of shuffles that each needs.
 SHUFFLES = {
@@ -107,6 +113,77 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, plan_of):
     assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session with Spark's own values for the settings that ``build_session`` changes."""
+    session = spark.newSession()
+    for name in runtime.WRITE_SETTINGS:
+        session.conf.unset(name)
+    return session
+
+
+def test_a_plain_session_writes_timestamp_statistics_and_stays_plain(plain_session, tmp_path):
+    turns = staged(plain_session, turn("a", at(1)))
+    run_transform(Warehouse(plain_session, str(tmp_path)), turns, [TURNS])
+    (file,) = map(pq.ParquetFile, tmp_path.rglob("*.parquet"))
+    start = file.metadata.row_group(0).column(file.schema.names.index("timestamp_start"))
+    assert start.statistics.min == at(1)
+    assert plain_session.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
+def test_a_lookup_spreads_a_hot_key_without_adaptive_execution(plain_session):
+    plain_session.conf.set("spark.sql.adaptive.enabled", "false")
+    plain_session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = plain_session.range(50_000).selectExpr("id", "if(id % 9 = 0, id, NULL) AS key")
+    joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"]).dropna(subset="count")
+    sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50_000 and max(sizes) < 25_000
+
+
+def test_the_key_filter_of_a_large_merge_lies_below_the_shuffle(spark, plan_of):
+    history = spark.range(100_000).selectExpr("nullif(id, 0) AS key", "id AS payload")
+    keys = spark.range(0, 100_000, 100).selectExpr("int(nullif(id, 0)) AS key")
+    found = matching(history, keys, max_bytes=0)
+    assert re.search(r"Exchange \(\d+\)\n.*BroadcastHashJoin LeftSemi", plan_of(found))
+    likely, cleared = (part.count() for part in sift(history, keys))
+    assert found.count() == 1000 <= likely < 1010 and likely + cleared == 100_000
+
+
+def exchanges_with(plan, column):
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    return sum(column in carried for carried in inputs)
+
+
+def test_deduplication_shuffles_keys_and_the_texts_of_repeated_turns_only(spark, folders, plan_of):
+    plan = plan_of(latest_statements(daily_load(spark, folders["sample"])))
+    assert exchanges_with(plan, "max#") == 1 and not exchanges_with(plan, "response")
+    assert re.search(r"Exchange .*\n(.*Sort.*\n){2}.*BroadcastHashJoin LeftSemi", plan)
+    assert re.search(r"\n   \+- Project .*\n.*BroadcastHashJoin LeftAnti", plan)
+
+
+def test_content_history_shuffles_digests_and_distinct_texts(spark, folders, plan_of, monkeypatch):
+    plans = []
+
+    def explained(session, rows, path, write=runtime.written):
+        plans.append(plan_of(rows))
+        return write(session, rows, path)
+
+    monkeypatch.setattr(runtime, "written", explained)
+    final = plan_of(queries.document_content_history(spark, folders["awkward"]))
+    assert plans and not any(exchanges_with(plan, "doc_content") for plan in plans)
+    assert re.search(r"Keys \[1\]: \[doc_content#\d+\]\nFunctions: \[\]", final)
+    assert not exchanges_with(final, "timestamp_start")
+
+
+def test_a_repair_reads_only_the_dates_that_it_touches(spark, warehouse, plan_of):
+    judged = [verdict("router", start) for start in (None, *(at(day) for day in range(1, 9)))]
+    run_transform(warehouse, staged(spark, turn("a", at(1), evaluations=judged)), [EVALUATIONS])
+    dates = ["1970-01-01", "2025-01-02", "2025-01-03", "2025-01-07", None]
+    rows = warehouse.read(EVALUATIONS.table).where(falls_on("timestamp", dates))
+    assert rows.count() == 4
+    assert details(plan_of(rows), "PushedFilters").count("LessThan(timestamp,") == 3
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

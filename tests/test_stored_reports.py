@@ -1,14 +1,29 @@
 """A report on the stored facts equals the same report on staging."""
 
+from collections import defaultdict
+from datetime import timedelta
+
 import pytest
 
-from tests.compare import assert_matches_sql, database
+from tests.compare import assert_matches_sql, assert_rows, database
+from tests.rows import at, read_rows, write_folder
 from turnmart.cli import QUERIES
-from turnmart.models.catalog import DOCUMENTS, EVALUATIONS, TURNS
+from turnmart.models.catalog import DOCUMENTS, EVALUATIONS, FURTHER_FLAGS, TURNS
+from turnmart.models.pricing import price_list
+from turnmart.plans.staging import STAGING, expire
 from turnmart.plans.transform import run_transform
 from turnmart.reports.quality import capability_funnel
-from turnmart.reports.stored import FACT_REPORTS, report_on_facts
-from turnmart.schema import CAPABILITY_FLAGS, STORED_FLAGS
+from turnmart.reports.rejoined import EVALUATION_ORDER
+from turnmart.reports.stored import (
+    DASHBOARD,
+    JUDGED_TURN_REPORTS,
+    REPORTS,
+    refresh_dashboard,
+    report_on_facts,
+    report_table,
+)
+from turnmart.runtime import concurrently
+from turnmart.schema import TURN_KEY
 from turnmart.sources.datasets import daily_load, token_prices
 from turnmart.sources.warehouse import Warehouse
 from turnmart.statements import statement_for
@@ -16,17 +31,52 @@ from turnmart.statements import statement_for
 
 @pytest.fixture(scope="module")
 def stored(spark, folders):
-    further = [f"evaluation.{flag}" for flag in CAPABILITY_FLAGS if flag not in STORED_FLAGS]
-    facts = [TURNS, DOCUMENTS, EVALUATIONS.configured(extra_columns=further)]
+    """Facts whose staging has expired."""
+    facts = [TURNS, DOCUMENTS, EVALUATIONS.configured(extra_columns=FURTHER_FLAGS)]
     warehouse = Warehouse.temporary(spark)
-    run_transform(warehouse, daily_load(spark, folders["awkward"]), facts)
+    warehouse.write(STAGING, daily_load(spark, folders["awkward"]))
+    run_transform(warehouse, warehouse.read(STAGING), facts)
+    expire(warehouse, now=at(1) + timedelta(days=400))
+    assert warehouse.read(STAGING).isEmpty()
     return warehouse
 
 
-@pytest.mark.parametrize("name", FACT_REPORTS)
-def test_report_on_facts_matches_its_statement(spark, folders, stored, name):
-    result = report_on_facts(stored, name, token_prices(spark, folders["awkward"]))
-    assert_matches_sql(result.toArrow(), statement_for(QUERIES[name]), database(folders["awkward"]))
+@pytest.fixture(scope="module")
+def expected(folders, tmp_path_factory):
+    """A report's statement and tables. In the facts, a turn row has all the children of its key."""
+    rows, children = read_rows(folders["awkward"], "daily_load"), defaultdict(list)
+    for row in rows:
+        for array in ("retrieved_docs", "evaluations"):
+            shared = children[array, *(row[name] for name in TURN_KEY)]
+            shared += [element or {} for element in row[array] or ()]
+            shared.sort(key=lambda e: [(e.get(n) is None, e.get(n)) for n in EVALUATION_ORDER])
+            row[array] = shared
+    prices = read_rows(folders["awkward"], "token_prices")
+    pooled = write_folder(tmp_path_factory.mktemp("pooled"), daily_load=rows, token_prices=prices)
+
+    def lookup(name):
+        by_key = name in (*JUDGED_TURN_REPORTS, "retrieval_score_vs_quality")
+        return statement_for(QUERIES[name]), database(pooled if by_key else folders["awkward"])
+
+    return lookup
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_on_facts_matches_its_statement(spark, folders, stored, expected, name):
+    def report(prices):
+        return report_on_facts(stored, name, prices).toArrow()
+
+    lists = [token_prices(spark, folders["awkward"]), None, price_list(spark)]
+    own, unpriced, default = concurrently(spark, report, lists)
+    assert_matches_sql(own, *expected(name))
+    assert_rows(unpriced, default)
+
+
+def test_the_dashboard_stores_all_its_reports(spark, folders, stored, expected):
+    for prices in (None, token_prices(spark, folders["awkward"])):
+        refresh_dashboard(stored, prices)
+    for name in DASHBOARD:
+        assert_matches_sql(stored.read(report_table(name)).toArrow(), *expected(name))
 
 
 def test_flags_that_the_fact_lacks_are_never_assessed(spark, folders):

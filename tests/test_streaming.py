@@ -4,20 +4,32 @@ import os
 import random
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plain_json
 from tests.compare import assert_rows, assert_tables_match
-from tests.rows import as_line, at, document, january, read_rows, staged, turn, verdict, write_table
+from tests.rows import (
+    as_line,
+    at,
+    data_files,
+    document,
+    january,
+    read_rows,
+    staged,
+    turn,
+    verdict,
+    write_table,
+)
 from tests.stopping import stopping
 from turnmart.models.catalog import ALL_MODELS, COSTS, TURNS
 from turnmart.plans.staging import QUARANTINE
 from turnmart.schema import STAGED_TURN, TURN_KEY
 from turnmart.sources.datasets import LOG_LINE
 from turnmart.sources.warehouse import Warehouse
-from turnmart.streaming import monitors
+from turnmart.streaming import monitors, sink
 from turnmart.streaming.ingest import ingest_files, ingest_lines
 from turnmart.streaming.sessions import SESSIONS, thread_sessions
 
@@ -147,6 +159,24 @@ def test_a_late_turn_joins_two_sessions_across_midnight(warehouse):
     )
 
 
+def test_a_broken_clock_rewrites_no_session_that_it_does_not_touch(warehouse):
+    inbox = Inbox(warehouse, thread_sessions)
+    inbox.deliver(*(turn("busy", at(day)) for day in range(1, 8)))
+    before = data_files(warehouse.path(SESSIONS))
+    inbox.deliver(turn("busy", at(1).replace(year=1970)), turn("busy", at(7, "12:10")))
+    (rewritten,) = before - data_files(warehouse.path(SESSIONS))
+    assert rewritten.startswith("last_day=2025-01-07/")
+    assert_rows(warehouse.read(SESSIONS).select("turns"), [(1,)] * 7 + [(2,)])
+
+
+def test_a_cluster_must_choose_the_width_of_the_state():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(RuntimeError, match=sink.STATE_WIDTH):
+        sink.state_settings(cluster)
+    cluster.conf[sink.STATE_WIDTH] = "4000"
+    assert sink.state_settings(cluster) == {"spark.sql.shuffle.partitions": "4000"}
+
+
 def test_the_newest_delivery_stands_in_all_six_tables(spark, warehouse, tmp_path):
     listing = tmp_path / "listing.parquet"
 

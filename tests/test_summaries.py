@@ -4,10 +4,15 @@ import math
 from collections import defaultdict
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import database
 from tests.rows import read_rows
+from turnmart.models.summaries import thread_sketches
+from turnmart.plans.queries import refresh_trend_summaries
 from turnmart.reports import queries, summaries
+from turnmart.statements import expand
 
 
 def test_active_threads_are_close_to_the_true_counts(spark, data_dir):
@@ -32,7 +37,7 @@ def test_sketches_stay_small_and_accurate_for_many_threads(spark):
         F.timestamp_seconds(F.floor(F.col("id") / 200_000) * 86_400).alias("timestamp_start"),
         F.lit("one").alias("graph_version"),
     )
-    sketches = summaries.thread_sketches(turns)
+    sketches = thread_sketches(turns)
     assert sketches.agg(F.max(F.length("threads"))).first()[0] < 17_000
     last = summaries.active_threads(sketches).orderBy(F.desc("day")).first()
     assert math.isclose(last.threads_1d, 200_000, rel_tol=0.03)
@@ -54,3 +59,28 @@ def test_weekly_percentiles_are_within_a_bucket_of_the_exact_ones(spark, data_di
         for percent, estimate in zip((50, 90, 99), estimates, strict=True):
             exact = values[math.ceil(percent * turns / 100) - 1]
             assert abs(estimate - exact) <= 0.008 * abs(exact)
+
+
+def test_refreshed_trends_are_close_to_those_of_the_merged_turns(spark, data_dir):
+    sql = "SELECT timestamp_start::DATE, graph_version, thread_id, graph_latency_ms / 1000"
+    merged = database(data_dir).sql(expand(sql + " FROM ${merged_turns}")).fetchall()
+    groups = defaultdict(list)
+    for day, version, *measures in merged:
+        if day:
+            groups[day, version].append(measures)
+    trends = refresh_trend_summaries(spark, data_dir).collect()
+
+    def values(row, days, place):
+        span = (groups.get((row.day - timedelta(n), row.graph_version), ()) for n in range(days))
+        return sorted(turn[place] for turns in span for turn in turns if turn[place] is not None)
+
+    assert len(trends) == len(groups)
+    for row in trends:
+        assert row.turns == len(groups[row[:2]])
+        for days in (1, 7, 28):
+            true = len(set(values(row, days, 0)))
+            assert abs(row[f"threads_{days}d"] - true) <= 0.03 * true
+        latencies = values(row, 7, 1) or [None]
+        for percent in (50, 90, 99):
+            exact = latencies[math.ceil(percent * len(latencies) / 100) - 1]
+            assert row[f"p{percent}_7d_s"] == (exact and pytest.approx(exact, rel=0.008))

@@ -1,18 +1,30 @@
-"""The transform run, the backfill, catching up and expiry, on stored tables."""
+"""The transform run, the backfill, catching up, erasure and expiry, on stored tables."""
 
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows, assert_tables_match, rows_of
 from tests.rows import at, data_files, document, january, staged, turn, verdict
 from tests.stopping import Stopped, stopping
-from turnmart.models.catalog import ALL_MODELS, COSTS, DOCUMENTS, EVALUATIONS, SUCCESS, TURNS
+from turnmart.models.catalog import (
+    ALL_MODELS,
+    COSTS,
+    DOCUMENTS,
+    EVALUATIONS,
+    SUCCESS,
+    SUMMARIES,
+    TURNS,
+)
 from turnmart.plans.backfill import backfill
 from turnmart.plans.catch_up import catch_up
+from turnmart.plans.erase import erase
 from turnmart.plans.staging import STAGING, expire
 from turnmart.plans.transform import run_transform
 from turnmart.reports import audits
+from turnmart.reports.summaries import trends
 
 
 def whole(thread, start, **fields):
@@ -97,6 +109,47 @@ def test_backfill_leaves_all_tables_equal_to_a_fresh_build(spark, warehouse):
     assert unwritten.startswith("date=2025-01-09/")
 
 
+def test_summaries_follow_their_fact_however_old_the_day(spark, warehouse):
+    models = [TURNS, SUMMARIES]
+    standing = [turn(None, at(9)), turn("stays", at(10), graph_latency_ms=2000)]
+    first = staged(spark, turn("moves", at(1)), turn("undated", None), *standing)
+    run_transform(warehouse, first, models)
+    before = data_files(warehouse.path(SUMMARIES.table))
+    delivery = staged(spark, turn("moves", at(16), graph_latency_ms=4000))
+    run_transform(warehouse, delivery, models)
+    after = data_files(warehouse.path(SUMMARIES.table))
+    run_transform(warehouse, delivery, models)
+
+    assert len(before & after) == 2 and data_files(warehouse.path(SUMMARIES.table)) == after
+    assert_rows(
+        trends(warehouse.read(SUMMARIES.table)).drop("graph_version"),
+        [
+            (january(9), 1, 0, 0, 0, None, None, None),
+            (january(10), 1, 1, 1, 1, 2.0, 2.0, 2.0),
+            (january(16), 1, 1, 2, 2, 2.0, 4.0, 4.0),
+        ],
+    )
+
+
+def test_erasure_leaves_no_trace_of_a_thread_and_other_days_unwritten(spark, warehouse):
+    remaining = [whole("Secret", at(1)), whole(None, at(1)), whole("far", at(9), loaded_at=at(9))]
+    judged_later = whole("secret", at(2), run_id="other", evaluations=[verdict("router", at(15))])
+    staging = staged(spark, *remaining, whole("secret", at(1)), whole("secret", None), judged_later)
+    warehouse.write(STAGING, staging)
+    run_transform(warehouse, staging)
+    far = {file for file in data_files(warehouse.root) if "2025-01-09" in file}
+    requests = staged(spark, *(turn(thread, None) for thread in ("secret", "unknown", None)))
+    erase(warehouse, requests)
+    after = data_files(warehouse.root)
+    erase(warehouse, requests)
+
+    assert len(far) == 7 and far < after == data_files(warehouse.root)
+    assert_rows(warehouse.read(STAGING), staged(spark, *remaining))
+    assert_tables_match(warehouse, staged(spark, *remaining), ALL_MODELS)
+    contents = (pq.ParquetFile(path).read() for path in Path(warehouse.root).rglob("*.parquet"))
+    assert not any("secret" in str(table.to_pylist()) for table in contents)
+
+
 def test_catching_up_applies_each_load_once_even_after_a_stop(spark, warehouse):
     loads = staged(
         spark,

@@ -16,6 +16,7 @@ from turnmart.operators.joins import MAX_BROADCAST_BYTES
 from turnmart.plans.compact import compact
 from turnmart.plans.merge import upsert
 from turnmart.sources.tables import Table
+from turnmart.sources.warehouse import Warehouse
 
 THREADS = by_start_day("threads", ("thread_id",))
 STORED = [("stays", at(1)), ("moves", at(2)), ("beside it", at(2)), (None, at(3)), ("lost", None)]
@@ -58,7 +59,7 @@ def one_row_per_file(spark):
 
 
 @pytest.mark.usefixtures("one_row_per_file")
-@pytest.mark.parametrize("moves", range(7))
+@pytest.mark.parametrize("moves", range(11))
 def test_a_stop_at_any_step_leaves_all_or_nothing(spark, warehouse, moves):
     warehouse.write(THREADS, threads(spark, STORED))
     with pytest.raises(Stopped):
@@ -69,6 +70,31 @@ def test_a_stop_at_any_step_leaves_all_or_nothing(spark, warehouse, moves):
     assert_rows(warehouse.read(THREADS), MERGED if moves else STORED)
 
 
+@pytest.mark.usefixtures("one_row_per_file")
+@pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, 0])
+def test_a_restated_key_rewrites_one_file_of_its_day_and_no_row_twice(spark, warehouse, limit):
+    stored = [(name, at(1)) for name in "abcdef"]
+    warehouse.write(THREADS, threads(spark, stored))
+    before = data_files(warehouse.path(THREADS))
+    with warehouse.change([THREADS]) as change:
+        upsert(change, THREADS, threads(spark, [("a", at(1, "13:00"))]), max_broadcast_bytes=limit)
+        (written,) = data_files(f"{warehouse.root}/{change.folder}/{THREADS.name}")
+
+    after = data_files(warehouse.path(THREADS))
+    (published,) = after - before
+    assert len(before & after) == 5 and published.split()[1] == written.split()[1]
+    assert_rows(warehouse.read(THREADS), [("a", at(1, "13:00")), *stored[1:]])
+
+
+def test_a_merge_works_on_a_store_that_is_not_the_local_disk(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.merging.link./tables", tmp_path.as_uri())
+    warehouse = Warehouse(session, "viewfs://merging/tables/warehouse")
+    warehouse.write(THREADS, threads(session, STORED))
+    merge(warehouse, threads(session, BATCH))
+    assert_rows(warehouse.read(THREADS), MERGED)
+
+
 def test_a_stopped_change_is_not_replayed_over_a_rebuilt_table(spark, warehouse):
     warehouse.write(THREADS, threads(spark, STORED))
     with pytest.raises(Stopped):
@@ -156,6 +182,22 @@ def test_compaction_folds_small_files_and_keeps_the_rows(spark, warehouse, table
     assert_rows(warehouse.read(table), rows)
 
 
+@pytest.mark.parametrize("moves", range(2))
+def test_a_stopped_compaction_loses_and_doubles_no_row(spark, warehouse, moves):
+    for rows in (STORED, BATCH):
+        with warehouse.change([THREADS]) as change:
+            change.add(THREADS, threads(spark, rows))
+    before = data_files(warehouse.path(THREADS))
+    with pytest.raises(Stopped):
+        compact(stopping(warehouse, moves), THREADS)
+    compact(warehouse, THREADS)
+    after = data_files(warehouse.path(THREADS))
+
+    assert_rows(warehouse.read(THREADS), STORED + BATCH)
+    assert (len(before), len(after), len(before & after)) == (8, 6, 4)
+    assert not compact(warehouse, THREADS) and data_files(warehouse.path(THREADS)) == after
+
+
 @pytest.mark.parametrize("name", ["notes.txt", "start_day=2025-01-01/part-0.parquet"])
 def test_a_folder_with_other_contents_is_never_overwritten(spark, warehouse, name):
     foreign = Path(warehouse.path(THREADS), name)

@@ -7,12 +7,18 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnmart.learning import queries as learning_queries
+from turnmart.learning.routing import fit_router, load_router, predict_routes, save_router
 from turnmart.models.catalog import (
     ALL_MODELS,
     COSTS,
+    DOCUMENTS,
+    EVALUATIONS,
+    FURTHER_FLAGS,
+    SUMMARIES,
     TURNS,
     Model,
     facts_of,
@@ -23,13 +29,15 @@ from turnmart.operators.deduplicate import latest_statements
 from turnmart.plans import queries as table_queries
 from turnmart.plans.backfill import backfill
 from turnmart.plans.catch_up import RUN_LOG, catch_up
-from turnmart.plans.compact import compact
+from turnmart.plans.compact import compact_all
+from turnmart.plans.erase import erase
 from turnmart.plans.loader import LEDGER, TRANSFORMED_LOADS, pending_loads, run_from_files
 from turnmart.plans.staging import QUARANTINE, RETENTION, STAGING, expire, load_lines
 from turnmart.plans.transform import run_transform
 from turnmart.reports import audits
 from turnmart.reports import queries as report_queries
-from turnmart.reports.stored import FACT_REPORTS, report_on_facts
+from turnmart.reports.stored import DASHBOARD, REPORTS, refresh_dashboard, report_on_facts
+from turnmart.reports.summaries import trends
 from turnmart.runtime import materialize
 from turnmart.schema import LOGGED_TURN
 from turnmart.session import build_session
@@ -50,6 +58,8 @@ QUERIES: dict[str, Query] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+MODELS = (*ALL_MODELS, SUMMARIES)
+
 MONITORS = {
     "daily_costs": monitors.daily_costs,
     "latency_windows": monitors.latency_windows,
@@ -65,20 +75,32 @@ _OPTIONS = {
     "--prices": {"help": "Parquet table of token prices to use instead of the built-in ones"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--output": {"help": "new Parquet folder for the result, which is otherwise shown"},
+    "--autodetect": {"action": "store_true", "help": "keep undeclared fields too"},
+    "--model": {"required": True, "help": "folder of the stored versions of the model"},
     "--select": {
         "nargs": "+",
-        "choices": [model.table.name for model in ALL_MODELS],
+        "choices": [model.table.name for model in MODELS],
         "metavar": "TABLE",
         "help": "work on these tables only",
     },
-    "--turn-column": {
-        "action": "append",
-        "default": [],
-        "metavar": "NAME",
-        "help": "a further staging column for the turn fact",
+    **{
+        f"--{row}-column": {
+            "action": "append",
+            "default": [],
+            "metavar": "NAME",
+            "help": f"a further field of each {row} to store in its fact",
+        }
+        for row in ("turn", "document", "evaluation")
     },
 }
-_MODEL_OPTIONS = ("--warehouse", "--prices", "--select")
+_MODEL_OPTIONS = (
+    "--warehouse",
+    "--prices",
+    "--select",
+    "--turn-column",
+    "--document-column",
+    "--evaluation-column",
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -98,23 +120,25 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(option, **_OPTIONS[option])
         return added
 
-    run = command("run", _run, "--turn-column", *_MODEL_OPTIONS)
+    run = command("run", _run, "--autodetect", *_MODEL_OPTIONS)
     run.add_argument("--landing", required=True, help="folder that holds raw/ and archive/")
     run.add_argument("--declare", help="further fields of a line, such as 'client_region string'")
 
-    load = command("load", _load, "--warehouse")
+    load = command("load", _load, "--warehouse", "--autodetect")
     load.add_argument("paths", nargs="+", help="JSONL files or folders")
-    load.add_argument("--autodetect", action="store_true", help="keep undeclared fields too")
 
-    transform = command("transform", _transform, "--staging", "--turn-column", *_MODEL_OPTIONS)
+    transform = command("transform", _transform, "--staging", *_MODEL_OPTIONS)
     transform.add_argument("--full-refresh", action="store_true", help="rebuild from staging alone")
     transform.add_argument("--deduplicate", action="store_true", help="keep one row per turn")
 
-    command("backfill", _backfill, "--staging", "--turn-column", *_MODEL_OPTIONS)
+    command("backfill", _backfill, "--staging", *_MODEL_OPTIONS)
     command("catch-up", _catch_up, "--warehouse", "--staging")
     command("compact", _compact, "--warehouse")
     command("audit", _audit, "--warehouse", "--prices")
 
+    erasure = command("erase", _erase, "--warehouse", "--prices")
+    erasure.add_argument("threads", help="text file or folder with one thread id per line")
+
     expiry = command("expire", _expire, "--warehouse")
     expiry.add_argument("--days", type=float, default=RETENTION.days, help="age at which loads go")
 
@@ -131,7 +155,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder of the input tables")
 
     report = command("report", _report, "--warehouse", "--prices", "--output")
-    report.add_argument("name", choices=FACT_REPORTS, metavar="NAME", help="one of %(choices)s")
+    report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of %(choices)s")
+    dashboard = command("dashboard", _dashboard, "--warehouse", "--prices")
+    dashboard.add_argument(
+        "--reports", nargs="+", choices=REPORTS, default=DASHBOARD, metavar="NAME"
+    )
+    command("trends", _trends, "--warehouse", "--output")
+
+    command("fit-router", _fit_router, "--warehouse", "--staging", "--model")
+    command("route", _route, "--warehouse", "--staging", "--model", "--output")
     return parser
 
 
@@ -152,9 +184,24 @@ def _prices(options: argparse.Namespace) -> DataFrame | None:
 
 
 def _models(options: argparse.Namespace) -> list[Model]:
-    turns = TURNS.configured(extra_columns=getattr(options, "turn_column", ()))
-    models = [turns if model is TURNS else model for model in priced_models(_prices(options))]
-    return [model for model in models if not options.select or model.table.name in options.select]
+    evaluation_fields = (f"evaluation.{name}" for name in options.evaluation_column)
+    extras = {
+        TURNS: options.turn_column,
+        DOCUMENTS: [
+            F.col(f"document.{path}").alias(f"doc_{path.replace('.', '_')}")
+            for path in options.document_column
+        ],
+        EVALUATIONS: list(dict.fromkeys([*FURTHER_FLAGS, *evaluation_fields])),
+    }
+    selected = set(options.select or (model.table.name for model in MODELS))
+    # The summaries have no lookback to catch up with, so they are never left behind their fact.
+    if TURNS.table.name in selected and _warehouse(options).exists(SUMMARIES.table):
+        selected.add(SUMMARIES.table.name)
+    return [
+        model.configured(extra_columns=extras[model]) if model in extras else model
+        for model in priced_models(_prices(options), MODELS)
+        if model.table.name in selected
+    ]
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -162,7 +209,7 @@ def _run(options: argparse.Namespace) -> None:
     landing = LandingZone(build_session(), options.landing)
     further = StructType.fromDDL(options.declare) if options.declare else []
     schema = StructType([*LOGGED_TURN, *further])
-    run_from_files(_warehouse(options), landing, _models(options), schema)
+    run_from_files(_warehouse(options), landing, _models(options), schema, options.autodetect)
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -203,8 +250,14 @@ def _compact(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     logs = (QUARANTINE, LEDGER, TRANSFORMED_LOADS, RUN_LOG, monitors.SAFETY_ALERTS)
     tables = (*tables_of(facts_of(ALL_MODELS)), STAGING, STANDING, SESSIONS, *logs)
-    for table in filter(warehouse.exists, tables):
-        print(f"{table.name}: {len(compact(warehouse, table))} partitions rewritten")
+    for name, days in compact_all(warehouse, tables).items():
+        print(f"{name}: {len(days)} partitions rewritten")
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase threads from staging and the facts, and repair the marts."""
+    threads = read_lines(build_session(), [options.threads]).select("line_text").toDF("thread_id")
+    erase(_warehouse(options), threads, priced_models(_prices(options), MODELS))
 
 
 def _audit(options: argparse.Namespace) -> int:
@@ -237,7 +290,7 @@ def _stream(options: argparse.Namespace) -> None:
 def _list(_options: argparse.Namespace) -> None:
     """Name the queries."""
     for name, query in sorted(QUERIES.items()):
-        print(f"{name:38}{query.__doc__}")
+        print(f"{name:38}{query.__doc__.splitlines()[0]}")
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -250,6 +303,26 @@ def _report(options: argparse.Namespace) -> None:
     _emit(report_on_facts(_warehouse(options), options.name, _prices(options)), options)
 
 
+def _dashboard(options: argparse.Namespace) -> None:
+    """Write the dashboard's reports anew from the stored facts."""
+    refresh_dashboard(_warehouse(options), _prices(options), options.reports)
+
+
+def _trends(options: argparse.Namespace) -> None:
+    """Give active threads and trailing latencies from the stored daily summaries."""
+    _emit(trends(_warehouse(options).read(SUMMARIES.table)), options)
+
+
+def _fit_router(options: argparse.Namespace) -> None:
+    """Learn the router's classes from staging, and store the model as a new version."""
+    print(save_router(build_session(), fit_router(_staging(options)), options.model))
+
+
+def _route(options: argparse.Namespace) -> None:
+    """Classify the staged questions with the newest stored model."""
+    _emit(predict_routes(load_router(build_session(), options.model), _staging(options)), options)
+
+
 def _emit(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)

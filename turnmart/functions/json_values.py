@@ -16,7 +16,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)"
+_MINUTE, _ZONE = r"\d{4}-\d\d-\d\dT\d\d:\d\d", r"(?:Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)"
+ISO_INSTANT = rf"{_MINUTE}(?::\d\d(?:[.,]\d+)?)?{_ZONE}"
+# The spellings that Spark reads by itself: with seconds, and a point before their fraction.
+_PLAIN_INSTANT = rf"{_MINUTE}:\d\d(?:\.\d+)?{_ZONE}"
+
+# Metadata of a field: its name in the logs, or that it is the map which holds, as JSON texts, all
+# members of its object that have no field of their own.
+LOGGED_AS, OTHER_MEMBERS = "logged_as", "other_members"
 
 _STRICT_READER = {
     "allowSingleQuotes": "false",
@@ -39,6 +46,52 @@ def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def logged_name(field: T.StructField) -> str | None:
+    """The name of the JSON member that a field holds; None for the map of other members."""
+    return None if OTHER_MEMBERS in field.metadata else field.metadata.get(LOGGED_AS, field.name)
+
+
+def instant(text: Column) -> Column:
+    """The timestamp of an ISO 8601 date and time with a zone; null for any other text."""
+    with_seconds = F.regexp_replace(text, rf"\A{_MINUTE}(?!:)", "$0:00")
+    plain = F.replace(with_seconds, F.lit(","), F.lit("."))
+    return F.when(text.rlike(rf"\A{ISO_INSTANT}\z"), plain.try_cast("timestamp"))
+
+
+def from_variant(value: Column, kind: T.DataType) -> Column:
+    """A JSON value in a type that is known to hold it."""
+    if isinstance(kind, T.TimestampType):
+        return instant(value.try_cast("string"))
+    if isinstance(kind, T.ArrayType):
+        items = value.try_cast("array<variant>")
+        return F.transform(items, lambda item: from_variant(item, kind.elementType))
+    if not isinstance(kind, T.StructType):
+        return value.try_cast(kind)
+
+    named = [field for field in kind if logged_name(field) is not None]
+    beyond_a_cast = (T.TimestampType, T.ArrayType, T.StructType)
+    deferred = {field.name for field in named if isinstance(field.dataType, beyond_a_cast)}
+    types = [T.VariantType() if field.name in deferred else field.dataType for field in named]
+    as_logged = T.StructType(list(map(T.StructField, map(logged_name, named), types)))
+    as_stored = T.StructType(list(map(T.StructField, (field.name for field in named), types)))
+
+    def member(members: Column, field: T.StructField) -> Column:
+        if logged_name(field) is None:
+            others = F.map_filter(
+                value.try_cast("map<string, variant>"),
+                lambda name, item: ~name.isin(as_logged.names) & ~F.is_variant_null(item),
+            )
+            return F.transform_values(others, lambda _, item: F.to_json(item))
+        own = members.getField(field.name)
+        return from_variant(own, field.dataType) if field.name in deferred else own
+
+    def record(members: Column) -> Column:
+        fields = (member(members, field).alias(field.name) for field in kind)
+        return F.when(members.isNotNull(), F.struct(*fields))
+
+    return _with_value(value.try_cast(as_logged).cast(as_stored), record)
+
+
 def parse_record(text: Column, schema: T.StructType) -> Column:
     """A struct of the ``record`` that ``text`` holds and the ``reason``, if any, to reject it."""
     element = T.StructType([*schema, T.StructField("_seal", T.LongType())])
@@ -55,15 +108,15 @@ def parse_record(text: Column, schema: T.StructType) -> Column:
             & (F.get(parsed["pair"], 1)["_seal"] == F.xxhash64(text))
             & ~_may_be_coerced(text, schema)
         )
-        reason = F.when(beyond_doubt, None).otherwise(rejection_reason(text, schema))
-        return F.struct(record.dropFields("_seal").alias("record"), reason.alias("reason"))
+        good = F.struct(record.dropFields("_seal").alias("record"), F.lit(None).alias("reason"))
+        return F.when(beyond_doubt, good).otherwise(_parse_strictly(text, schema))
 
     return _with_value(read, check)
 
 
 def _may_be_coerced(text: Column, schema: T.StructType) -> Column:
     """True for every text in which the reader could have coerced a value, and for a few others."""
-    beginnings = {"string": 'n|"', "timestamp": f'n|"{ISO_INSTANT}"'}
+    beginnings = {"string": 'n|"', "timestamp": f'n|"{_PLAIN_INSTANT}"'}
     names = defaultdict(list)
     for name, kind in _leaves(schema):
         if not re.fullmatch(r"\w+", name, re.ASCII):
@@ -88,17 +141,18 @@ def _leaves(kind: T.DataType, name: str = "") -> Iterator[tuple[str, T.DataType]
         yield name, kind
 
 
-def rejection_reason(text: Column, schema: T.StructType) -> Column:
-    """'not_json', 'not_object' or 'wrong_type', whichever applies first; null for a good text."""
+def _parse_strictly(text: Column, schema: T.StructType) -> Column:
+    """The reason is 'not_json', 'not_object' or 'wrong_type', whichever applies first."""
 
     def check(pair: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]._seal", "long").eqNullSafe(F.xxhash64(text))
         value = F.try_variant_get(pair, "$[0]", "variant")
-        return (
+        reason = (
             F.when(~intact, "not_json")
             .when(value.try_cast(T.StructType()).isNull(), "not_object")
             .when(~_is(value, schema), "wrong_type")
         )
+        return F.struct(from_variant(value, schema).alias("record"), reason.alias("reason"))
 
     return _with_value(F.try_parse_json(_sealed(text)), check)
 
@@ -128,8 +182,7 @@ def _is(value: Column, declared: T.DataType) -> Column:
             each = F.forall(items, lambda item: _conforms(item, declared.elementType))
             return each.eqNullSafe(True)
         case T.TimestampType():
-            is_iso = value.cast("string").rlike(rf"\A{ISO_INSTANT}\z")
-            return is_iso & value.try_cast("timestamp").isNotNull()
+            return from_variant(value, declared).isNotNull()
         case T.DoubleType():
             return F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
         case T.StringType() | T.LongType() | T.BooleanType():

@@ -1,4 +1,4 @@
-"""The six models: how each is computed, keyed, stored and refreshed."""
+"""The models: how each is computed, keyed, stored and refreshed."""
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
@@ -7,8 +7,8 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame
 
-from turnmart.models import facts, marts
-from turnmart.schema import NODE_KEY, TURN_KEY
+from turnmart.models import facts, marts, summaries
+from turnmart.schema import CAPABILITY_FLAGS, NODE_KEY, STORED_FLAGS, TURN_KEY
 from turnmart.sources.tables import Table
 
 
@@ -33,12 +33,13 @@ class Fact(Model):
 class Mart(Model):
     """A model built from the fact ``source``, whose rows it dates by the column ``dated_by``.
 
-    A run recomputes ``lookback_days`` before the mart's latest date, and everything after.
+    A run recomputes ``lookback_days`` before the mart's latest date, and everything after. A mart
+    without a lookback follows its fact instead: a run recomputes exactly the days that it changes.
     """
 
     source: Table
     dated_by: str
-    lookback_days: int
+    lookback_days: int | None
 
 
 def by_start_day(name: str, key: tuple[str, ...]) -> Table:
@@ -84,6 +85,17 @@ SUCCESS = Mart(
 
 ALL_MODELS = (TURNS, DOCUMENTS, EVALUATIONS, PERFORMANCE, COSTS, SUCCESS)
 
+SUMMARIES = Mart(
+    _mart_table("turn_summaries_daily", "day", ("graph_version",)),
+    summaries.turn_summaries,
+    source=TURNS.table,
+    dated_by="timestamp_start",
+    lookback_days=None,
+)
+
+# As ``extra_columns`` of the evaluation fact, these complete the capability funnel.
+FURTHER_FLAGS = tuple(f"evaluation.{flag}" for flag in CAPABILITY_FLAGS if flag not in STORED_FLAGS)
+
 
 def priced_models(prices: DataFrame | None, models: Iterable[Model] = ALL_MODELS) -> list[Model]:
     """``models`` with the cost mart set to use ``prices``."""

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnmart.operators.joins import join_matching_nulls
+from turnmart.operators.joins import salted_lookup
 from turnmart.runtime import materialize
 
 
@@ -31,7 +31,7 @@ def frequent_pairs(
     members = baskets.select("basket", "copies", F.explode("items").alias("item"))
     counts = members.groupBy("item").agg(F.sum("copies").alias("rows"))
     rarest_first = (
-        join_matching_nulls(members, counts.where(F.col("rows") >= min_together), ["item"])
+        salted_lookup(members, counts.where(F.col("rows") >= min_together), ["item"], "inner")
         .groupBy("basket", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("rows", "item"))).alias("items"))
     )

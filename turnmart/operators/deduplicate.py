@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnmart.operators.joins import broadcast_if_small, join_matching_nulls
+from turnmart.operators.joins import broadcast_if_small, join_matching_nulls, sift
 from turnmart.schema import TURN_KEY
 
 
@@ -24,8 +24,14 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 
 
 def latest_statements(staging: DataFrame) -> DataFrame:
-    """One whole staged row per turn: the one that started last, then the one that ended last."""
-    return greatest_per_key(staging, TURN_KEY, ["timestamp_start", "timestamp_end"])
+    """One whole staged row per turn: the one that started last, then the one that ended last.
+
+    Repeated turns are found from the key columns. All other rows pass through without a shuffle.
+    """
+    repeated = staging.groupBy(*TURN_KEY).count().where(F.col("count") > 1).drop("count")
+    doubtful, single = sift(staging, repeated)
+    chosen = greatest_per_key(doubtful, TURN_KEY, ["timestamp_start", "timestamp_end"])
+    return chosen.unionByName(single.withColumn("copies", F.lit(1)))
 
 
 def last_loaded(staging: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from turnmart.runtime import shuffle_width
 
 MAX_BROADCAST_BYTES = 128 << 20
+# At most 32 MiB of bits, which let one stranger in forty pass for 30 million keys.
+BLOOM_WORDS = 1 << 22
 
 
 def row_bytes(columns: Sequence[str]) -> Column:
@@ -31,9 +33,30 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def matching(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The ``rows`` that match a row of ``keys``; they are not shuffled unless the keys are many."""
-    wanted = F.broadcast(keys) if is_small(keys, max_bytes) else keys.distinct().hint("merge")
-    return join_matching_nulls(rows, wanted, keys.columns, "left_semi")
+    """The ``rows`` that match a row of ``keys``.
+
+    Few keys are broadcast. Many are joined by a shuffle, but only to the rows that pass their
+    Bloom filter, so the shuffle follows the number of keys and not that of the rows.
+    """
+    if is_small(keys, max_bytes):
+        return join_matching_nulls(rows, F.broadcast(keys), keys.columns, "left_semi")
+    likely, _ = sift(rows, keys)
+    return join_matching_nulls(likely, keys.distinct().hint("merge"), keys.columns, "left_semi")
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, unshuffled, into those that may match a row of ``keys`` and those that don't.
+
+    This is a blocked Bloom filter: each key sets four bits in one of ``BLOOM_WORDS`` longs, which
+    bounds what is broadcast however many keys there are.
+    """
+    hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys.columns))
+    word, one = F.pmod(hashed, F.lit(BLOOM_WORDS)), F.lit(1).cast("long")
+    bits = (F.call_function("shiftleft", one, F.shiftright(hashed, n)) for n in range(40, 64, 6))
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseOR(mask) == F.col("_bits"))
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
 
 def join_matching_nulls(
@@ -50,14 +73,18 @@ def join_matching_nulls(
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that is unique in ``keys``, spreading every key over all tasks.
 
-    Rows are salted by their own values, and a table row is copied only to the salts that ask for
-    it: a rare key costs one copy, a hot key one per partition. ``rows`` is read twice.
+    Rows are salted by their columns ``salt_by``, or by all. A table row is copied only to the salts
+    that ask for it: a rare key costs one copy, a hot key one per partition. ``rows`` is read twice.
     """
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_width(rows.sparkSession)))
+    salt = F.pmod(F.xxhash64(*(salt_by or rows.columns)), F.lit(shuffle_width(rows.sparkSession)))
     salted = rows.withColumn("_salt", salt)
     asked = join_matching_nulls(salted.select(*keys, "_salt").distinct(), table, keys)
     return join_matching_nulls(salted, asked, [*keys, "_salt"], how).drop("_salt")

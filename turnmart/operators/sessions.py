@@ -27,14 +27,22 @@ def session_pieces(turns: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     )
 
 
-def merge_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Join a thread's pieces or sessions wherever they overlap or lie at most one gap apart."""
+def number_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Give a thread's pieces one ``session`` wherever they overlap or lie at most one gap apart."""
     in_order = Window.partitionBy("thread_id").orderBy("session_start")
     reached = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     idle = F.unix_micros("session_start") - F.unix_micros(reached)
     return (
         pieces.withColumn("opens", idle > gap_seconds * MICROS_PER_SECOND)
         .withColumn("session", F.count_if("opens").over(in_order))
+        .drop("opens")
+    )
+
+
+def merge_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Join the pieces, or earlier sessions, that ``number_sessions`` puts together."""
+    return (
+        number_sessions(pieces, gap_seconds)
         .groupBy("thread_id", "session")
         .agg(
             F.min("session_start").alias("session_start"),

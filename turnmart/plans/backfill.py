@@ -3,12 +3,12 @@
 The scheduled run skips late rows and never deletes a mart group. This is the way round both.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnmart.functions.dates import utc_day, utc_midnight
+from turnmart.functions.dates import DAY, utc_day
 from turnmart.functions.turns import turn_number
 from turnmart.models.catalog import ALL_MODELS, Fact, Mart, Model, facts_of, marts_of, tables_of
 from turnmart.operators.deduplicate import last_loaded
@@ -16,7 +16,7 @@ from turnmart.operators.joins import join_matching_nulls, stack
 from turnmart.plans.merge import distinct_days, upsert
 from turnmart.runtime import concurrently
 from turnmart.schema import CONVERSATION_KEY
-from turnmart.sources.tables import Day
+from turnmart.sources.tables import Day, day_number
 from turnmart.sources.warehouse import Change, Warehouse
 
 
@@ -29,25 +29,31 @@ def backfill(
     """
     with warehouse.change(tables_of(models)) as change:
         turns = change.hold(last_loaded(staging))
-        restate_turns(change, turns, turns.select(*CONVERSATION_KEY, turn_number()), models)
+        keys = turns.select(*CONVERSATION_KEY, turn_number())
+        restate(change, lambda fact: fact.build(turns), keys, models)
 
 
-def restate_turns(
-    change: Change, turns: DataFrame, replaced: DataFrame, models: Sequence[Model]
+def restate(
+    change: Change,
+    rows_of: Callable[[Fact], DataFrame],
+    replaced: DataFrame,
+    models: Sequence[Model],
 ) -> None:
-    """Stage nested ``turns`` in place of the fact rows that match ``replaced``.
+    """Stage the new ``rows_of`` each fact in place of its rows that match ``replaced``.
 
     Documents and evaluations go with their turn even if its new statement has none. Every mart
     date that gains or loses a row is recomputed whole, so groups that lost all rows disappear.
     """
     warehouse = change.warehouse
 
-    def restate(fact: Fact) -> None:
-        batch = fact.build(turns)
+    def merge(fact: Fact) -> None:
+        batch = rows_of(fact)
         days = upsert(change, fact.table, batch, replaced).days
 
         def repair(mart: Mart) -> None:
-            if mart.dated_by == fact.table.day_of:
+            if not warehouse.exists(mart.table):
+                dates, rows = [], change.preview(fact.table)
+            elif mart.dated_by == fact.table.day_of:
                 dates, rows = days, change.preview(fact.table, days)
             else:
                 touched = [batch]
@@ -55,19 +61,27 @@ def restate_turns(
                     stored = warehouse.read(fact.table, days)
                     touched += [join_matching_nulls(stored, replaced, replaced.columns, "semi")]
                 dates = distinct_days(stack(touched).select(utc_day(mart.dated_by).alias("day")))
-                rows = change.preview(fact.table).where(_falls_on(mart.dated_by, dates))
+                rows = change.preview(fact.table).where(falls_on(mart.dated_by, dates))
             change.add(mart.table, mart.build(rows), replacing=dates)
 
         marts = [mart for mart in marts_of(models) if mart.source == fact.table]
         concurrently(warehouse.spark, repair, marts)
 
-    concurrently(warehouse.spark, restate, facts_of(models))
+    concurrently(warehouse.spark, merge, facts_of(models))
 
 
-def _falls_on(instant: str, days: Sequence[Day]) -> Column:
-    """Whether ``instant`` lies on one of ``days``, with a lower bound that scans can push down."""
-    matches = F.col(instant).isNull() if None in days else F.lit(False)
-    if dates := [F.lit(day).cast("date") for day in days if day]:
-        earliest = utc_midnight(F.array_min(F.array(*dates)))
-        matches |= (F.col(instant) >= earliest) & utc_day(instant).isin(dates)
-    return matches
+def falls_on(instant: str, days: Sequence[Day]) -> Column:
+    """Whether ``instant`` lies on one of ``days``, as ranges that scans can push down."""
+    numbers = {day_number(day) for day in days if day}
+    starts = sorted(number for number in numbers if number - 1 not in numbers)
+    ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
+
+    def since(day: int) -> Column:
+        return F.col(instant) >= F.timestamp_seconds(F.lit(day * DAY))
+
+    def any_of(tests: Sequence[Column]) -> Column:
+        half = len(tests) // 2
+        return any_of(tests[:half]) | any_of(tests[half:]) if half else tests[0]
+
+    ranges = (since(start) & ~since(end) for start, end in zip(starts, ends, strict=True))
+    return any_of([F.col(instant).isNull() & F.lit(None in days), *ranges])

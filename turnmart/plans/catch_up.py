@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnmart.models.catalog import TURNS
+from turnmart.models.catalog import SUMMARIES, TURNS
 from turnmart.operators.incremental import is_after
 from turnmart.plans.merge import upsert
+from turnmart.plans.transform import follow_fact
 from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Warehouse
 
@@ -18,7 +19,7 @@ def catch_up(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     Order matters, since each load moves the mark that the next one meets. A load's rows and its
     log entry are stored in one change, so no stop can get a load applied twice.
     """
-    tables = [TURNS.table, RUN_LOG]
+    tables = [TURNS.table, SUMMARIES.table, RUN_LOG]
     warehouse.recover(tables)
     if not warehouse.exists(RUN_LOG):
         never = F.lit(None).cast("timestamp")
@@ -32,7 +33,8 @@ def catch_up(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
         with warehouse.change(tables) as change:
             mark = warehouse.high_water_mark(TURNS.table)
             taken = offered.where(is_after(mark))
-            replaced = upsert(change, TURNS.table, TURNS.build(taken)).rows_replaced
+            days, replaced = upsert(change, TURNS.table, TURNS.build(taken))
+            follow_fact(change, SUMMARIES, days)
             change.add(RUN_LOG, _log_entry(offered, mark, rows_before, replaced))
         rows_before += taken.count() - replaced
     return warehouse.read(RUN_LOG)

@@ -1,22 +1,47 @@
 """Folding the small files that frequent loads and micro-batches leave in a table."""
 
+import math
+from collections.abc import Iterable
+from dataclasses import replace
+
+from pyspark.sql import functions as F
+
+from turnmart.runtime import concurrently
 from turnmart.sources.tables import Day, Table
 from turnmart.sources.warehouse import Warehouse
 
-SMALL_FILE_BYTES = 4 << 20
+SMALL_FILE_BYTES = 16 << 20
+TARGET_FILE_BYTES = 128 << 20
+
+
+def compact_all(warehouse: Warehouse, tables: Iterable[Table]) -> dict[str, list[Day]]:
+    """Compact those of ``tables`` that exist, and name the days that were rewritten in each."""
+    stored = list(filter(warehouse.exists, tables))
+    days = concurrently(warehouse.spark, lambda table: compact(warehouse, table), stored)
+    return {table.name: rewritten for table, rewritten in zip(stored, days, strict=True)}
 
 
 def compact(
-    warehouse: Warehouse, table: Table, min_files: int = 32, small_bytes: int = SMALL_FILE_BYTES
+    warehouse: Warehouse, table: Table, min_files: int = 2, small_bytes: int = SMALL_FILE_BYTES
 ) -> list[Day]:
-    """Rewrite, and return, the days with at least ``min_files`` files that are small on average."""
-
-    def is_fragmented(day: Day) -> bool:
-        files = warehouse.files.entries(table.folder_of(warehouse.path(table), day))
-        size = sum(file.size for file in files)
-        return len(files) >= min_files and size < small_bytes * len(files)
+    """Rewrite, and return, the days that have more files than ``small_bytes`` each would need.
 
+    Days with fewer than ``min_files`` are left alone. Rows may shrink so much in large files that
+    these are small again; they are then folded once more, so that a second run finds nothing to do.
+    """
     with warehouse.change([table]) as change:
-        if days := list(filter(is_fragmented, warehouse.days(table))):
-            change.add(table, warehouse.scan(table, days), replacing=days)
-    return days
+        wanted = {
+            day: math.ceil(size / max(TARGET_FILE_BYTES, small_bytes))
+            for day, (files, size) in warehouse.file_totals(table).items()
+            if files >= min_files and files > math.ceil(size / small_bytes)
+        }
+        if not wanted:
+            return []
+        files = F.create_map(*(F.lit(x) for day, n in wanted.items() for x in (day or "", n)))
+        day = F.concat_ws("", *filter(None, [table.partition_by]))
+        part = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), files[day])
+        rows = warehouse.scan(table, list(wanted)).withColumn("_part", part)
+        folded = rows.repartition(sum(wanted.values()), day, "_part").drop("_part")
+        change.add(replace(table, arrangement="as is"), folded, replacing=list(wanted))
+    compact(warehouse, table, min_files, small_bytes)
+    return list(wanted)

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnmart.functions.dates import start_day
 from turnmart.functions.turns import top_score
 from turnmart.models.catalog import (
     ALL_MODELS,
@@ -17,8 +19,10 @@ from turnmart.models.catalog import (
     Model,
 )
 from turnmart.operators.joins import join_matching_nulls, stack
+from turnmart.plans.staging import STAGING
 from turnmart.runtime import concurrently
 from turnmart.schema import LOGGED_TURN, TURN_KEY
+from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Warehouse
 
 # The column in which each mart counts the fact rows that it sums up.
@@ -29,6 +33,8 @@ COVERED_ROWS = {
 }
 FACT_COUNTS = {TURNS: "turns", DOCUMENTS: "documents", EVALUATIONS: "evaluations"}
 
+_FILES = pa.schema({"table_name": "string", "day": "string", "files": "int64", "bytes": "int64"})
+
 
 def staged_turns(staging: DataFrame) -> DataFrame:
     """Each staged row made flat: its own fields, and the size and extremes of its two arrays."""
@@ -59,6 +65,36 @@ def rows_per_table_and_day(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def covered_rows(warehouse: Warehouse, name: str) -> DataFrame:
+    """In column ``name``, the rows that staging and each of the six tables cover on each day."""
+    staged = warehouse.read(STAGING).groupBy(F.lit(STAGING.name), start_day()).count()
+    tables = rows_per_table_and_day(warehouse).drop("row_count")
+    return tables.union(staged).withColumnRenamed("rows_covered", name)
+
+
+def storage_per_day(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
+    """For each of ``tables`` and each day with rows: rows, distinct turn keys, files and bytes."""
+    listed = [
+        dict(zip(_FILES.names, (table.name, day, *totals), strict=True))
+        for table in tables
+        for day, totals in warehouse.file_totals(table).items()
+    ]
+    files = warehouse.spark.createDataFrame(pa.Table.from_pylist(listed, _FILES))
+    keys = stack(
+        warehouse.scan(table).select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.partition_by).alias("day"),
+            F.struct(*TURN_KEY).alias("key"),
+        )
+        for table in tables
+    )
+    rows = keys.groupBy("table_name", "day").agg(
+        F.count("*").alias("rows"), F.count_distinct("key").alias("turn_keys")
+    )
+    dated = files.withColumn("day", F.col("day").cast("date"))
+    return join_matching_nulls(rows, dated, ["table_name", "day"])
+
+
 def _by_day_and_version(
     warehouse: Warehouse, marts: Sequence[Model], *measures: Column
 ) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import types as T
 
 from turnmart.models.catalog import ALL_MODELS, Model
 from turnmart.operators.joins import stack
-from turnmart.plans.staging import QUARANTINE, STAGING, load_time
+from turnmart.plans.staging import QUARANTINE, STAGING, check_load, load_time, stage_turns
 from turnmart.plans.transform import run_transform
 from turnmart.runtime import cached, concurrently
 from turnmart.schema import LOGGED_TURN
-from turnmart.sources.jsonl import bad_lines, check_lines, good_turns
+from turnmart.sources.jsonl import bad_lines
 from turnmart.sources.landing import ARCHIVE, WAITING, LandingZone
 from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Change, Warehouse
@@ -26,13 +26,15 @@ def run_from_files(
     landing: LandingZone,
     models: Sequence[Model] = ALL_MODELS,
     schema: T.StructType = LOGGED_TURN,
+    autodetect: bool = False,
 ) -> None:
     """Stage and archive the waiting files, then transform the loads that are not transformed yet.
 
     The first run builds the tables and later ones update them. Without waiting files a run
-    changes nothing, except that it completes a run that stopped.
+    changes nothing, except that it completes a run that stopped. With ``autodetect`` staging keeps
+    undeclared fields too; they reach a fact only if its model names them.
     """
-    ingest(warehouse, landing, schema=schema)
+    ingest(warehouse, landing, schema=schema, autodetect=autodetect)
     pending = pending_loads(warehouse, models)
     day = F.col(STAGING.partition_by).cast("string")
     loads = dict(STAGING.with_day(pending).select(F.unix_micros("loaded_at"), day).collect())
@@ -63,6 +65,7 @@ def ingest(
     landing: LandingZone,
     listing: DataFrame | None = None,
     schema: T.StructType = LOGGED_TURN,
+    autodetect: bool = False,
 ) -> None:
     """Append the good lines of unseen uploads to staging, then archive the uploads.
 
@@ -76,7 +79,7 @@ def ingest(
         ledger = warehouse.read(LEDGER) if warehouse.exists(LEDGER) else None
         uploads = change.hold(unseen_uploads(listing, ledger))
         if ledger is None or not uploads.isEmpty():
-            _load_uploads(change, landing, uploads, schema)
+            _load_uploads(change, landing, uploads, schema, autodetect)
     waiting = listing.where(F.col("folder") == WAITING)
     landing.archive(waiting.join(warehouse.read(LEDGER), "file_id", "left_semi"))
 
@@ -104,22 +107,25 @@ def unseen_uploads(listing: DataFrame, ledger: DataFrame | None) -> DataFrame:
 
 
 def _load_uploads(
-    change: Change, landing: LandingZone, uploads: DataFrame, schema: T.StructType
+    change: Change, landing: LandingZone, uploads: DataFrame, schema: T.StructType, autodetect: bool
 ) -> None:
     now = load_time()
-    checked = check_lines(landing.lines(uploads.where(F.col("status") == "loaded")), schema)
+    lines = landing.lines(uploads.where(F.col("status") == "loaded"))
+    checked = check_load(lines, schema, autodetect)
     with cached(checked):
         counts = checked.groupBy("entry").agg(
             F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
             F.count("reason").alias("bad_lines"),
         )
         outputs = {
-            STAGING: good_turns(checked),
             QUARANTINE: bad_lines(checked).join(uploads.drop("status"), "entry"),
             LEDGER: uploads.join(counts, "entry", "left").fillna(0),
         }
 
         def append(table: Table) -> None:
-            change.add(table, outputs[table].drop("entry").withColumn("loaded_at", now))
+            if table is STAGING:
+                stage_turns(change, checked, schema, now)
+            else:
+                change.add(table, outputs[table].drop("entry").withColumn("loaded_at", now))
 
-        concurrently(landing.spark, append, outputs)
+        concurrently(landing.spark, append, [STAGING, *outputs])

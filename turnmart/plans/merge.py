@@ -1,4 +1,4 @@
-"""Merging rows into a stored table by key, rewriting only the days that lose rows."""
+"""Merging rows into a stored table by key, rewriting only the files that lose rows."""
 
 from typing import NamedTuple
 
@@ -11,6 +11,7 @@ from turnmart.operators.joins import (
     join_matching_nulls,
     matching,
     row_bytes,
+    sift,
     stack,
 )
 from turnmart.sources.tables import Day, Table
@@ -44,33 +45,40 @@ def upsert(
     """Stage ``batch`` in place of all stored rows of its keys, whatever day those lie in.
 
     ``replaced`` says instead which stored rows go: those that match one of its rows in all its
-    columns. Unless those tell the day, the key columns of the whole table are searched. A day
-    that only gains rows gets new files, and one that loses rows is rewritten.
+    columns. Unless those tell the day, the key columns of the whole table are searched. The
+    batch goes into new files, and of the stored files only those that lose a row are rewritten.
 
-    Of a batch's keys only the few that are really stored matter to the rewrite. If they measure
-    at most ``max_broadcast_bytes``, the rows that stay are copied from file to file; otherwise
-    they go through a shuffled join.
+    Rows that stay are copied from file to file. If the keys that go measure more than
+    ``max_broadcast_bytes``, the rows that their Bloom filter cannot clear go through a shuffle.
     """
     if not change.warehouse.exists(table):
         return Merged(change.add(table, batch).changed_days, 0)
 
     keys = batch.select(*table.key) if replaced is None else replaced
     searched = days_of(table, keys) if table.day_of in keys.columns else None
-    stored = change.warehouse.scan(table, searched)
-    found = matching(stored, keys, max_broadcast_bytes)
-    found = change.hold(found.groupBy(table.partition_by, *keys.columns).count())
-    size = row_bytes(keys.columns)
-    per_day = found.groupBy(F.col(table.partition_by).cast("string").alias("day"))
-    losses = per_day.agg(F.sum("count").alias("rows"), F.sum(size).alias("size")).collect()
-
-    days, gone = [loss.day for loss in losses], found.select(*keys.columns)
-    losing = stored.where(table.in_days(days))
+    day = F.col(table.partition_by).cast("string").alias("day")
+    stored = change.warehouse.scan(table, searched, with_file=True)
+    found = matching(stored.select(day, "_file", *keys.columns), keys, max_broadcast_bytes)
+    found = change.hold(found.groupBy(*found.columns).count())
+    losses = (
+        found.groupBy("day")
+        .agg(
+            F.sort_array(F.collect_set("_file")).alias("files"),
+            F.sum("count").alias("rows"),
+            F.sum(row_bytes(keys.columns)).alias("size"),
+        )
+        .collect()
+    )
+
+    stale, gone = {loss.day: loss.files for loss in losses}, found.select(*keys.columns)
+    losing = change.warehouse.scan_files(table, stale)
     if sum(loss.size for loss in losses) <= max_broadcast_bytes:
         kept = join_matching_nulls(losing, F.broadcast(gone), keys.columns, "left_anti")
-        write = change.add(table, batch, days, kept)
     else:
-        kept = join_matching_nulls(losing, gone.hint("merge"), keys.columns, "left_anti")
-        write = change.add(table, stack([kept, batch]), days)
+        doubtful, kept = sift(losing, gone)
+        spared = join_matching_nulls(doubtful, gone.hint("merge"), keys.columns, "left_anti")
+        batch = stack([spared, batch])
+    write = change.revise(table, batch, stale, kept)
     return Merged(write.changed_days, sum(loss.rows for loss in losses))
 
 

@@ -7,6 +7,7 @@ the tables, call the job it names with a ``Warehouse`` of your own.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnmart.functions.turns import document_count, evaluation_count
 from turnmart.models import facts
@@ -14,18 +15,26 @@ from turnmart.models.catalog import (
     COSTS,
     DOCUMENTS,
     EVALUATIONS,
+    FURTHER_FLAGS,
     PERFORMANCE,
     SUCCESS,
+    SUMMARIES,
     TURNS,
     Model,
     priced_models,
 )
 from turnmart.operators.deduplicate import latest_statements
+from turnmart.operators.incremental import latest
+from turnmart.operators.joins import join_matching_nulls, stack
 from turnmart.plans.backfill import backfill
 from turnmart.plans.catch_up import catch_up
-from turnmart.plans.inventory import rows_per_table_and_day
+from turnmart.plans.erase import erase
+from turnmart.plans.inventory import covered_rows, rows_per_table_and_day
 from turnmart.plans.staging import QUARANTINE, STAGING, expire, rows_per_load
 from turnmart.plans.transform import run_transform
+from turnmart.reports.stored import refresh_dashboard, report_on_facts, report_table
+from turnmart.reports.summaries import trends
+from turnmart.runtime import materialize
 from turnmart.schema import TURN_KEY
 from turnmart.sources.datasets import daily_load, log_files, log_lines, next_load, token_prices
 from turnmart.sources.detection import field_census
@@ -162,6 +171,38 @@ def backfill_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_per_table_and_day(_backfilled(spark, data_dir, models))
 
 
+def capability_flags_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry all fifteen flags through two runs, and read the funnel from the stored fact."""
+    warehouse = _updated(spark, data_dir, [EVALUATIONS.configured(extra_columns=FURTHER_FLAGS)])
+    funnel = report_on_facts(warehouse, "capability_funnel")
+    return funnel.select("graph_version", "stage", "stage_name", "entered", "assessed", "survived")
+
+
+def dashboard_refresh_from_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a delivery, expire staging, write the dashboard's reports, and read the scorecard."""
+    warehouse = _updated(spark, data_dir, [TURNS, DOCUMENTS, EVALUATIONS])
+    warehouse.write(STAGING, stack(load(spark, data_dir) for load in (daily_load, next_load)))
+    expire(warehouse)
+    refresh_dashboard(warehouse, token_prices(spark, data_dir))
+    return warehouse.read(report_table("turn_scorecard")).drop("first_failed_node")
+
+
+def refresh_trend_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the daily summaries current through a delivery, and give the trends that they hold."""
+    return trends(_updated(spark, data_dir, [TURNS, SUMMARIES]).read(SUMMARIES.table))
+
+
+def erase_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the threads of the latest load, and count each table's days before and after."""
+    staging, models = daily_load(spark, data_dir), priced_models(token_prices(spark, data_dir))
+    warehouse = _built(spark, data_dir, models)
+    warehouse.write(STAGING, staging)
+    before = materialize(covered_rows(warehouse, "covered_before"))
+    erase(warehouse, staging.where(F.col("loaded_at") == latest(staging, "loaded_at")), models)
+    after = covered_rows(warehouse, "covered_after")
+    return join_matching_nulls(before, after, ["table_name", "day"], "left").fillna(0)
+
+
 def turn_cost_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the view ``turn_costs``, with the cost of every single turn, and read it."""
     turns = facts.conversation_turns(daily_load(spark, data_dir))

@@ -1,6 +1,7 @@
 """Filling the nested staging table from raw lines, and expiring it."""
 
 from datetime import UTC, datetime, timedelta
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from turnmart.plans.merge import distinct_days
 from turnmart.runtime import cached, concurrently
 from turnmart.schema import LOGGED_TURN
 from turnmart.sources.detection import with_detected_schema
+from turnmart.sources.evolution import converted, merged_schema, outgrown
 from turnmart.sources.jsonl import bad_lines, check_lines, good_lines, good_turns
 from turnmart.sources.tables import Table
-from turnmart.sources.warehouse import Warehouse
+from turnmart.sources.warehouse import Change, Warehouse
 
-STAGING = Table("daily_load", partition_by="load_day", day_of="loaded_at")
+STAGING = Table("daily_load", partition_by="load_day", day_of="loaded_at", arrangement="as is")
 QUARANTINE = Table("quarantine")
 
 RETENTION = timedelta(days=3)
@@ -39,21 +41,40 @@ def load_lines(
     ``autodetect`` asks for all fields, in types detected from all the good lines.
     """
     now = load_time(loaded_at)
-    checked = check_lines(lines, schema, keep_good_text=autodetect)
-    if autodetect:
-        checked = checked.drop("record")
+    checked = check_load(lines, schema, autodetect)
     with warehouse.change([STAGING, QUARANTINE]) as change, cached(checked):
-        if autodetect:
-            own_columns = ["loaded_at", STAGING.partition_by]
-            turns = with_detected_schema(good_lines(checked), schema, own_columns)
-        else:
-            turns = good_turns(checked)
-        outputs = {STAGING: turns, QUARANTINE: bad_lines(checked)}
-        concurrently(
-            warehouse.spark,
-            lambda table: change.add(table, outputs[table].withColumn("loaded_at", now)),
-            outputs,
-        )
+        steps = [
+            lambda: stage_turns(change, checked, schema, now),
+            lambda: change.add(QUARANTINE, bad_lines(checked).withColumn("loaded_at", now)),
+        ]
+        concurrently(warehouse.spark, call, steps)
+
+
+def check_load(lines: DataFrame, schema: T.StructType, autodetect: bool) -> DataFrame:
+    """The checked lines of a load. For ``autodetect`` the good ones are left unparsed."""
+    checked = check_lines(lines, schema, keep_good_text=autodetect)
+    return checked.drop("record") if autodetect else checked
+
+
+def stage_turns(change: Change, checked: DataFrame, schema: T.StructType, now: Column) -> None:
+    """Append the good lines of ``check_load`` to staging, which gains whatever fields they bring.
+
+    If their values outgrow a stored type, the few days of staging are rewritten in the wider one.
+    """
+    warehouse = change.warehouse
+    stored = warehouse.read(STAGING) if warehouse.exists(STAGING) else None
+    if "record" in checked.columns:
+        turns = good_turns(checked)
+    else:
+        known = stored.drop("loaded_at").schema if stored else T.StructType()
+        own_columns = ["loaded_at", STAGING.partition_by]
+        turns = with_detected_schema(good_lines(checked), schema, own_columns, known)
+    turns = turns.withColumn("loaded_at", now)
+    merged = stored and merged_schema(stored.schema, turns.schema)
+    if stored and outgrown(stored.schema, merged, STAGING.name):
+        change.rebuild(STAGING, converted(turns, merged).union(converted(stored, merged)))
+    else:
+        change.add(STAGING, turns)
 
 
 def expire(

@@ -11,6 +11,7 @@ from turnmart.models.catalog import ALL_MODELS, Fact, Mart, Model, facts_of, mar
 from turnmart.operators.incremental import is_after, prefer_fresh
 from turnmart.plans.merge import upsert
 from turnmart.runtime import concurrently
+from turnmart.sources.tables import Day
 from turnmart.sources.warehouse import Change, Warehouse
 
 
@@ -24,7 +25,8 @@ def run_transform(
 
     A missing table, or every table on a ``full_refresh``, is built from all its input. An
     existing fact takes the rows past its own high-water mark and merges them by key. An existing
-    mart recomputes the groups within its lookback and merges those.
+    mart recomputes the groups within its lookback and merges those. One without a lookback has
+    the days that its fact's merge touches replaced along with that merge.
 
     A run on the same staging changes nothing, and a stopped run is completed by repeating it.
     """
@@ -36,8 +38,11 @@ def run_transform(
             change.rebuild(model.table, model.build(source))
         elif is_fact:
             taken = staging.where(is_after(warehouse.high_water_mark(model.table)))
-            upsert(change, model.table, model.build(taken))
-        else:
+            days = upsert(change, model.table, model.build(taken)).days
+            for mart in marts_of(models):
+                if mart.source == model.table and mart.lookback_days is None:
+                    follow_fact(change, mart, days)
+        elif model.lookback_days is not None:
             _refresh_lookback(change, model)
 
     tables = [*tables_of(models), *(mart.source for mart in marts_of(models))]
@@ -46,6 +51,12 @@ def run_transform(
             concurrently(warehouse.spark, partial(update, change), layer)
 
 
+def follow_fact(change: Change, mart: Mart, days: Sequence[Day]) -> None:
+    """Recompute the ``days`` of an existing mart that this change alters in its fact."""
+    if days and change.warehouse.exists(mart.table):
+        change.add(mart.table, mart.build(change.preview(mart.source, days)), replacing=days)
+
+
 def _refresh_lookback(change: Change, mart: Mart) -> None:
     """Recompute a mart from some days before its latest date, or before the epoch, on."""
     warehouse, table = change.warehouse, mart.table

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from turnmart.functions.dates import start_day, week_start
 from turnmart.functions.turns import turn_passed
-from turnmart.models.pricing import cost, is_metered, metered_totals, priced_turns, with_prices
+from turnmart.models.pricing import (
+    cost,
+    is_metered,
+    metered_totals,
+    price_list,
+    priced_turns,
+    with_prices,
+)
 from turnmart.operators.unnest import evaluations
 from turnmart.schema import ATTEMPT, TOKEN_COUNTS
 
@@ -49,6 +56,7 @@ def repricing(turns: DataFrame, prices: DataFrame | None) -> DataFrame:
     row per version before it meets the configured price lists.
     """
     totals = turns.where(is_metered()).groupBy("graph_version").agg(*metered_totals())
+    prices = price_list(turns.sparkSession) if prices is None else prices
     renamed = prices.withColumnRenamed("graph_version", "price_version")
     price_lists = renamed.agg(F.collect_list(F.struct(*renamed.columns))).scalar()
     repriced = (

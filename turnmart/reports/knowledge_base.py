@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnmart.functions.dates import HOUR, time_slot
@@ -11,7 +11,7 @@ from turnmart.functions.turns import turn_passed
 from turnmart.operators.cooccurrence import frequent_pairs
 from turnmart.operators.graph import connected_components
 from turnmart.operators.hierarchy import roll_up
-from turnmart.operators.joins import join_matching_nulls, stack
+from turnmart.operators.joins import matching, salted_lookup, stack
 from turnmart.operators.ordered import over_earlier_rows
 from turnmart.operators.unnest import documents
 from turnmart.runtime import materialize
@@ -64,7 +64,7 @@ def document_groups(
     links = frequent_pairs(staging.select(DOCUMENT_IDS), min_turns, min_overlap)
     members = connected_components(links.select("item_a", "item_b"))
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
-    grouped = join_matching_nulls(members, sizes, ["component"]).withColumnRenamed("node", "doc_id")
+    grouped = salted_lookup(members, sizes, ["component"]).withColumnRenamed("node", "doc_id")
     known = documents(staging, doc_id="metadata.id").dropna().distinct()
     return known.join(grouped, "doc_id", "left").select(
         "doc_id",
@@ -77,13 +77,15 @@ def content_history(docs: DataFrame, popular_above: int = POPULAR_RETRIEVALS) ->
     """The revisions of each document, each valid from its first sighting until the next one's.
 
     A popular document is never sorted in one task. Its sightings are folded into stretches of
-    equal content hour by hour, and only the stretches are then joined up and numbered.
+    equal content hour by hour, and only the stretches are then joined up and numbered. Digests
+    stand for the texts throughout, which are looked up once per revision at the end.
     """
     in_time = {"order": "valid_from", "block": time_slot("valid_from", HOUR), "keys": ["doc_id"]}
-    stretches = materialize(_stretches(docs, popular_above))
-    latest_content = F.struct("valid_from", "doc_content")
+    seen = documents(docs, ["timestamp_start"], doc_id="metadata.id", doc_content="content")
+    stretches = materialize(_stretches(_sightings(seen.dropna()), popular_above))
+    latest_content = F.struct("valid_from", "digest")
     compared = over_earlier_rows(stretches, "previous", F.max, latest_content, **in_time)
-    changed = (~F.col("previous.doc_content").eqNullSafe(F.col("doc_content"))).cast("long")
+    changed = (~F.col("previous.digest").eqNullSafe(F.col("digest"))).cast("long")
     compared = materialize(compared.withColumn("changed", changed).drop("previous"))
     numbered = over_earlier_rows(compared, "earlier", F.sum, F.col("changed"), **in_time)
 
@@ -91,36 +93,51 @@ def content_history(docs: DataFrame, popular_above: int = POPULAR_RETRIEVALS) ->
     endings = numbered.where((F.col("changed") == 1) & F.col("earlier").isNotNull()).select(
         "doc_id", F.col("earlier").alias("revision"), F.col("valid_from").alias("valid_to")
     )
-    return (
+    revisions = materialize(
         stack([own, endings])
         .groupBy("doc_id", "revision")
         .agg(
-            F.max("doc_content").alias("doc_content"),
+            F.max("digest").alias("digest"),
             F.sum("sightings").alias("sightings"),
             F.min("valid_from").alias("valid_from"),
             F.max("valid_to").alias("valid_to"),
         )
     )
+    texts = seen.select("doc_content").distinct().withColumn("digest", _digest("doc_content"))
+    return salted_lookup(revisions, texts, ["digest"]).select(
+        "doc_id", "revision", "doc_content", "sightings", "valid_from", "valid_to"
+    )
+
+
+def _digest(content: Column | str) -> Column:
+    return F.unhex(F.sha2(content, 256))
+
+
+def _sightings(seen: DataFrame) -> DataFrame:
+    """Each document's ``digest`` at each instant. Texts are compared only where it has several."""
+    instant, digest = ["doc_id", "timestamp_start"], F.col("digest")
+    digests = materialize(
+        seen.select(*instant, _digest("doc_content").alias("digest"))
+        .groupBy(*instant)
+        .agg(F.max(digest).alias("digest"), (F.min(digest) != F.max(digest)).alias("disputed"))
+    )
+    disputed = matching(seen, digests.where("disputed").select(*instant))
+    settled = disputed.groupBy(*instant).agg(_digest(F.max("doc_content")).alias("digest"))
+    return digests.where("NOT disputed").drop("disputed").union(materialize(settled))
 
 
-def _stretches(docs: DataFrame, popular_above: int) -> DataFrame:
+def _stretches(sightings: DataFrame, popular_above: int) -> DataFrame:
     """Series of sightings with equal content, those of popular documents cut at the full hours."""
-    retrievals = materialize(documents(docs, doc_id="metadata.id").groupBy("doc_id").count())
+    retrievals = materialize(sightings.groupBy("doc_id").count())
     least_share = retrievals.agg(F.sum("count") / MAX_POPULAR).scalar()
     popular = retrievals.where(F.col("count") > F.greatest(least_share, F.lit(popular_above)))
-    sightings = (
-        documents(docs, ["timestamp_start"], doc_id="metadata.id", doc_content="content")
-        .dropna()
-        .groupBy("doc_id", "timestamp_start")
-        .agg(F.max("doc_content").alias("doc_content"))
-        .join(F.broadcast(popular), "doc_id", "left")
-        .withColumn("hour", F.when(F.col("count").isNotNull(), time_slot("timestamp_start", HOUR)))
-    )
     in_order = Window.partitionBy("doc_id", "hour").orderBy("timestamp_start")
     return (
-        sightings.withColumn("changed", F.lag("doc_content").over(in_order) != F.col("doc_content"))
+        sightings.join(F.broadcast(popular), "doc_id", "left")
+        .withColumn("hour", F.when(F.col("count").isNotNull(), time_slot("timestamp_start", HOUR)))
+        .withColumn("changed", F.lag("digest").over(in_order) != F.col("digest"))
         .withColumn("stretch", F.count_if("changed").over(in_order))
-        .groupBy("doc_id", "hour", "stretch", "doc_content")
+        .groupBy("doc_id", "hour", "stretch", "digest")
         .agg(F.count("*").alias("sightings"), F.min("timestamp_start").alias("valid_from"))
         .drop("hour", "stretch")
     )

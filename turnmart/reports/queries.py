@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnmart.models.catalog import COSTS
 from turnmart.models.marts import daily_token_totals
+from turnmart.models.summaries import latency_histograms, thread_sketches
 from turnmart.operators.incremental import merge_new_rows, merge_recent_groups
 from turnmart.operators.unnest import documents, evaluations
 from turnmart.reports import (
@@ -295,12 +296,12 @@ def stale_mart_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unique_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's threads, and estimate 1, 7 and 28 days from the sketches."""
     warehouse, table = Warehouse.temporary(spark), summaries.THREAD_SKETCHES
-    warehouse.write(table, summaries.thread_sketches(daily_load(spark, data_dir)))
+    warehouse.write(table, thread_sketches(daily_load(spark, data_dir)))
     return summaries.active_threads(warehouse.read(table))
 
 
 def approx_latency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a histogram of each day's latencies, and give weekly percentiles from those."""
     warehouse, table = Warehouse.temporary(spark), summaries.LATENCY_HISTOGRAMS
-    warehouse.write(table, summaries.latency_histograms(daily_load(spark, data_dir)))
+    warehouse.write(table, latency_histograms(daily_load(spark, data_dir)))
     return summaries.weekly_percentiles(warehouse.read(table))

@@ -9,6 +9,12 @@ from turnmart.functions.turns import SCORE_BANDS, document_count, score_band, to
 from turnmart.operators.unnest import documents
 from turnmart.schema import TURN_KEY
 
+QUALITY_FLAGS = {
+    "faithfulness_pct": "faithfulness",
+    "document_relevance_pct": "document_relevance",
+    "key_info_pct": "includes_key_info",
+}
+
 
 def daily_quality(docs: DataFrame) -> DataFrame:
     """Volume, scores and mean reranking gain per day, version and document source."""
@@ -54,12 +60,10 @@ def index_comparison(docs: DataFrame) -> DataFrame:
 
 def score_against_quality(staging: DataFrame) -> DataFrame:
     """Faithfulness, relevance and completeness of answers by version and best retrieval score."""
-    flags = {
-        "faithfulness_pct": "faithfulness",
-        "document_relevance_pct": "document_relevance",
-        "key_info_pct": "includes_key_info",
-    }
-    rates = (pooled_pass_percent(f"evaluations.{flag}").alias(name) for name, flag in flags.items())
+    rates = (
+        pooled_pass_percent(f"evaluations.{flag}").alias(name)
+        for name, flag in QUALITY_FLAGS.items()
+    )
     return (
         staging.where(document_count() > 0)
         .groupBy("graph_version", score_band(top_score()).alias("score_band"))

@@ -1,6 +1,7 @@
 """The reports that can run on a warehouse's facts, and so cover its whole history."""
 
 import inspect
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +14,13 @@ from turnmart.reports import (
     knowledge_base,
     latency,
     quality,
+    questions,
+    rejoined,
     retrieval,
     versions,
 )
+from turnmart.runtime import concurrently
+from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Warehouse
 
 FACT_REPORTS = {
@@ -41,20 +46,79 @@ FACT_REPORTS = {
     "retrieval_index_comparison": retrieval.index_comparison,
     "retrieval_quality_daily": retrieval.daily_quality,
     "retrieval_score_drift": retrieval.score_drift,
+    "retrieval_score_vs_quality": rejoined.score_against_quality,
     "section_tree_rollup": knowledge_base.section_rollup,
     "slow_incidents": latency.slow_incidents,
     "success_trend_7d": quality.success_trend,
     "thread_retention_weekly": conversations.thread_retention,
     "token_usage_daily": costs.token_usage,
+    "turn_scorecard": rejoined.turn_scorecard,
     "version_comparison": versions.comparison,
 }
 
+# Reports that take staged turns: the first two without their evaluations, the others with them.
+TURN_REPORTS = {"missing_turns": audits.missing_turns, "slowest_turns_daily": latency.slowest_turns}
+JUDGED_TURN_REPORTS = {
+    "approx_frequent_questions": questions.frequent,
+    "cost_per_passed_turn": costs.cost_per_pass,
+    "failure_streaks": conversations.failure_streaks,
+    "latency_by_path": latency.breakdown_by_path,
+    "path_transitions": conversations.path_transitions,
+    "quality_by_turn_depth": conversations.quality_by_depth,
+    "routing_outcomes": quality.routing_outcomes,
+    "thread_summary": conversations.thread_summary,
+    "top_failing_questions": questions.top_failing,
+    "version_question_regressions": questions.regressions,
+    "version_significance": versions.significance,
+}
+REPORTS = FACT_REPORTS | TURN_REPORTS | JUDGED_TURN_REPORTS
+
+DASHBOARD = (
+    "turn_scorecard",
+    "thread_summary",
+    "missing_turns",
+    "routing_outcomes",
+    "retrieval_score_vs_quality",
+    "version_significance",
+    "top_failing_questions",
+    "slowest_turns_daily",
+)
+
 _FACTS = {"turns": TURNS.table, "docs": DOCUMENTS.table, "evals": EVALUATIONS.table}
 
 
 def report_on_facts(warehouse: Warehouse, name: str, prices: DataFrame | None = None) -> DataFrame:
-    """Run one of ``FACT_REPORTS``, giving it the stored facts that its arguments name."""
-    report = FACT_REPORTS[name]
-    wanted = inspect.signature(report).parameters
+    """Run one of ``REPORTS``, giving it the stored facts that its arguments name."""
+    return _reports(warehouse, [name], prices)[name]
+
+
+def _reports(
+    warehouse: Warehouse, names: Sequence[str], prices: DataFrame | None
+) -> dict[str, DataFrame]:
+    arguments = {name: inspect.signature(REPORTS[name]).parameters for name in names}
+    wanted = set().union(*arguments.values())
     inputs = {fact: warehouse.read(table) for fact, table in _FACTS.items() if fact in wanted}
-    return report(**inputs, **({"prices": prices} if "prices" in wanted else {}))
+    inputs["prices"] = prices
+    if JUDGED_TURN_REPORTS.keys() & names:
+        facts = (warehouse.read(fact.table) for fact in (TURNS, EVALUATIONS))
+        inputs["staging"] = rejoined.judged_turns(*facts)
+    elif "staging" in wanted:
+        inputs["staging"] = rejoined.logged_turns(warehouse.read(TURNS.table))
+    return {
+        name: REPORTS[name](**{key: inputs[key] for key in inputs.keys() & own})
+        for name, own in arguments.items()
+    }
+
+
+def report_table(name: str) -> Table:
+    """The table in which ``refresh_dashboard`` keeps a report."""
+    return Table(f"report_{name}", arrangement="as is")
+
+
+def refresh_dashboard(
+    warehouse: Warehouse, prices: DataFrame | None = None, names: Sequence[str] = DASHBOARD
+) -> None:
+    """Write the named reports anew from the stored facts."""
+    warehouse.recover(list(_FACTS.values()))
+    reports = {report_table(n): rows for n, rows in _reports(warehouse, names, prices).items()}
+    concurrently(warehouse.spark, lambda table: warehouse.write(table, reports[table]), reports)

@@ -1,33 +1,20 @@
-"""Small daily summaries that merge, so that longer periods need no second look at the turns."""
+"""Trends from merged daily summaries, which need no second look at the turns."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnmart.functions.dates import days_back, start_day, week_start
+from turnmart.functions.dates import days_back, week_start
 from turnmart.functions.turns import seconds
-from turnmart.operators.quantiles import log_bucket, nearest_rank
+from turnmart.operators.joins import join_matching_nulls
+from turnmart.operators.quantiles import nearest_rank
 from turnmart.reports.latency import DAY_AND_VERSION, LATENCY_PERCENTILES
 from turnmart.sources.tables import Table
 
 THREAD_SKETCHES = Table("thread_sketches_daily", key=DAY_AND_VERSION)
 LATENCY_HISTOGRAMS = Table("latency_histograms_daily", key=DAY_AND_VERSION)
 
-# 2 ** 14 registers: at most 16 KiB per sketch, for a standard error of 0.8%.
-SKETCH_BITS = 14
-
-
-def thread_sketches(turns: DataFrame) -> DataFrame:
-    """Per day and version, the number of turns and a HyperLogLog sketch of their threads."""
-    # Sketches pass over empty strings, so ids go in as hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64("thread_id"), SKETCH_BITS)
-    return (
-        turns.dropna(subset=["thread_id", "timestamp_start"])
-        .groupBy(start_day(), "graph_version")
-        .agg(F.count("*").alias("turns"), sketch.alias("threads"))
-    )
-
 
 def active_threads(sketches: DataFrame, periods: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """Estimated distinct threads per version over the periods of days that end with each day."""
@@ -40,32 +27,31 @@ def active_threads(sketches: DataFrame, periods: Sequence[int] = (1, 7, 28)) ->
     return sketches.withColumns(merged).drop("threads")
 
 
-def latency_histograms(turns: DataFrame) -> DataFrame:
-    """Per day and version, the answer latencies counted in buckets that are 0.8% wide.
+def weekly_percentiles(histograms: DataFrame) -> DataFrame:
+    """Latency percentiles per week and version, each within 0.8% of the exact value."""
+    weeks = histograms.withColumn("week_start", week_start("day"))
+    return _merged_percentiles(weeks, ("week_start", "graph_version"))
+
 
-    From a millisecond to an hour that makes fewer than 2,000 buckets, whatever the traffic.
-    """
-    latency, bucket = F.col("graph_latency_ms"), F.struct("bucket", "turns", "highest_ms")
-    return (
-        turns.dropna(subset=["timestamp_start", "graph_latency_ms"])
-        .groupBy(start_day(), "graph_version", log_bucket(latency).alias("bucket"))
-        .agg(F.count("*").alias("turns"), F.max(latency).alias("highest_ms"))
-        .groupBy(*DAY_AND_VERSION)
-        .agg(F.sort_array(F.collect_list(bucket)).alias("buckets"))
+def trends(summaries: DataFrame, days: int = 7) -> DataFrame:
+    """Per day and version: turns, active threads, and latency percentiles over ``days``."""
+    ahead = F.explode(F.sequence("day", F.date_add("day", days - 1)))
+    trailing = _merged_percentiles(summaries.withColumn("day", ahead), DAY_AND_VERSION).select(
+        *DAY_AND_VERSION,
+        *(F.col(name).alias(f"p{rank}_{days}d_s") for name, rank in LATENCY_PERCENTILES.items()),
     )
+    active = active_threads(summaries.drop("buckets"))
+    return join_matching_nulls(active, trailing, DAY_AND_VERSION, "left")
 
 
-def weekly_percentiles(histograms: DataFrame) -> DataFrame:
-    """Latency percentiles per week and version, each within 0.8% of the exact value."""
-    key = ("week_start", "graph_version")
-    week = Window.partitionBy(*key)
+def _merged_percentiles(histograms: DataFrame, key: Sequence[str]) -> DataFrame:
+    period = Window.partitionBy(*key)
     buckets = (
-        histograms.withColumn("week_start", week_start("day"))
-        .select(*key, F.inline("buckets"))
+        histograms.select(*key, F.inline("buckets"))
         .groupBy(*key, "bucket")
         .agg(F.sum("turns").alias("in_bucket"), seconds(F.max("highest_ms")).alias("highest_s"))
-        .withColumn("turns", F.sum("in_bucket").over(week))
-        .withColumn("so_far", F.sum("in_bucket").over(week.orderBy("bucket")))
+        .withColumn("turns", F.sum("in_bucket").over(period))
+        .withColumn("so_far", F.sum("in_bucket").over(period.orderBy("bucket")))
     )
     reached = {
         name: F.col("so_far") >= nearest_rank(percent, F.col("turns"))

@@ -4,13 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from turnmart.runtime import WRITE_SETTINGS
+
 SETTINGS = {
-    # Splits hot partitions in joins and writes, and broadcasts by measured size.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike INT96, these timestamps have statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **WRITE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -11,16 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnmart.functions.json_values import ISO_INSTANT
+from turnmart.functions.json_values import (
+    ISO_INSTANT,
+    LOGGED_AS,
+    OTHER_MEMBERS,
+    from_variant,
+    logged_name,
+)
+from turnmart.runtime import materialize
 from turnmart.schema import LOGGED_TURN
-from turnmart.sources.tables import quoted
+from turnmart.sources.evolution import FILLED_LEVELS, merged_schema
 
-MAX_DETECTED_FIELDS = 10_000
+# These two only decide whether a value is kept in a field of its own or in a map.
+MAX_MEMBERS = 500
+MAX_FIELDS = 5_000
 
 _SCALAR_TYPES = {"boolean": T.BooleanType(), "timestamp": T.TimestampType(), "long": T.LongType()}
-
-# Stands in for the fields of an object that has none, which Parquet could not store.
-_NO_FIELDS = {"_empty": T.StringType()}
+_TEXTS = T.MapType(T.StringType(), T.StringType())
+_OTHERS = T.StructField(OTHER_MEMBERS, _TEXTS, metadata={OTHER_MEMBERS: True})
 
 
 def field_census(lines: DataFrame, declared: T.StructType = LOGGED_TURN) -> DataFrame:
@@ -37,13 +45,14 @@ def field_census(lines: DataFrame, declared: T.StructType = LOGGED_TURN) -> Data
     )
 
 
-def _paths_of(kind: T.DataType, path: str = "") -> Iterator[str]:
+def _paths_of(kind: T.DataType, spell: Callable[[str], str] = str, path: str = "") -> Iterator[str]:
     yield path
     if isinstance(kind, T.StructType):
         for field in kind:
-            yield from _paths_of(field.dataType, f"{path}.{field.name}")
+            if (name := logged_name(field)) is not None:
+                yield from _paths_of(field.dataType, spell, f"{path}.{spell(name)}")
     elif isinstance(kind, T.ArrayType):
-        yield from _paths_of(kind.elementType, f"{path}[]")
+        yield from _paths_of(kind.elementType, spell, f"{path}[]")
 
 
 def _count_fields(lines: DataFrame, spell: Callable[[str], str], oversized: str) -> DataFrame:
@@ -107,36 +116,44 @@ def _count_fields(lines: DataFrame, spell: Callable[[str], str], oversized: str)
 
 
 def detect_schema(
-    lines: DataFrame, declared: T.StructType = LOGGED_TURN, max_fields: int = MAX_DETECTED_FIELDS
+    lines: DataFrame,
+    declared: T.StructType = LOGGED_TURN,
+    stored: T.StructType = T.StructType(),
+    max_fields: int = MAX_FIELDS,
 ) -> T.StructType:
-    """The narrowest nested schema that holds every line that is a JSON object.
+    """The narrowest nested schema that holds every value of every line that is a JSON object.
 
     Whole and fractional numbers together make a double, and any other mix a string. A field
     that never has a value is left out, unless it is ``declared``: the models count on those.
+
+    A schema cannot grow with the data. The members of an object with over ``MAX_MEMBERS`` names,
+    which is really a map, and the rarest beyond ``max_fields`` are kept in a map of their object's
+    other members. Declared and ``stored`` fields always keep their own.
     """
-    # Written in hexadecimal, a name cannot be mistaken for a path.
-    census = _count_fields(lines, lambda name: name.encode(errors="replace").hex(), "double")
-    census = census.groupBy("path").agg(F.collect_set("value_type"))
-    found = census.limit(max_fields + 1).collect()
-    if len(found) > max_fields:
-        raise ValueError(f"The lines hold over {max_fields} fields; load them with a schema")
-    kinds = {"": {"object"}} | {path: set(value_types) for path, value_types in found}
+    known = {*_paths_of(declared, _hex), *_paths_of(stored, _hex)}
+    kinds, crowded = _chosen_fields(lines, known, max_fields)
     members = defaultdict(list)
     for path in sorted(kinds):
         if path and not path.endswith("[]"):
             parent, _, name = path.rpartition(".")
             members[parent].append(bytes.fromhex(name).decode())
 
+    def filled_levels(path: str) -> int:
+        return 1 + filled_levels(f"{path}[]") if path in kinds else 0
+
     def type_at(path: str, expected: T.DataType) -> T.DataType:
         seen = kinds.get(path)
-        if seen == {"object"}:
+        if seen == {"object"} or not seen and isinstance(expected, T.StructType):
             fields = {field.name: field.dataType for field in getattr(expected, "fields", ())}
             fields |= {name: T.StringType() for name in members[path] if name not in fields}
             record = T.StructType()
-            for name, kind in (fields or _NO_FIELDS).items():
-                record.add(name, type_at(f"{path}.{name.encode().hex()}", kind))
-            return record
-        if seen == {"array"}:
+            for name, kind in fields.items():
+                inner = f"{path}.{_hex(name)}"
+                metadata = {LOGGED_AS: name, FILLED_LEVELS: filled_levels(inner)}
+                record.add(name, type_at(inner, kind), metadata=metadata)
+            # Parquet could not store an object without fields either.
+            return record.add(_OTHERS) if path in crowded or not fields else record
+        if seen == {"array"} or not seen and isinstance(expected, T.ArrayType):
             element = getattr(expected, "elementType", T.StringType())
             return T.ArrayType(type_at(f"{path}[]", element))
         return _common_type(seen) if seen else expected
@@ -144,6 +161,41 @@ def detect_schema(
     return type_at("", declared)
 
 
+def _hex(name: str) -> str:
+    """Written in hexadecimal, a name cannot be mistaken for a path."""
+    return name.encode(errors="replace").hex()
+
+
+def _chosen_fields(
+    lines: DataFrame, known: Set[str], max_fields: int
+) -> tuple[dict[str, set[str]], set[str]]:
+    """The value types of each path that gets a field, and the objects that have further members."""
+    member = F.rtrim("path", F.lit("[]")).alias("member")
+    parent = F.regexp_replace("member", r"\.\w*\z", "")
+    members = materialize(
+        _count_fields(lines, lambda name: name.encode(errors="replace").hex(), "double")
+        .groupBy(member)
+        .agg(
+            F.collect_list(F.array("path", "value_type")).alias("kinds"),
+            F.sum("line_count").alias("lines"),
+        )
+        .withColumn("parent", parent)
+    )
+    wide = members.groupBy("parent").count().where(F.col("count") > MAX_MEMBERS)
+    is_known = F.col("member").isin(list(known))
+    depth = F.regexp_count("member", F.lit(r"\."))
+    added = members.where(~is_known).join(wide, "parent", "left_anti")
+    room = max(max_fields - len(known), 0)
+    commonest = added.orderBy(depth, F.desc("lines"), "member").limit(room)
+    chosen = members.where(is_known).unionByName(commonest).collect()
+    kinds = defaultdict(set, {"": {"object"}})
+    for path, kind in (pair for row in chosen for pair in row.kinds):
+        kinds[path].add(kind)
+    objects = [path for path, seen in kinds.items() if "object" in seen]
+    sizes = members.where(F.col("parent").isin(objects)).groupBy("parent").count().collect()
+    return dict(kinds), set(Counter(dict(sizes)) - Counter(row.parent for row in chosen))
+
+
 def _common_type(seen: Set[str]) -> T.DataType:
     if "double" in seen and seen <= {"long", "double"}:
         return T.DoubleType()
@@ -151,46 +203,15 @@ def _common_type(seen: Set[str]) -> T.DataType:
 
 
 def with_detected_schema(
-    lines: DataFrame, declared: T.StructType = LOGGED_TURN, reserved: Sequence[str] = ()
+    lines: DataFrame,
+    declared: T.StructType = LOGGED_TURN,
+    reserved: Sequence[str] = (),
+    stored: T.StructType = T.StructType(),
 ) -> DataFrame:
-    """Every field of good ``lines`` as a typed column.
+    """Every field of good ``lines`` as a typed column, in a schema that also holds ``stored``.
 
-    Spark takes names that differ only in case for one. Such a name, or a ``reserved`` one, gets
-    underscores appended; every field's metadata keeps the name in the logs as ``logged_as``.
+    ``merged_schema`` says how clashing and ``reserved`` names are kept apart.
     """
-    detected = detect_schema(lines, declared)
-    typed = F.try_parse_json("line_text").try_cast(detected).cast(_storable(detected, reserved))
-    return lines.select(F.inline(F.array(typed)))
-
-
-def _storable(kind: T.DataType, reserved: Sequence[str] = ()) -> T.DataType:
-    if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_storable(kind.elementType))
-    if not isinstance(kind, T.StructType):
-        return kind
-    taken, names = {"", *reserved}, {}
-    # Lower-case names choose first, so that a declared field keeps its name.
-    for logged in sorted(kind.names, key=lambda name: not name.islower()):
-        name = logged
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        names[logged] = name
-    record = T.StructType()
-    for field in kind:
-        record.add(names[field.name], _storable(field.dataType), metadata={"logged_as": field.name})
-    return record
-
-
-def column_profile(table: DataFrame) -> DataFrame:
-    """The stored type and number of filled rows of each detected column that has a value."""
-    profiles = [
-        F.struct(
-            F.lit(field.metadata.get("logged_as")).cast("string").alias("column_name"),
-            F.lit(field.dataType.simpleString().partition("<")[0]).alias("column_type"),
-            F.count(quoted(field.name)).alias("filled_rows"),
-        )
-        for field in table.schema
-    ]
-    profile = table.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
-    return profile.where(F.col("column_name").isNotNull() & (F.col("filled_rows") > 0))
+    schema = merged_schema(stored, detect_schema(lines, declared, stored), reserved)
+    values = lines.select(F.try_parse_json("line_text").alias("value"))
+    return values.select(F.inline(F.array(from_variant(F.col("value"), schema).cast(schema))))

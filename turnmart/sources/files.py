@@ -4,13 +4,14 @@ They go through Hadoop's file system API, so they work wherever Spark itself can
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-CONCURRENT_MOVES = 16
+CONCURRENT_CALLS = 16
 
 
 def literal(path: str) -> str:
@@ -48,6 +49,7 @@ class FileStore:
     """The file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._gateway = spark.sparkContext._gateway
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(settings)
@@ -56,6 +58,11 @@ class FileStore:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def each_exists(self, paths: Iterable[str]) -> list[bool]:
+        """``exists`` for many paths, asked side by side."""
+        with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+            return list(pool.map(self.exists, paths))
+
     def depth(self, path: str) -> int:
         """The number of names in the absolute form of ``path``."""
         return self._system.makeQualified(self._path(path)).depth()
@@ -89,7 +96,7 @@ class FileStore:
         """Move each source to its target, and return those that stay because theirs is taken."""
         for folder in {target.rpartition("/")[0] for target in targets.values()}:
             self._system.mkdirs(self._path(folder))
-        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+        with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
             moved = list(pool.map(self.move_if_free, targets, targets.values()))
         return [source for source, done in zip(targets, moved, strict=True) if not done]
 
@@ -102,13 +109,32 @@ class FileStore:
             raise OSError(f"Could not move {source} to {target}")
         return True
 
+    def update_all(self, new_versions: Mapping[str, str]) -> None:
+        """Give each file its new version."""
+        with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+            list(pool.map(self.update, new_versions, new_versions.values()))
+
+    def update(self, path: str, new_version: str) -> None:
+        """Make the finished file ``new_version`` the contents of the file ``path``."""
+        context, overwrite = self._overwriting
+        context.rename(self._path(new_version), self._path(path), overwrite)
+
+    @cached_property
+    def _overwriting(self) -> tuple[Any, Any]:
+        hadoop, system = self._gateway.jvm.org.apache.hadoop.fs, self._system
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        return hadoop.FileContext.getFileContext(system.getUri(), system.getConf()), options
+
     def read_text(self, path: str) -> str | None:
         """The contents of a small text file, or None if there is none."""
-        if not self.exists(path):
-            return None
+        return self.read_bytes(path).decode() if self.exists(path) else None
+
+    def read_bytes(self, path: str) -> bytes:
+        """The contents of a small file."""
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

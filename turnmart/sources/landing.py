@@ -31,11 +31,12 @@ class LandingZone:
         name and time, so the same name uploaded again is another upload.
         """
         waiting = self.files.entries(self.waiting)
+        archived = self.files.each_exists([f"{self.archived}/{e.name}" for e in waiting])
         entries = pa.table(
             {
                 "entry": pa.array([entry.name for entry in waiting], pa.string()),
                 "modified_ms": pa.array([entry.modified_ms for entry in waiting], pa.int64()),
-                "archived": pa.array([self._is_archived(e.name) for e in waiting], pa.bool_()),
+                "archived": pa.array(archived, pa.bool_()),
             }
         )
         folders = F.when(F.col("archived"), F.lit([WAITING, ARCHIVE])).otherwise(F.lit([WAITING]))
@@ -66,6 +67,3 @@ class LandingZone:
         taken = self.files.move_all({p: f"{self.archived}/{handled[p].entry}" for p in handled})
         for path in taken:
             self.files.move(path, f"{self.archived}/{handled[path].file_id}-{handled[path].entry}")
-
-    def _is_archived(self, entry: str) -> bool:
-        return self.files.exists(f"{self.archived}/{entry}")

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnmart.functions.dates import utc_day
+from turnmart.sources.evolution import converted, merged_schema, outgrown, quoted
 from turnmart.sources.files import literal
 
 # A partition's date as Spark spells it in the folder name. None stands for the undated rows, and
@@ -18,7 +19,6 @@ from turnmart.sources.files import literal
 Day = str | None
 
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
-_WIDENINGS = {("int", "bigint"), ("int", "double"), ("bigint", "double"), ("float", "double")}
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class Table:
         cluster_by: The sort order within files.
         arrangement: How rows are dealt to the writing tasks. "balanced" makes files of even size,
             splitting a large day over as many tasks as it needs. "daily" makes one file per day,
-            for summaries. "as is" suits rows that have just come out of an even shuffle.
+            for summaries. "as is" suits rows that lie evenly already, in input splits or a shuffle.
         gains_columns: Whether a column that new rows bring is added or ignored.
     """
 
@@ -53,11 +53,6 @@ class Table:
         """``rows`` without the partition column, if that is a derived one."""
         return rows.drop(self.partition_by) if self.day_of else rows
 
-    def in_days(self, days: Sequence[Day]) -> Column:
-        """A filter that keeps a scan to the given partitions."""
-        day = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_UNDATED))
-        return day.isin([wanted or _UNDATED for wanted in days])
-
     def folder_of(self, path: str, day: Day) -> str:
         """The folder under ``path`` that holds a day's files."""
         return f"{path}/{self.partition_by}={day or _UNDATED}" if self.partition_by else path
@@ -92,31 +87,15 @@ class Table:
     def conform(self, rows: DataFrame, stored: T.StructType) -> DataFrame:
         """``rows`` with the stored fields in their stored types, then any that the table gains.
 
-        Fields are matched by name at every depth, and those that ``rows`` lack are null.
+        Fields are matched by name at every depth, and those that ``rows`` lack are null. The old
+        files rule out a wider type; that takes a rebuild.
         """
         if rows.schema.toNullable() == stored:
             return rows
-        widened = _widened(stored, rows.schema.toNullable(), self.name)
-        target = widened if self.gains_columns else stored
-        every_field = no_rows(rows.sparkSession, target)
-        return every_field.unionByName(rows, allowMissingColumns=True).to(target)
-
-
-def _widened(stored: T.DataType, offered: T.DataType, path: str) -> T.DataType:
-    """The stored type with the offered fields added. Old files rule out any other change."""
-    if isinstance(stored, T.StructType) and isinstance(offered, T.StructType):
-        fields = {field.name: field for field in stored}
-        for field in offered:
-            known = fields.setdefault(field.name, field)
-            kind = _widened(known.dataType, field.dataType, f"{path}.{field.name}")
-            fields[field.name] = T.StructField(field.name, kind, metadata=known.metadata)
-        return T.StructType(list(fields.values()))
-    if isinstance(stored, T.ArrayType) and isinstance(offered, T.ArrayType):
-        return T.ArrayType(_widened(stored.elementType, offered.elementType, f"{path}[]"))
-    kept, given = stored.simpleString(), offered.simpleString()
-    if kept != given and (given, kept) not in _WIDENINGS:
-        raise TypeError(f"{path} is stored as {kept} and cannot take {given} values")
-    return stored
+        merged = merged_schema(stored, rows.schema.toNullable())
+        if paths := outgrown(stored, merged, self.name):
+            raise TypeError(f"The new rows do not fit the stored type of {', '.join(paths)}")
+        return converted(rows, merged if self.gains_columns else stored)
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -130,11 +109,6 @@ def day_number(day: str) -> int:
     return int(np.datetime64(day, "D").astype(int))
 
 
-def quoted(name: str) -> str:
-    """A column name that Spark takes literally, dots and all."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def schema_text(rows: DataFrame) -> str:
     """The schema that ``rows`` have once they are stored, as JSON."""
     return rows.schema.toNullable().json()
@@ -146,11 +120,21 @@ def parse_schema(text: str) -> T.StructType:
 
 
 def read_parts(
-    spark: SparkSession, path: str, schema: T.StructType, parts: Sequence[str]
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    parts: Sequence[str],
+    with_file: bool = False,
 ) -> DataFrame:
-    """The rows in some files or folders, possibly none, of the table at ``path``."""
-    if not parts:
-        return no_rows(spark, schema)
-    rows = spark.read.schema(schema).option("basePath", path).parquet(*map(literal, parts))
+    """The rows in some files or folders, possibly none, of the table at ``path``.
+
+    ``with_file`` adds the name of each row's file as ``_file``.
+    """
+    if parts:
+        rows = spark.read.schema(schema).option("basePath", path).parquet(*map(literal, parts))
+        file = F.col("_metadata.file_name")
+    else:
+        rows, file = no_rows(spark, schema), F.lit("")
     # Spark moves the partition column to the end.
-    return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
+    rows = rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
+    return rows.withColumn("_file", file) if with_file else rows

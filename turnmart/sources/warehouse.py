@@ -8,41 +8,55 @@ A table takes one writer at a time; jobs on different tables may run side by sid
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from itertools import zip_longest
 from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnmart.runtime import concurrently, scratch_folder, written
+from turnmart.runtime import WRITE_SETTINGS, concurrently, scratch_folder, settings, written
 from turnmart.sources.files import FileStore
-from turnmart.sources.tables import Day, Table, day_number, parse_schema, read_parts, schema_text
+from turnmart.sources.tables import (
+    Day,
+    Table,
+    day_number,
+    no_rows,
+    parse_schema,
+    read_parts,
+    schema_text,
+)
 
 # The days whose stored rows a write replaces: named ones, or those that its own rows fall in.
 Replaced = Sequence[Day] | Literal["their days"]
+# Some files of a table: their names under each day.
+Files = Mapping[Day, Sequence[str]]
 
 
 @dataclass(frozen=True)
 class StagedWrite:
-    """Files that wait in ``folder`` to join a table, in place of its rows of the ``replaced`` days.
+    """Files that wait in ``folder`` to join a table, in place of some of its rows.
 
-    ``file_counts`` says how many files were written for each replaced day.
+    Each of ``updates`` names a day, a stored file of that day, and the staged file that becomes its
+    contents, or None if it is left without rows. The ``folded`` days are replaced whole by fewer
+    files than they have; ``file_counts`` says how many.
     """
 
     table: Table
     schema: str
     folder: str
     days: Sequence[Day]
-    replaced: Sequence[Day]
+    updates: Sequence[tuple[Day, str, str | None]]
+    folded: Sequence[Day]
     file_counts: Sequence[int]
 
     @property
     def changed_days(self) -> list[Day]:
         """The days that gain or lose rows."""
-        return list({*self.days, *self.replaced})
+        return list({*self.days, *self.folded, *(day for day, *_ in self.updates)})
 
 
 class Warehouse:
@@ -81,11 +95,26 @@ class Warehouse:
         """The table's partitions. A day whose rows are all gone is still listed."""
         return table.days_among(self.files.names(self.path(table)))
 
-    def scan(self, table: Table, days: Sequence[Day] | None = None) -> DataFrame:
+    def scan(
+        self, table: Table, days: Sequence[Day] | None = None, with_file: bool = False
+    ) -> DataFrame:
         """The table's rows, or those of some days, with the partition column to filter on."""
         path = self.path(table)
         parts = [path] if days is None else [table.folder_of(path, day) for day in days]
-        return read_parts(self.spark, path, self.schema(table), [*filter(self.files.exists, parts)])
+        present = list(filter(self.files.exists, parts))
+        return read_parts(self.spark, path, self.schema(table), present, with_file)
+
+    def scan_files(self, table: Table, files: Files) -> DataFrame:
+        """The rows of some of the table's files, with the partition column."""
+        path = self.path(table)
+        parts = [f"{table.folder_of(path, day)}/{name}" for day in files for name in files[day]]
+        return read_parts(self.spark, path, self.schema(table), parts)
+
+    def file_totals(self, table: Table) -> dict[Day, tuple[int, int]]:
+        """The number of files and of bytes in each of the table's partitions."""
+        folders = {day: table.folder_of(self.path(table), day) for day in self.days(table)}
+        listed = ((day, self.files.entries(folder)) for day, folder in folders.items())
+        return {day: (len(files), sum(file.size for file in files)) for day, files in listed}
 
     def read(self, table: Table, days: Sequence[Day] | None = None) -> DataFrame:
         """The table's rows, or those of some days, with the columns that were written."""
@@ -146,13 +175,12 @@ class Warehouse:
     def publish_days(self, write: StagedWrite, days: Sequence[Day]) -> None:
         """Put some days of a staged write into their table. May be repeated after a stop.
 
-        Spark overwrites a replaced day with the first of its staged files. The other files are
-        then moved in, so that their rows are written only once. A day that has lost a staged file
-        is past its overwrite.
+        Staged files are moved and not written again. Only where a day is folded does Spark first
+        overwrite it with one of them; a day that has lost a staged file is past that step.
         """
         table, source = write.table, f"{self.root}/{write.folder}"
-        planned = dict(zip(write.replaced, write.file_counts, strict=True))
-        first_files, moves = {}, {}
+        planned = dict(zip(write.folded, write.file_counts, strict=True))
+        first_files, moves, updates = {}, {}, {}
         for day in days:
             staged, stored = table.folder_of(source, day), table.folder_of(self.path(table), day)
             names = self.files.names(staged)
@@ -161,10 +189,30 @@ class Warehouse:
                     first_files[day] = f"{staged}/{names[0]}" if names else None
                 names = names[1:]
             moves |= {f"{staged}/{name}": f"{stored}/{name}" for name in names}
-        if first_files:
-            self._overwrite(write, first_files)
+        for day, stale, fresh in write.updates:
+            staged = fresh and f"{table.folder_of(source, day)}/{fresh}"
+            if day in days and (not fresh or moves.pop(staged, None)):
+                updates[f"{table.folder_of(self.path(table), day)}/{stale}"] = staged
+        with settings(self.spark, WRITE_SETTINGS):
+            if first_files:
+                self._overwrite(write, first_files)
+            updates |= self._blanks(write, [path for path in updates if not updates[path]])
+        self.files.update_all(updates)
         self.files.move_all(moves)
 
+    def _blanks(self, write: StagedWrite, paths: Sequence[str]) -> dict[str, str]:
+        """A new version without rows for each of the given files."""
+        if not paths:
+            return {}
+        folder = f"{self.root}/{write.folder}-blank-{uuid.uuid4().hex}"
+        rows = no_rows(self.spark, parse_schema(write.schema))
+        rows.drop(*filter(None, [write.table.partition_by])).write.parquet(folder)
+        content = self.files.read_bytes(f"{folder}/{self.files.names(folder)[0]}")
+        blanks = {path: f"{folder}/{number}" for number, path in enumerate(paths)}
+        for blank in blanks.values():
+            self.files.write_bytes(blank, content)
+        return blanks
+
     def _overwrite(self, write: StagedWrite, files: dict[Day, str | None]) -> None:
         table, path = write.table, self.path(write.table)
         source, parts = f"{self.root}/{write.folder}", [file for file in files.values() if file]
@@ -213,21 +261,23 @@ class Change:
         self.writes: dict[str, StagedWrite] = {}
         self.notes: dict[str, str] = {}
 
-    def add(
-        self, table: Table, rows: DataFrame, replacing: Replaced = (), kept: DataFrame | None = None
-    ) -> StagedWrite:
-        """Add ``rows`` to a table, which is created if need be, ``replacing`` some days' rows.
+    def add(self, table: Table, rows: DataFrame, replacing: Replaced = ()) -> StagedWrite:
+        """Add ``rows`` to a table, which is created if need be, ``replacing`` some days' rows."""
+        return self._stage(table, self._prepared(table, rows), replacing)
 
-        ``kept`` are rows from a scan of the replaced days that are to stay. They lie together by
-        day already, and are copied without a shuffle.
+    def revise(self, table: Table, rows: DataFrame, stale: Files, kept: DataFrame) -> StagedWrite:
+        """Add ``rows``, and leave of the ``stale`` files only their ``kept`` rows.
+
+        Those come from ``scan_files``. They lie together by day already, and need no shuffle.
         """
+        both = self._prepared(table, rows).unionByName(kept, allowMissingColumns=True)
+        return self._stage(table, both, (), stale)
+
+    def _prepared(self, table: Table, rows: DataFrame) -> DataFrame:
         rows = table.with_day(rows)
         if self.warehouse.exists(table):
             rows = table.conform(rows, self.warehouse.schema(table))
-        rows = table.spread(rows)
-        if kept is not None:
-            rows = rows.unionByName(kept, allowMissingColumns=True)
-        return self._stage(table, rows, replacing)
+        return table.spread(rows)
 
     def rebuild(self, table: Table, rows: DataFrame) -> StagedWrite:
         """Make ``rows``, with whatever columns they have, the table's whole contents."""
@@ -245,17 +295,26 @@ class Change:
     def preview(self, table: Table, days: Sequence[Day] | None = None) -> DataFrame:
         """A table that this change writes to, or some of its days, as they will be."""
         warehouse, write = self.warehouse, self.writes[table.name]
-        stored = set(warehouse.days(table)).difference(write.replaced)
+        stored = set(warehouse.days(table)).difference(write.folded)
         wanted = stored.union(write.days) if days is None else set(days)
 
-        def read(path: str, present: Iterable[Day]) -> DataFrame:
-            parts = [table.folder_of(path, day) for day in wanted.intersection(present)]
+        def read(path: str, present: Iterable[Day], updates: Sequence[tuple] = ()) -> DataFrame:
+            parts = []
+            for day in wanted.intersection(present):
+                folder = table.folder_of(path, day)
+                if stale := {name for its_day, name, _ in updates if its_day == day}:
+                    current = set(warehouse.files.names(folder)) - stale
+                    parts += [f"{folder}/{name}" for name in current]
+                else:
+                    parts.append(folder)
             return read_parts(warehouse.spark, path, parse_schema(write.schema), parts)
 
         staged = read(f"{warehouse.root}/{write.folder}", write.days)
-        return table.without_day(staged.union(read(warehouse.path(table), stored)))
+        return table.without_day(staged.union(read(warehouse.path(table), stored, write.updates)))
 
-    def _stage(self, table: Table, rows: DataFrame, replacing: Replaced) -> StagedWrite:
+    def _stage(
+        self, table: Table, rows: DataFrame, replacing: Replaced, stale: Files | None = None
+    ) -> StagedWrite:
         if table.name not in self.tables or table.name in self.writes:
             raise ValueError(f"{table.name} is not part of this change, or is already written")
         files, stored = self.warehouse.files, self.warehouse.path(table)
@@ -265,11 +324,21 @@ class Change:
 
         folder = f"{self.folder}/{table.name}"
         staged = f"{self.warehouse.root}/{folder}"
-        table.writer(rows).parquet(staged)
+        with settings(rows.sparkSession, WRITE_SETTINGS):
+            table.writer(rows).parquet(staged)
         days = table.days_among(files.names(staged))
-        wanted = days if replacing == "their days" else replacing
-        replaced = [day for day in table.days_among(present) if day in wanted]
-        counts = [len(files.names(table.folder_of(staged, day))) for day in replaced]
-        write = StagedWrite(table, schema_text(rows), folder, days, replaced, counts)
+        whole = set(days if replacing == "their days" else replacing) & {*table.days_among(present)}
+        outdated = {**(stale or {}), **{d: files.names(table.folder_of(stored, d)) for d in whole}}
+        updates, folded = [], {}
+        for day, old in outdated.items():
+            if not all(name.startswith("part-") and name.endswith(".parquet") for name in old):
+                raise FileExistsError(f"{stored} holds files of another writer on {day}")
+            new = files.names(table.folder_of(staged, day))
+            if day in whole and len(old) > max(len(new), 1):
+                folded[day] = len(new)
+            else:
+                updates += [(day, *pair) for pair in zip_longest(old, new[: len(old)])]
+        counts = list(folded.values())
+        write = StagedWrite(table, schema_text(rows), folder, days, updates, list(folded), counts)
         self.writes[table.name] = write
         return write

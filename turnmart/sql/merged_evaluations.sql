@@ -1,14 +1,5 @@
 -- The evaluation fact after the next delivery.
 WITH
     stored AS ${evaluation_fact},
-    offered AS (WITH daily_load AS (FROM next_load) FROM ${evaluation_fact}),
-    mark AS (SELECT max(timestamp_start) AS latest FROM stored HAVING latest NOTNULL),
-    taken AS (FROM offered WHERE timestamp_start > ALL (FROM mark))
-FROM stored AS old
-WHERE NOT EXISTS (
-    FROM taken
-    WHERE (run_id, thread_id, turn_index, node_name)
-        IS NOT DISTINCT FROM (old.run_id, old.thread_id, old.turn_index, old.node_name)
-)
-UNION ALL
-FROM taken
+    offered AS (WITH daily_load AS (FROM next_load) FROM ${evaluation_fact})
+FROM ${merged_by_node}

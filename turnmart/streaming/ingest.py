@@ -1,6 +1,7 @@
 """Continuous ingest of raw lines into the facts and marts, where the newest delivery stands."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from operator import call
 
@@ -12,7 +13,7 @@ from turnmart.functions.turns import turn_number
 from turnmart.models.catalog import ALL_MODELS, Model, by_start_day, tables_of
 from turnmart.operators.deduplicate import greatest_per_key
 from turnmart.operators.joins import broadcast_if_small, join_matching_nulls, matching
-from turnmart.plans.backfill import restate_turns
+from turnmart.plans.backfill import restate
 from turnmart.plans.merge import upsert
 from turnmart.plans.staging import QUARANTINE
 from turnmart.runtime import concurrently
@@ -28,8 +29,8 @@ from turnmart.streaming.arrivals import raw_lines, with_place
 DELIVERY_ORDER = ("landed_at", "file_id", "place")
 
 # For each stored turn, the line it came from. It also tells on which day the turn's rows lie,
-# so that the facts' other days need not be searched.
-STANDING = by_start_day("standing_deliveries", TURN_KEY)
+# so that the facts' other days need not be searched. Sorted files let a batch skip other runs.
+STANDING = replace(by_start_day("standing_deliveries", TURN_KEY), cluster_by=TURN_KEY)
 
 
 def ingest_files(
@@ -84,7 +85,7 @@ def _apply_lines(change: Change, checked: DataFrame, models: Sequence[Model]) ->
     steps = [
         lambda: change.add(QUARANTINE, bad_lines(checked).drop("place")),
         lambda: upsert(change, STANDING, standing, superseded),
-        lambda: restate_turns(change, winners, superseded, models),
+        lambda: restate(change, lambda fact: fact.build(winners), superseded, models),
     ]
     concurrently(change.warehouse.spark, call, steps)
 
@@ -95,7 +96,10 @@ def _winners(warehouse: Warehouse, turns: DataFrame) -> DataFrame:
     stored = F.struct(F.struct(*DELIVERY_ORDER).alias("order"), "timestamp_start")
     if not warehouse.exists(STANDING):
         return newest.withColumn("stored", F.when(F.lit(False), stored))
-    standing = warehouse.read(STANDING).select(
+    run = F.col("run_id")
+    first, last, unnamed = turns.agg(F.min(run), F.max(run), F.bool_or(run.isNull())).first()
+    near = warehouse.read(STANDING).where(run.between(first, last) | run.isNull() & bool(unnamed))
+    standing = near.select(
         *CONVERSATION_KEY, (F.col("turn_index") - 1).alias("turn_index"), stored.alias("stored")
     )
     rivals = matching(standing, turns.select(*TURN_KEY))

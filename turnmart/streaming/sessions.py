@@ -2,16 +2,22 @@
 
 A late turn may join two sessions of any age. Spark's ``session_window`` allows that only by
 keeping all sessions in state and emitting them all in every batch, so here the stored table is
-the state, and a batch rewrites only the sessions near its turns.
+the state, and a batch rewrites only the sessions that its turns extend or join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnmart.functions.dates import MICROS_PER_SECOND, utc_day
 from turnmart.functions.turns import turn_passed
-from turnmart.operators.sessions import SESSION_GAP_SECONDS, merge_sessions, session_pieces
+from turnmart.operators.joins import matching, stack
+from turnmart.operators.sessions import (
+    SESSION_GAP_SECONDS,
+    merge_sessions,
+    number_sessions,
+    session_pieces,
+)
 from turnmart.plans.merge import upsert
 from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Change, Warehouse
@@ -35,23 +41,18 @@ def _add_turns(change: Change, turns: DataFrame) -> None:
     if not change.warehouse.exists(SESSIONS):
         change.add(SESSIONS, merge_sessions(pieces))
         return
-    nearby = change.hold(_sessions_near(change.warehouse, turns))
-    merged = change.hold(merge_sessions(pieces.unionByName(nearby)))
-    upsert(change, SESSIONS, merged, replaced=nearby.select(*SESSIONS.key))
+    stored = _open_to(change.warehouse, turns).withColumn("stored", F.lit(True))
+    grows = F.bool_or(F.col("stored").isNull()).over(Window.partitionBy("thread_id", "session"))
+    together = number_sessions(stack([pieces, stored]))
+    touched = change.hold(together.withColumn("grows", grows).where("grows"))
+    outgrown = touched.where("stored").select(*SESSIONS.key)
+    upsert(change, SESSIONS, merge_sessions(touched), replaced=outgrown)
 
 
-def _sessions_near(warehouse: Warehouse, turns: DataFrame) -> DataFrame:
-    """Stored sessions that come within one gap of the span of their thread's new turns."""
+def _open_to(warehouse: Warehouse, turns: DataFrame) -> DataFrame:
+    """The stored sessions of the threads of ``turns``, except those that ended days before all."""
     gap = SESSION_GAP_SECONDS * MICROS_PER_SECOND
     earliest = F.timestamp_micros(F.unix_micros(F.min("timestamp_start")) - gap)
-    latest = F.timestamp_micros(F.unix_micros(F.max("timestamp_start")) + gap)
-    spans = turns.groupBy("thread_id").agg(earliest.alias("earliest"), latest.alias("latest"))
     first_day = turns.agg(utc_day(earliest)).scalar()
     recent = warehouse.scan(SESSIONS).where(F.col(SESSIONS.partition_by) >= first_day)
-    return (
-        SESSIONS.without_day(recent)
-        .join(spans, "thread_id")
-        .where(F.col("last_start") >= F.col("earliest"))
-        .where(F.col("session_start") <= F.col("latest"))
-        .drop("earliest", "latest")
-    )
+    return matching(SESSIONS.without_day(recent), turns.select("thread_id"))

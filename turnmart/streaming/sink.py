@@ -1,15 +1,18 @@
 """Applying each micro-batch to a warehouse exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from turnmart.runtime import is_local, settings
 from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Change, Warehouse
 
+STATE_WIDTH = "spark.turnmart.streaming.statePartitions"
+LOCAL_STATE_WIDTH = "8"
+
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -53,24 +56,19 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
-    with _settings_lock, _state_settings(stream.sparkSession, state_on_disk):
+    spark = stream.sparkSession
+    with _settings_lock, settings(spark, state_settings(spark, state_on_disk)):
         return writer.start(checkpointLocation=f"{warehouse.root}/{checkpoint}")
 
 
-@contextmanager
-def _state_settings(spark: SparkSession, on_disk: bool) -> Iterator[None]:
+def state_settings(spark: SparkSession, on_disk: bool = False) -> dict[str, str]:
     """Settings that a query copies as it starts.
 
-    Every partition of the state writes files in every batch, so unless the session chose a
-    shuffle width there is one partition per core, not Spark's 200.
+    A stream keeps its number of state partitions for good, and each writes files in every batch.
+    So a cluster has to choose that number, in ``STATE_WIDTH`` or as the session's shuffle width.
     """
-    wanted = {_STATE_PROVIDER: _ROCKSDB} if on_disk else {}
-    wanted[_SHUFFLE_WIDTH] = spark.sparkContext.defaultParallelism
-    unset = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, wanted[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    width = spark.conf.get(STATE_WIDTH, None) or spark.conf.get(_SHUFFLE_WIDTH, None)
+    if not (width or is_local(spark)):
+        raise RuntimeError(f"Set {STATE_WIDTH} to the number of partitions that the state needs")
+    provider = {_STATE_PROVIDER: spark.conf.get(_STATE_PROVIDER, _ROCKSDB)} if on_disk else {}
+    return {_SHUFFLE_WIDTH: width or LOCAL_STATE_WIDTH, **provider}
