@@ -200,7 +200,8 @@ def _window_fingerprints(
 
     known = F.element_at("sums", -1)["known"]
     fitting = F.filter(F.lit(sizes), lambda size: _could_pass(known, size, rule))
-    fingerprint = votes.majority([inside(name) for name in votes.names], F.col("size"))
+    # If nullable, it is repeated in a filter, which makes the loop too long to compile.
+    fingerprint = F.zeroifnull(votes.majority(list(map(inside, votes.names)), F.col("size")))
     return (
         running.withColumn("sizes", fitting)
         .withColumn("size", F.explode_outer("sizes"))
