@@ -11,17 +11,19 @@ from dataclasses import dataclass, field
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from turnmart.llm.batches import each_row, ship_package
 from turnmart.llm.chat_template import ASSISTANT, Template, load_template, parse, unescape
 from turnmart.llm.corpus import whole_text
-from turnmart.operators.joins import broadcast_if_small
+from turnmart.operators.joins import broadcast_if_small, sift, stack
 from turnmart.runtime import materialize
 
 MAX_TREE_TOKENS = 32_768
+# The tree of a first turn that occurs more often than this is spread over several tasks.
+COMMON_TURN = 256
 
 _SPAN = {"start": pa.int32(), "end": pa.int32()}
 _NODE = {**_SPAN, "ancestors": pa.list_(pa.struct(_SPAN)), "n_conversations": pa.int32()}
@@ -44,8 +46,6 @@ TRANSCRIPT = pa.schema(
 )
 
 _ROWS_PER_BATCH = 64
-# A tree with this many bytes of text per allowed token is treated as too large for one task.
-_BYTES_PER_TOKEN = 16
 
 
 @dataclass
@@ -64,7 +64,9 @@ class _Tree:
         equal = [turn == known for turn, (known, _) in zip(turns, self.path, strict=False)]
         return [*equal, False].index(False)
 
-    def add(self, conv_id: int, shared: int, rest: list[tuple[dict, list[int]]], stop: bool) -> None:
+    def add(
+        self, conv_id: int, shared: int, rest: list[tuple[dict, list[int]]], learn_to_stop: bool
+    ) -> None:
         """Branch off after ``shared`` turns with the ``rest`` of a conversation and their ids."""
         del self.path[shared:]
         for turn, ids in rest:
@@ -73,7 +75,7 @@ class _Tree:
             learned = turn["role"] == ASSISTANT
             self.input_ids += ids
             self.position_ids += range(position, position + len(ids))
-            self.loss_mask += [False, *[learned] * (len(ids) - 2), learned and stop]
+            self.loss_mask += [False, *[learned] * (len(ids) - 2), learned and learn_to_stop]
             self.path.append((turn, len(self.turns)))
             span = {"start": start, "end": start + len(ids)}
             self.turns.append({**span, "ancestors": ancestors, "n_conversations": 0})
@@ -115,11 +117,12 @@ def prefix_trees(
     max_tokens: int = MAX_TREE_TOKENS,
     learn_to_stop: bool = False,
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as samples with schema ``SAMPLE``.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as rows of ``SAMPLE``.
 
     The loss mask covers the assistant's texts, and with ``learn_to_stop`` their closing marks; a
-    turn's ``n_conversations`` is its weight. A tree beyond ``max_tokens`` tokens or conversations
-    goes on in further samples, which repeat the turns they need. No conversation is ever cut.
+    turn's ``n_conversations`` is its weight. A tree that is spread over tasks, or has more than
+    ``max_tokens`` tokens or conversations, goes on in further samples, which repeat the turns they
+    need. No conversation is ever cut.
 
     Turns are ordered by number (null last), then role and text; repeated rows stay. A null role or
     text is empty. A row without ``conv_id`` is a conversation of its own. Other columns are
@@ -131,32 +134,39 @@ def prefix_trees(
         return _batches(samples, SAMPLE)
 
     ship_package(turns.sparkSession)
-    ordered = _depth_first(_conversations(turns), max_tokens * _BYTES_PER_TOKEN)
-    return ordered.mapInArrow(task, from_arrow_schema(SAMPLE))
+    return stack(part.mapInArrow(task, from_arrow_schema(SAMPLE)) for part in _depth_first(turns))
+
+
+def _said() -> Column:
+    return F.struct(F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
 
 
 def _conversations(turns: DataFrame) -> DataFrame:
-    said = F.struct(F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
-    place = F.struct(F.col("turn").isNull(), "turn", said.alias("said"))
+    place = F.struct(F.col("turn").isNull(), "turn", _said().alias("said"))
     rows = turns.select(F.col("conv_id").cast("long"), place.alias("place"))
     named = rows.where(F.col("conv_id").isNotNull()).groupBy("conv_id")
     strays = rows.where(F.col("conv_id").isNull()).select("conv_id", F.array("place.said"))
     return named.agg(F.sort_array(F.collect_list("place"))["said"].alias("turns")).union(strays)
 
 
-def _depth_first(conversations: DataFrame, max_tree_bytes: int) -> DataFrame:
-    """Sort each tree's conversations. A small tree stays in one task; a large one is spread."""
-    path = F.transform("turns", lambda turn: F.xxhash64(turn))
-    size = F.aggregate("turns.text", F.lit(0).cast("long"), lambda n, t: n + F.octet_length(t) + 1)
-    rows = materialize(conversations.withColumns({"path": path, "root": path[0], "size": size}))
-    totals = rows.groupBy("root").agg((F.sum("size") > max_tree_bytes).alias("large"))
-    branch = F.when(F.col("large"), F.struct("path", "conv_id"))
-    return (
-        rows.join(broadcast_if_small(totals.where("large")), "root", "left")
+def _depth_first(turns: DataFrame) -> list[DataFrame]:
+    """The conversations in two parts. Those of one tree lie together, sorted by their turns.
+
+    The second part needs no further shuffle: its first turns occur nowhere else.
+    """
+    counts = turns.groupBy(F.xxhash64(_said()).alias("root")).count()
+    repeated = materialize(counts.where(F.col("count") > 1))
+    common = broadcast_if_small(repeated.where(F.col("count") > COMMON_TURN))
+    rooted = _conversations(turns).withColumn("root", F.xxhash64(F.get("turns", 0)))
+    related, alone = sift(rooted, repeated.select("root"))
+    branch = F.when(F.col("count").isNotNull(), F.struct("path", "conv_id"))
+    ordered = (
+        related.join(common, "root", "left")
+        .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
         .repartitionByRange("root", branch)
         .sortWithinPartitions("root", "path", "conv_id")
-        .select("conv_id", "turns")
     )
+    return [part.select("conv_id", "turns") for part in (ordered, alone)]
 
 
 def transcripts(samples: DataFrame, ranks_path: str) -> DataFrame:
