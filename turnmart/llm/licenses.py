@@ -19,7 +19,8 @@ from turnmart.llm.shingles import ascii_lower, matches_of, shingle_starts, shing
 GRAM_WORDS = 3
 MAX_DRIFT = 5
 MIN_SCORE = 0.7
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Lower-case letters, whatever is not ASCII, and digits. The commonest are tested first.
+WORD = "[a-z\x80-\U0010ffff0-9]+"
 
 _DOCUMENT = [*IDENTITY, "n_words"]
 _TEMPLATE = ["template", "label", "verbatim", "template_words"]
