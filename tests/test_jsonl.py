@@ -3,6 +3,7 @@
 import gzip
 import json
 from collections import Counter
+from itertools import chain, product
 
 import pyarrow as pa
 import pytest
@@ -22,6 +23,7 @@ from turnmart.sources.datasets import log_lines
 from turnmart.sources.detection import detect_schema, field_census
 from turnmart.sources.jsonl import check_lines, read_lines
 from turnmart.sources.profiles import column_profile, field_profile
+from turnmart.sources.shapes import line_shapes
 
 VERDICTS = {
     "good": [
@@ -158,14 +160,33 @@ def test_files_are_read_whatever_their_names_and_compression(spark, tmp_path):
     assert_rows(found, [(plain.name, "one"), (plain.name, "two"), (packed.name, "three")])
 
 
-def test_census_counts_lines_per_path_and_type(spark, data_dir):
-    texts = [line["line_text"] for line in read_rows(data_dir, "log_lines")]
+def direct_census(texts):
     objects = [text for text in texts if plain_json.classify(text) in ("good", "wrong_type")]
     counts = Counter(field for text in objects for field in plain_json.fields(json.loads(text)))
-    expected = [(path[1:], kind, lines) for (path, kind), lines in counts.items() if path]
+    return [(path[1:], kind, lines) for (path, kind), lines in counts.items() if path]
+
+
+def test_census_counts_lines_per_path_and_type(spark, data_dir):
+    expected = direct_census([line["line_text"] for line in read_rows(data_dir, "log_lines")])
     assert_rows(queries.detect_jsonl_schema(spark, data_dir).drop("declared"), expected)
 
 
+def test_shapes_hide_no_type_among_the_elements_of_an_array(spark):
+    numbers = [1, 10**18, 2**70, 1.0, 0.001, 0.1234567890123456789, 1e30]
+    instants = [f"{day}T00:00:00Z" for day in ("2025-01-31", "2024-02-29", "2025-04-31")]
+    others = [None, True, "", f'"{instants[0]}', [], [1], {}, {"a": 1}, {"A": 1}, {instants[0]: 1}]
+    pairs = enumerate(product([*numbers, *instants, *others, {"\0": True}], repeat=2))
+    texts = [*(json.dumps({f"pair{n}": pair}) for n, pair in pairs), *chain(*VERDICTS.values())]
+    assert_rows(field_census(lines_of(spark, *texts)).drop("declared"), direct_census(texts))
+
+
+def test_lines_that_differ_only_in_values_and_order_have_one_shape(spark):
+    first = {"a": 1, "b": [0.5], "c": "2025-01-01T00:00:00Z", "d": "x"}
+    second = {"d": "y", "c": "2025-03-31T10:00:00.5+01:00", "b": [10.25, 3.5], "a": -70}
+    shapes = line_shapes(lines_of(spark, json.dumps(first), json.dumps(second)))
+    assert_rows(shapes.drop("shape"), [(None, 2)])
+
+
 def test_census_has_no_depth_limit_and_minds_case(spark):
     deep = '{"a":' * 40 + "1.0" + "}" * 40
     mixed = '{"Query": null, "query": 1, "evaluations": [{"is_safe": true}, {"IS_SAFE": false}]}'

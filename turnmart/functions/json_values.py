@@ -16,10 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MINUTE, _ZONE = r"\d{4}-\d\d-\d\dT\d\d:\d\d", r"(?:Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)"
-ISO_INSTANT = rf"{_MINUTE}(?::\d\d(?:[.,]\d+)?)?{_ZONE}"
+_MINUTE, ISO_ZONE = r"\d{4}-\d\d-\d\dT\d\d:\d\d", r"(?:Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)"
+ISO_INSTANT = rf"{_MINUTE}(?::\d\d(?:[.,]\d+)?)?{ISO_ZONE}"
 # The spellings that Spark reads by itself: with seconds, and a point before their fraction.
-_PLAIN_INSTANT = rf"{_MINUTE}:\d\d(?:\.\d+)?{_ZONE}"
+_PLAIN_INSTANT = rf"{_MINUTE}:\d\d(?:\.\d+)?{ISO_ZONE}"
 
 # Metadata of a field: its name in the logs, or that it is the map which holds, as JSON texts, all
 # members of its object that have no field of their own.
@@ -141,20 +141,28 @@ def _leaves(kind: T.DataType, name: str = "") -> Iterator[tuple[str, T.DataType]
         yield name, kind
 
 
+def whole_value(text: Column) -> Column:
+    """``text`` as a variant, or null unless it is exactly one JSON value."""
+
+    def unseal(pair: Column) -> Column:
+        intact = F.try_variant_get(pair, "$[1]._seal", "long") == F.xxhash64(text)
+        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return _with_value(F.try_parse_json(_sealed(text)), unseal)
+
+
 def _parse_strictly(text: Column, schema: T.StructType) -> Column:
     """The reason is 'not_json', 'not_object' or 'wrong_type', whichever applies first."""
 
-    def check(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]._seal", "long").eqNullSafe(F.xxhash64(text))
-        value = F.try_variant_get(pair, "$[0]", "variant")
+    def check(value: Column) -> Column:
         reason = (
-            F.when(~intact, "not_json")
+            F.when(value.isNull(), "not_json")
             .when(value.try_cast(T.StructType()).isNull(), "not_object")
             .when(~_is(value, schema), "wrong_type")
         )
         return F.struct(from_variant(value, schema).alias("record"), reason.alias("reason"))
 
-    return _with_value(F.try_parse_json(_sealed(text)), check)
+    return _with_value(whole_value(text), check)
 
 
 def _conforms(value: Column, declared: T.DataType) -> Column:

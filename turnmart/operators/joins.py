@@ -50,7 +50,8 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     This is a blocked Bloom filter: each key sets four bits in one of ``BLOOM_WORDS`` longs, which
     bounds what is broadcast however many keys there are.
     """
-    hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys.columns))
+    types = rows.schema.toNullable()
+    hashed = F.xxhash64(*(F.col(key).cast(types[key].dataType) for key in keys.columns))
     word, one = F.pmod(hashed, F.lit(BLOOM_WORDS)), F.lit(1).cast("long")
     bits = (F.call_function("shiftleft", one, F.shiftright(hashed, n)) for n in range(40, 64, 6))
     mask = reduce(lambda some, more: some.bitwiseOR(more), bits)

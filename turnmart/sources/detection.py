@@ -1,26 +1,17 @@
 """Finding out from every line which fields raw JSON has, and which types they take."""
 
-import json
-import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence, Set
-from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnmart.functions.json_values import (
-    ISO_INSTANT,
-    LOGGED_AS,
-    OTHER_MEMBERS,
-    from_variant,
-    logged_name,
-)
+from turnmart.functions.json_values import LOGGED_AS, OTHER_MEMBERS, from_variant, logged_name
 from turnmart.runtime import materialize
 from turnmart.schema import LOGGED_TURN
 from turnmart.sources.evolution import FILLED_LEVELS, merged_schema
+from turnmart.sources.shapes import count_fields
 
 # These two only decide whether a value is kept in a field of its own or in a map.
 MAX_MEMBERS = 500
@@ -37,7 +28,7 @@ def field_census(lines: DataFrame, declared: T.StructType = LOGGED_TURN) -> Data
     Every line that is a JSON object counts, mistyped ones too, so two rows for one
     ``field_path`` show a type conflict. A path reads like ``retrieved_docs[].metadata.id``.
     """
-    return _count_fields(lines, spell=str, oversized="long").select(
+    return count_fields(lines, spell=str, oversized="long").select(
         F.substr("path", F.lit(2)).alias("field_path"),
         "value_type",
         "line_count",
@@ -55,66 +46,6 @@ def _paths_of(kind: T.DataType, spell: Callable[[str], str] = str, path: str = "
         yield from _paths_of(kind.elementType, spell, f"{path}[]")
 
 
-def _count_fields(lines: DataFrame, spell: Callable[[str], str], oversized: str) -> DataFrame:
-    """Lines per ``path`` and ``value_type``, with member names written by ``spell``.
-
-    ``oversized`` is the type of a whole number beyond 64 bits. No Spark expression descends to an
-    unknown depth, so each task walks its lines in Python and sends on only its counts. The
-    functions are nested so that executors need not have this package installed.
-    """
-    kinds = {dict: "object", list: "array", bool: "boolean", float: "double"}
-    looks_like_instant = re.compile(ISO_INSTANT, re.ASCII).fullmatch
-
-    def kind_of_text(text: str) -> str:
-        try:
-            is_instant = looks_like_instant(text) and datetime.fromisoformat(text)
-        except ValueError:
-            is_instant = False
-        return "timestamp" if is_instant else "string"
-
-    def fields_of(line: str) -> set[tuple[str, str]]:
-        try:
-            # NaN and Infinity are no JSON, and int refuses them.
-            top = json.loads(line, parse_constant=int)
-        except (ValueError, RecursionError):
-            return set()
-        found = set()
-        pending = [("", top)] if isinstance(top, dict) else []
-        while pending:
-            path, value = pending.pop()
-            kind = type(value)
-            if kind is str:
-                found.add((path, kind_of_text(value)))
-            elif kind is int:
-                found.add((path, "long" if -(2**63) <= value < 2**63 else oversized))
-            elif value is not None:
-                found.add((path, kinds[kind]))
-                if kind is dict:
-                    pending += [(f"{path}.{spell(name)}", item) for name, item in value.items()]
-                elif kind is list:
-                    pending += [(f"{path}[]", item) for item in value]
-        return found
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = Counter()
-            for line in batch["line_text"].to_pylist():
-                counts.update(fields_of(line))
-            if rows := [
-                {"path": path.encode(errors="replace").decode(), "value_type": kind, "lines": n}
-                for (path, kind), n in counts.items()
-                if path
-            ]:
-                yield pa.RecordBatch.from_pylist(rows)
-
-    return (
-        lines.select("line_text")
-        .mapInArrow(count, "path string, value_type string, lines long")
-        .groupBy("path", "value_type")
-        .agg(F.sum("lines").alias("line_count"))
-    )
-
-
 def detect_schema(
     lines: DataFrame,
     declared: T.StructType = LOGGED_TURN,
@@ -173,7 +104,7 @@ def _chosen_fields(
     member = F.rtrim("path", F.lit("[]")).alias("member")
     parent = F.regexp_replace("member", r"\.\w*\z", "")
     members = materialize(
-        _count_fields(lines, lambda name: name.encode(errors="replace").hex(), "double")
+        count_fields(lines, lambda name: name.encode(errors="replace").hex(), "double")
         .groupBy(member)
         .agg(
             F.collect_list(F.array("path", "value_type")).alias("kinds"),
