@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from turnmart.runtime import scratch_folder
 from turnmart.sources.files import FileStore
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "turnmart-tasks.zip"
@@ -38,21 +38,29 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut ``texts`` into even runs that exceed ``max_bytes`` by less than their last text."""
+    """Cut ``texts`` into even runs that exceed ``max_bytes`` by less than their last text.
+
+    Python workers outlive their tasks, so the memory that a run has freed is handed back after it.
+    """
     before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
     marks = np.linspace(0, before[-1], -(-before[-1] // max_bytes) + 1)
     cuts = np.unique(np.searchsorted(before, marks)).tolist()
-    return map(slice, cuts, cuts[1:])
+    for part in map(slice, cuts, cuts[1:]):
+        yield part
+        pa.default_memory_pool().release_unused()
 
 
 def map_slices(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Apply ``work`` to all ``rows``, in batches with a bounded amount of ``text``."""
+    """Apply ``work`` to all ``rows``, in batches with about ``max_bytes`` of ``text`` at most."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], max_bytes):
                 yield work(batch[part])
 
     ship_package(rows.sparkSession)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from turnmart.llm.batches import Words, as_binaries, as_lists, each_row, map_slices, offsets_of
 from turnmart.runtime import materialize, shuffle_width
 
+CHUNK_BYTES = 8 << 20
 TOKENS_PER_SHARD = 1 << 20
 DOCUMENTS = "doc_ids array<long>, training array<boolean>, lengths array<long>"
 
@@ -93,7 +94,7 @@ def token_chunks(texts: DataFrame) -> DataFrame:
         }
         return pa.record_batch(row)
 
-    chunks = map_slices(texts, encode, f"{DOCUMENTS}, words binary, codes binary")
+    chunks = map_slices(texts, encode, f"{DOCUMENTS}, words binary, codes binary", CHUNK_BYTES)
     return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
 
 

@@ -1,5 +1,6 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
+import os
 from functools import lru_cache
 from itertools import batched
 
@@ -65,6 +66,8 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> Encoder:
+    # A task has one core, but the tokenizer would start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(path)
 
 
