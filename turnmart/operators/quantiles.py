@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnmart.operators.joins import broadcast_if_small, join_matching_nulls
+from turnmart.operators.joins import broadcast_if_small, join_matching_nulls, matching
 from turnmart.runtime import materialize
 
 BUCKET_RATIO = 1.008
@@ -41,11 +41,15 @@ def exact_percentiles(
     percents: Mapping[str, int],
     weight: str | None = None,
     max_sorted_rows: int = MAX_SORTED_ROWS,
+    pools: Column | None = None,
 ) -> DataFrame:
     """Per group, the number of non-null values (``total``) and their nearest-rank percentiles.
 
     ``percents`` maps output columns to whole percents from 1 to 100. ``weight`` names a column
     that says how many values a row stands for. ``rows`` is read at least twice.
+
+    For overlapping groups, ``pools`` computes from the first key the array of that key's values
+    which a row counts towards. Only buckets, and the rows of the deciding ones, are repeated.
     """
     values = rows.where(F.col(value).isNotNull()).select(
         *keys,
@@ -53,13 +57,23 @@ def exact_percentiles(
         (F.col(weight) if weight else F.lit(1)).alias("weight"),
         log_bucket(F.col(value)).alias("bucket"),
     )
+    cell = [*keys, "bucket"]
+    histogram = _histogram(values, cell)
+    if pools is not None:
+        shares = materialize(histogram).withColumn("own", F.col(keys[0]))
+        shares = shares.withColumn(keys[0], F.explode(pools))
+        merges = {"weight": F.sum, "rows": F.sum, "low": F.min, "high": F.max}
+        histogram = shares.groupBy(*cell).agg(*(merges[name](name).alias(name) for name in merges))
     buckets = (
-        _histogram(values, [*keys, "bucket"])
-        .withColumn("total", F.sum("weight").over(Window.partitionBy(*keys)))
+        histogram.withColumn("total", F.sum("weight").over(Window.partitionBy(*keys)))
         .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("rank", nearest_rank(F.col("percent"), F.col("total")))
     )
     ranges = materialize(_range_holding_rank(buckets, keys))
+    if pools is not None:
+        deciding = join_matching_nulls(shares, ranges.select(*cell), cell, "left_semi")
+        values = matching(values, deciding.select(F.col("own").alias(keys[0]), *cell[1:]))
+        values = values.withColumn(keys[0], F.explode(pools))
 
     crowded = (F.col("rows") > max_sorted_rows) & (F.col("low") < F.col("high"))
     position = F.try_divide(F.col("value") - F.col("low"), F.col("high") - F.col("low"))

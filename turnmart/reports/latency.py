@@ -18,18 +18,15 @@ DAY_AND_VERSION = ("day", "graph_version")
 def trailing_percentiles(turns: DataFrame, days: int = 7) -> DataFrame:
     """Exact answer-latency percentiles per version over the ``days`` up to each day with turns.
 
-    Daily percentiles cannot be combined into these. Equal latencies are counted first, so that
-    only the counts are repeated for the windows they fall in.
+    Daily percentiles cannot be combined into these, but daily histograms show where to look.
     """
-    timed = turns.dropna(subset=["timestamp_start", "graph_latency_ms"])
-    counts = materialize(timed.groupBy(start_day(), "graph_version", "graph_latency_ms").count())
-    windows = counts.withColumn("ahead", F.explode(F.lit(list(range(days))))).withColumn(
-        "day", F.date_add("day", "ahead")
-    )
+    dated = turns.select(start_day(), "graph_version", "graph_latency_ms")
+    timed = dated.dropna(subset=["day", "graph_latency_ms"])
+    windows = F.array(*(F.date_add("day", ahead) for ahead in range(days)))
     found = exact_percentiles(
-        windows, DAY_AND_VERSION, "graph_latency_ms", LATENCY_PERCENTILES, weight="count"
+        timed, DAY_AND_VERSION, "graph_latency_ms", LATENCY_PERCENTILES, pools=windows
     )
-    active = counts.select(*DAY_AND_VERSION).distinct()
+    active = timed.select(*DAY_AND_VERSION).distinct()
     return join_matching_nulls(found, active, DAY_AND_VERSION, "left_semi").select(
         *DAY_AND_VERSION,
         F.col("total").alias("window_turns"),
