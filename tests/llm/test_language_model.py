@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpora import ODD_ROWS, corpus_database, documents, plain_words
 from turnmart.llm import queries
-from turnmart.llm.language_model import fit_mixture, score_documents
+from turnmart.llm.language_model import CHUNK_BYTES, fit_mixture, score_documents
 from turnmart.llm.ngram_counts import pack, unpack
 
 
@@ -65,10 +65,10 @@ def direct_scores(rows, order):
         yield doc_id, doc_id is not None and doc_id % 4 == 0, *known, base, score
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_scores_equal_those_of_the_direct_model(spark, order):
+@pytest.mark.parametrize(("order", "chunk_bytes"), [(1, CHUNK_BYTES), (3, CHUNK_BYTES), (3, 300)])
+def test_scores_equal_those_of_the_direct_model(spark, order, chunk_bytes):
     rows = [*ODD_ROWS, *((n, chained(n)) for n in range(10, 150))]
-    scored = score_documents(documents(spark, rows), F.col("doc_id") % 4 == 0, order)
+    scored = score_documents(documents(spark, rows), F.col("doc_id") % 4 == 0, order, chunk_bytes)
     assert_rows(scored, direct_scores(rows, order))
 
 

@@ -36,12 +36,15 @@ from turnmart.runtime import materialize, settings
 
 ORDER = 3
 MAX_ORDER = 5
+CHUNK_BYTES = 8 << 20
 EM_STEPS = 200
 
 _POWERS = 64
 _LEVELS = 128
 _LEVELS_PER_BIT = 2
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+)
 # Each order shuffles more than the corpus weighs, and is stored before the next one starts.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -53,22 +56,27 @@ class Sizes(NamedTuple):
     tokens: int | np.ndarray
 
 
-def score_documents(documents: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
+def score_documents(
+    documents: DataFrame, held_out: Column, order: int = ORDER, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Learn from all rows that are not ``held_out`` (null counts as false), and score every row.
 
     Per row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), the
     corpus's ``train_tokens``, and two log10 probabilities: ``score`` by this model, ``base_score``
     by an add-one unigram model. A null or empty text is its end token alone. Repeated rows are
     each counted and scored. With nothing to learn from, both scores are 0.
+
+    ``chunk_bytes`` changes no result. A task needs about thirty times that in memory, and the
+    n-grams that travel together grow with its square, so raise it for terabytes of text.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 1 and {MAX_ORDER}")
     training = (~held_out.eqNullSafe(True)).alias("training")
     texts = documents.select(F.col("doc_id").cast("long"), training, whole_text().alias("text"))
-    chunks = token_chunks(texts)
-    n_tokens, sizes = _sizes(chunks)
+    chunks = token_chunks(texts, chunk_bytes)
+    n_chunks, sizes = chunks.count(), _sizes(chunks)
     with settings(documents.sparkSession, _FREE_SHUFFLES):
-        totals = [materialize(gram_totals(chunks, n, n_tokens)) for n in range(1, order + 1)]
+        totals = [materialize(gram_totals(chunks, n, n_chunks)) for n in range(1, order + 1)]
         counted = materialize(_count_tokens(chunks, totals, sizes))
     (vocabulary,) = totals[0].agg(F.zeroifnull(F.sum("n_distinct"))).first()
     weights = _mixture_weights(counted, order, vocabulary)
@@ -79,11 +87,9 @@ def score_documents(documents: DataFrame, held_out: Column, order: int = ORDER)
     return scores.select(*scores.columns[:-2], train_tokens, "base_score", "score")
 
 
-def _sizes(chunks: DataFrame) -> tuple[int, Sizes]:
-    each = chunks.select(F.inline(F.arrays_zip("training", "lengths")))
-    learned = F.when(F.col("training"), F.col("lengths"))
-    row = each.agg(F.sum("lengths"), F.count(learned), F.sum(learned)).first()
-    return row[0] or 0, Sizes(row[1], row[2] or 0)
+def _sizes(chunks: DataFrame) -> Sizes:
+    learned = chunks.select(F.inline(F.arrays_zip("training", "lengths"))).where("training")
+    return Sizes(*learned.agg(F.count("*"), F.zeroifnull(F.sum("lengths"))).first())
 
 
 def _estimates(
@@ -107,7 +113,7 @@ def _cell_shape(order: int) -> tuple[int, ...]:
 
 
 def _count_tokens(chunks: DataFrame, totals: Sequence[DataFrame], sizes: Sizes) -> DataFrame:
-    """Per chunk, its tokens' ``counts`` of each order, and its ``tallies`` of held-out ``cells``."""
+    """Per chunk, its tokens' ``counts`` of each order, and ``tallies`` of held-out ``cells``."""
     orders = range(1, len(totals) + 1)
 
     def count(rows: pa.Table, answers: pa.Table) -> pa.Table:

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from turnmart.llm.batches import Words, as_binaries, as_lists, each_row, map_slices, offsets_of
 from turnmart.runtime import materialize, shuffle_width
 
-CHUNK_BYTES = 8 << 20
-TOKENS_PER_SHARD = 1 << 20
 DOCUMENTS = "doc_ids array<long>, training array<boolean>, lengths array<long>"
 
 # No word holds white space, so these two cannot be mistaken for one.
@@ -72,7 +70,7 @@ class Chunk(NamedTuple):
         return hashes
 
 
-def token_chunks(texts: DataFrame) -> DataFrame:
+def token_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     """Rows of ``doc_id``, ``training`` and ``text`` as stored, numbered chunks of tokens.
 
     Tokens are the words, split at ASCII white space and with A to Z in lower case, and one end
@@ -94,17 +92,18 @@ def token_chunks(texts: DataFrame) -> DataFrame:
         }
         return pa.record_batch(row)
 
-    chunks = map_slices(texts, encode, f"{DOCUMENTS}, words binary, codes binary", CHUNK_BYTES)
+    chunks = map_slices(texts, encode, f"{DOCUMENTS}, words binary, codes binary", chunk_bytes)
     return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
 
 
-def gram_totals(chunks: DataFrame, order: int, n_tokens: int) -> DataFrame:
+def gram_totals(chunks: DataFrame, order: int, n_chunks: int) -> DataFrame:
     """Per ``chunk`` and ``shard``, the training totals of its n-grams; see ``read_totals``.
 
-    Most n-grams are rare, so a total is one byte in ``small`` unless that would be 255 or more; then
-    it is listed in ``large``. ``n_distinct`` adds up to the number of different training n-grams.
+    Most n-grams are rare, so a total is one byte in ``small`` and only from 255 on is it
+    listed in ``large``. ``n_distinct`` adds up to the number of different training n-grams.
     """
-    shard_bits = max(n_tokens // TOKENS_PER_SHARD, shuffle_width(chunks.sparkSession)).bit_length()
+    # With at least as many shards as chunks, a shard gets no more n-grams than a chunk has.
+    shard_bits = max(n_chunks, shuffle_width(chunks.sparkSession)).bit_length()
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
@@ -143,7 +142,7 @@ def gram_totals(chunks: DataFrame, order: int, n_tokens: int) -> DataFrame:
 
 
 def read_totals(answers: pa.Table) -> np.ndarray:
-    """From one chunk's rows of ``gram_totals``, the totals of its distinct n-grams in hash order."""
+    """From one chunk's rows of ``gram_totals``, its distinct n-grams' totals in hash order."""
     answers = answers.sort_by("shard")
     totals = np.frombuffer(b"".join(answers["small"].to_numpy()), np.uint8).astype(np.int64)
     totals[totals == _LARGE] = pc.list_flatten(answers["large"]).to_numpy()
