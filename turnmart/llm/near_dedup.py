@@ -22,7 +22,7 @@ from turnmart.llm.batches import ship_package
 from turnmart.llm.corpus import IDENTITY, by_identity, identity, whole_text
 from turnmart.llm.shingles import BitVotes, ascii_lower, matches_of, shingle_starts, shingle_words
 from turnmart.operators.graph import connected_components
-from turnmart.operators.joins import broadcast_if_small, salted_lookup
+from turnmart.operators.joins import broadcast_if_small, salted_lookup, sift
 from turnmart.runtime import materialize, shuffle_width
 
 SHINGLE_WORDS = 3
@@ -36,19 +36,24 @@ _ROWS_PER_STRIP = 32
 
 
 def fingerprints(documents: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """Each document's identity and 64-bit ``fingerprint``.
+    """Each document's identity, 64-bit ``fingerprint`` and number of rows, ``n_rows``.
 
     A bit is set if it is set in over half of the XXH64 hashes of the text's runs of ``width``
     words, with A to Z in lower case. Fewer words make a single run, and no words give zero.
     """
-    votes = BitVotes()
-    words = documents.select(*identity(), matches_of(ascii_lower(whole_text()), WORD).alias("words"))
-    shingle = F.concat_ws(" ", *shingle_words("words", F.col("start"), width))
-    hashes = words.withColumn("start", F.explode(shingle_starts("words", width))).select(
-        *IDENTITY, F.when(F.size("words") > 0, F.xxhash64(shingle)).otherwise(0).alias("hash")
-    )
+    votes, start = BitVotes(), F.col("start")
+    shingle = F.concat_ws(" ", *shingle_words("words", start, width))
     sums = [F.sum(ballot) for ballot in votes.ballots("hash").values()]
-    return hashes.groupBy(*IDENTITY).agg(votes.majority(sums, F.count("*")).alias("fingerprint"))
+    return (
+        documents.select(*identity(), matches_of(ascii_lower(whole_text()), WORD).alias("words"))
+        .withColumn("start", F.explode(shingle_starts("words", width)))
+        .withColumn("hash", F.when(F.size("words") > 0, F.xxhash64(shingle)).otherwise(0))
+        .groupBy(*IDENTITY)
+        .agg(
+            votes.majority(sums, F.count("*")).alias("fingerprint"),
+            F.count_if(start == 0).alias("n_rows"),
+        )
+    )
 
 
 def near_duplicate_groups(
@@ -85,12 +90,17 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
-    """One row, with all its columns, of the document that leads each group of near-duplicates."""
-    groups = near_duplicate_groups(documents, width, radius)
-    leaders = groups.where("leads").select(F.struct(*IDENTITY).alias("identity"))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(F.to_json("row"))))
-    single = by_identity(documents).withColumn("copy", copy).where(F.col("copy") == 1)
-    return single.join(leaders, "identity", "semi").select("row.*")
+    """One row, with all its columns, of the document that leads each group of near-duplicates.
+
+    Only the rows that may have to go are shuffled.
+    """
+    groups = near_duplicate_groups(documents, width, radius).where("NOT leads OR n_rows > 1")
+    surplus = materialize(groups.select(F.struct(*IDENTITY).alias("identity"), "leads"))
+    doubtful, safe = sift(by_identity(documents), surplus.select("identity"))
+    copies = Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text")))
+    single = doubtful.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") == 1)
+    leaders = single.join(surplus.where("NOT leads"), "identity", "anti")
+    return safe.select("row.*").union(leaders.select("row.*"))
 
 
 def fingerprint_links(
