@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from turnmart.llm.corpus import by_identity, identity, whole_text
 from turnmart.llm.shingles import BitVotes, matches_of, shingle_starts, shingle_words
-from turnmart.operators.joins import broadcast_if_small
+from turnmart.operators.joins import broadcast_if_small, sift
 from turnmart.runtime import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -42,8 +42,14 @@ class LeakRule:
     radius: int = 17
     blocks: int = 6
 
+    def __post_init__(self) -> None:
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("The least similarity must be above 0 and at most 1")
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """One row per document ``identity`` and ``item_id`` that it holds, with their best window.
 
     That is the earliest of the most similar: its ``first_word`` (from 0), ``n_shingles``, Hamming
@@ -52,8 +58,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     a shingle only matches documents of just its words.
     """
     shingles = materialize(_item_shingles(benchmark, rule))
-    weight = 1 / (1 + F.ln(F.count("*")))
-    weights = broadcast_if_small(materialize(shingles.groupBy("shingle").agg(weight.alias("weight"))))
+    weight = (1 / (1 + F.ln(F.count("*")))).alias("weight")
+    weights = broadcast_if_small(materialize(shingles.groupBy("shingle").agg(weight)))
     # There are no more sizes than the longest item has words.
     sizes = sorted(size for (size,) in shingles.select("size").distinct().collect()) or [1]
     votes = BitVotes(2 * sizes[-1])
@@ -69,11 +75,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     window = F.struct(
         first_word.alias("first_word"), F.col("size").alias("n_shingles"), "distance", "similarity"
     )
-    best = F.min_by(window, F.struct(-F.col("similarity"), window)).alias("best")
-    return verified.groupBy("identity", "item_id").agg(best).select("identity", "item_id", "best.*")
+    pair = ("identity", "item_id")
+    return verified.groupBy(*pair).agg(_best(window)).select(*pair, "best.*")
 
 
-def flag_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def flag_leaks(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """For every row, whether its ``doc_id`` is ``contaminated``, and by how many items.
 
     ``similarity`` (0 if clean), ``item_id`` and ``first_word`` (null if clean) describe its closest
@@ -81,9 +89,7 @@ def flag_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     """
     match = F.struct("similarity", "first_word", "item_id")
     leaks = find_leaks(documents, benchmark, rule).groupBy("identity")
-    found = leaks.agg(
-        F.count("*").alias("n"), F.min_by(match, F.struct(-F.col("similarity"), match)).alias("best")
-    )
+    found = leaks.agg(F.count("*").alias("n"), _best(match))
     return (
         by_identity(documents)
         .join(found, "identity", "left")
@@ -98,13 +104,19 @@ def flag_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     )
 
 
-def drop_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def drop_leaks(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """The rows, repeats too and with all their columns, that hold no benchmark item."""
     leaked = materialize(find_leaks(documents, benchmark, rule).select("identity").distinct())
     clean = by_identity(documents).join(broadcast_if_small(leaked), "identity", "anti")
     return clean.select("row.*")
 
 
+def _best(match: Column) -> Column:
+    return F.min_by(match, F.struct(-F.col("similarity"), match)).alias("best")
+
+
 def _words() -> Column:
     # Upper case, unlike lower case, also folds letters such as the sharp s and the final sigma.
     return matches_of(F.upper(whole_text()), WORD).alias("words")
@@ -149,7 +161,9 @@ def _stretches(
     """
     step = sizes[-1]
     texts = documents.select(F.struct(*identity()).alias("identity"), "text")
-    known = _each_shingle(texts.select("identity", _words()), rule).join(weights, "shingle", "semi")
+    # Sifting first keeps the corpus's shingles out of a shuffle even if the benchmark is large.
+    likely, _ = sift(_each_shingle(texts.select("identity", _words()), rule), weights[["shingle"]])
+    known = likely.join(weights, "shingle", "semi")
     own = F.col("start") - F.col("start") % step
     suspects = materialize(
         known.select("identity", F.explode(F.array(own, own - step)).alias("origin"))
@@ -162,11 +176,12 @@ def _stretches(
     )
     last = F.least(F.col("origin") + 2 * step - 1, F.size("words") - rule.shingle_words)
     starts = F.sequence("origin", F.greatest(last, "origin"))
+    shingles = F.transform(starts, lambda start: _shingle(start, rule))
     return (
         texts.join(broadcast_if_small(suspects), "identity")
         .select("identity", "origins", _words())
         .withColumn("origin", F.explode("origins"))
-        .select(*_STRETCH, F.transform(starts, lambda start: _shingle(start, rule)).alias("shingles"))
+        .select(*_STRETCH, shingles.alias("shingles"))
         .dropDuplicates(_STRETCH)
     )
 
