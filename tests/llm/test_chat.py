@@ -13,7 +13,8 @@ from turnmart.llm import corpus, queries
 from turnmart.llm.chat_template import CONTROLS, MARKS, escape, load_template, parse
 from turnmart.llm.chat_trees import prefix_trees, transcripts
 
-TEXTS = st.lists(st.sampled_from([*CONTROLS, *"\\[<\n", "INST]"]) | st.text(max_size=3)).map("".join)
+PARTS = st.sampled_from([*CONTROLS, *"\\[<\n", "INST]"]) | st.text(max_size=3)
+TEXTS = st.lists(PARTS).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,7 @@ def branching():
 
 
 def flat(conversations):
-    return [(n, turn, *said) for n, all in conversations.items() for turn, said in enumerate(all)]
+    return [(n, turn, *said) for n, path in conversations.items() for turn, said in enumerate(path)]
 
 
 @given(turns=st.lists(st.tuples(st.sampled_from(list(MARKS)) | TEXTS, TEXTS), max_size=4))
@@ -70,7 +71,8 @@ def test_each_conversation_sees_just_what_it_would_see_alone(spark, ranks, max_t
 
 def test_shared_turns_are_written_once_with_their_weight(spark, ranks):
     conversations, template = branching(), load_template(ranks)
-    prefixes = Counter(tuple(all[: n + 1]) for all in conversations.values() for n in range(len(all)))
+    paths = conversations.values()
+    prefixes = Counter(tuple(path[: n + 1]) for path in paths for n in range(len(path)))
     samples = prefix_trees(turns_of(spark, flat(conversations)), ranks).collect()
     assert len(samples) == 3
     written = [(turn.end - turn.start, turn.n_conversations) for s in samples for turn in s.turns]

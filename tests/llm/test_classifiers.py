@@ -30,15 +30,16 @@ def marks(spark, rows):
 
 
 @pytest.mark.parametrize(("query", "label", "fold", "folds"), CLASSIFIERS)
-def test_held_out_documents_of_both_classes_are_recognised(spark, sample, query, label, fold, folds):
+def test_both_classes_are_recognised_when_held_out(spark, sample, query, label, fold, folds):
     truth = dict(sample_rows(sample, f"SELECT doc_id, {label} FROM labels"))
     scored = query(spark, sample).collect()
     assert len(scored) == len(sample_rows(sample))
     for row in scored:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
+    held_out = [row for row in scored if row.held_out]
     for mark in (0, 1):
-        verdicts = [row.predicted for row in scored if row.held_out and truth.get(row.doc_id) == mark]
+        verdicts = [row.predicted for row in held_out if truth.get(row.doc_id) == mark]
         assert verdicts.count(mark) >= 0.9 * len(verdicts) > 0
 
 
@@ -155,7 +156,8 @@ def test_a_learned_stem_catches_new_forms_at_the_end_of_a_long_text(spark):
         return f"{prose(seed, length)} zorg{seed}a, zorg{seed}b. Zorg{seed}c"
 
     rows = [(n, abusive(n, 60) if n % 4 == 0 else prose(n, 60)) for n in range(120)]
-    model = fit_toxicity(documents(spark, rows), marks(spark, ((n, int(n % 4 == 0)) for n, _ in rows)))
+    labels = marks(spark, ((n, int(n % 4 == 0)) for n, _ in rows))
+    model = fit_toxicity(documents(spark, rows), labels)
     assert list(model.insults) == ["zorg*"]
     unseen = documents(spark, [(1, abusive(999, 5000)), (0, prose(999, 5000))])
     assert_rows(unseen.select("doc_id", model.score() >= 0.3), [(0, False), (1, True)])

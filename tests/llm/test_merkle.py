@@ -47,7 +47,8 @@ def test_roots_equal_those_of_the_direct_way(spark, rows):
 
 
 def compared(spark, pairs, measure):
-    texts = table(spark, ((n, *pair) for n, pair in enumerate(pairs)), n="int64", a="string", b="string")
+    rows = ((n, *pair) for n, pair in enumerate(pairs))
+    texts = table(spark, rows, n="int64", a="string", b="string")
     trees = texts.select("n", *(merkle_tree(F.col(name)).alias(name) for name in "ab"))
     return [value for _, value in sorted(trees.select("n", measure(trees.a, trees.b)).collect())]
 

@@ -47,11 +47,12 @@ def count_gapless_sequences(placed, size):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
-    encoder, tokenizer = tokens.Encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
-    parts = st.sampled_from([*"aB'sΣ \n\x0b\x1c\u0301\u00a0.1", "<|endoftext|>"]) | st.text(max_size=3)
+    path = tokenizer_file(name)
+    encoder, tokenizer = tokens.Encoder(path), Tokenizer.from_file(path)
+    parts = st.sampled_from([*"aB'sΣ \n\x0b\x1c\u0301\u00a0.1", "<|endoftext|>"])
 
     @EXAMPLES
-    @given(st.lists(st.lists(parts).map("".join), min_size=1))
+    @given(st.lists(st.lists(parts | st.text(max_size=3)).map("".join), min_size=1))
     def check(texts):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected

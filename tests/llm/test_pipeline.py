@@ -8,8 +8,8 @@ import corpus_pipeline
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, sample_rows
 from turnmart import runtime
-from turnmart.llm import corpus, queries
-from turnmart.llm.merkle import fingerprint_documents
+from turnmart.llm import __main__ as command_line
+from turnmart.llm import queries
 
 CLEAN = """
     SELECT min(doc_id), text FROM documents d JOIN labels USING (doc_id)
@@ -55,18 +55,22 @@ def test_a_run_packs_most_good_documents_and_hardly_any_bad_one(spark, sample):
     assert len(packed & good) > 0.8 * len(good) and len(packed & bad) < 0.05 * len(bad)
 
 
-def tree_table(spark, data_dir):
-    return fingerprint_documents(corpus.documents(spark, data_dir))
-
-
 @pytest.mark.parametrize(
-    "query", [queries.document_shards, queries.benchmark_leaks, queries.license_mentions, tree_table]
+    "name", ["document_shards", "benchmark_leaks", "license_mentions", "document_trees"]
 )
-def test_native_operators_run_no_python_and_join_only_by_key(spark, sample, monkeypatch, capsys, query):
+def test_plans_without_python_or_a_join_of_all_pairs(spark, sample, monkeypatch, capsys, name):
     def explained(session, rows, path, write=runtime.written):
         rows.explain()
         return write(session, rows, path)
 
     monkeypatch.setattr(runtime, "written", explained)
-    query(spark, sample).explain()
+    getattr(queries, name)(spark, sample).explain()
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("job", ["document_shards", "document_trees"])
+def test_the_command_line_writes_a_row_per_document(spark, sample, monkeypatch, tmp_path, job):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main([job, "--data", sample, "--output", str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out")).select("doc_id")
+    assert_rows(written, sample_rows(sample, "SELECT doc_id FROM documents"))

@@ -18,7 +18,8 @@ def split(rows, limit, shard=1, depth=0):
     if size <= limit or len({hashed for *_, hashed in rows}) == 1:
         return [(doc_id, text, shard, depth, size) for doc_id, text, _ in rows]
     halves = ([row for row in rows if row[2] >> (63 - depth) & 1 == bit] for bit in (0, 1))
-    return [r for bit, half in enumerate(halves) for r in split(half, limit, 2 * shard + bit, depth + 1)]
+    low, high = (split(half, limit, 2 * shard + bit, depth + 1) for bit, half in enumerate(halves))
+    return low + high
 
 
 @pytest.mark.parametrize("limit", [300, 20_000, 10**9])

@@ -1,6 +1,5 @@
 """Packed bit counts against counting bit by bit."""
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 

@@ -29,8 +29,8 @@ WORD_CLASSES = {
     "wouldn't can't cannot",
     Symbol.REPORT: "said says wrote writes called calls told claimed claims shouted posted quoted",
     Symbol.BOOSTER: "absolute bloody complete damn fucking total utter",
-    Symbol.INSULT: "asshole bastard bitch cretin dumb dumbass fool idiot idiots imbecile jerk loser "
-    "losers moron morons pathetic scum scumbag stupid vermin worthless",
+    Symbol.INSULT: "asshole bastard bitch cretin dumb dumbass fool idiot idiots imbecile jerk "
+    "loser losers moron morons pathetic scum scumbag stupid vermin worthless",
     Symbol.VIOLENCE: "beat burn destroy hurt kill murder punch shoot stab strangle torture",
 }
 

@@ -107,8 +107,8 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 
 def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The bytes of each run of ``values``."""
-    bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [*bounds, pa.py_buffer(values)])
 
 
 class Words(NamedTuple):

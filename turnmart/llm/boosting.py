@@ -56,8 +56,9 @@ class Boosting(NamedTuple):
         edges = np.stack([self._edges(column) for column in rows.T])
         bins = np.stack([np.searchsorted(*pair) for pair in zip(edges, rows.T, strict=True)])
         logits, random = np.full(len(rows), forest.prior), np.random.default_rng(0)
+        n_offered = int(np.ceil(n_features * self.features_per_tree))
         for tree in range(self.n_trees):
-            offered = random.permutation(n_features)[: int(np.ceil(n_features * self.features_per_tree))]
+            offered = random.permutation(n_features)[:n_offered]
             chance = sigmoid(logits)
             slope, curve = labels - chance, chance * (1 - chance)
             place = np.zeros(len(rows), np.intp)
@@ -84,8 +85,8 @@ class Boosting(NamedTuple):
         """Each node's best feature and last left bin. The very last bin means no split."""
 
         def left_sums(values: np.ndarray) -> np.ndarray:
-            cells = place * self.n_bins + bins
-            histograms = np.stack([np.bincount(cell, values, width * self.n_bins) for cell in cells])
+            cells, size = place * self.n_bins + bins, width * self.n_bins
+            histograms = np.stack([np.bincount(cell, values, size) for cell in cells])
             return histograms.reshape(len(bins), width, self.n_bins).swapaxes(0, 1).cumsum(axis=2)
 
         slopes, curves = left_sums(slope), left_sums(curve)

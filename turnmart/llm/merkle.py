@@ -44,8 +44,8 @@ def _sections(paragraphs: Column) -> Column:
         return place.isin(0, F.size(paragraphs)) | chosen | F.get(paragraphs, place)["heading"]
 
     def between(borders: Column) -> Column:
-        ends = F.slice(borders, 2, F.size(borders))
-        return F.transform(ends, lambda end, n: F.slice(paragraphs, borders[n] + 1, end - borders[n]))
+        starts, ends = (F.slice(borders, first, F.size(borders) - 1) for first in (1, 2))
+        return F.zip_with(starts, ends, lambda at, end: F.slice(paragraphs, at + 1, end - at))
 
     def section(members: Column) -> Column:
         digest = _parent_digest("section", members).alias("digest")
@@ -117,7 +117,7 @@ def first_edit(tree: Column, other: Column) -> Column:
 
 
 def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The paragraphs that only one of two results of ``fingerprint_documents`` has for a ``doc_id``.
+    """The paragraphs that only one of two results of ``fingerprint_documents`` has for an id.
 
     One row each, with its ``change`` (``removed`` or ``added``), its ``section`` and ``paragraph``
     there (from 0) and its ``n_chars``. At each level, branches that both versions have are left
@@ -130,9 +130,11 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
         alone = F.min("change").over(equal) == F.max("change").over(equal)
         return nodes.withColumn("alone", alone).where("alone")
 
-    sides = {"removed": old, "added": new}
-    trees = stack(rows.select("doc_id", F.lit(c).alias("change"), "tree") for c, rows in sides.items())
-    trees = trees.where(F.col("doc_id").isNotNull()).distinct().repartition("doc_id")
+    versions = stack(
+        rows.select("doc_id", F.lit(change).alias("change"), "tree")
+        for change, rows in (("removed", old), ("added", new))
+    )
+    trees = versions.dropna(subset="doc_id").distinct().repartition("doc_id")
     sections = differing(trees, "tree.root").select(
         "doc_id", "change", F.posexplode("tree.sections").alias("section", "node")
     )

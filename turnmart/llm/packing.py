@@ -63,7 +63,7 @@ def _slots(patterns: Iterable[Pattern]) -> Iterator[dict[str, int]]:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of placed token pieces: its ``ids``, and where each piece lies."""
+    """One row per ``sequence_id`` of placed pieces: its ``ids``, and where each piece lies."""
     member = F.struct("offset", "length", "doc_id", "piece", "ids")
     members = placed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(member)).alias("all"))
     return members.select(

@@ -12,6 +12,7 @@ from turnmart.llm.decontamination import flag_leaks
 from turnmart.llm.language_model import score_documents
 from turnmart.llm.license_notices import BASE_PHRASES, TEMPLATES
 from turnmart.llm.licenses import scan_licenses
+from turnmart.llm.merkle import fingerprint_documents
 from turnmart.llm.near_dedup import near_duplicate_groups
 from turnmart.llm.packing import place_pieces
 from turnmart.llm.quality import QualityModel, fit_quality
@@ -89,23 +90,25 @@ FROM places
 """
 
 
-def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_shards(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the documents as shards of at most 64 MiB of text, and list what each one holds."""
-    shards = write_shards(corpus.documents(spark, data_dir), f"{scratch_folder(spark)}/shards")
+    documents = corpus.documents(spark, data_dir)
+    shards = write_shards(documents, path or f"{scratch_folder(spark)}/shards")
     n_bytes = F.octet_length(corpus.whole_text()).cast("long").alias("n_bytes")
     return shards.select("doc_id", n_bytes, "shard_id", "shard_depth", "shard_bytes")
 
 
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Where each token piece lies in the packed sequences, with a checksum in place of its ids."""
+def checked_pieces(documents: DataFrame) -> DataFrame:
+    """The token pieces of ``documents``, each with a checksum of its ids."""
     tokenizer = corpus.tokenizer_file(DOCUMENT_TOKENIZER)
     pieces = token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 4,096 tokens."""
-    return packing_layout(corpus.documents(spark, data_dir))
+    """Pack all documents into sequences of 4,096 tokens, and list where each piece lies."""
+    pieces = checked_pieces(corpus.documents(spark, data_dir))
+    return place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +158,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(corpus.documents(spark, data_dir), corpus.in_fold(*LANGUAGE_FOLD))
 
 
+def document_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Merkle tree."""
+    return fingerprint_documents(corpus.documents(spark, data_dir))
+
+
+def chat_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as prefix trees of tokens, with positions, loss mask and attention."""
+    turns = corpus.conversations(spark, data_dir)
+    return prefix_trees(turns, corpus.tokenizer_file(CHAT_TOKENIZER))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations as prefix trees, read them back, and give digests of what came out."""
     ranks = corpus.tokenizer_file(CHAT_TOKENIZER)

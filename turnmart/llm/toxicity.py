@@ -93,8 +93,9 @@ def _terms(words: pa.Array) -> list[pa.Array]:
     """The words themselves, then their stems of each length; null where a word is too short."""
 
     def stems(letters: int) -> pa.Array:
-        cut = pc.utf8_replace_slice(pc.utf8_slice_codeunits(words, 0, letters), letters, letters, "*")
-        return pc.if_else(pc.greater_equal(pc.utf8_length(words), letters), cut, None)
+        cut = pc.utf8_slice_codeunits(words, 0, letters)
+        marked = pc.utf8_rpad(cut, letters + 1, "*")
+        return pc.if_else(pc.equal(pc.utf8_length(cut), letters), marked, None)
 
     return [words, *map(stems, STEM_LETTERS)]
 
