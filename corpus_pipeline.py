@@ -5,13 +5,23 @@ a stage learns from or compares with: labelled documents and the benchmark. All
 last return the rows that they keep, with their columns unchanged.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from turnmart.llm import corpus
 from turnmart.llm.decontamination import drop_leaks
 from turnmart.llm.near_dedup import drop_near_duplicates
-from turnmart.llm.queries import THRESHOLD, packing_layout, quality_model, toxicity_model
+from turnmart.llm.packing import assemble_sequences, place_pieces
+from turnmart.llm.queries import (
+    SEQUENCE_TOKENS,
+    THRESHOLD,
+    checked_pieces,
+    quality_model,
+    toxicity_model,
+)
 from turnmart.runtime import materialize
+from turnmart.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +45,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token piece of every row its place. A null text is its end token alone."""
-    return packing_layout(docs)
+    """Every row's token pieces with their ids and places. A null text is its end token alone."""
+    placed = place_pieces(checked_pieces(docs), SEQUENCE_TOKENS)
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -54,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data)).write.parquet(options.output)
