@@ -17,15 +17,21 @@ from turnmart.runtime import scratch_folder
 from turnmart.sources.files import FileStore
 
 SLICE_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "turnmart-tasks.zip"
 _shipping_lock = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, those that start later included."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable on the executors, those that start later included.
+
+    Spark holds each batch for Python outside the heap, and Python holds it again. So unless the
+    session has chosen a size for those batches, it gets a small one from here on.
+    """
     with _shipping_lock:
+        spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(3 * SLICE_BYTES)))
         if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
             return
         content = io.BytesIO()
@@ -63,7 +69,7 @@ def map_slices(
             for part in slices(batch["text"], max_bytes):
                 yield work(batch[part])
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
@@ -73,7 +79,7 @@ def per_text(work: Callable[[pa.Array], pa.Array], text: Column, result_type: st
     def task(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[part]) for part in slices(texts)])
 
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(task, result_type)(text)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from turnmart.llm.batches import each_row, ship_package
+from turnmart.llm.batches import each_row, prepare_workers
 from turnmart.llm.chat_template import ASSISTANT, Template, load_template, parse, unescape
 from turnmart.llm.corpus import whole_text
 from turnmart.operators.joins import broadcast_if_small, sift, stack
@@ -133,7 +133,7 @@ def prefix_trees(
         samples = _trees(each_row(batches), load_template(ranks_path), max_tokens, learn_to_stop)
         return _batches(samples, SAMPLE)
 
-    ship_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     return stack(part.mapInArrow(task, from_arrow_schema(SAMPLE)) for part in _depth_first(turns))
 
 
@@ -189,7 +189,7 @@ def transcripts(samples: DataFrame, ranks_path: str) -> DataFrame:
                 values = (member["conv_id"], formatted, parse(formatted), unescape(learned))
                 yield dict(zip(TRANSCRIPT.names, values, strict=True))
 
-    ship_package(samples.sparkSession)
+    prepare_workers(samples.sparkSession)
     return samples.select("input_ids", "loss_mask", "turns", "conversations").mapInArrow(
         lambda batches: _batches(read(batches), TRANSCRIPT), from_arrow_schema(TRANSCRIPT)
     )

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnmart.llm.batches import ship_package
+from turnmart.llm.batches import prepare_workers
 from turnmart.llm.corpus import IDENTITY, by_identity, identity, whole_text
 from turnmart.llm.shingles import BitVotes, ascii_lower, matches_of, shingle_starts, shingle_words
 from turnmart.operators.graph import connected_components
@@ -120,7 +120,7 @@ def fingerprint_links(
             yield pa.record_batch(list(_spanning_forest(np.hstack(forests))), ["high", "low"])
 
     spark = distinct.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     tiles = materialize(_tiles(distinct, radius, tile_size))
     others = tiles.toDF("group", "other_ones", "other_part", "other")
     reach = F.explode(F.sequence("ones", F.col("ones") + radius))

@@ -17,13 +17,22 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnmart.llm.batches import Words, as_binaries, as_lists, each_row, map_slices, offsets_of
-from turnmart.runtime import materialize, shuffle_width
+from turnmart.llm.batches import (
+    BATCH_SETTING,
+    Words,
+    as_binaries,
+    as_lists,
+    each_row,
+    map_slices,
+    offsets_of,
+)
+from turnmart.runtime import materialize, settings, shuffle_width
 
 DOCUMENTS = "doc_ids array<long>, training array<boolean>, lengths array<long>"
 
 # No word holds white space, so these two cannot be mistaken for one.
 _START, _END = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b" start", b" end"))
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _LARGE = 255
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,7 +102,9 @@ def token_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
         return pa.record_batch(row)
 
     chunks = map_slices(texts, encode, f"{DOCUMENTS}, words binary, codes binary", chunk_bytes)
-    return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    whole_chunks = {BATCH_SETTING: str(4 * chunk_bytes), _BATCH_ROWS: "-1"}
+    with settings(texts.sparkSession, whole_chunks):
+        return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
 
 
 def gram_totals(chunks: DataFrame, order: int, n_chunks: int) -> DataFrame:
