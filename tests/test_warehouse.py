@@ -182,6 +182,13 @@ def test_compaction_folds_small_files_and_keeps_the_rows(spark, warehouse, table
     assert_rows(warehouse.read(table), rows)
 
 
+@pytest.mark.usefixtures("one_row_per_file")
+def test_compaction_ends_even_if_the_session_forbids_larger_files(spark, warehouse):
+    warehouse.write(THREADS, threads(spark, STORED))
+    assert compact(warehouse, THREADS) == ["2025-01-02"]
+    assert_rows(warehouse.read(THREADS), STORED)
+
+
 @pytest.mark.parametrize("moves", range(2))
 def test_a_stopped_compaction_loses_and_doubles_no_row(spark, warehouse, moves):
     for rows in (STORED, BATCH):

@@ -30,18 +30,21 @@ def compact(
     these are small again; they are then folded once more, so that a second run finds nothing to do.
     """
     with warehouse.change([table]) as change:
+        before = warehouse.file_totals(table)
         wanted = {
             day: math.ceil(size / max(TARGET_FILE_BYTES, small_bytes))
-            for day, (files, size) in warehouse.file_totals(table).items()
+            for day, (files, size) in before.items()
             if files >= min_files and files > math.ceil(size / small_bytes)
         }
         if not wanted:
             return []
         files = F.create_map(*(F.lit(x) for day, n in wanted.items() for x in (day or "", n)))
-        day = F.concat_ws("", *filter(None, [table.partition_by]))
-        part = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), files[day])
+        its_day = F.concat_ws("", *filter(None, [table.partition_by]))
+        part = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), files[its_day])
         rows = warehouse.scan(table, list(wanted)).withColumn("_part", part)
-        folded = rows.repartition(sum(wanted.values()), day, "_part").drop("_part")
+        folded = rows.repartition(sum(wanted.values()), its_day, "_part").drop("_part")
         change.add(replace(table, arrangement="as is"), folded, replacing=list(wanted))
-    compact(warehouse, table, min_files, small_bytes)
+    after = warehouse.file_totals(table)
+    if any(1 < after[day][0] < before[day][0] for day in wanted):
+        compact(warehouse, table, min_files, small_bytes)
     return list(wanted)
