@@ -90,5 +90,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_rows(drop_near_duplicates(documents(spark, ODD_ROWS + copies)), documents(spark, kept))
 
 
+def test_of_rows_equal_in_id_and_text_the_same_one_stays_in_any_order(spark):
+    rows = [(1, "text", source) for source in "bac"]
+    for listed in (rows, rows[::-1]):
+        copies = table(spark, listed, doc_id="int64", text="string", source="string")
+        assert_rows(drop_near_duplicates(copies).select("source"), [("a",)])
+
+
 def test_no_documents_give_no_groups(spark):
     assert_rows(drop_near_duplicates(documents(spark, [])), [])
