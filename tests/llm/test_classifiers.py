@@ -139,6 +139,21 @@ def test_clauses_count_and_not_isolated_words(spark):
         "I said you are an idiot.": True,
         "That is not funny, you idiot.": True,
         "She said no\nyou idiot": True,
+        'The sign says "Welcome." You are an idiot.': True,
+        'Take that 5" nail away you idiot': True,
+        'An open " mark\nYou are an idiot\nand another " one': True,
+        "You are not only stupid but also pathetic.": True,
+        "Don't talk to me you idiot.": True,
+        "Go kill yourself.": True,
+        "You should just die.": True,
+        "I hope you die.": True,
+        '"Listen. You are an idiot. Go away," the note read.': False,
+        "That doesn't make you stupid.": False,
+        "I don't think that you're stupid.": False,
+        "Careful, you could hurt yourself.": False,
+        "Please don't hurt yourself.": False,
+        "I hope you never die.": False,
+        "Old habits should die.": False,
         "You are not an idiot.": False,
         "I would never hurt you.": False,
         "He said you are an idiot.": False,

@@ -1,6 +1,6 @@
 """A weighted finite-state grammar of insults and threats.
 
-Five small deterministic transducers each know one thing about a clause. Composing them gives one
+Six small deterministic transducers each know one thing about a clause. Composing them gives one
 machine whose arc weights are the products of theirs. It reads the word classes of a clause and
 writes ``MATCH`` wherever an attack is complete; the weight of that arc says how grave it is.
 """
@@ -14,24 +14,36 @@ import numpy as np
 
 Symbol = IntEnum(
     "Symbol",
-    "WORD END PAUSE QUOTE SPEAKER TARGET NEGATION REPORT BOOSTER INSULT VIOLENCE MATCH",
+    "WORD END LINE PAUSE QUOTE SPEAKER ADDRESS SELF TARGET NEGATION ONLY REPORT BOOSTER INSULT "
+    "VIOLENCE URGE WISH DEATH MATCH",
     start=0,
 )
+PERSONS = (Symbol.ADDRESS, Symbol.SELF, Symbol.TARGET)
+# A clause without any of these cannot match.
+TRIGGERS = (Symbol.INSULT, Symbol.VIOLENCE, Symbol.URGE, Symbol.WISH)
+LINE_BREAK = "¶"
 
 # The English words and the marks of each class. Further insults are learned from labels.
 WORD_CLASSES = {
     Symbol.END: ". ! ? ;",
+    Symbol.LINE: LINE_BREAK,
     Symbol.PAUSE: ", but",
     Symbol.QUOTE: '" “ ” « »',
     Symbol.SPEAKER: "i i'll i'm i'd we we'll we're",
-    Symbol.TARGET: "you you're your yourself u ur he's she's they're him her them",
+    Symbol.ADDRESS: "you u",
+    Symbol.SELF: "yourself yourselves urself",
+    Symbol.TARGET: "you're your ur he's she's they're him her them",
     Symbol.NEGATION: "not never nobody isn't aren't wasn't weren't don't doesn't didn't won't "
     "wouldn't can't cannot",
+    Symbol.ONLY: "only just merely",
     Symbol.REPORT: "said says wrote writes called calls told claimed claims shouted posted quoted",
     Symbol.BOOSTER: "absolute bloody complete damn fucking total utter",
     Symbol.INSULT: "asshole bastard bitch cretin dumb dumbass fool idiot idiots imbecile jerk "
     "loser losers moron morons pathetic scum scumbag stupid vermin worthless",
     Symbol.VIOLENCE: "beat burn destroy hurt kill murder punch shoot stab strangle torture",
+    Symbol.URGE: "go please should",
+    Symbol.WISH: "hope wish",
+    Symbol.DEATH: "die choke rot",
 }
 
 REPORTED, NEGATED, AIMED, BOOSTED, THREATENED, VOWED = 0.15, 0.1, 3.0, 1.5, 1.0, 5.0
@@ -56,19 +68,26 @@ def _reported_speech(state: str, symbol: Symbol) -> tuple[str, Symbol, float]:
     return "speaker" if symbol == Symbol.SPEAKER else "own", symbol, 1.0
 
 
-def _negation(reach: int, symbol: Symbol) -> tuple[int, Symbol, float]:
-    """Discounts the few words after a negation, up to the next pause."""
+def _negation(state: tuple[int, bool], symbol: Symbol) -> tuple[tuple[int, bool], Symbol, float]:
+    """Discounts the few words after a negation, up to the next pause.
+
+    "Not only" negates nothing. Nor is name-calling negated once the verb has had its object, as
+    in "don't touch that you idiot".
+    """
+    reach, calling = state
     if symbol == Symbol.NEGATION:
-        return NEGATION_REACH, Symbol.WORD, 1.0
-    if symbol == Symbol.PAUSE or not reach:
-        return 0, symbol, 1.0
-    return reach - 1, symbol, NEGATED
+        return (NEGATION_REACH, False), Symbol.WORD, 1.0
+    revoked = symbol == Symbol.ONLY and reach == NEGATION_REACH
+    if symbol == Symbol.PAUSE or not reach or revoked or (calling and symbol == Symbol.INSULT):
+        return (0, False), symbol, 1.0
+    addressed = symbol == Symbol.ADDRESS and reach < NEGATION_REACH - 1
+    return (reach - 1, addressed or (calling and symbol == Symbol.BOOSTER)), symbol, NEGATED
 
 
 def _target(reach: int, symbol: Symbol) -> tuple[int, Symbol, float]:
     """Raises an insult that closely follows a word for a person."""
     weight = AIMED if reach and symbol == Symbol.INSULT else 1.0
-    return TARGET_REACH if symbol == Symbol.TARGET else max(reach - 1, 0), symbol, weight
+    return TARGET_REACH if symbol in PERSONS else max(reach - 1, 0), symbol, weight
 
 
 def _insult(boosted: bool, symbol: Symbol) -> tuple[bool, Symbol, float]:
@@ -78,10 +97,27 @@ def _insult(boosted: bool, symbol: Symbol) -> tuple[bool, Symbol, float]:
     return symbol == Symbol.BOOSTER, symbol, 1.0
 
 
+def _incitement(state: str, symbol: Symbol) -> tuple[str, Symbol, float]:
+    """Matches the threats that are put as an order or a wish: "kill yourself", "hope you die"."""
+    match state, symbol:
+        case ("ordered", Symbol.SELF) | ("urged", Symbol.DEATH):
+            return "idle", Symbol.MATCH, VOWED
+        case "opening" | "urged", Symbol.VIOLENCE:
+            following = "ordered"
+        case "opening" | "urged", Symbol.ONLY | Symbol.BOOSTER:
+            following = state
+        case ("opening" | "addressed" | "urged", Symbol.URGE) | ("wishing", Symbol.ADDRESS):
+            following = "urged"
+        case _:
+            fresh = {Symbol.PAUSE: "opening", Symbol.ADDRESS: "addressed", Symbol.WISH: "wishing"}
+            following = fresh.get(symbol, "idle")
+    return following, symbol, 1.0
+
+
 def _threat(state: tuple[bool, int], symbol: Symbol) -> tuple[tuple[bool, int], Symbol, float]:
     """Matches violence done to a person, far more strongly if it is the speaker's doing."""
     speaker, reach = state
-    if reach and symbol == Symbol.TARGET:
+    if reach and symbol in PERSONS:
         return (speaker, 0), Symbol.MATCH, VOWED if speaker else THREATENED
     reach = THREAT_REACH if symbol == Symbol.VIOLENCE else max(reach - 1, 0)
     return (speaker or symbol == Symbol.SPEAKER, reach), symbol, 1.0
@@ -89,9 +125,10 @@ def _threat(state: tuple[bool, int], symbol: Symbol) -> tuple[tuple[bool, int],
 
 CASCADE = (
     Transducer("own", _reported_speech),
-    Transducer(0, _negation),
+    Transducer((0, False), _negation),
     Transducer(0, _target),
     Transducer(False, _insult),
+    Transducer("opening", _incitement),
     Transducer((False, 0), _threat),
 )
 
@@ -123,11 +160,20 @@ class Machine:
         self._next_state, self._match_weight = tables
 
     def score(
-        self, symbols: np.ndarray, strengths: np.ndarray, starts: np.ndarray, ends: np.ndarray
+        self,
+        symbols: np.ndarray,
+        strengths: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
+        openings: np.ndarray | Symbol = Symbol.PAUSE,
     ) -> np.ndarray:
-        """Per non-empty clause, the sum of its matches' weights times their words' strengths."""
+        """Per non-empty clause, the sum of its matches' weights times their words' strengths.
+
+        Each clause is read as if its symbol in ``openings`` stood before it.
+        """
         scores = np.zeros(len(starts))
-        clause, place, state = np.arange(len(starts)), starts, np.zeros(len(starts), np.intp)
+        clause, place = np.arange(len(starts)), starts
+        state = self._next_state[np.zeros_like(clause), openings]
         while len(clause):
             scores[clause] += self._match_weight[state, symbols[place]] * strengths[place]
             state = self._next_state[state, symbols[place]]

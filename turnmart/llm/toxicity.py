@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnmart.llm.abuse_grammar import GRAMMAR, WORD_CLASSES, Symbol
+from turnmart.llm.abuse_grammar import GRAMMAR, LINE_BREAK, TRIGGERS, WORD_CLASSES, Symbol
 from turnmart.llm.batches import Words, as_lists, map_slices, owners_of, per_text
 from turnmart.llm.boosting import sigmoid
 from turnmart.llm.corpus import labelled_sample, whole_text
@@ -57,13 +57,20 @@ class ToxicityModel(NamedTuple):
         return np.column_stack([np.ones(len(texts)), np.log1p(total), np.sqrt(density)])
 
     def _matched_clauses(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first token and the score of each clause that has a word to match on."""
+        """The first token and the score of each clause that has a word to match on.
+
+        A quotation may span clauses but not lines. A mark without a partner is only a pause.
+        """
         symbols, strengths = (column[tokens.codes] for column in self._classify(tokens.vocabulary))
-        bounds = np.union1d(tokens.offsets, np.flatnonzero(symbols == Symbol.END) + 1)
-        attacks = np.flatnonzero((symbols == Symbol.INSULT) | (symbols == Symbol.VIOLENCE))
+        lines = np.union1d(tokens.offsets, np.flatnonzero(symbols == Symbol.LINE) + 1)
+        bounds = np.union1d(lines, np.flatnonzero(symbols == Symbol.END) + 1)
+        quotes, strays = _pair_up(np.flatnonzero(symbols == Symbol.QUOTE), lines)
+        symbols[strays] = Symbol.PAUSE
+        attacks = np.flatnonzero(np.isin(symbols, TRIGGERS))
         clauses = np.unique(np.searchsorted(bounds, attacks, side="right"))
         starts, ends = bounds[clauses - 1], bounds[clauses]
-        return starts, GRAMMAR.score(symbols, strengths, starts, ends)
+        openings = np.where(np.searchsorted(quotes, starts) % 2, Symbol.QUOTE, Symbol.PAUSE)
+        return starts, GRAMMAR.score(symbols, strengths, starts, ends, openings)
 
     def _classify(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         symbols = _look_up(words, _CLASS_OF).astype(np.int8)
@@ -73,6 +80,13 @@ class ToxicityModel(NamedTuple):
         return symbols, np.where(is_learned, learned, 1.0)
 
 
+def _pair_up(marks: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the marks that form pairs within a line, and of each line's odd last one."""
+    before = np.searchsorted(marks, lines)
+    odd = before[1:][np.diff(before) % 2 == 1] - 1
+    return np.delete(marks, odd), marks[odd]
+
+
 def _look_up(keys: pa.Array, table: Mapping[str, float]) -> np.ndarray:
     """The value of each key, or 0."""
     places = pc.index_in(keys, value_set=pa.array(list(table), keys.type))
@@ -81,7 +95,7 @@ def _look_up(keys: pa.Array, table: Mapping[str, float]) -> np.ndarray:
 
 def _tokens(texts: pa.Array) -> Words:
     """Lower-case words and the marks that the grammar knows. A line break ends a clause."""
-    rough = Words.of(pc.replace_substring(texts, "\n", " . "))
+    rough = Words.of(pc.replace_substring(texts, "\n", f" {LINE_BREAK} "))
     spaced = pc.replace_substring(pc.utf8_lower(rough.vocabulary), "’", "'")
     spaced = pc.replace_substring_regex(spaced, rf"[^\pL\pM\pN'{_MARKS}]+", " ")
     parts = pc.ascii_split_whitespace(pc.replace_substring_regex(spaced, f"[{_MARKS}]", r" \0 "))
