@@ -35,18 +35,18 @@ def simhash_bits(hashes):
     return np.unpackbits(np.array(hashes, np.uint64)[:, None].view(np.uint8), axis=1).mean(0) > 0.5
 
 
-def direct_leaks(rows, rule):
-    items = {item_id: shingles(text, rule.shingle_words) for item_id, text in ITEMS}
+def direct_leaks(rows, rule, texts=ITEMS):
+    items = {item_id: shingles(text, rule.shingle_words) for item_id, text in texts}
     holders = Counter(shingle for item in items.values() for shingle in set(item))
 
     def weight(counts):
         return sum(n / (1 + math.log(holders[shingle] or 1)) for shingle, n in counts.items())
 
     def passing(held, item):
-        for start in range(len(held) - len(item) + 1):
+        for start in range(max(len(held) - len(item) + 1, 1)):
             window = held[start : start + len(item)]
             distance = int((simhash_bits(window) != simhash_bits(item)).sum())
-            ours, theirs = Counter(window), Counter(item)
+            ours, theirs = Counter(window + [None] * (len(item) - len(window))), Counter(item)
             similarity = round(weight(ours & theirs) / max(weight(ours), weight(theirs)), 9)
             if distance <= rule.radius and similarity >= rule.min_similarity:
                 yield start, len(item), distance, similarity
@@ -73,6 +73,31 @@ def test_the_index_and_the_pruning_lose_no_window(spark, rule):
     assert_rows(leaks.select("identity.doc_id", *leaks.columns[1:]), expected)
 
 
+def test_repeated_shingles_and_items_of_very_different_sizes_are_verified_exactly(spark):
+    dice, rule = random.Random(9), LeakRule(2, 0.7, 17, 6)
+
+    def babble(n_words):
+        return " ".join(dice.choices(["la", "di", "da", "dum"], k=n_words))
+
+    items = [(n, babble(n)) for n in (3, 9, 20, 45, 170)]
+    rows = [(n, babble(n)) for n in (2, 8, 19, 41, 160, 400)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items), rule)
+    expected = list(direct_leaks(rows, rule, items))
+    assert {(160, 170), (400, 3)} <= {leak[:2] for leak in expected}
+    assert_rows(leaks.select("identity.doc_id", *leaks.columns[1:]), expected)
+
+
+def test_shortened_copies_and_a_very_long_item_are_found(spark):
+    words, long_item = ITEMS[6][1].split(), prose("long item", 20_000)
+    texts = [words[:-1], words[3:], words[:30] + words[31:], words[:30]]
+    rows = [*enumerate(map(" ".join, texts)), (4, f"{prose(1, 5000)} {long_item} {prose(2, 5000)}")]
+    flags = flag_leaks(documents(spark, rows), benchmark(spark, [*ITEMS, (7, long_item)]))
+    assert_rows(
+        flags.select("doc_id", "item_id", "first_word"),
+        [(0, 6, 0), (1, 6, 0), (2, 6, 0), (3, None, None), (4, 7, 5000)],
+    )
+
+
 def test_odd_rows_stay_and_disguised_leaks_go(spark):
     item = "Die Straße ist naß, weil es die ganze Nacht geregnet hat."
     items = [(None, item), (None, item), (1, None), (2, " ?! "), (3, "two words"), *ITEMS]

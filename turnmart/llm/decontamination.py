@@ -1,6 +1,7 @@
 """Finding benchmark items inside documents, with Spark functions only.
 
-1. Windows of each item's size slide over the documents word by word, and get a SimHash.
+1. Windows of each item's size slide over the documents word by word, and get a SimHash. A
+   document that is shorter than an item is one window, as if unrelated words followed it.
 2. Multi-index hashing (Norouzi et al., 2012) finds every item of a window's size whose SimHash
    lies within the radius: one of the blocks of bits must then differ by ``radius // blocks`` or
    less, and the index lists each item under all such block values.
@@ -25,7 +26,9 @@ from turnmart.runtime import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-_STRETCH = ["identity", "origin"]
+_STRETCH = ["identity", "size_class", "origin"]
+_PAIR = [*_STRETCH, "item", "size"]
+_CLASS_SPREAD = 8
 _ROUNDING = 1e-9
 
 
@@ -65,11 +68,14 @@ def find_leaks(
     votes = BitVotes(2 * sizes[-1])
     items = materialize(_item_fingerprints(shingles.join(weights, "shingle"), votes))
 
-    stretches = materialize(_stretches(documents, weights, sizes, rule))
-    windows = _window_fingerprints(stretches, weights, sizes, votes, rule)
-    candidates = _within_radius(windows, items, rule).join(stretches, _STRETCH)
-    verified = _with_similarity(candidates, items, shingles, weights).where(
-        F.col("similarity") >= rule.min_similarity
+    classes = _size_classes(sizes)
+    stretches = materialize(_stretches(documents, weights, classes, rule))
+    windows = _window_fingerprints(stretches, weights, classes, votes, rule)
+    candidates = materialize(_within_radius(windows, items, rule))
+    verified = (
+        _similarities(_covered_places(candidates, stretches), items, shingles, weights)
+        .where(F.col("similarity") >= rule.min_similarity)
+        .join(candidates, [*_PAIR, "start"])
     )
     first_word = F.col("origin") + F.col("start")
     window = F.struct(
@@ -151,28 +157,39 @@ def _item_fingerprints(shingles: DataFrame, votes: BitVotes) -> DataFrame:
     )
 
 
+def _size_classes(sizes: list[int]) -> list[list[int]]:
+    """Ascending sizes in runs of like ones, so that a long item does not slow down the others."""
+    classes: list[list[int]] = []
+    for size in sizes:
+        if not classes or size > _CLASS_SPREAD * classes[-1][0]:
+            classes.append([])
+        classes[-1].append(size)
+    return classes
+
+
 def _stretches(
-    documents: DataFrame, weights: DataFrame, sizes: list[int], rule: LeakRule
+    documents: DataFrame, weights: DataFrame, classes: list[list[int]], rule: LeakRule
 ) -> DataFrame:
     """The ``shingles`` of each stretch of a document in which a window could pass.
 
-    Stretches are two longest items long and overlap by half. A window belongs to the one in whose
-    first half it starts.
+    The stretches of a ``size_class`` are twice as long as its longest item and overlap by half. A
+    window belongs to the one in whose first half it starts.
     """
-    step = sizes[-1]
+    shortest, step = (F.get(F.lit([run[end] for run in classes]), "size_class") for end in (0, -1))
     texts = documents.select(F.struct(*identity()).alias("identity"), "text")
     # Sifting first keeps the corpus's shingles out of a shuffle even if the benchmark is large.
     likely, _ = sift(_each_shingle(texts.select("identity", _words()), rule), weights[["shingle"]])
     known = likely.join(weights, "shingle", "semi")
     own = F.col("start") - F.col("start") % step
     suspects = materialize(
-        known.select("identity", F.explode(F.array(own, own - step)).alias("origin"))
+        known.withColumn("size_class", F.explode(F.lit(list(range(len(classes))))))
+        .withColumn("origin", F.explode(F.array(own, own - step)))
         .where(F.col("origin") >= 0)
         .groupBy(*_STRETCH)
         .count()
-        .where(_could_pass(F.col("count"), F.lit(sizes[0]), rule))
+        .where(_could_pass(F.col("count"), shortest, rule))
         .groupBy("identity")
-        .agg(F.collect_list("origin").alias("origins"))
+        .agg(F.collect_list(F.struct("size_class", "origin")).alias("origins"))
     )
     last = F.least(F.col("origin") + 2 * step - 1, F.size("words") - rule.shingle_words)
     starts = F.sequence("origin", F.greatest(last, "origin"))
@@ -180,7 +197,7 @@ def _stretches(
     return (
         texts.join(broadcast_if_small(suspects), "identity")
         .select("identity", "origins", _words())
-        .withColumn("origin", F.explode("origins"))
+        .select("identity", "words", F.inline("origins"))
         .select(*_STRETCH, shingles.alias("shingles"))
         .dropDuplicates(_STRETCH)
     )
@@ -191,7 +208,11 @@ def _could_pass(known: Column, size: Column, rule: LeakRule) -> Column:
 
 
 def _window_fingerprints(
-    stretches: DataFrame, weights: DataFrame, sizes: list[int], votes: BitVotes, rule: LeakRule
+    stretches: DataFrame,
+    weights: DataFrame,
+    classes: list[list[int]],
+    votes: BitVotes,
+    rule: LeakRule,
 ) -> DataFrame:
     """The ``fingerprint`` of each window, by ``start`` and ``size``, from running bit counts."""
     counted = {"known": F.col("weight").isNotNull().cast("long"), **votes.ballots("shingle")}
@@ -209,18 +230,23 @@ def _window_fingerprints(
         .agg(F.sort_array(F.collect_list("sums")).alias("sums"))
     )
 
+    length = F.size("sums") - 1
+    voters = F.least("size", length)
+
     def inside(name: str) -> Column:
-        end = F.col("start") + F.col("size")
+        end = F.col("start") + voters
         return F.get("sums", end)[name] - F.get("sums", "start")[name]
 
     known = F.element_at("sums", -1)["known"]
-    fitting = F.filter(F.lit(sizes), lambda size: _could_pass(known, size, rule))
+    sizes, opens = F.get(F.lit(classes), "size_class"), F.col("origin") == 0
+    fitting = F.filter(sizes, lambda n: _could_pass(known, n, rule) & (opens | (n <= length)))
+    last_start = F.least(F.element_at(sizes, -1) - 1, length - voters)
     # If nullable, it is repeated in a filter, which makes the loop too long to compile.
-    fingerprint = F.zeroifnull(votes.majority(list(map(inside, votes.names)), F.col("size")))
+    fingerprint = F.zeroifnull(votes.majority(list(map(inside, votes.names)), voters))
     return (
         running.withColumn("sizes", fitting)
         .withColumn("size", F.explode_outer("sizes"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(sizes[-1] - 1))))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
         .where(_could_pass(inside("known"), F.col("size"), rule))
         .select(*_STRETCH, "start", "size", fingerprint.alias("fingerprint"))
     )
@@ -252,30 +278,55 @@ def _within_radius(windows: DataFrame, items: DataFrame, rule: LeakRule) -> Data
         probes(windows, "fingerprint", 0)
         .join(broadcast_if_small(index), "probe")
         .where(distance <= rule.radius)
-        .select(*_STRETCH, "start", "size", "item", distance.alias("distance"))
+        .select(*_PAIR, "start", distance.alias("distance"))
         .distinct()
     )
 
 
-def _with_similarity(
-    candidates: DataFrame, items: DataFrame, shingles: DataFrame, weights: DataFrame
+def _covered_places(candidates: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The ``places`` of each ``shingle`` in an item's candidate windows, ``first`` to ``last``."""
+    first, last = F.col("first"), F.col("last")
+    covered = F.posexplode(F.slice("shingles", first + 1, last - first + F.col("size")))
+    return (
+        candidates.groupBy(*_PAIR)
+        .agg(F.min("start").alias("first"), F.max("start").alias("last"))
+        .join(stretches, _STRETCH)
+        .select(*_PAIR, first, last, covered.alias("step", "shingle"))
+        .groupBy(*_PAIR, first, last, "shingle")
+        .agg(F.sort_array(F.collect_list(first + F.col("step"))).alias("places"))
+    )
+
+
+def _similarities(
+    covered: DataFrame, items: DataFrame, shingles: DataFrame, weights: DataFrame
 ) -> DataFrame:
-    pair = [*_STRETCH, "start", "size", "item", "distance"]
-    held = F.explode(F.slice("shingles", F.col("start") + 1, F.col("size")))
-    weight = F.coalesce("weight", F.lit(1.0))
+    """The exact ``similarity`` of each covered window, in time linear in the item's size.
+
+    As a window slides, a shingle enters it and later leaves. In between it is shared while the
+    window holds fewer earlier repeats of it than the item has. Running sums of these changes give
+    every window's shared weight, and its ``discount``: how much less than its size it weighs.
+    """
+
+    def change(start: Column, present: int, shared: int) -> Column:
+        amounts = {"discount": present * (1 - weight), "shared": shared * weight}
+        return F.struct(start.alias("start"), *(by.alias(name) for name, by in amounts.items()))
+
+    weight, place = F.coalesce("weight", F.lit(1.0)), F.col("place")
+    enters = F.greatest("first", place - F.col("size") + 1)
+    counts = F.greatest(enters, F.get("places", F.col("repeat") - F.zeroifnull("in_item")) + 1)
+    changes = F.array(change(enters, 1, 0), change(counts, 0, 1), change(place + 1, -1, -1))
     in_items = broadcast_if_small(shingles.select("item", "shingle", "in_item"))
-    similarity = F.col("shared_weight") / F.greatest("window_weight", "item_weight")
+    sums, sliding = ("discount", "shared"), Window.partitionBy(*_PAIR).orderBy("start")
+    heavier = F.greatest(F.col("size") - F.col("discount"), "item_weight")
     return (
-        candidates.select(*pair, held.alias("shingle"))
-        .groupBy(*pair, "shingle")
-        .agg(F.count("*").alias("in_window"))
-        .join(weights, "shingle", "left")
+        covered.join(weights, "shingle", "left")
         .join(in_items, ["item", "shingle"], "left")
-        .groupBy(*pair)
-        .agg(
-            F.sum(weight * F.least("in_window", F.zeroifnull("in_item"))).alias("shared_weight"),
-            F.sum(weight * F.col("in_window")).alias("window_weight"),
-        )
+        .select("*", F.posexplode("places").alias("repeat", "place"))
+        .select(*_PAIR, "last", F.inline(changes))
+        .where(F.col("start") <= F.col("last"))
+        .groupBy(*_PAIR, "start")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .withColumns({name: F.sum(name).over(sliding) for name in sums})
         .join(broadcast_if_small(items), ["item", "size"])
-        .withColumn("similarity", F.round(similarity, 9))
+        .withColumn("similarity", F.round(F.col("shared") / heavier, 9))
     )
