@@ -1,8 +1,10 @@
 """Extendible hashing against a bucket-by-bucket recursion."""
 
 import os
+from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
@@ -13,6 +15,16 @@ from turnmart.llm.sharding import assign_shards, write_shards
 ROWS = [(n, prose(n, 5 + n % 30)) for n in range(100, 3100)]
 
 
+def salted(rows, limit):
+    for (doc_id, text, hashed), copies in Counter(map(tuple, rows)).items():
+        fits = copies * len((text or "").encode()) <= limit
+        address = hashed % 2**64 >> 2 | 1 << 62
+        seed = xxhash.xxh64_intdigest(address.to_bytes(8, "little"), 42)
+        for copy in range(copies):
+            anew = xxhash.xxh64_intdigest(copy.to_bytes(8, "little"), seed)
+            yield doc_id, text, hashed if fits else anew
+
+
 def split(rows, limit, shard=1, depth=0):
     size = sum(len((text or "").encode()) for _, text, _ in rows)
     if size <= limit or len({hashed for *_, hashed in rows}) == 1:
@@ -28,7 +40,7 @@ def test_only_oversized_buckets_are_split(spark, limit):
     hashed = rows.select("doc_id", "text", F.xxhash64("doc_id", "text")).collect()
     shards = assign_shards(rows, limit)
     columns = ("doc_id", "text", "shard_id", "shard_depth", "shard_bytes")
-    assert_rows(shards.select(*columns), split(hashed, limit))
+    assert_rows(shards.select(*columns), split(list(salted(hashed, limit)), limit))
 
 
 def test_copies_of_one_text_and_rows_without_id_are_spread(spark):
@@ -36,6 +48,15 @@ def test_copies_of_one_text_and_rows_without_id_are_spread(spark):
     assert assign_shards(documents(spark, rows), 1000).agg(F.max("shard_bytes")).first()[0] <= 1000
 
 
+def test_a_row_repeated_beyond_the_limit_is_spread_alike_in_any_partitioning(spark):
+    given = documents(spark, [*ROWS, *[(7, "the very same row")] * 1500]).drop("shard_id")
+    shards, again = (assign_shards(rows, 2000) for rows in (given, given.repartition(5)))
+    assert_rows(shards, again)
+    assert_rows(shards.select(*given.columns), given)
+    sizes = shards.groupBy("shard_id", "shard_bytes").agg(F.sum(F.octet_length("text"))).collect()
+    assert all(stated == held <= 2000 for _, stated, held in sizes)
+
+
 def test_growth_moves_a_row_only_into_a_part_of_its_shard(spark):
     before, after = (
         dict(assign_shards(documents(spark, rows), 9000).select("doc_id", "shard_id").collect())

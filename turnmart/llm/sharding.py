@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from turnmart.llm.corpus import whole_text
 from turnmart.operators.joins import broadcast_if_small, stack
+from turnmart.operators.ordered import over_earlier_rows
 from turnmart.runtime import WRITE_SETTINGS, materialize, settings
 from turnmart.sources.files import literal
 
@@ -28,22 +29,25 @@ def assign_shards(
 ) -> DataFrame:
     """Add to every row its ``shard_id``, that shard's ``shard_depth`` and its ``shard_bytes``.
 
-    A row weighs the UTF-8 bytes of its text, a null text nothing. Rows that are equal in ``key``
-    stay together, nulls included. Hence a shard exceeds ``max_bytes`` only if it holds nothing
-    but one oversized row or the repeats of one row. Columns of the three names are replaced.
+    A row weighs the UTF-8 bytes of its text, a null text nothing. Rows that are equal in ``key``,
+    nulls included, stay together if they fit one shard and are spread otherwise. Hence a shard
+    exceeds ``max_bytes`` only if it is one oversized row. Columns of the three names are replaced.
     """
-    address = F.shiftrightunsigned(F.xxhash64(*key), 64 - HASH_BITS).bitwiseOR(1 << HASH_BITS)
     rows = documents.drop(*_SHARD).select(
-        address.alias("address"),
+        _address(*key),
         F.octet_length(whole_text()).alias("shard_bytes"),
         F.struct("*").alias("row"),
     )
     buckets = _split_until_fit(materialize(rows.drop("row")), max_bytes)
+    stuck = buckets.where(F.col("shard_bytes") > max_bytes).select(F.col("lowest").alias("address"))
+    if not stuck.isEmpty():
+        rows = _salt_repeats(rows, broadcast_if_small(stuck))
+        buckets = _split_until_fit(materialize(rows.drop("row")), max_bytes)
     depth = buckets.count().bit_length()
     found = (_prefix(F.lit(depth)) == F.col("slot")) & (
         _prefix(F.col("shard_depth")) == F.col("shard_id")
     )
-    directory = broadcast_if_small(_directory(buckets, depth))
+    directory = broadcast_if_small(_directory(buckets.drop("lowest"), depth))
     return rows.drop("shard_bytes").join(directory, found).select("row.*", *_SHARD)
 
 
@@ -57,6 +61,23 @@ def write_shards(documents: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYT
     return spark.read.schema(assigned.schema).parquet(literal(path))
 
 
+def _address(*key: Column | str) -> Column:
+    hashed = F.shiftrightunsigned(F.xxhash64(*key), 64 - HASH_BITS)
+    return hashed.bitwiseOR(1 << HASH_BITS).alias("address")
+
+
+def _salt_repeats(rows: DataFrame, stuck: DataFrame) -> DataFrame:
+    """Number the rows of each ``stuck`` address, which no bit can split, and hash them anew."""
+    serial = F.monotonically_increasing_id()
+    repeats = materialize(rows.join(stuck, "address", "semi").withColumn("serial", serial))
+    partition = F.shiftright("serial", 33)
+    numbered = over_earlier_rows(
+        repeats, "copy", F.sum, F.lit(1), order="serial", block=partition, keys=["address"]
+    )
+    salted = numbered.select(_address("address", F.zeroifnull("copy")), "shard_bytes", "row")
+    return rows.join(stuck, "address", "anti").unionByName(salted)
+
+
 def _shifted(value: Column | str, bits: Column, direction: str = "right") -> Column:
     return F.call_function(f"shift{direction}", value, bits)
 
@@ -88,7 +109,7 @@ def _split_until_fit(entries: DataFrame, max_bytes: int) -> DataFrame:
             break
         inside = _prefix(F.lit(last)) == F.col("shard_id")
         entries = entries.join(broadcast_if_small(oversized.select("shard_id")), inside, "semi")
-    return stack(final).select(*_SHARD)
+    return stack(final).select(*_SHARD, "lowest")
 
 
 def _bucket_totals(entries: DataFrame, first: int, last: int) -> DataFrame:
