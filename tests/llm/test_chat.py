@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpora import corpus_database, prose, table
 from turnmart.llm import corpus, queries
+from turnmart.llm.chat_readback import digests, transcripts
 from turnmart.llm.chat_template import CONTROLS, MARKS, escape, load_template, parse
-from turnmart.llm.chat_trees import prefix_trees, transcripts
+from turnmart.llm.chat_trees import prefix_trees
 
 PARTS = st.sampled_from([*CONTROLS, *"\\[<\n", "INST]"]) | st.text(max_size=3)
 TEXTS = st.lists(PARTS).map("".join)
@@ -104,9 +105,27 @@ def test_odd_turns_come_back_in_their_stated_order(spark, ranks, empty):
         for conv_id, turns in grouped.items()
     ] + [(None, [{"role": "user", "text": "lost"}], "") for _ in strays]
     samples = prefix_trees(turns_of(spark, [*strays, *reversed(in_order)]), ranks)
-    assert_rows(transcripts(samples, ranks).drop("formatted"), expected)
+    assert_rows(transcripts(samples, ranks).drop("part", "formatted"), expected)
+
+
+def test_an_overlong_conversation_is_cut_into_bounded_parts_and_loses_nothing(spark, ranks):
+    roles = ("assistant", "user")
+    endless = [(-1, n // 2 * 10**9, roles[n % 2], prose(n % 7, n % 5)) for n in range(9000)]
+    endless += [(-1, None, "assistant", "</s>")] * 200
+    monologue = [(-2, 0, "user", prose(3, 2000)), (-2, 1, "assistant", None)]
+    strays = [(None, 0, "user", prose(4, 900))] * 2
+    turns = turns_of(spark, [*reversed(endless), *monologue, *strays, *flat(branching())])
+
+    samples = prefix_trees(turns, ranks, part_bytes=3000)
+    parts = transcripts(samples, ranks).where("part IS NOT NULL").orderBy("part").collect()
+    assert {part.conv_id for part in parts} == {-1, -2}
+    assert all(len(part.turns) < 100 for part in parts)
+    said = [tuple(turn) for part in parts if part.conv_id == -1 for turn in part.turns]
+    assert said == [row[2:] for row in endless]
+    assert_rows(digests(samples, ranks), digests(prefix_trees(turns, ranks), ranks))
+    assert digests(samples, ranks).where("conv_id IS NULL").count() == len(strays)
 
 
 def test_the_sample_reads_back_to_the_digests_of_its_turns(spark, sample):
-    digests = queries.chat_digests(corpus.conversations(spark, sample)).drop("formatted_chars")
-    assert_matches_sql(digests.toArrow(), queries.TURN_DIGESTS_SQL, corpus_database(sample))
+    read = queries.chat_digests(corpus.conversations(spark, sample)).drop("formatted_chars")
+    assert_matches_sql(read.toArrow(), queries.TURN_DIGESTS_SQL, corpus_database(sample))

@@ -8,7 +8,6 @@ own turn, so a model sees every conversation exactly as if it stood alone.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,12 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from turnmart.llm.batches import each_row, prepare_workers
-from turnmart.llm.chat_template import ASSISTANT, Template, load_template, parse, unescape
+from turnmart.llm.chat_template import ASSISTANT, Template, load_template
 from turnmart.llm.corpus import whole_text
 from turnmart.operators.joins import broadcast_if_small, sift, stack
+from turnmart.operators.ordered import BLOCK_BITS, over_earlier_rows
 from turnmart.runtime import materialize
 
 MAX_TREE_TOKENS = 32_768
+# About half a million tokens.
+PART_BYTES = 2 << 20
 # The tree of a first turn that occurs more often than this is spread over several tasks.
 COMMON_TURN = 256
 
@@ -36,16 +38,10 @@ SAMPLE = pa.schema(
         "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "last_turn": pa.int32()})),
     }
 )
-TRANSCRIPT = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "formatted": pa.string(),
-        "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
-        "loss_text": pa.string(),
-    }
-)
 
-_ROWS_PER_BATCH = 64
+_BATCH_TOKENS = 1 << 16
+# What a turn is taken to weigh beside its role and text, so that empty turns add up too.
+_TURN_BYTES = 32
 
 
 @dataclass
@@ -70,7 +66,7 @@ class _Tree:
         """Branch off after ``shared`` turns with the ``rest`` of a conversation and their ids."""
         del self.path[shared:]
         for turn, ids in rest:
-            ancestors = _lineage(self.turns[self.path[-1][1]]) if self.path else []
+            ancestors = lineage(self.turns[self.path[-1][1]]) if self.path else []
             start, position = len(self.input_ids), sum(a["end"] - a["start"] for a in ancestors)
             learned = turn["role"] == ASSISTANT
             self.input_ids += ids
@@ -84,7 +80,7 @@ class _Tree:
         self.conversations.append({"conv_id": conv_id, "last_turn": self.path[-1][1]})
 
 
-def _lineage(node: dict) -> list[dict]:
+def lineage(node: dict) -> list[dict]:
     """The intervals of a turn's ancestors and of itself, adjacent ones joined."""
     spans = node["ancestors"]
     if spans and spans[-1]["end"] == node["start"]:
@@ -111,53 +107,108 @@ def _trees(
         yield vars(tree)
 
 
+def _sample_batches(samples: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    held, n_tokens = [], 0
+    for sample in samples:
+        held.append(sample)
+        n_tokens += len(sample["input_ids"]) + len(sample["conversations"])
+        if n_tokens >= _BATCH_TOKENS:
+            yield pa.RecordBatch.from_pylist(held, SAMPLE)
+            held, n_tokens = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, SAMPLE)
+
+
 def prefix_trees(
     turns: DataFrame,
     ranks_path: str,
     max_tokens: int = MAX_TREE_TOKENS,
     learn_to_stop: bool = False,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as rows of ``SAMPLE``.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``SAMPLE`` and ``part``.
 
     The loss mask covers the assistant's texts, and with ``learn_to_stop`` their closing marks; a
     turn's ``n_conversations`` is its weight. A tree that is spread over tasks, or has more than
     ``max_tokens`` tokens or conversations, goes on in further samples, which repeat the turns they
-    need. No conversation is ever cut.
+    need.
+
+    Only a conversation above ``part_bytes`` is cut, between turns, into parts of about that size.
+    Each is a sample of its own, with positions from 0 and a ``part`` number that rises from 0.
+    In all other samples ``part`` is null.
 
     Turns are ordered by number (null last), then role and text; repeated rows stay. A null role or
     text is empty. A row without ``conv_id`` is a conversation of its own. Other columns are
-    ignored. One conversation, like one document, has to fit into a row; a tree does not.
+    ignored.
     """
 
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        samples = _trees(each_row(batches), load_template(ranks_path), max_tokens, learn_to_stop)
-        return _batches(samples, SAMPLE)
+    def merge(conversations: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+        template = load_template(ranks_path)
+        return _sample_batches(_trees(conversations, template, max_tokens, learn_to_stop))
+
+    def format_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return merge(each_row(batches))
+
+    def format_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            (sample,) = merge([row])
+            yield sample.append_column("part", pa.array([row["part"]]))
 
     prepare_workers(turns.sparkSession)
-    return stack(part.mapInArrow(task, from_arrow_schema(SAMPLE)) for part in _depth_first(turns))
+    place = F.struct(F.col("turn").isNull(), "turn", _said().alias("said"))
+    rows = turns.select(F.col("conv_id").cast("long"), place.alias("place"))
+    sizes = rows.dropna(subset="conv_id").groupBy("conv_id").agg(F.sum(_bytes()).alias("bytes"))
+    overlong = materialize(sizes.where(F.col("bytes") > part_bytes).select("conv_id"))
+    cut = []
+    if not overlong.isEmpty():
+        overlong = broadcast_if_small(overlong)
+        parts = _parts(rows.join(overlong, "conv_id", "semi"), part_bytes)
+        cut.append(parts.mapInArrow(format_parts, from_arrow_schema(SAMPLE).add("part", "long")))
+        rows = rows.join(overlong, "conv_id", "anti")
+    trees = (run.mapInArrow(format_trees, from_arrow_schema(SAMPLE)) for run in _depth_first(rows))
+    return stack([stack(trees).withColumn("part", F.lit(None).cast("long")), *cut])
 
 
 def _said() -> Column:
     return F.struct(F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
 
 
-def _conversations(turns: DataFrame) -> DataFrame:
-    place = F.struct(F.col("turn").isNull(), "turn", _said().alias("said"))
-    rows = turns.select(F.col("conv_id").cast("long"), place.alias("place"))
+def _bytes() -> Column:
+    return F.octet_length("place.said.role") + F.octet_length("place.said.text") + _TURN_BYTES
+
+
+def _in_order() -> Column:
+    return F.sort_array(F.collect_list("place"))["said"].alias("turns")
+
+
+def _parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """The ``turns`` that start within each ``part`` of that many bytes of a conversation."""
+    spread = rows.repartitionByRange("conv_id", F.asc_nulls_last("place.turn"))
+    ordered = spread.sortWithinPartitions("conv_id", "place")
+    numbered = materialize(ordered.withColumn("serial", F.monotonically_increasing_id()))
+    block = F.shiftright("serial", BLOCK_BITS)
+    placed = over_earlier_rows(
+        numbered, "start", F.sum, _bytes(), order="serial", block=block, keys=["conv_id"], levels=2
+    )
+    part = F.call_function("div", F.zeroifnull("start"), F.lit(part_bytes))
+    return placed.groupBy("conv_id", part.alias("part")).agg(_in_order())
+
+
+def _conversations(rows: DataFrame) -> DataFrame:
     named = rows.where(F.col("conv_id").isNotNull()).groupBy("conv_id")
     strays = rows.where(F.col("conv_id").isNull()).select("conv_id", F.array("place.said"))
-    return named.agg(F.sort_array(F.collect_list("place"))["said"].alias("turns")).union(strays)
+    return named.agg(_in_order()).union(strays)
 
 
-def _depth_first(turns: DataFrame) -> list[DataFrame]:
-    """The conversations in two parts. Those of one tree lie together, sorted by their turns.
+def _depth_first(rows: DataFrame) -> list[DataFrame]:
+    """The conversations in two runs. Those of one tree lie together, sorted by their turns.
 
-    The second part needs no further shuffle: its first turns occur nowhere else.
+    The second run needs no further shuffle: its first turns occur nowhere else.
     """
-    counts = turns.groupBy(F.xxhash64(_said()).alias("root")).count()
+    counts = rows.groupBy(F.xxhash64("place.said").alias("root")).count()
     repeated = materialize(counts.where(F.col("count") > 1))
     common = broadcast_if_small(repeated.where(F.col("count") > COMMON_TURN))
-    rooted = _conversations(turns).withColumn("root", F.xxhash64(F.get("turns", 0)))
+    rooted = _conversations(rows).withColumn("root", F.xxhash64(F.get("turns", 0)))
     related, alone = sift(rooted, repeated.select("root"))
     branch = F.when(F.col("count").isNotNull(), F.struct("path", "conv_id"))
     ordered = (
@@ -166,34 +217,4 @@ def _depth_first(turns: DataFrame) -> list[DataFrame]:
         .repartitionByRange("root", branch)
         .sortWithinPartitions("root", "path", "conv_id")
     )
-    return [part.select("conv_id", "turns") for part in (ordered, alone)]
-
-
-def transcripts(samples: DataFrame, ranks_path: str) -> DataFrame:
-    """Read each conversation back from the tokens that its last turn attends to.
-
-    One row with schema ``TRANSCRIPT`` per conversation: its ``formatted`` text, its unescaped
-    ``turns``, and the unescaped ``loss_text`` under its loss mask.
-    """
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        template = load_template(ranks_path)
-        for sample in (row for batch in batches for row in batch.to_struct_array()):
-            ids = sample["input_ids"].values.to_numpy()
-            mask = sample["loss_mask"].values.to_numpy(zero_copy_only=False)
-            for member in sample["conversations"].as_py():
-                spans = _lineage(sample["turns"][member["last_turn"]].as_py())
-                seen = [slice(span["start"], span["end"]) for span in spans]
-                formatted = "".join(template.decode(ids[part].tolist()) for part in seen)
-                learned = "".join(template.decode(ids[part][mask[part]].tolist()) for part in seen)
-                values = (member["conv_id"], formatted, parse(formatted), unescape(learned))
-                yield dict(zip(TRANSCRIPT.names, values, strict=True))
-
-    prepare_workers(samples.sparkSession)
-    return samples.select("input_ids", "loss_mask", "turns", "conversations").mapInArrow(
-        lambda batches: _batches(read(batches), TRANSCRIPT), from_arrow_schema(TRANSCRIPT)
-    )
-
-
-def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(some, schema) for some in batched(rows, _ROWS_PER_BATCH))
+    return [run.select("conv_id", "turns") for run in (ordered, alone)]

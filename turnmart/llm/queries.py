@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnmart.llm import corpus
-from turnmart.llm.chat_trees import prefix_trees, transcripts
+from turnmart.llm.chat_readback import digests
+from turnmart.llm.chat_trees import prefix_trees
 from turnmart.llm.decontamination import flag_leaks
 from turnmart.llm.language_model import score_documents
 from turnmart.llm.license_notices import BASE_PHRASES, TEMPLATES
@@ -172,15 +173,7 @@ def chat_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations as prefix trees, read them back, and give digests of what came out."""
     ranks = corpus.tokenizer_file(CHAT_TOKENIZER)
-    lines = F.flatten(F.transform("turns", lambda turn: F.array(turn["role"], turn["text"])))
-    return transcripts(prefix_trees(turns, ranks), ranks).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("\n", lines, F.lit("")), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    return digests(prefix_trees(turns, ranks), ranks)
 
 
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
