@@ -22,6 +22,9 @@ CLASSIFIERS = [
     (queries.quality_scores, "quality", 0, 5),
     (queries.toxicity_scores, "toxic", 2, 4),
 ]
+# Single symbols, and runs of plain words that outlast the reach of every transducer.
+RUNS = st.sampled_from([*([symbol] for symbol in list(Symbol)[:-1]), [Symbol.WORD] * 9])
+CLAUSES = st.lists(RUNS, min_size=1).map(lambda runs: sum(runs, []))
 
 
 def marks(spark, rows):
@@ -115,7 +118,7 @@ def test_statistics_describe_each_text_whatever_its_neighbours():
     assert {name: together[name][0] for name in expected} == pytest.approx(expected)
 
 
-@given(st.lists(st.lists(st.sampled_from(list(Symbol)[:-1]), min_size=1), min_size=1))
+@given(st.lists(CLAUSES, min_size=1))
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 def test_the_composed_machine_equals_its_transducers_run_in_turn(clauses):
     def in_turn(symbols):
@@ -147,6 +150,12 @@ def test_clauses_count_and_not_isolated_words(spark):
         "Go kill yourself.": True,
         "You should just die.": True,
         "I hope you die.": True,
+        "You are an 1d10t.": True,
+        "you stuuuupid foool": True,
+        "You are a m\u043er\u043en.": True,
+        "You are an id\u200bi\u00adot.": True,
+        "I will k1ll you.": True,
+        "Your looser knot holds.": False,
         '"Listen. You are an idiot. Go away," the note read.': False,
         "That doesn't make you stupid.": False,
         "I don't think that you're stupid.": False,
@@ -166,6 +175,19 @@ def test_clauses_count_and_not_isolated_words(spark):
     assert dict(rows.select("text", ToxicityModel().score() >= 0.3).collect()) == verdicts
 
 
+def test_the_matched_clauses_are_listed_with_their_places(spark):
+    endless = "word " * 200_000 + "you idiot"
+    rows = [(7, "Hello there. You IDIOT! I hope so. I will hurt you"), (None, endless)]
+    expected = [
+        (7, 3, ["you", "idiot", "!"], 3.0),
+        (7, 10, ["i", "will", "hurt", "you"], 5.0),
+        (None, 0, endless.split(), 3.0),
+    ]
+    assert_rows(ToxicityModel().clauses(documents(spark, [*ODD_ROWS, *rows])), expected)
+    for harmless in (ODD_ROWS, [(1, None)], [(1, "\u200b")], []):
+        assert_rows(ToxicityModel().clauses(documents(spark, harmless)), [])
+
+
 def test_a_learned_stem_catches_new_forms_at_the_end_of_a_long_text(spark):
     def abusive(seed, length):
         return f"{prose(seed, length)} zorg{seed}a, zorg{seed}b. Zorg{seed}c"

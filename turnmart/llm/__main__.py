@@ -11,6 +11,7 @@ JOBS = {
     for job in (
         queries.quality_scores,
         queries.toxicity_scores,
+        queries.abusive_clauses,
         queries.language_model_scores,
         queries.near_duplicates,
         queries.benchmark_leaks,

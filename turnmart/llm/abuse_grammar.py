@@ -45,6 +45,8 @@ WORD_CLASSES = {
     Symbol.WISH: "hope wish",
     Symbol.DEATH: "die choke rot",
 }
+# Digits and Cyrillic letters that are written for Latin ones to get a word past a filter.
+LOOKALIKES = {"a": "4а", "c": "с", "e": "3е", "i": "1і", "o": "0о", "p": "р", "s": "5ѕ", "t": "7"}
 
 REPORTED, NEGATED, AIMED, BOOSTED, THREATENED, VOWED = 0.15, 0.1, 3.0, 1.5, 1.0, 5.0
 NEGATION_REACH, TARGET_REACH, THREAT_REACH = 5, 4, 3
@@ -158,6 +160,8 @@ class Machine:
                 arcs.append((numbers[following], weight * (written == Symbol.MATCH)))
         tables = (np.reshape(column, (-1, len(Symbol))) for column in zip(*arcs, strict=True))
         self._next_state, self._match_weight = tables
+        unmoved = self._next_state[:, Symbol.WORD] == np.arange(len(states))
+        self._at_rest = unmoved & (self._match_weight[:, Symbol.WORD] == 0)
 
     def score(
         self,
@@ -169,16 +173,20 @@ class Machine:
     ) -> np.ndarray:
         """Per non-empty clause, the sum of its matches' weights times their words' strengths.
 
-        Each clause is read as if its symbol in ``openings`` stood before it.
+        Each clause is read as if its symbol in ``openings`` stood before it. Once plain words
+        change nothing any more, the machine jumps to the next symbol that does.
         """
         scores = np.zeros(len(starts))
         clause, place = np.arange(len(starts)), starts
         state = self._next_state[np.zeros_like(clause), openings]
+        telling = np.append(np.flatnonzero(symbols != Symbol.WORD), len(symbols))
         while len(clause):
             scores[clause] += self._match_weight[state, symbols[place]] * strengths[place]
             state = self._next_state[state, symbols[place]]
-            going = place + 1 < ends[clause]
-            clause, place, state = clause[going], place[going] + 1, state[going]
+            ahead = telling[np.searchsorted(telling, place, side="right")]
+            place = np.where(self._at_rest[state], ahead, place + 1)
+            going = place < ends[clause]
+            clause, place, state = clause[going], place[going], state[going]
         return scores
 
 

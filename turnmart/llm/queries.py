@@ -154,6 +154,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(corpus.documents(spark, data_dir), score, TOXICITY_FOLD)
 
 
+def abusive_clauses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clauses that the toxicity scores rest on, for a person to look over."""
+    return toxicity_model(spark, data_dir).clauses(corpus.documents(spark, data_dir))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under an interpolated n-gram model of the corpus."""
     return score_documents(corpus.documents(spark, data_dir), corpus.in_fold(*LANGUAGE_FOLD))

@@ -5,6 +5,7 @@ clause scores turn into a probability. The grammar itself is fixed.
 """
 
 from collections.abc import Mapping
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnmart.llm.abuse_grammar import GRAMMAR, LINE_BREAK, TRIGGERS, WORD_CLASSES, Symbol
-from turnmart.llm.batches import Words, as_lists, map_slices, owners_of, per_text
+from turnmart.llm.abuse_grammar import (
+    GRAMMAR,
+    LINE_BREAK,
+    LOOKALIKES,
+    TRIGGERS,
+    WORD_CLASSES,
+    Symbol,
+)
+from turnmart.llm.batches import Words, as_lists, map_slices, offsets_of, owners_of, per_text
 from turnmart.llm.boosting import sigmoid
 from turnmart.llm.corpus import labelled_sample, whole_text
 from turnmart.runtime import materialize
@@ -24,9 +32,11 @@ STEM_LETTERS = (7, 5, 4)
 MAX_CLAUSE_SCORE = 6.0
 # Without labels, an aimed insult or a vowed threat makes a short text toxic; a stray word doesn't.
 DEFAULT_WEIGHTS = (-5.0, 2.5, 6.0)
+CLAUSE = "doc_id long, first_word long, words array<string>, score double"
 
 _CLASS_OF = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
 _MARKS = "".join(word for word in _CLASS_OF if not word[0].isalpha())
+_DISGUISABLE = (Symbol.INSULT, Symbol.VIOLENCE, Symbol.DEATH)
 _MIN_GAIN = 2.0
 _PRICE = 0.5
 _NEWTON_STEPS = 100
@@ -47,17 +57,41 @@ class ToxicityModel(NamedTuple):
 
         return per_text(work, whole_text(), "double")
 
+    def clauses(self, documents: DataFrame) -> DataFrame:
+        """What the scores rest on: a row per matched clause, with its ``doc_id`` and ``score``.
+
+        ``words`` are the clause's lower-case words and marks, and ``first_word`` is the number of
+        those before it. Null and empty texts have no clause; repeated rows each give theirs.
+        """
+
+        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+            tokens = _tokens(batch["text"])
+            starts, ends, scores = self._matched_clauses(tokens)
+            owner = np.searchsorted(tokens.offsets, starts, side="right") - 1
+            offsets = offsets_of(ends - starts)
+            places = np.arange(offsets[-1]) + (starts - offsets[:-1])[owners_of(offsets)]
+            columns = {
+                "doc_id": batch["doc_id"].take(owner),
+                "first_word": starts - tokens.offsets[owner],
+                "words": as_lists(tokens.vocabulary.take(tokens.codes[places]), offsets),
+                "score": scores,
+            }
+            return pa.record_batch(columns)
+
+        texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        return map_slices(texts, work, CLAUSE)
+
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text: a constant, the amount of abuse in its clauses, and how dense that is."""
         tokens = _tokens(texts)
-        starts, scores = self._matched_clauses(tokens)
+        starts, _, scores = self._matched_clauses(tokens)
         owner = np.searchsorted(tokens.offsets, starts, side="right") - 1
-        total = np.bincount(owner, np.minimum(scores, MAX_CLAUSE_SCORE), len(texts))
+        total = np.bincount(owner, scores, len(texts))
         density = total / (np.diff(tokens.offsets) + 30)
         return np.column_stack([np.ones(len(texts)), np.log1p(total), np.sqrt(density)])
 
-    def _matched_clauses(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first token and the score of each clause that has a word to match on.
+    def _matched_clauses(self, tokens: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first token, the end and the score of each clause that the grammar matches.
 
         A quotation may span clauses but not lines. A mark without a partner is only a pause.
         """
@@ -70,16 +104,34 @@ class ToxicityModel(NamedTuple):
         clauses = np.unique(np.searchsorted(bounds, attacks, side="right"))
         starts, ends = bounds[clauses - 1], bounds[clauses]
         openings = np.where(np.searchsorted(quotes, starts) % 2, Symbol.QUOTE, Symbol.PAUSE)
-        return starts, GRAMMAR.score(symbols, strengths, starts, ends, openings)
+        scores = GRAMMAR.score(symbols, strengths, starts, ends, openings)
+        matched = scores > 0
+        return starts[matched], ends[matched], np.minimum(scores[matched], MAX_CLAUSE_SCORE)
 
     def _classify(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         symbols = _look_up(words, _CLASS_OF).astype(np.int8)
+        for symbol in _DISGUISABLE:
+            found = pc.match_substring_regex(words, _disguises(WORD_CLASSES[symbol]))
+            symbols[found.to_numpy(zero_copy_only=False)] = symbol
         learned = np.max([_look_up(terms, self.insults) for terms in _terms(words)], axis=0)
         is_learned = (symbols == Symbol.WORD) & (learned > 0)
         symbols[is_learned] = Symbol.INSULT
         return symbols, np.where(is_learned, learned, 1.0)
 
 
+def _disguises(words: str) -> str:
+    """A pattern for these words with look-alikes, or with a letter drawn out to three or more."""
+
+    def run(letter: str, length: int) -> str:
+        forms = f"[{letter}{LOOKALIKES.get(letter, '')}]"
+        return f"(?:{forms}{{{length}}}|{forms}{{3,}})"
+
+    def spelling(word: str) -> str:
+        return "".join(run(letter, len(list(same))) for letter, same in groupby(word))
+
+    return f"^(?:{'|'.join(map(spelling, words.split()))})$"
+
+
 def _pair_up(marks: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the marks that form pairs within a line, and of each line's odd last one."""
     before = np.searchsorted(marks, lines)
@@ -94,9 +146,13 @@ def _look_up(keys: pa.Array, table: Mapping[str, float]) -> np.ndarray:
 
 
 def _tokens(texts: pa.Array) -> Words:
-    """Lower-case words and the marks that the grammar knows. A line break ends a clause."""
+    """Lower-case words and the marks that the grammar knows. A line break ends a clause.
+
+    Invisible characters, such as soft hyphens, do not part a word.
+    """
     rough = Words.of(pc.replace_substring(texts, "\n", f" {LINE_BREAK} "))
-    spaced = pc.replace_substring(pc.utf8_lower(rough.vocabulary), "’", "'")
+    visible = pc.replace_substring_regex(rough.vocabulary, r"\p{Cf}", "")
+    spaced = pc.replace_substring(pc.utf8_lower(visible), "’", "'")
     spaced = pc.replace_substring_regex(spaced, rf"[^\pL\pM\pN'{_MARKS}]+", " ")
     parts = pc.ascii_split_whitespace(pc.replace_substring_regex(spaced, f"[{_MARKS}]", r" \0 "))
     fine = Words.of_lists(pa.ListArray.from_arrays(parts.offsets, pc.ascii_trim(parts.values, "'")))
