@@ -165,6 +165,18 @@ def test_catching_up_applies_each_load_once_even_after_a_stop(spark, warehouse):
     assert threads_in(warehouse, TURNS) == ["a"]
 
 
+def test_a_load_with_nothing_new_is_logged_and_leaves_the_fact_and_its_mark(spark, warehouse):
+    first = turn("a", at(3), loaded_at=at(4))
+    stale = [turn("a", start, loaded_at=at(5)) for start in (at(1), None)]
+    catch_up(warehouse, staged(spark, first))
+    before = data_files(warehouse.path(TURNS.table))
+    log = catch_up(warehouse, staged(spark, first, *stale, turn("b", at(2), loaded_at=at(6))))
+
+    idle = [(at(5), at(3), 2, 0, 0, 1), (at(6), at(3), 1, 0, 0, 1)]
+    assert_rows(log, [(at(4), None, 1, 1, 0, 1), *idle])
+    assert data_files(warehouse.path(TURNS.table)) == before
+
+
 def test_expiry_takes_loads_of_exactly_three_days_and_rewrites_no_younger_day(spark, warehouse):
     expired = [whole("old", at(9), loaded_at=at(1)), whole("on the limit", at(9), loaded_at=at(6))]
     kept = [whole("in time", None, loaded_at=at(6, "12:00:00.000001")), turn("new", at(1))]

@@ -1,12 +1,13 @@
 """Catching up on missed runs of the turn fact, one load at a time, with a log of each."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnmart.models.catalog import SUMMARIES, TURNS
 from turnmart.operators.incremental import is_after
 from turnmart.plans.merge import upsert
 from turnmart.plans.transform import follow_fact
+from turnmart.runtime import materialize
 from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Warehouse
 
@@ -17,35 +18,55 @@ def catch_up(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     """Apply each load of ``staging`` that the run log lacks, oldest first, and return the log.
 
     Order matters, since each load moves the mark that the next one meets. A load's rows and its
-    log entry are stored in one change, so no stop can get a load applied twice.
+    log entry are stored in one change, so no stop can get a load applied twice. A load with no row
+    past its mark is only logged, and the fact is not searched for it.
     """
     tables = [TURNS.table, SUMMARIES.table, RUN_LOG]
     warehouse.recover(tables)
+    runs = materialize(_pending_runs(warehouse, staging))
     if not warehouse.exists(RUN_LOG):
-        never = F.lit(None).cast("timestamp")
-        warehouse.write(RUN_LOG, _log_entry(staging.limit(0), never, 0, 0))
-    loads = staging.select("loaded_at").distinct()
-    pending = loads.join(warehouse.read(RUN_LOG), "loaded_at", "left_anti")
-    rows_before = warehouse.read(TURNS.table).count() if warehouse.exists(TURNS.table) else 0
-
-    for (micros,) in sorted(pending.select(F.unix_micros("loaded_at")).collect()):
-        offered = staging.where(F.col("loaded_at") == F.timestamp_micros(F.lit(micros)))
+        warehouse.write(RUN_LOG, _log_entry(runs.limit(0), 0, 0))
+    rows_stored = warehouse.read(TURNS.table).count() if warehouse.exists(TURNS.table) else 0
+
+    schedule = runs.select(F.unix_micros("loaded_at"), F.unix_micros("mark"), "rows_taken")
+    for loaded_at, mark, rows_taken in sorted(schedule.collect()):
+        in_load, replaced = F.col("loaded_at") == _instant(loaded_at), 0
         with warehouse.change(tables) as change:
-            mark = warehouse.high_water_mark(TURNS.table)
-            taken = offered.where(is_after(mark))
-            days, replaced = upsert(change, TURNS.table, TURNS.build(taken))
-            follow_fact(change, SUMMARIES, days)
-            change.add(RUN_LOG, _log_entry(offered, mark, rows_before, replaced))
-        rows_before += taken.count() - replaced
+            if rows_taken:
+                taken = staging.where(in_load & is_after(_instant(mark)))
+                days, replaced = upsert(change, TURNS.table, TURNS.build(taken))
+                follow_fact(change, SUMMARIES, days)
+            rows_stored += rows_taken - replaced
+            change.add(RUN_LOG, _log_entry(runs.where(in_load), replaced, rows_stored))
     return warehouse.read(RUN_LOG)
 
 
-def _log_entry(offered: DataFrame, mark: Column, rows_before: int, replaced: int) -> DataFrame:
-    taken = F.count_if(is_after(mark))
-    return offered.groupBy("loaded_at").agg(
-        mark.alias("mark"),
-        F.count("*").alias("rows_offered"),
-        taken.alias("rows_taken"),
-        F.lit(replaced).cast("long").alias("rows_replaced"),
-        (taken + rows_before - replaced).alias("rows_stored"),
+def _pending_runs(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
+    """The ``mark`` that each unlogged load will meet, and the rows that it offers and brings.
+
+    A row is only replaced by one past the mark, so the mark is the latest start of the fact and
+    of all earlier loads. Two scans of two columns thus serve any number of loads.
+    """
+    loads = staging.groupBy("loaded_at").agg(F.max("timestamp_start").alias("latest"))
+    if warehouse.exists(RUN_LOG):
+        loads = loads.join(warehouse.read(RUN_LOG), "loaded_at", "left_anti")
+    earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    mark = F.greatest(warehouse.high_water_mark(TURNS.table), F.max("latest").over(earlier))
+    # There is one row per load, and the schedule bounds their number.
+    marks = F.broadcast(loads.select("loaded_at", mark.alias("mark")))
+    taken = F.count_if(is_after(F.col("mark")))
+    return (
+        staging.select("loaded_at", "timestamp_start")
+        .join(marks, "loaded_at")
+        .groupBy("loaded_at", "mark")
+        .agg(F.count("*").alias("rows_offered"), taken.alias("rows_taken"))
     )
+
+
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
+def _log_entry(run: DataFrame, replaced: int, stored: int) -> DataFrame:
+    counts = {"rows_replaced": replaced, "rows_stored": stored}
+    return run.withColumns({name: F.lit(count).cast("long") for name, count in counts.items()})
