@@ -171,8 +171,9 @@ def test_a_broken_clock_rewrites_no_session_that_it_does_not_touch(warehouse):
 
 def test_a_cluster_must_choose_the_width_of_the_state():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
-    with pytest.raises(RuntimeError, match=sink.STATE_WIDTH):
-        sink.state_settings(cluster)
+    assert sink.state_settings(cluster) == {"spark.sql.shuffle.partitions": "200"}
+    cluster.conf["spark.sql.shuffle.partitions"] = "30"
+    assert sink.state_settings(cluster) == {"spark.sql.shuffle.partitions": "30"}
     cluster.conf[sink.STATE_WIDTH] = "4000"
     assert sink.state_settings(cluster) == {"spark.sql.shuffle.partitions": "4000"}
 
@@ -248,3 +249,18 @@ def test_files_rank_by_time_and_lines_by_place_even_when_a_file_is_split(spark,
     deliver("years older.jsonl", 10**8, turn("a", at(2), response="old"), turn("b", at(2)))
     standing = warehouse.read(TURNS.table).select("thread_id", "response")
     assert_rows(standing, [("a", "line 49"), ("b", None)])
+
+
+@pytest.fixture
+def on_cluster(spark, tmp_path, monkeypatch):
+    """A warehouse whose session counts as a cluster's, and has chosen no width."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(sink, "is_local", lambda _: False)
+    return Warehouse(session, str(tmp_path / "warehouse"))
+
+
+def test_costs_stream_on_a_cluster_without_settings(on_cluster):
+    Inbox(on_cluster, monitors.daily_costs).deliver(turn("a", at(1)))
+    assert_rows(on_cluster.read(COSTS.table), [(january(1), "i1.0.0", 4.0, 4.0, 1)])
+    assert on_cluster.spark.conf.get("spark.sql.shuffle.partitions", None) is None

@@ -12,6 +12,7 @@ from turnmart.sources.warehouse import Change, Warehouse
 
 STATE_WIDTH = "spark.turnmart.streaming.statePartitions"
 LOCAL_STATE_WIDTH = "8"
+CLUSTER_STATE_WIDTH = "200"
 
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -65,10 +66,10 @@ def state_settings(spark: SparkSession, on_disk: bool = False) -> dict[str, str]
     """Settings that a query copies as it starts.
 
     A stream keeps its number of state partitions for good, and each writes files in every batch.
-    So a cluster has to choose that number, in ``STATE_WIDTH`` or as the session's shuffle width.
+    Choose that number in ``STATE_WIDTH`` or as the session's shuffle width. Otherwise a cluster
+    gets Spark's usual width, since the cores that it has at the start may be only its first few.
     """
     width = spark.conf.get(STATE_WIDTH, None) or spark.conf.get(_SHUFFLE_WIDTH, None)
-    if not (width or is_local(spark)):
-        raise RuntimeError(f"Set {STATE_WIDTH} to the number of partitions that the state needs")
+    default = LOCAL_STATE_WIDTH if is_local(spark) else CLUSTER_STATE_WIDTH
     provider = {_STATE_PROVIDER: spark.conf.get(_STATE_PROVIDER, _ROCKSDB)} if on_disk else {}
-    return {_SHUFFLE_WIDTH: width or LOCAL_STATE_WIDTH, **provider}
+    return {_SHUFFLE_WIDTH: width or default, **provider}
