@@ -264,3 +264,9 @@ def test_costs_stream_on_a_cluster_without_settings(on_cluster):
     Inbox(on_cluster, monitors.daily_costs).deliver(turn("a", at(1)))
     assert_rows(on_cluster.read(COSTS.table), [(january(1), "i1.0.0", 4.0, 4.0, 1)])
     assert on_cluster.spark.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
+def test_latency_streams_on_a_cluster_without_settings(on_cluster):
+    Inbox(on_cluster, monitors.latency_windows).deliver(turn("a", at(1, "10:45")))
+    windows = on_cluster.read(monitors.LATENCY_WINDOWS).select("window_start", "turns")
+    assert_rows(windows, [(at(1, f"10:{minute:02}"), 1) for minute in (0, 15, 30, 45)])
