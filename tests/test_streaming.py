@@ -270,3 +270,10 @@ def test_latency_streams_on_a_cluster_without_settings(on_cluster):
     Inbox(on_cluster, monitors.latency_windows).deliver(turn("a", at(1, "10:45")))
     windows = on_cluster.read(monitors.LATENCY_WINDOWS).select("window_start", "turns")
     assert_rows(windows, [(at(1, f"10:{minute:02}"), 1) for minute in (0, 15, 30, 45)])
+
+
+def test_alerts_stream_on_a_cluster_without_settings(on_cluster):
+    unsafe = turn("a", at(1), evaluations=[verdict("router", at(1), is_safe=False)])
+    Inbox(on_cluster, monitors.safety_alerts).deliver(unsafe, unsafe)
+    alerts = on_cluster.read(monitors.SAFETY_ALERTS)
+    assert_rows(alerts.select("thread_id", "node_name"), [("a", "router")])
