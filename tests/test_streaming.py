@@ -284,3 +284,8 @@ def test_success_rates_stream_on_a_cluster_without_settings(on_cluster):
     Inbox(on_cluster, monitors.success_rates).deliver(judged)
     rates = on_cluster.read(monitors.SUCCESS_RATES)
     assert_rows(rates, [(at(1), "i1.0.0", "Router", 1, 1, 1, 100.0)])
+
+
+def test_sessions_stream_on_a_cluster_without_settings(on_cluster):
+    Inbox(on_cluster, thread_sessions).deliver(turn("a", at(1)), turn("a", at(1, "12:10")))
+    assert_rows(on_cluster.read(SESSIONS), [("a", at(1), at(1, "12:10"), 2, 0)])
