@@ -289,3 +289,8 @@ def test_success_rates_stream_on_a_cluster_without_settings(on_cluster):
 def test_sessions_stream_on_a_cluster_without_settings(on_cluster):
     Inbox(on_cluster, thread_sessions).deliver(turn("a", at(1)), turn("a", at(1, "12:10")))
     assert_rows(on_cluster.read(SESSIONS), [("a", at(1), at(1, "12:10"), 2, 0)])
+
+
+def test_tokens_stream_on_a_cluster_without_settings(on_cluster):
+    Inbox(on_cluster, monitors.token_usage).deliver(turn("a", at(1)), turn("a", at(1)))
+    assert_rows(on_cluster.read(monitors.TOKEN_USAGE), [(at(1), "i1.0.0", 1, 2_000_000, 2_000_000)])
