@@ -294,3 +294,13 @@ def test_sessions_stream_on_a_cluster_without_settings(on_cluster):
 def test_tokens_stream_on_a_cluster_without_settings(on_cluster):
     Inbox(on_cluster, monitors.token_usage).deliver(turn("a", at(1)), turn("a", at(1)))
     assert_rows(on_cluster.read(monitors.TOKEN_USAGE), [(at(1), "i1.0.0", 1, 2_000_000, 2_000_000)])
+
+
+def test_lines_stream_on_a_cluster_without_settings(on_cluster, tmp_path):
+    listing = tmp_path / "listing.parquet"
+    write_table(listing, "log_files", [{"file_id": 0, "file_name": "0", "landed_at": at(2)}])
+    logged = turn("a", at(1), retrieved_docs=[document("a")], evaluations=[verdict("other", at(1))])
+    job = partial(ingest_lines, listing_path=str(listing))
+    inbox = Inbox(on_cluster, job, "log_lines", LOG_LINE)
+    inbox.deliver({"file_id": 0, "line_no": 1, "line_text": as_line(logged)})
+    assert_tables_match(on_cluster, staged(on_cluster.spark, logged), ALL_MODELS)
