@@ -1,6 +1,7 @@
 """The transform run: from staged turns to the stored facts, and from those to the marts."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from turnmart.models.catalog import ALL_MODELS, Fact, Mart, Model, facts_of, mar
 from turnmart.operators.incremental import is_after, prefer_fresh
 from turnmart.plans.merge import upsert
 from turnmart.runtime import concurrently
-from turnmart.sources.tables import Day
+from turnmart.sources.tables import Day, Table
 from turnmart.sources.warehouse import Change, Warehouse
 
 
@@ -28,14 +29,22 @@ def run_transform(
     mart recomputes the groups within its lookback and merges those. One without a lookback has
     the days that its fact's merge touches replaced along with that merge.
 
+    Logs tend to arrive in the order of their days. Where staging is found to lie so, facts are
+    built from it without a shuffle.
+
     A run on the same staging changes nothing, and a stopped run is completed by repeating it.
     """
 
+    def is_built_anew(model: Model) -> bool:
+        return full_refresh or not warehouse.exists(model.table)
+
+    unshuffled = _unshuffled(tables_of(filter(is_built_anew, facts_of(models))), staging)
+
     def update(change: Change, model: Model) -> None:
         is_fact = isinstance(model, Fact)
-        if full_refresh or not warehouse.exists(model.table):
+        if is_built_anew(model):
             source = staging if is_fact else warehouse.read(model.source)
-            change.rebuild(model.table, model.build(source))
+            change.rebuild(unshuffled.get(model.table.name, model.table), model.build(source))
         elif is_fact:
             taken = staging.where(is_after(warehouse.high_water_mark(model.table)))
             days = upsert(change, model.table, model.build(taken)).days
@@ -51,6 +60,14 @@ def run_transform(
             concurrently(warehouse.spark, partial(update, change), layer)
 
 
+def _unshuffled(facts: Sequence[Table], staging: DataFrame) -> dict[str, Table]:
+    """By name and arranged "as is", those of ``facts`` by whose days staging lies already."""
+    balanced = [t for t in facts if t.arrangement == "balanced" and t.day_of in staging.columns]
+    one_per_timestamp = {table.day_of: table for table in balanced}
+    in_order = {name for name, table in one_per_timestamp.items() if table.lies_by_day(staging)}
+    return {t.name: replace(t, arrangement="as is") for t in balanced if t.day_of in in_order}
+
+
 def follow_fact(change: Change, mart: Mart, days: Sequence[Day]) -> None:
     """Recompute the ``days`` of an existing mart that this change alters in its fact."""
     if days and change.warehouse.exists(mart.table):

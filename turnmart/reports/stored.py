@@ -19,7 +19,7 @@ from turnmart.reports import (
     retrieval,
     versions,
 )
-from turnmart.runtime import concurrently
+from turnmart.runtime import concurrently, materialize, storing
 from turnmart.sources.tables import Table
 from turnmart.sources.warehouse import Warehouse
 
@@ -99,9 +99,11 @@ def _reports(
     wanted = set().union(*arguments.values())
     inputs = {fact: warehouse.read(table) for fact, table in _FACTS.items() if fact in wanted}
     inputs["prices"] = prices
-    if JUDGED_TURN_REPORTS.keys() & names:
+    if judging := JUDGED_TURN_REPORTS.keys() & names:
         facts = (warehouse.read(fact.table) for fact in (TURNS, EVALUATIONS))
-        inputs["staging"] = rejoined.judged_turns(*facts)
+        judged = rejoined.judged_turns(*facts)
+        # Several reports share one join. None of them reads the answers.
+        inputs["staging"] = materialize(judged.drop("response")) if len(judging) > 1 else judged
     elif "staging" in wanted:
         inputs["staging"] = rejoined.logged_turns(warehouse.read(TURNS.table))
     return {
@@ -120,5 +122,6 @@ def refresh_dashboard(
 ) -> None:
     """Write the named reports anew from the stored facts."""
     warehouse.recover(list(_FACTS.values()))
-    reports = {report_table(n): rows for n, rows in _reports(warehouse, names, prices).items()}
-    concurrently(warehouse.spark, lambda table: warehouse.write(table, reports[table]), reports)
+    with storing(warehouse.spark):
+        reports = {report_table(n): rows for n, rows in _reports(warehouse, names, prices).items()}
+        concurrently(warehouse.spark, lambda table: warehouse.write(table, reports[table]), reports)

@@ -6,7 +6,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -30,6 +30,15 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# In force whenever tables are stored, unless the session has made its own choice.
+STORAGE_DEFAULTS = {
+    # Logs are mostly text, which this codec packs much tighter than Snappy.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A task sorts its rows by day. They are ten times larger in memory than in Parquet, so those
+    # of Spark's usual 128 MB would be spilled to disk.
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
+
 _scratch_lock = threading.Lock()
 _settings_lock = threading.Lock()
 _setting_users: Counter[tuple[str, str]] = Counter()
@@ -59,6 +68,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                         spark.conf.set(name, former)
 
 
+def storing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hold ``WRITE_SETTINGS`` and ``STORAGE_DEFAULTS`` within the block."""
+    chosen = {name: spark.conf.get(name, value) for name, value in STORAGE_DEFAULTS.items()}
+    return settings(spark, WRITE_SETTINGS | chosen)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

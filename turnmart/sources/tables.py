@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnmart.functions.dates import utc_day
+from turnmart.runtime import storing
 from turnmart.sources.evolution import converted, merged_schema, outgrown, quoted
 from turnmart.sources.files import literal
 
@@ -20,6 +21,12 @@ Day = str | None
 
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+# Rows lie well enough without a shuffle if this share of them gets files of ``FULL_FILE_ROWS`` or
+# more, and the mean file has ``MEAN_FILE_ROWS``.
+FULL_FILE_SHARE = 0.75
+FULL_FILE_ROWS = 5_000
+MEAN_FILE_ROWS = 1_000
+
 
 @dataclass(frozen=True)
 class Table:
@@ -68,6 +75,14 @@ class Table:
         """Whether an entry of this name belongs in the table's folder."""
         return name.startswith(f"{self.partition_by}=" if self.partition_by else "part-")
 
+    def lies_by_day(self, rows: DataFrame) -> bool:
+        """Whether ``rows``, measured by a job over their days alone, may be written "as is"."""
+        files = self.with_day(rows).groupBy(F.spark_partition_id(), self.partition_by).count()
+        size = F.col("count")
+        mostly_full = F.sum(F.when(size >= FULL_FILE_ROWS, size)) >= F.sum(size) * FULL_FILE_SHARE
+        with storing(rows.sparkSession):
+            return bool(files.agg(mostly_full & (F.avg(size) >= MEAN_FILE_ROWS)).first()[0])
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """``rows`` dealt to tasks by the table's ``arrangement``."""
         if self.arrangement == "as is":

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnmart.runtime import WRITE_SETTINGS, concurrently, scratch_folder, settings, written
+from turnmart.runtime import concurrently, scratch_folder, storing, written
 from turnmart.sources.files import FileStore
 from turnmart.sources.tables import (
     Day,
@@ -193,7 +193,7 @@ class Warehouse:
             staged = fresh and f"{table.folder_of(source, day)}/{fresh}"
             if day in days and (not fresh or moves.pop(staged, None)):
                 updates[f"{table.folder_of(self.path(table), day)}/{stale}"] = staged
-        with settings(self.spark, WRITE_SETTINGS):
+        with storing(self.spark):
             if first_files:
                 self._overwrite(write, first_files)
             updates |= self._blanks(write, [path for path in updates if not updates[path]])
@@ -324,7 +324,7 @@ class Change:
 
         folder = f"{self.folder}/{table.name}"
         staged = f"{self.warehouse.root}/{folder}"
-        with settings(rows.sparkSession, WRITE_SETTINGS):
+        with storing(rows.sparkSession):
             table.writer(rows).parquet(staged)
         days = table.days_among(files.names(staged))
         whole = set(days if replacing == "their days" else replacing) & {*table.days_among(present)}
