@@ -205,6 +205,42 @@ def test_a_stopped_compaction_loses_and_doubles_no_row(spark, warehouse, moves):
     assert not compact(warehouse, THREADS) and data_files(warehouse.path(THREADS)) == after
 
 
+def test_compaction_writes_each_day_once_in_its_own_task_without_a_shuffle(
+    spark, warehouse, monkeypatch, capsys
+):
+    def explained(table, rows, writer=Table.writer):
+        rows.explain()
+        return writer(table, rows)
+
+    for _ in range(2):
+        with warehouse.change([THREADS]) as change:
+            change.add(THREADS, threads(spark, STORED))
+    monkeypatch.setattr(Table, "writer", explained)
+    with pytest.raises(Stopped):
+        compact(stopping(warehouse, 1), THREADS)
+    plan, waiting = capsys.readouterr().out, data_files(f"{warehouse.root}/_changes")
+    warehouse.recover([THREADS])
+
+    assert "Coalesce" in plan and "Exchange" not in plan
+    assert len({file.split("/part-")[1][:5] for file in waiting}) == 4
+    published = data_files(warehouse.path(THREADS))
+    assert sorted(f.split()[1] for f in published) == sorted(f.split()[1] for f in waiting)
+    assert_rows(warehouse.read(THREADS), STORED * 2)
+
+
+@pytest.mark.usefixtures("one_row_per_file")
+@pytest.mark.parametrize("table", [THREADS, Table("unpartitioned")])
+@pytest.mark.parametrize("moves", range(1, 4))
+def test_a_day_that_is_folded_into_several_files_survives_a_stop(spark, warehouse, table, moves):
+    rows = [(name, at(1)) for name in "abcde"]
+    warehouse.write(table, threads(spark, rows[:3]))
+    with pytest.raises(Stopped):
+        stopping(warehouse, moves).write(table, threads(spark, rows[3:]))
+    warehouse.recover([table])
+    assert len(data_files(warehouse.path(table))) == 2
+    assert_rows(warehouse.read(table), rows[3:])
+
+
 @pytest.mark.parametrize("name", ["notes.txt", "start_day=2025-01-01/part-0.parquet"])
 def test_a_folder_with_other_contents_is_never_overwritten(spark, warehouse, name):
     foreign = Path(warehouse.path(THREADS), name)

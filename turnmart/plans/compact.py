@@ -1,18 +1,27 @@
 """Folding the small files that frequent loads and micro-batches leave in a table."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from turnmart.runtime import concurrently
+from turnmart.runtime import concurrently, settings
 from turnmart.sources.tables import Day, Table
 from turnmart.sources.warehouse import Warehouse
 
 SMALL_FILE_BYTES = 16 << 20
 TARGET_FILE_BYTES = 128 << 20
 
+# In force while ``folded`` rows are written.
+FOLD_SETTINGS = {
+    # A task has one day. With a file to spare, Spark writes its rows without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # Otherwise a union of days that have one task each becomes a single task.
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
 
 def compact_all(warehouse: Warehouse, tables: Iterable[Table]) -> dict[str, list[Day]]:
     """Compact those of ``tables`` that exist, and name the days that were rewritten in each."""
@@ -38,13 +47,21 @@ def compact(
         }
         if not wanted:
             return []
-        files = F.create_map(*(F.lit(x) for day, n in wanted.items() for x in (day or "", n)))
-        its_day = F.concat_ws("", *filter(None, [table.partition_by]))
-        part = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), files[its_day])
-        rows = warehouse.scan(table, list(wanted)).withColumn("_part", part)
-        folded = rows.repartition(sum(wanted.values()), its_day, "_part").drop("_part")
-        change.add(replace(table, arrangement="as is"), folded, replacing=list(wanted))
+        rows = folded(warehouse, table, wanted)
+        with settings(warehouse.spark, FOLD_SETTINGS):
+            change.add(replace(table, arrangement="as is"), rows, replacing=list(wanted))
     after = warehouse.file_totals(table)
     if any(1 < after[day][0] < before[day][0] for day in wanted):
         compact(warehouse, table, min_files, small_bytes)
     return list(wanted)
+
+
+def folded(warehouse: Warehouse, table: Table, tasks: Mapping[Day, int]) -> DataFrame:
+    """The rows of some partitions, each read by at most its number of ``tasks``.
+
+    No task reads two partitions, so rows go from the old files to the new ones without a shuffle.
+    """
+    days = concurrently(
+        warehouse.spark, lambda day: warehouse.scan(table, [day]).coalesce(tasks[day]), tasks
+    )
+    return reduce(lambda some, more: some.union(more), days) if days else warehouse.scan(table, [])

@@ -96,8 +96,9 @@ class Table:
         """A writer that partitions and clusters ``rows`` without moving them between tasks."""
         if not self.partition_by:
             return rows.write
-        ordered = rows.sortWithinPartitions(self.partition_by, *self.cluster_by)
-        return ordered.write.partitionBy(self.partition_by)
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(self.partition_by, *self.cluster_by)
+        return rows.write.partitionBy(self.partition_by)
 
     def conform(self, rows: DataFrame, stored: T.StructType) -> DataFrame:
         """``rows`` with the stored fields in their stored types, then any that the table gains.

@@ -176,7 +176,7 @@ class Warehouse:
         """Put some days of a staged write into their table. May be repeated after a stop.
 
         Staged files are moved and not written again. Only where a day is folded does Spark first
-        overwrite it with one of them; a day that has lost a staged file is past that step.
+        overwrite it with an empty file; a day that has lost a staged file is past that step.
         """
         table, source = write.table, f"{self.root}/{write.folder}"
         planned = dict(zip(write.folded, write.file_counts, strict=True))
@@ -184,10 +184,8 @@ class Warehouse:
         for day in days:
             staged, stored = table.folder_of(source, day), table.folder_of(self.path(table), day)
             names = self.files.names(staged)
-            if day in planned:
-                if len(names) == planned[day]:
-                    first_files[day] = f"{staged}/{names[0]}" if names else None
-                names = names[1:]
+            if len(names) == planned.get(day):
+                first_files[stored] = f"{staged}/{names.pop(0)}" if names else None
             moves |= {f"{staged}/{name}": f"{stored}/{name}" for name in names}
         for day, stale, fresh in write.updates:
             staged = fresh and f"{table.folder_of(source, day)}/{fresh}"
@@ -205,23 +203,27 @@ class Warehouse:
         if not paths:
             return {}
         folder = f"{self.root}/{write.folder}-blank-{uuid.uuid4().hex}"
-        rows = no_rows(self.spark, parse_schema(write.schema))
-        rows.drop(*filter(None, [write.table.partition_by])).write.parquet(folder)
+        self._nothing(write).write.parquet(folder)
         content = self.files.read_bytes(f"{folder}/{self.files.names(folder)[0]}")
         blanks = {path: f"{folder}/{number}" for number, path in enumerate(paths)}
         for blank in blanks.values():
             self.files.write_bytes(blank, content)
         return blanks
 
-    def _overwrite(self, write: StagedWrite, files: dict[Day, str | None]) -> None:
-        table, path = write.table, self.path(write.table)
-        source, parts = f"{self.root}/{write.folder}", [file for file in files.values() if file]
-        rows = read_parts(self.spark, source, parse_schema(write.schema), parts)
-        table.writer(rows).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
-        # A dynamic overwrite passes over days without rows, so these are written one by one.
-        nothing = (rows.drop(table.partition_by) if table.partition_by else rows).limit(0)
-        emptied = [table.folder_of(path, day) for day, file in files.items() if not file]
-        concurrently(self.spark, lambda folder: nothing.write.parquet(folder, "overwrite"), emptied)
+    def _nothing(self, write: StagedWrite) -> DataFrame:
+        rows = no_rows(self.spark, parse_schema(write.schema))
+        return rows.drop(*filter(None, [write.table.partition_by]))
+
+    def _overwrite(self, write: StagedWrite, first_files: dict[str, str | None]) -> None:
+        """Leave one file in each day's folder: the staged one that is given, or an empty one."""
+        nothing = self._nothing(write)
+
+        def overwrite(folder: str) -> None:
+            nothing.write.parquet(folder, "overwrite")
+            if staged := first_files[folder]:
+                self.files.update(f"{folder}/{self.files.names(folder)[0]}", staged)
+
+        concurrently(self.spark, overwrite, first_files)
 
     def _publish(self, folder: str) -> None:
         plan_file = f"{self.root}/{folder}/plan.json"
