@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 
 from tests import plain_json
@@ -304,3 +305,27 @@ def test_lines_stream_on_a_cluster_without_settings(on_cluster, tmp_path):
     inbox = Inbox(on_cluster, job, "log_lines", LOG_LINE)
     inbox.deliver({"file_id": 0, "line_no": 1, "line_text": as_line(logged)})
     assert_tables_match(on_cluster, staged(on_cluster.spark, logged), ALL_MODELS)
+
+
+def open_state(spark):
+    """The local folders and the threads that open partitions of stream state hold."""
+    folders = Path(SparkFiles.getRootDirectory()).parent.glob("StateStoreId*")
+    threads = spark._jvm.java.lang.Thread.getAllStackTraces().keySet().toArray()
+    writers = (thread for thread in threads if "CheckpointFileManager" in thread.getName())
+    return {*folders, *(thread.getId() for thread in writers)}
+
+
+def test_finished_token_metering_leaves_no_state_open(spark, warehouse):
+    inbox, before = Inbox(warehouse, monitors.token_usage), open_state(spark)
+    inbox.deliver(turn("a", at(1)))
+    inbox.deliver(turn("a", at(1)), turn("b", at(1)))
+    assert not open_state(spark) - before
+    assert_rows(warehouse.read(monitors.TOKEN_USAGE).select("attempts"), [(2,)])
+
+
+def test_state_stays_open_for_a_running_query_or_on_request():
+    closing = "spark.sql.streaming.stateStore.unloadOnCommit"
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+    assert closing not in sink.state_settings(cluster, ends=False)
+    cluster.conf[closing] = "false"
+    assert sink.state_settings(cluster, ends=True)[closing] == "false"

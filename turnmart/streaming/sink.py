@@ -17,6 +17,7 @@ CLUSTER_STATE_WIDTH = "200"
 _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CLOSE_STATE = "spark.sql.streaming.stateStore.unloadOnCommit"
 
 _settings_lock = threading.Lock()
 
@@ -58,18 +59,24 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
     spark = stream.sparkSession
-    with _settings_lock, settings(spark, state_settings(spark, state_on_disk)):
+    with _settings_lock, settings(spark, state_settings(spark, state_on_disk, ends=not every)):
         return writer.start(checkpointLocation=f"{warehouse.root}/{checkpoint}")
 
 
-def state_settings(spark: SparkSession, on_disk: bool = False) -> dict[str, str]:
+def state_settings(
+    spark: SparkSession, on_disk: bool = False, ends: bool = False
+) -> dict[str, str]:
     """Settings that a query copies as it starts.
 
     A stream keeps its number of state partitions for good, and each writes files in every batch.
     Choose that number in ``STATE_WIDTH`` or as the session's shuffle width. Otherwise a cluster
     gets Spark's usual width, since the cores that it has at the start may be only its first few.
+
+    An open partition holds threads, files and local disk, even for a while after its query. So a
+    query that ``ends`` by itself has each task close its partition, unless the session says not to.
     """
     width = spark.conf.get(STATE_WIDTH, None) or spark.conf.get(_SHUFFLE_WIDTH, None)
     default = LOCAL_STATE_WIDTH if is_local(spark) else CLUSTER_STATE_WIDTH
     provider = {_STATE_PROVIDER: spark.conf.get(_STATE_PROVIDER, _ROCKSDB)} if on_disk else {}
-    return {_SHUFFLE_WIDTH: width or default, **provider}
+    closing = {_CLOSE_STATE: spark.conf.get(_CLOSE_STATE, "true")} if ends else {}
+    return {_SHUFFLE_WIDTH: width or default, **provider, **closing}
