@@ -329,3 +329,12 @@ def test_state_stays_open_for_a_running_query_or_on_request():
     assert closing not in sink.state_settings(cluster, ends=False)
     cluster.conf[closing] = "false"
     assert sink.state_settings(cluster, ends=True)[closing] == "false"
+
+
+def test_finished_alerting_leaves_no_state_open(spark, warehouse):
+    unsafe = [verdict("router", at(1), is_safe=False)]
+    inbox, before = Inbox(warehouse, monitors.safety_alerts), open_state(spark)
+    inbox.deliver(turn("a", at(1), evaluations=unsafe))
+    inbox.deliver(turn("a", at(1), evaluations=unsafe), turn("b", at(1), evaluations=unsafe))
+    assert not open_state(spark) - before
+    assert_rows(warehouse.read(monitors.SAFETY_ALERTS).select("thread_id"), [("a",), ("b",)])
