@@ -338,3 +338,11 @@ def test_finished_alerting_leaves_no_state_open(spark, warehouse):
     inbox.deliver(turn("a", at(1), evaluations=unsafe), turn("b", at(1), evaluations=unsafe))
     assert not open_state(spark) - before
     assert_rows(warehouse.read(monitors.SAFETY_ALERTS).select("thread_id"), [("a",), ("b",)])
+
+
+def test_finished_latency_windows_leave_no_state_open(spark, warehouse):
+    inbox, before = Inbox(warehouse, monitors.latency_windows), open_state(spark)
+    inbox.deliver(turn("a", at(1)))
+    inbox.deliver(turn("b", at(1)))
+    assert not open_state(spark) - before
+    assert_rows(warehouse.read(monitors.LATENCY_WINDOWS).select("turns"), [(2,)] * 4)
