@@ -346,3 +346,11 @@ def test_finished_latency_windows_leave_no_state_open(spark, warehouse):
     inbox.deliver(turn("b", at(1)))
     assert not open_state(spark) - before
     assert_rows(warehouse.read(monitors.LATENCY_WINDOWS).select("turns"), [(2,)] * 4)
+
+
+def test_finished_success_rates_leave_no_state_open(spark, warehouse):
+    inbox, before = Inbox(warehouse, monitors.success_rates), open_state(spark)
+    for passed in (True, False):
+        inbox.deliver(turn("a", at(1), evaluations=[verdict("router", at(1), passed)]))
+    assert not open_state(spark) - before
+    assert_rows(warehouse.read(monitors.SUCCESS_RATES).select("assessed", "passed"), [(2, 1)])
